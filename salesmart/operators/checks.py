@@ -8,6 +8,7 @@ Checks on single rows are ``Rule`` values, and ``evaluate`` runs any number of t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -22,6 +23,8 @@ from salesmart.operators.profiling import present
 from salesmart.operators.summaries import sum_or_zero, summarize
 from salesmart.schema import ColumnSpec
 
+log = logging.getLogger(__name__)
+
 # The most that rounding one amount to cents can change a total.
 ROUNDING_PER_ROW = Decimal("0.005")
 
@@ -41,8 +44,10 @@ def describe(check: Row) -> str:
 
 
 def enforce(report: DataFrame, stage: str) -> list[Row]:
-    """Run a report and return its rows, one per check; raise if any blocking check fails."""
+    """Run a report, log and return its rows, one per check; raise if a blocking check fails."""
     checks = report.collect()
+    for check in checks:
+        log.log(logging.INFO if check.passed else logging.WARNING, "%s: %s", stage, describe(check))
     if failures := [check for check in checks if check.blocking and not check.passed]:
         raise QualityError(stage, failures)
     return checks

@@ -47,8 +47,7 @@ def add_extract(lines: DataFrame, root: str) -> Release:
         draft.append({FACT_SALES.name: _new_facts(new_lines, draft.star, highest)})
         added = draft.added_since(release, FACT_SALES.name)
         audit = checks.check_row_count(new_lines, added).unionByName(checks.check_lookups(added))
-        for check in checks.enforce(audit, "audit"):
-            log.info(checks.describe(check))
+        checks.enforce(audit, "audit")
         return draft.publish()
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.checks import describe, enforce
+from salesmart.operators.checks import enforce
 from salesmart.operators.modelling import build_dimensions, sales_fact
 from salesmart.operators.quality import load_audit, load_gates
 from salesmart.schema import FACT_SALES, LINE_COLUMNS, STAR_TABLES, Star
@@ -64,8 +64,7 @@ def stage_star(lines: DataFrame, root: str, progress: Progress = log_progress) -
 
 def audit_and_publish(draft: Draft, lines: DataFrame) -> Release:
     """Check the written tables against their source, log the results, and publish if all pass."""
-    for check in enforce(load_audit(draft.star, lines), "audit"):
-        log.info(describe(check))
+    enforce(load_audit(draft.star, lines), "audit")
     return draft.publish()
 
 

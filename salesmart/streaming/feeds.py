@@ -15,6 +15,8 @@ from salesmart.sources.scratch import scratch_folder
 
 StreamJob = Callable[[DataFrame, str], StreamingQuery]
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_inbox(
     spark: SparkSession,
@@ -29,6 +31,13 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
+def read_export_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The CSV files that arrive in a folder, one row each. ``file_id`` is a hash of the path."""
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(inbox)
+    name = F.substring_index("path", "/", -1)
+    return files.select(F.xxhash64("path").alias("file_id"), name.alias("file_name"), "content")
+
+
 def once_each(changes: DataFrame) -> DataFrame:
     """Drop redeliveries, however late they come. The state holds one id per change."""
     return changes.dropDuplicates(["change_id"])

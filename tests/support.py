@@ -141,3 +141,8 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def executed_plan(result):
+    """The physical plan as text; after an action, with what adaptive execution made of it."""
+    return result._jdf.queryExecution().executedPlan().toString()
