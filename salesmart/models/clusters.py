@@ -17,17 +17,20 @@ def _compressed(name: str) -> Column:
 
 
 def customer_clusters(lines: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Assign each customer to a k-means ``cluster`` by standardized recency, orders and revenue."""
+    """Assign each customer to a k-means ``cluster`` by standardized recency, orders and revenue.
+
+    Customers who are all alike form a single cluster, a case that Spark's k-means rejects.
+    """
     customers = customer_behaviour(lines)
-    if customers.isEmpty():
-        return customers.withColumn("cluster", F.lit(0))
     coordinates = {f"log_{name}": _compressed(name) for name in BEHAVIOUR}
+    points = customers.withColumns(coordinates)
+    if not any(points.agg(*(F.min(name) < F.max(name) for name in coordinates)).first()):
+        return customers.withColumn("cluster", F.lit(0))
     stages = [
         VectorAssembler(inputCols=list(coordinates), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster"),
     ]
-    points = customers.withColumns(coordinates)
     assigned = Pipeline(stages=stages).fit(points).transform(points)
     return assigned.select(*customers.columns, "cluster")
 

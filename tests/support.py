@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from salesmart.schema import LINES, TABLE_SCHEMAS
 
@@ -82,6 +83,12 @@ def frame(spark, rows, schema=LINES):
     return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
+def table(spark, columns, rows):
+    """A DataFrame from tuples and a schema in DDL."""
+    schema = StructType.fromDDL(columns)
+    return frame(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def write_tables(folder, tables):
     """Fill a data folder; tables that are not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
