@@ -22,6 +22,8 @@ from salesmart.sources.scratch import materialize
 MAX_BULK_BASKETS = 63
 # The pairs of any other basket beyond this size are counted by several tasks.
 _BLOCK_SIZE = 256
+# The scores of this many products take some tens of megabytes.
+MAX_BROADCAST_SCORES = 1_000_000
 _ITERATIONS_PER_TABLE = 5
 
 
@@ -30,8 +32,8 @@ class Baskets:
     """Stored baskets.
 
     ``items``: ``order_id``, ``product_id``, the basket's ``size`` and its ``bit`` (0 unless bulk).
-    ``products``: ``product_id``, its number of ``orders``, its ``bits``, and its ``strength``,
-    the number of other items in all its baskets.
+    ``products``: ``product_id``, its number of ``orders``, its ``bits``, its ``strength`` (the
+    number of other items in all its baskets) and ``node``, a number that is cheaper to shuffle.
     """
 
     items: DataFrame
@@ -39,7 +41,8 @@ class Baskets:
 
     @classmethod
     def of(cls, lines: DataFrame, bulk_baskets: int = MAX_BULK_BASKETS) -> Baskets:
-        items = lines.select("order_id", "product_id").dropna().distinct()
+        complete = F.isnotnull("order_id") & F.isnotnull("product_id")
+        items = lines.where(complete).select("order_id", "product_id").distinct()
         sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
         largest_first = [F.desc("size"), "order_id"]
         place = F.row_number().over(Window.orderBy(*largest_first))
@@ -59,41 +62,40 @@ class Baskets:
             F.bit_or("bit").alias("bits"),
             F.sum(F.col("size") - 1).alias("strength"),
         )
-        return cls(items, materialize(products))
+        return cls(items, materialize(products.withColumn("node", F.monotonically_increasing_id())))
 
     def count(self) -> int:
         """The number of baskets."""
         return self.items.select("order_id").distinct().count()
 
 
-def _ordinary_pairs(items: DataFrame) -> DataFrame:
-    """``product_a < product_b`` from ``items``, with the ``ordinary`` baskets that hold both."""
+def _pairs(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The pairs among ``items``, each once, with the number of ``ordinary`` baskets holding both.
+
+    The columns of the two products end in ``_a`` and ``_b``.
+    """
     blocks = F.ceil(F.col("size") / _BLOCK_SIZE)
     shared = items.where(F.col("size") > 1)
     one_block = shared.select(
         "order_id",
-        F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
-        F.col("product_id").alias("product_a"),
+        F.pmod(F.xxhash64("node"), blocks).alias("block"),
+        F.col("node").alias("node_a"),
         "bit",
     )
     every_block = shared.select(
         "order_id",
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("product_id").alias("product_b"),
+        F.col("node").alias("node_b"),
     )
-    return (
+    pairs = (
         one_block.join(every_block, ["order_id", "block"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        .where(F.col("node_a") < F.col("node_b"))
+        .groupBy("node_a", "node_b")
         .agg(F.count_if(F.col("bit") == 0).alias("ordinary"))
     )
-
-
-def _with_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the columns of both products, ending in ``_a`` and ``_b``."""
     for side in "ab":
-        names = ["product", *products.columns[1:]]
-        pairs = pairs.join(products.toDF(*(f"{name}_{side}" for name in names)), f"product_{side}")
+        described = products.toDF(*(f"{name}_{side}" for name in products.columns))
+        pairs = pairs.join(described, f"node_{side}")
     return pairs
 
 
@@ -113,11 +115,21 @@ def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
     candidates = baskets.items.join(common, "product_id").where(
         (F.col("bit") == 0) | (larger_baskets >= min_orders - 1)
     )
+    ends = [
+        F.struct(F.col(f"product_id_{side}").alias("id"), F.col(f"orders_{side}").alias("orders"))
+        for side in "ab"
+    ]
+    first, second = F.least(*ends), F.greatest(*ends)
     return (
-        _with_products(_ordinary_pairs(candidates), common)
-        .withColumn("orders_both", F.col("ordinary") + F.bit_count(_shared_bits()))
+        _pairs(candidates, common)
+        .select(
+            first["id"].alias("product_a"),
+            second["id"].alias("product_b"),
+            (F.col("ordinary") + F.bit_count(_shared_bits())).alias("orders_both"),
+            first["orders"].alias("orders_a"),
+            second["orders"].alias("orders_b"),
+        )
         .where(F.col("orders_both") >= min_orders)
-        .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
     )
 
 
@@ -168,19 +180,6 @@ def frequent_baskets(
     )
 
 
-def _both_directions(pairs: DataFrame, *columns: str) -> DataFrame:
-    """Each pair from either end: ``source``, its ``strength``, and ``product_id``."""
-    ends = [
-        F.struct(
-            F.col(f"product_{one}").alias("source"),
-            F.col(f"strength_{one}").alias("strength"),
-            F.col(f"product_{other}").alias("product_id"),
-        )
-        for one, other in ("ab", "ba")
-    ]
-    return pairs.select(F.inline(F.array(*ends)), *columns)
-
-
 def _bulk_neighbours(members: DataFrame) -> DataFrame:
     """Per product, the others that share a bulk basket with it.
 
@@ -196,54 +195,65 @@ def _bulk_neighbours(members: DataFrame) -> DataFrame:
         .groupBy(F.col("bits_a").alias("bits"))
         .agg((F.sum("count") - 1).alias("neighbours"))
     )
-    products = members.select("product_id", "bits").distinct()
+    products = members.select("node", "bits").distinct()
     return products.join(splittable(reach), "bits").drop("bits")
 
 
-def product_centrality(baskets: Baskets, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Weighted PageRank of products, linked by the number of baskets that they share.
+def _link(source: str, target: Column, weight: Column, strength: str) -> Column:
+    """The ``share`` of its score that a product's ``node`` sends to ``target``."""
+    share = weight / F.col(strength)
+    return F.struct(F.col(source).alias("node"), target.alias("target"), share.alias("share"))
+
 
-    A bulk basket acts as a relay: its products send to it, and it hands the sum back to each.
-    A link of negative weight from a product to itself takes back what it would send itself.
+def _links(baskets: Baskets, members: DataFrame) -> DataFrame:
+    """The product graph. ``counts`` marks links between products that share no bulk basket.
+
+    A bulk basket is a relay with a negative number: its products send to it, and it hands the sum
+    back to each. A negative link from a product to itself takes back what it would send itself.
     """
+    items = baskets.items.where(F.col("bit") == 0).join(baskets.products, "product_id")
+    both_ways = [
+        _link(f"node_{one}", F.col(f"node_{other}"), F.col("ordinary"), f"strength_{one}")
+        for one, other in ("ab", "ba")
+    ]
+    through_relay = [
+        _link("node", -F.col("bit"), F.lit(1), "strength"),
+        _link("node", F.col("node"), F.lit(-1), "strength"),
+    ]
+    direct = _pairs(items, baskets.products).select(
+        F.inline(F.array(*both_ways)), (_shared_bits() == 0).alias("counts")
+    )
+    return direct.union(members.select(F.inline(F.array(*through_relay)), F.lit(False)))
+
+
+def product_centrality(baskets: Baskets, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+    """Weighted PageRank of products, linked by the number of baskets that they share."""
     products = baskets.products.where(F.col("strength") > 0)
-    even_share = 1 / max(products.count(), 1)
-    ordinary = _ordinary_pairs(baskets.items.where(F.col("bit") == 0))
-    pairs = _with_products(ordinary, products).withColumn("only_link", _shared_bits() == 0)
-    direct = materialize(_both_directions(pairs, "ordinary", "only_link"))
+    linked = products.count()
+    even_share = 1 / max(linked, 1)
+    for_lookup = F.broadcast if linked <= MAX_BROADCAST_SCORES else splittable
     members = materialize(baskets.items.where(F.col("bit") != 0).join(products, "product_id"))
+    links = materialize(_links(baskets, members))
+    relays = members.select((-F.col("bit")).alias("target"), F.col("node").alias("member"))
 
-    def links(rows: DataFrame, source: str, to: Column, relay: Column, weight: Column) -> DataFrame:
-        return rows.select(source, to, relay, weight / F.col("strength")).toDF(
-            "product_id", "target", "bit", "share"
-        )
-
-    itself, nobody, no_relay = F.col("product_id"), F.lit(None), F.lit(0).cast("long")
-    outgoing = union_all(
-        [
-            links(direct, "source", itself, no_relay, F.col("ordinary")),
-            links(members, "product_id", nobody, F.col("bit"), F.lit(1)),
-            links(members, "product_id", itself, no_relay, F.lit(-1)),
-        ]
-    )
-    relays = members.select("bit", "product_id")
-    scores = products.select("product_id", F.lit(even_share).alias("score"))
+    scores = products.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
         scores = (
-            outgoing.join(splittable(scores), "product_id")
-            .groupBy("target", "bit")
+            links.join(for_lookup(scores), "node")
+            .groupBy("target")
             .agg(F.sum(F.col("score") * F.col("share")).alias("sent"))
-            .join(relays, "bit", "left")
-            .groupBy(F.coalesce("target", "product_id").alias("product_id"))
+            .join(relays, "target", "left")
+            .groupBy(F.coalesce("member", "target").alias("node"))
             .agg(((1 - damping) * even_share + damping * F.sum("sent")).alias("score"))
         )
         if iteration % _ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
 
     neighbours = (
-        direct.select("product_id", F.col("only_link").cast("long").alias("neighbours"))
+        links.select("node", F.col("counts").cast("long").alias("neighbours"))
         .unionByName(_bulk_neighbours(members))
-        .groupBy("product_id")
+        .groupBy("node")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
-    return neighbours.join(scores, "product_id")
+    ranked = products.join(neighbours, "node").join(scores, "node")
+    return ranked.select("product_id", "neighbours", "score")

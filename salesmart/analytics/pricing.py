@@ -5,9 +5,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import percent, ratio, total
-from salesmart.operators.joins import splittable
+from salesmart.functions.money import MONEY, cents, percent, total
 from salesmart.operators.ordering import exact_quantiles
+from salesmart.sources.scratch import materialize
 
 
 def is_loss() -> Column:
@@ -48,21 +48,21 @@ def price_outliers(lines: DataFrame, factor: int = 3, min_lines: int = 5) -> Dat
     """Lines whose list price per unit is over ``factor`` times above or below the product's median.
 
     Products with fewer than ``min_lines`` priced lines have no usual price and are not judged.
+    Spark divides these narrow decimals to twenty places, too many to disturb the cents.
     """
     sales, quantity, discount = F.col("sales"), F.col("quantity"), F.col("discount")
     price, median = F.col("unit_price"), F.col("median_price")
-    priced = (
+    units_paid = (quantity * (1 - discount)).cast("decimal(14,4)")
+    priced = materialize(
         lines.dropna(subset=["product_id"])
         .where((sales >= 0) & (quantity > 0) & (discount >= 0) & (discount < 1))
-        .select("row_id", "product_id", ratio(sales, quantity * (1 - discount)).alias("unit_price"))
+        .select("row_id", "product_id", cents(sales / units_paid).cast(MONEY).alias("unit_price"))
+        .distinct()
     )
-    medians = exact_quantiles(
-        priced.distinct(), ["product_id"], "unit_price", median_price=Fraction(1, 2)
-    ).where(F.col("values") >= min_lines)
+    medians = exact_quantiles(priced, ["product_id"], "unit_price", median_price=Fraction(1, 2))
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        priced.join(splittable(medians), "product_id")
+        priced.join(materialize(medians.where(F.col("values") >= min_lines)), "product_id")
         .select("row_id", "product_id", price, median, direction.alias("direction"))
         .dropna(subset=["direction"])
-        .distinct()
     )

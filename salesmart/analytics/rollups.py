@@ -1,6 +1,6 @@
 """Drill-downs along the hierarchies, and the cube behind dashboard filters."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -16,41 +16,71 @@ GEOGRAPHY = ("country", "region", "state", "city", "postal_code")
 PRODUCT_HIERARCHY = ("category", "sub_category", "product_name")
 DASHBOARD_FILTERS = ("year", "region", "category", "segment")
 
+# Up to this many cells, the list of one order's or customer's cells stays below a megabyte.
+MAX_LISTED_CELLS = 100_000
 
-def distinct_per_grouping(
-    facts: DataFrame, counted: str, name: str, groupings: Sequence[Sequence[str]]
+
+def _merge_alike(visits: DataFrame) -> DataFrame:
+    """Let one value stand for all that occur in exactly the same cells, with their ``weight``."""
+    return (
+        visits.groupBy("counted", "value")
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+        .groupBy("counted", "cells")
+        .agg(F.min("value").alias("value"), F.count("*").alias("weight"))
+        .select("counted", "value", "weight", F.explode("cells").alias("cell"))
+    )
+
+
+def totals_per_grouping(
+    facts: DataFrame,
+    cell_key: Sequence[str],
+    groupings: Sequence[Sequence[str]],
+    distinct: Mapping[str, str],
 ) -> DataFrame:
-    """Revenue, profit and the exact number of ``counted`` values for each of several groupings.
+    """Revenue, profit and exact ``distinct`` counts (result name to column) for several groupings.
 
-    ``grouping`` is the position in ``groupings``; columns outside a grouping are null.
+    ``grouping`` is the position in ``groupings``; columns outside a grouping are null. The
+    non-null ``cell_key`` determines all grouped columns, and each of its values is a *cell*.
 
-    ``cube`` with a distinct count would shuffle every value once per grouping. Here a value is
-    first reduced to one row per finest cell, which also bounds a hot value by the size of the
-    result. Its cells then move to one task, where all groupings are formed without a shuffle.
+    Sums roll up from the cells. Distinct counts do not, and ``cube`` would shuffle every order
+    once per grouping. But most orders lie in the same few cells as many others, so they are
+    merged first, if the cells are few enough to list. Otherwise all values are expanded.
     """
     columns = list(dict.fromkeys(column for grouping in groupings for column in grouping))
+    cells = materialize(
+        facts.groupBy(*dict.fromkeys([*cell_key, *columns]))
+        .agg(*money_totals())
+        .withColumn("cell", F.monotonically_increasing_id())
+    )
+    visits = (
+        facts.join(cells.select(*cell_key, "cell"), list(cell_key))
+        .unpivot("cell", list(distinct.values()), "counted", "value")
+        .withColumn("weight", F.lit(1))
+    )
+    if cells.count() <= MAX_LISTED_CELLS:
+        visits = _merge_alike(visits)
 
     def where_grouped(column: str) -> Column:
         users = [position for position, grouping in enumerate(groupings) if column in grouping]
-        return F.when(F.col("grouping").isin(users), F.col(column)).alias(column)
-
-    return (
-        facts.groupBy(counted, *columns)
-        .agg(*money_totals())
-        .repartition(counted)
-        .withColumn("grouping", F.explode(F.lit(list(range(len(groupings))))))
-        .groupBy(counted, "grouping", *map(where_grouped, columns))
-        .agg(*money_totals())
-        .groupBy("grouping", *columns)
-        .agg(*money_totals(), F.count("*").alias(name))
+        return F.when(F.col("grouping").isin(users), F.col(column))
+
+    node = ["grouping", *columns]
+    nodes = cells.withColumn("grouping", F.explode(F.lit(list(range(len(groupings))))))
+    nodes = nodes.withColumns({column: where_grouped(column) for column in columns})
+    seen = visits.join(nodes, "cell").select(*node, "counted", "value", "weight").distinct()
+    counts = (
+        F.sum(F.when(F.col("counted") == column, F.col("weight"))).alias(name)
+        for name, column in distinct.items()
     )
+    both = nodes.unionByName(seen, allowMissingColumns=True)
+    return both.groupBy(*node).agg(*money_totals(), *counts)
 
 
 def geography_rollup(star: Star) -> DataFrame:
     """Revenue, profit and distinct orders at every ``depth`` from the total to the postal code."""
     located = measured_facts(star).join(star.regions, "region_id")
     levels = [GEOGRAPHY[:depth] for depth in range(len(GEOGRAPHY) + 1)]
-    nodes = distinct_per_grouping(located, "order_id", "orders", levels)
+    nodes = totals_per_grouping(located, ["region_id"], levels, {"orders": "order_id"})
     return nodes.withColumnRenamed("grouping", "depth")
 
 
@@ -68,11 +98,8 @@ def dashboard_cube(star: Star) -> DataFrame:
         for size in range(len(DASHBOARD_FILTERS) + 1)
         for subset in combinations(DASHBOARD_FILTERS, size)
     ]
-    cell = ["grouping", *DASHBOARD_FILTERS]
-    orders = distinct_per_grouping(facts, "order_id", "orders", subsets)
-    customers = distinct_per_grouping(facts, "customer_id", "customers", subsets)
-    both = join_null_safe(orders, customers.select(*cell, "customers"), cell, "inner")
-    return both.drop("grouping")
+    distinct = {"orders": "order_id", "customers": "customer_id"}
+    return totals_per_grouping(facts, DASHBOARD_FILTERS, subsets, distinct).drop("grouping")
 
 
 def product_rollup(star: Star) -> DataFrame:

@@ -137,6 +137,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
         jdbc.write_star(star, jdbc.Database.from_settings(spark.conf.getAll))
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the current release no longer needs. Nothing is removed."""
+    for folder in open_release(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the export files that arrive in a folder, each exactly once."""
     files = feeds.read_export_inbox(spark, args.inbox)
@@ -145,7 +151,9 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a job's tables current from the Parquet files of changes that arrive in a folder."""
-    changes = feeds.read_inbox(spark, args.inbox)
+    changes = feeds.read_inbox(spark, args.inbox, files_per_batch=args.files_per_batch)
+    if args.horizon:
+        changes = feeds.with_horizon(changes, args.horizon)
     CHANGE_JOBS[args.job](changes, args.output, every=args.every).awaitTermination()
 
 
@@ -182,8 +190,11 @@ def _parser() -> ArgumentParser:
     add(run, "exports", "output", "warehouse")
     add(sql, "warehouse", "file")
     add(export, "warehouse").add_argument("--catalog", metavar="DATABASE")
+    add(unused, "warehouse")
     files, changes = add(ingest, "inbox", "output"), add(follow, "inbox", "output")
     changes.add_argument("job", choices=CHANGE_JOBS)
+    changes.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    changes.add_argument("--horizon", help='ignore changes later than, say, "30 days"')
     queries = add(query, "data_dir")
     queries.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     for streaming in (files, changes):

@@ -68,23 +68,24 @@ def product_recommendations(
         F.count("*").alias("owned"), F.sum("lines").alias("activity")
     )
     sold = purchases.groupBy("product_id").agg(F.sum("lines").alias("sold"))
-    products = surrogate_keys(sold, "rank", [F.desc("sold"), "product_id"])
+    products = materialize(surrogate_keys(sold, "rank", [F.desc("sold"), "product_id"]))
     rules = materialize(association_rules(Baskets.of(history), min_orders, min_confidence))
 
+    taste = F.col("lines") / F.col("activity")
     by_rule = (
-        purchases.withColumnRenamed("product_id", "bought")
+        purchases.join(splittable(customers), "customer_id")
+        .withColumnRenamed("product_id", "bought")
         .join(rules, "bought")
-        .select(*key, (F.col("lines") * F.col("weight")).alias("affinity"))
+        .select(*key, (taste * F.col("weight")).alias("affinity"))
     )
     popularity = F.col("sold") / products.agg(F.sum("sold")).scalar()
-    score = F.zeroifnull("affinity") + _POPULARITY_WEIGHT * F.col("activity") * popularity
+    score = F.zeroifnull("affinity") + _POPULARITY_WEIGHT * popularity
     scored = (
         by_rule.unionByName(_popular_candidates(customers, products, n), allowMissingColumns=True)
         .groupBy(*key)
         .agg(F.sum("affinity").alias("affinity"))
         .join(purchases, key, "left_anti")
         .join(products, "product_id")
-        .join(splittable(customers), "customer_id")
         .select(*key, score.cast("float").alias("score"))
     )
     best = first_n_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], n)

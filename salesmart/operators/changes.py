@@ -1,6 +1,6 @@
 """What a change feed means for order lines: per line, the highest ``change_id`` decides."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
@@ -9,6 +9,8 @@ from salesmart.operators.joins import splittable
 from salesmart.operators.ordering import first_per_key
 from salesmart.schema import DIM_CUSTOMER, LINE_COLUMNS, LONG
 
+_ID_BITS_PER_BLOCK = 13
+
 
 def change_versions(changes: DataFrame) -> DataFrame:
     """Changes as *versions*: the line columns, the ``change_id`` and whether it ``deleted``."""
@@ -38,11 +40,20 @@ def changed_ids(changes: DataFrame) -> DataFrame:
     return splittable(changes.select("row_id").distinct())
 
 
+def line_block() -> Column:
+    """The run of neighbouring row ids that a line belongs to."""
+    return F.shiftright("row_id", _ID_BITS_PER_BLOCK)
+
+
 def merge_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply changes to deciding versions. Only the lines that they touch are ranked."""
-    touched = changed_ids(changes)
-    rivals = stored.join(touched, "row_id", "left_semi").unionByName(change_versions(changes))
-    return stored.join(touched, "row_id", "left_anti").unionByName(latest_versions(rivals))
+    """Apply changes to deciding versions. The result is partitioned by ``line_block``.
+
+    The stored lines are shuffled once. The changes are reduced first, so a block holds at most
+    two versions of each of its ids, however often a line changes.
+    """
+    rivals = stored.unionByName(latest_versions(change_versions(changes)))
+    blocks = rivals.withColumn("block", line_block()).repartition("block")
+    return first_per_key(blocks, ["block", "row_id"], F.desc_nulls_last("change_id")).drop("block")
 
 
 def lines_after(lines: DataFrame, changes: DataFrame) -> DataFrame:

@@ -217,7 +217,7 @@ def check_foreign_key(
 def check_lines_per_order(
     facts: DataFrame, low: Decimal = Decimal("1.5"), high: Decimal = Decimal("2.5")
 ) -> DataFrame:
-    """Whether the average order is of plausible size. No orders is implausible; this only informs."""
+    """Whether there are orders and their average size is plausible. This only informs."""
     lines, orders = F.count("*"), F.count_distinct("order_id")
     plausible = (orders > 0) & lines.between(orders * low, orders * high)
     observed = F.concat(ratio(lines, orders).cast("string"), F.lit(" lines per order"))
@@ -225,51 +225,41 @@ def check_lines_per_order(
     return summarize(facts, [result])
 
 
-def side_by_side(source: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows and revenue of an extract and of its facts, overall or per group, and their ``gap``."""
+def _side_by_side(source: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row of totals for the source and one for its facts."""
+    given = source.agg(F.count("*").alias("source_rows"), F.sum("sales").alias("source_revenue"))
+    stored = facts.agg(F.count("*").alias("fact_rows"), F.sum("sales_amount").alias("revenue"))
+    return given.unionByName(stored, allowMissingColumns=True)
 
-    def totals(rows: DataFrame, count: str, revenue: str, amount: str) -> DataFrame:
-        return rows.groupBy(*by).agg(F.count("*").alias(count), cents(F.sum(amount)).alias(revenue))
 
-    return (
-        totals(source, "source_rows", "source_revenue", "sales")
-        .unionByName(
-            totals(facts, "fact_rows", "stored_revenue", "sales_amount"), allowMissingColumns=True
-        )
-        .groupBy(*by)
-        .agg(
-            *(sum_or_zero(name).alias(name) for name in ("source_rows", "fact_rows")),
-            *(total(name, MONEY).alias(name) for name in ("source_revenue", "stored_revenue")),
-        )
-        .withColumn("gap", F.col("stored_revenue") - F.col("source_revenue"))
-    )
+def _comparison(check_name: str, violations: Column, given: Column, stored: Column) -> dict:
+    observed = F.format_string("source %s, stored %s", given.cast("string"), stored.cast("string"))
+    return _result(check_name, "fact_sales", violations.cast("long"), observed=observed)
 
 
-def within_rounding(tolerance: Decimal | None = None) -> Column:
-    """Whether the ``gap`` of ``side_by_side`` is tolerable; by default, explained by rounding."""
-    allowed = F.col("source_rows") * ROUNDING_PER_ROW if tolerance is None else F.lit(tolerance)
-    return F.abs("gap") <= allowed
+def _same_rows() -> dict:
+    given, stored = F.sum("source_rows"), F.sum("fact_rows")
+    return _comparison("row_count", F.abs(stored - given), given, stored)
 
 
-def _compare(
-    source: DataFrame, facts: DataFrame, check_name: str, violations: Column, figures: Sequence[str]
-) -> DataFrame:
-    texts = [F.col(name).cast("string") for name in figures]
-    observed = F.format_string("source %s, stored %s", *texts)
-    result = _result(check_name, "fact_sales", violations.cast("long"), observed=observed)
-    columns = [F.lit(value).alias(name) for name, value in result.items()]
-    return side_by_side(source, facts).select(*columns)
+def _same_revenue(tolerance: Decimal | None = None) -> dict:
+    given, stored = cents(total("source_revenue")), total("revenue", MONEY)
+    allowed = F.sum("source_rows") * ROUNDING_PER_ROW if tolerance is None else F.lit(tolerance)
+    return _comparison("revenue", F.abs(stored - given) > allowed, given, stored)
 
 
 def check_row_count(source: DataFrame, facts: DataFrame) -> DataFrame:
     """By how many rows the facts differ from their source."""
-    difference = F.abs(F.col("fact_rows") - F.col("source_rows"))
-    return _compare(source, facts, "row_count", difference, ["source_rows", "fact_rows"])
+    return summarize(_side_by_side(source, facts), [_same_rows()])
 
 
 def reconcile_totals(
     source: DataFrame, facts: DataFrame, tolerance: Decimal | None = None
 ) -> DataFrame:
-    """Whether stored revenue agrees with source revenue."""
-    failed = ~within_rounding(tolerance)
-    return _compare(source, facts, "revenue", failed, ["source_revenue", "stored_revenue"])
+    """Whether stored revenue agrees with the source; by default, as far as rounding explains."""
+    return summarize(_side_by_side(source, facts), [_same_revenue(tolerance)])
+
+
+def check_against_source(source: DataFrame, facts: DataFrame) -> DataFrame:
+    """``check_row_count`` and ``reconcile_totals`` from one scan of each side."""
+    return summarize(_side_by_side(source, facts), [_same_rows(), _same_revenue()])

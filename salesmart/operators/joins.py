@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 
 def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own key with rows that may have a hot key.
+    """Prepare an aggregate for a join on its key, its first column, with rows that may be skewed.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
     aggregate is already partitioned by its key and would not be shuffled again, which pins the
-    hot key to one task. Rebalancing the small side restores the split.
+    hot key to one task. Moving the small side by another hash restores the split. Unlike dealing
+    rows out in turn, a hash sends them the same way when a lost task is run again.
     """
-    return per_key.hint("rebalance")
+    return per_key.repartition(F.xxhash64(per_key.columns[0]))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -74,19 +74,18 @@ def product_dimension(lines: DataFrame) -> DataFrame:
     return first_description(lines, DIM_PRODUCT)
 
 
-def build_dimensions(lines: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions by table name."""
-    return {
-        DIM_DATE.name: date_dimension(lines),
-        DIM_CUSTOMER.name: customer_dimension(lines),
-        DIM_PRODUCT.name: product_dimension(lines),
-        DIM_REGION.name: region_dimension(lines),
-    }
+DIMENSION_BUILDERS = {
+    DIM_DATE.name: date_dimension,
+    DIM_CUSTOMER.name: customer_dimension,
+    DIM_PRODUCT.name: product_dimension,
+    DIM_REGION.name: region_dimension,
+}
 
 
 def lowest_keys(dimension: DataFrame, key: str, natural_key: Sequence[str]) -> DataFrame:
     """One surrogate key per natural key, for lookups that must never multiply a line."""
-    return splittable(dimension.groupBy(*natural_key).agg(F.min(key).alias(key)))
+    lowest = dimension.groupBy(*natural_key).agg(F.min(key).alias(key))
+    return splittable(lowest.select(key, *natural_key))
 
 
 def lookup_date_key(lines: DataFrame, dates: DataFrame) -> DataFrame:
@@ -131,12 +130,11 @@ def sales_fact(lines: DataFrame, dates: DataFrame, regions: DataFrame) -> DataFr
 
 def build_star(lines: DataFrame) -> Star:
     """Model an extract without gating or publishing it. A table is built when it is first used."""
-    builders = {
-        DIM_DATE.name: lambda: materialize(date_dimension(lines)),
-        DIM_CUSTOMER.name: lambda: customer_dimension(lines),
-        DIM_PRODUCT.name: lambda: product_dimension(lines),
-        DIM_REGION.name: lambda: materialize(region_dimension(lines)),
-        FACT_SALES.name: lambda: sales_fact(lines, star.dates, star.regions),
-    }
-    star = Star(lambda name: builders[name]())
+
+    def build(table: str) -> DataFrame:
+        if table == FACT_SALES.name:
+            return sales_fact(lines, star.dates, star.regions)
+        return materialize(DIMENSION_BUILDERS[table](lines))
+
+    star = Star(build)
     return star

@@ -20,12 +20,10 @@ from salesmart.schema import (
     ADDRESS,
     FOREIGN_KEYS,
     LINE_CONSTRAINTS,
-    PLACE,
     POSTAL_WIDTH,
     STAR_TABLES,
     Star,
 )
-from salesmart.sources.scratch import materialize
 
 # The columns without which a line, or a fact, means nothing.
 REQUIRED_IN_LINES = "order_id order_date customer_id product_id region sales quantity".split()
@@ -160,13 +158,7 @@ def load_audit(star: Star, source: DataFrame) -> DataFrame:
 
     A line that found no date or location has a null key, and so fails as an orphan.
     """
-    return union_all(
-        [
-            *_integrity_checks(star),
-            checks.check_row_count(source, star.facts),
-            checks.reconcile_totals(source, star.facts),
-        ]
-    )
+    return union_all([*_integrity_checks(star), checks.check_against_source(source, star.facts)])
 
 
 def check_constraints(star: Star) -> DataFrame:
@@ -204,14 +196,27 @@ def reconcile_load(lines: DataFrame) -> DataFrame:
     """Compare an extract, month by month, with the facts that a load would build from it.
 
     No gate applies. An address known in several countries multiplies its lines as it would in the
-    location lookup, so the failing months show where a load would go wrong.
+    location lookup, so the failing months show where a load would go wrong. The multiplication
+    is applied to each address's monthly sums, so no fact has to be built.
     """
-    source = lines.withColumn("month_start", month_start("order_date"))
-    places = materialize(lines.select(*PLACE).dropna(subset=["country"]).distinct().drop("country"))
-    facts = join_null_safe(source, places, ADDRESS, "left").withColumn(
-        "sales_amount", cents("sales")
+    countries = lines.groupBy(*ADDRESS).agg(F.count_distinct("country").alias("countries"))
+    sums = lines.groupBy(*ADDRESS, month_start("order_date").alias("month_start")).agg(
+        F.count("*").alias("lines"),
+        F.sum("sales").alias("unrounded"),
+        F.sum(cents("sales")).alias("rounded"),
     )
+    facts_per_line = F.greatest("countries", F.lit(1))
     same_rows = F.col("source_rows") == F.col("fact_rows")
-    return checks.side_by_side(source, facts, ["month_start"]).withColumn(
-        "passed", same_rows & checks.within_rounding()
+    explained = F.abs("gap") <= F.col("source_rows") * checks.ROUNDING_PER_ROW
+    return (
+        join_null_safe(sums, countries, ADDRESS, "inner")
+        .groupBy("month_start")
+        .agg(
+            F.sum("lines").alias("source_rows"),
+            F.sum(F.col("lines") * facts_per_line).alias("fact_rows"),
+            cents(total("unrounded")).cast(MONEY).alias("source_revenue"),
+            total(F.col("rounded") * facts_per_line, MONEY).alias("stored_revenue"),
+        )
+        .withColumn("gap", F.col("stored_revenue") - F.col("source_revenue"))
+        .withColumn("passed", same_rows & explained)
     )

@@ -12,19 +12,20 @@ from salesmart.sources.releases import Draft, Release, open_release, partition_l
 LINE_VERSIONS = "line_versions"
 MONTHLY_SUMMARY = "monthly_product_summary"
 
-_ID_BITS_PER_BLOCK = 16
+_BLOCKS_PER_RUN = 32
 _LINE_BUCKETS = 4096
 
 
 def _line_bucket() -> Column:
     """Neighbouring ids share a bucket, because changes mostly concern recent lines."""
-    return F.pmod(F.shiftright("row_id", _ID_BITS_PER_BLOCK), F.lit(_LINE_BUCKETS))
+    return F.pmod(F.floor(feed.line_block() / _BLOCKS_PER_RUN), F.lit(_LINE_BUCKETS))
 
 
 def publish_lines(lines: DataFrame, root: str) -> Release:
     """Store an extract as the table that changes are merged into."""
     draft = open_release(lines.sparkSession, root).draft()
-    draft.replace_parts(LINE_VERSIONS, feed.original_versions(lines), _line_bucket())
+    versions = feed.original_versions(lines).repartition(feed.line_block())
+    draft.replace_parts(LINE_VERSIONS, versions, _line_bucket(), clustered=True)
     return draft.publish()
 
 
@@ -33,7 +34,7 @@ def merge_changes(draft: Draft, changes: DataFrame) -> set[str]:
     draft.create(LINE_VERSIONS, feed.change_versions(changes).schema)
     buckets = partition_labels(changes, _line_bucket())
     merged = feed.merge_versions(draft.read(LINE_VERSIONS, buckets), changes)
-    draft.replace_parts(LINE_VERSIONS, merged, _line_bucket(), buckets)
+    draft.replace_parts(LINE_VERSIONS, merged, _line_bucket(), buckets, clustered=True)
     return buckets
 
 
@@ -66,8 +67,9 @@ def refresh_changed_months(lines: DataFrame, changes: DataFrame, root: str) -> D
     def is_touched(month: Column) -> Column:
         return month.isin([F.lit(label).cast("date") for label in sorted(months)])
 
-    affected = feed.lines_after(lines, changes).where(is_touched(month_start("order_date")))
-    summary = feed.monthly_product_summary(affected)
+    earliest = F.lit(min(months, default=None)).cast("date")
+    recent = feed.lines_after(lines, changes).where(F.col("order_date") >= earliest)
+    summary = feed.monthly_product_summary(recent.where(is_touched(month_start("order_date"))))
     draft = open_release(lines.sparkSession, root).draft()
     draft.replace_parts(MONTHLY_SUMMARY, summary, F.col("month_start"), months)
     published = draft.publish().read(MONTHLY_SUMMARY)

@@ -14,10 +14,13 @@ from salesmart.plans.findings import log_findings
 from salesmart.schema import LINE_COLUMNS
 from salesmart.session import run_together
 from salesmart.sources.csv import ORIGIN_HEADINGS, read_clean_csv, split_fields, write_clean_csv
+from salesmart.sources.releases import publish_tables
 from salesmart.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
+REFUSED = "refused_files"
+
 
 @dataclass(frozen=True)
 class CleanedFiles:
@@ -32,15 +35,12 @@ def clean_files(file_lines: DataFrame, output_dir: str) -> CleanedFiles:
     """Clean numbered file lines into ``<output_dir>/lines``, replacing earlier output.
 
     A file with any faulty line is refused whole, since half a file would pass unnoticed.
-    ``<output_dir>/refused`` lists those files with their reasons. Odd dates and measures are only
-    reported; the gates of the load decide about them.
+    The table ``refused_files`` under ``output_dir`` lists those files with their reasons. Odd
+    dates and measures are only reported; the gates of the load decide about them.
     """
-    spark = file_lines.sparkSession
-    lines_path, refused_path = f"{output_dir}/lines", f"{output_dir}/refused"
+    spark, lines_path = file_lines.sparkSession, f"{output_dir}/lines"
     with staged(with_fault(clean_sales(split_fields(file_lines)))) as judged:
-        refused = refused_files(judged)
-        refused.write.mode("overwrite").parquet(refused_path)
-        refused = spark.read.schema(refused.schema).parquet(refused_path)
+        refused = publish_tables({REFUSED: refused_files(judged)}, output_dir).read(REFUSED)
         accepted = judged.join(refused, "file_id", "left_anti").select(
             *ORIGIN_HEADINGS, *LINE_COLUMNS
         )

@@ -6,12 +6,11 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesmart.operators import checks, modelling
 from salesmart.operators.changes import merge_customers
 from salesmart.operators.inventory import table_figures
-from salesmart.operators.joins import join_null_safe, splittable
+from salesmart.operators.joins import join_null_safe
 from salesmart.operators.quality import storable
 from salesmart.plans.loading import create_warehouse
 from salesmart.schema import (
@@ -36,10 +35,13 @@ def add_extract(lines: DataFrame, root: str) -> Release:
     keys continue from the highest, and the additions to all five tables appear together.
     """
     release = create_warehouse(lines.sparkSession, root)
-    with staged(_new_lines(lines.where(storable()), release.star)) as new_lines:
-        if new_lines.isEmpty():
-            log.info("no new orders")
-            return release
+    lines = lines.where(storable())
+    offered = materialize(lines.select("order_id").distinct())
+    loaded = materialize(_loaded_orders(offered, release.star))
+    if loaded.count() == offered.count():
+        log.info("no new orders")
+        return release
+    with staged(lines.join(loaded, "order_id", "left_anti")) as new_lines:
         figures = table_figures(release.star).select("table_name", "max_key").collect()
         highest = {table: key or 0 for table, key in figures}
         draft = release.draft()
@@ -51,11 +53,9 @@ def add_extract(lines: DataFrame, root: str) -> Release:
         return draft.publish()
 
 
-def _new_lines(lines: DataFrame, star: Star) -> DataFrame:
-    """The extract's orders filter the facts, so a small extract shuffles none of the others."""
-    offered = materialize(lines.select("order_id").distinct())
-    loaded = star.facts.join(offered, "order_id", "left_semi").select("order_id").distinct()
-    return lines.join(splittable(loaded), "order_id", "left_anti")
+def _loaded_orders(offered: DataFrame, star: Star) -> DataFrame:
+    """Spark filters the facts by a small extract's orders first, and shuffles none of the rest."""
+    return star.facts.select("order_id").distinct().join(offered, "order_id", "left_semi")
 
 
 def _new_members(lines: DataFrame, star: Star, highest: dict[str, int]) -> dict[str, DataFrame]:

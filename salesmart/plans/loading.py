@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.checks import enforce
-from salesmart.operators.modelling import build_dimensions, sales_fact
+from salesmart.operators.modelling import DIMENSION_BUILDERS, sales_fact
 from salesmart.operators.quality import load_audit, load_gates
 from salesmart.schema import FACT_SALES, LINE_COLUMNS, STAR_TABLES, Star
+from salesmart.session import run_together
 from salesmart.sources.csv import has_origin, read_clean_csv
 from salesmart.sources.releases import Draft, Release, open_release
 from salesmart.sources.scratch import staged
@@ -54,7 +56,11 @@ def publish_star(
 def stage_star(lines: DataFrame, root: str, progress: Progress = log_progress) -> Draft:
     """Write the five tables of ``lines`` as the next release, without showing them to readers."""
     draft = open_release(lines.sparkSession, root).draft()
-    draft.replace(build_dimensions(lines))
+
+    def write_dimension(table: str) -> None:
+        draft.replace({table: DIMENSION_BUILDERS[table](lines)})
+
+    run_together(draft.spark, [partial(write_dimension, table) for table in DIMENSION_BUILDERS])
     progress(DIMENSIONS_WRITTEN, draft)
     dimensions = draft.star
     draft.replace({FACT_SALES.name: sales_fact(lines, dimensions.dates, dimensions.regions)})

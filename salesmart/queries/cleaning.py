@@ -6,18 +6,18 @@ from salesmart.operators.cleaning import clean_sales, lines_per_day
 from salesmart.plans.file_cleaning import clean_files
 from salesmart.sources.csv import read_clean_csv, split_fields, stored_file_lines, write_clean_csv
 from salesmart.sources.scratch import scratch_folder
-from salesmart.sources.tables import read_table
+from salesmart.sources.tables import on_all_cores, read_table
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered files as text fields, or whole if it is malformed."""
-    files = read_table(spark, data_dir, "raw_files")
+    files = on_all_cores(read_table(spark, data_dir, "raw_files"))
     return split_fields(stored_file_lines(files)).drop("file_name")
 
 
 def clean_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivered files, and return the lines of the accepted ones as written."""
-    files = read_table(spark, data_dir, "raw_files")
+    files = on_all_cores(read_table(spark, data_dir, "raw_files"))
     cleaned = clean_files(stored_file_lines(files), scratch_folder(spark, "clean"))
     return cleaned.lines.drop("line_no")
 
@@ -34,6 +34,6 @@ def order_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch extract as a loader receives it through CSV."""
-    path = f"{scratch_folder(spark, 'extract')}/lines"
-    write_clean_csv(read_table(spark, data_dir, "branch_lines"), path)
+    path = scratch_folder(spark, "extract")
+    write_clean_csv(on_all_cores(read_table(spark, data_dir, "branch_lines")), path)
     return read_clean_csv(spark, path)

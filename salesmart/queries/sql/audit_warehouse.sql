@@ -16,13 +16,17 @@ WITH facts AS (
     SELECT 'unique', 'fact_sales', count(*)
     FROM (SELECT 1 FROM facts GROUP BY sales_id HAVING count(*) > 1)
     UNION ALL
-    SELECT 'foreign_key', 'date_id', count(*) FROM facts ANTI JOIN dim_date USING (date_id)
+    SELECT 'foreign_key', 'date_id', count(*)
+    FROM facts ANTI JOIN dim_date USING (date_id)
     UNION ALL
-    SELECT 'foreign_key', 'customer_id', count(*) FROM facts ANTI JOIN dim_customer USING (customer_id)
+    SELECT 'foreign_key', 'customer_id', count(*)
+    FROM facts ANTI JOIN dim_customer USING (customer_id)
     UNION ALL
-    SELECT 'foreign_key', 'product_id', count(*) FROM facts ANTI JOIN dim_product USING (product_id)
+    SELECT 'foreign_key', 'product_id', count(*)
+    FROM facts ANTI JOIN dim_product USING (product_id)
     UNION ALL
-    SELECT 'foreign_key', 'region_id', count(*) FROM facts ANTI JOIN dim_region USING (region_id)
+    SELECT 'foreign_key', 'region_id', count(*)
+    FROM facts ANTI JOIN dim_region USING (region_id)
     UNION ALL
     SELECT 'range', 'quantity', count(*) FILTER (quantity <= 0) FROM facts
     UNION ALL

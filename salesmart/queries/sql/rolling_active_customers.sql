@@ -4,5 +4,6 @@ WITH days AS (
 SELECT d.region, d.order_date, coalesce(sum(l.sales), 0) AS revenue_30d,
     count(DISTINCT l.customer_id) AS customers_30d
 FROM days d
-JOIN order_lines l ON l.region = d.region AND l.order_date BETWEEN d.order_date - 29 AND d.order_date
+JOIN order_lines l ON l.region = d.region
+    AND l.order_date BETWEEN d.order_date - 29 AND d.order_date
 GROUP BY d.region, d.order_date

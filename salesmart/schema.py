@@ -83,7 +83,7 @@ LINE_CHANGES = _struct(
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """A warehouse column and its constraints; ``parent`` names the table a foreign key points to."""
+    """A warehouse column and its constraints; ``parent`` is the table that it points to."""
 
     name: str
     type: T.DataType

@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these; they only help speed and keep hot join keys off a single task.
+# No result depends on these. They keep hot join keys off a single task, and let the many similar
+# stages of a job share their compiled code.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

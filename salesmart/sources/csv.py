@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +28,9 @@ _CHECKED_READ = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST",
 _FIELD_FORM = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD_FORM = rf"{_FIELD_FORM}(?:,{_FIELD_FORM}){{{len(LINE_COLUMNS) - 1}}}"
 
+_EDITION = re.compile(r"edition-([0-9]+)")
+_COMPLETE = "_COMPLETE"
+
 # A file whose values may hold line breaks is read by one task, so none may grow beyond this.
 _LINES_PER_FILE = 1_000_000
 # The lines of a stored file beyond this size are parsed by many tasks.
@@ -73,9 +77,33 @@ def read_raw_csv(
     return _read(spark, path, dict.fromkeys(LINE_COLUMNS, TEXT), null_tokens, encoding=encoding)
 
 
-def write_clean_csv(lines: DataFrame, path: str) -> None:
-    """Write cleaned lines as a folder of UTF-8 files with headers, replacing earlier output."""
-    lines.toDF(*(_HEADINGS[name] for name in lines.columns)).write.mode("overwrite").options(
+def _editions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the editions below ``path``, newest first."""
+    found = (_EDITION.fullmatch(name) for name in Folder(spark, path).names())
+    return sorted((int(edition[1]) for edition in found if edition), reverse=True)
+
+
+def _current_edition(spark: SparkSession, path: str) -> str:
+    """The newest complete edition below ``path``; ``path`` itself for a plain file or folder."""
+    _require(spark, path)
+    folders = [f"{path}/edition-{number}" for number in _editions(spark, path)]
+    if not folders:
+        return path
+    for folder in folders:
+        if Folder(spark, f"{folder}/{_COMPLETE}").exists():
+            return folder
+    raise FileNotFoundError(f"no complete extract at {path}")
+
+
+def write_clean_csv(lines: DataFrame, path: str) -> str:
+    """Replace the extract at ``path`` with UTF-8 files with headers, and return their folder.
+
+    Each write is a new numbered *edition*, which ``read_clean_csv`` takes once it is complete.
+    So a failed write neither destroys the previous extract nor gets loaded in part.
+    """
+    spark = lines.sparkSession
+    folder = f"{path}/edition-{max(_editions(spark, path), default=0) + 1}"
+    lines.toDF(*(_HEADINGS[name] for name in lines.columns)).write.options(
         header=True,
         encoding="UTF-8",
         lineSep="\n",
@@ -84,7 +112,9 @@ def write_clean_csv(lines: DataFrame, path: str) -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_LINES_PER_FILE,
         **_DIALECT,
-    ).csv(path)
+    ).csv(folder)
+    Folder(spark, folder).create_text(_COMPLETE, "")
+    return folder
 
 
 def read_clean_csv(
@@ -99,14 +129,14 @@ def read_clean_csv(
     ``with_origin`` expects the file and line numbers that the cleaning job adds. Turn
     ``line_breaks`` off for a large single file without any in its values: Spark can then split it.
     """
-    _require(spark, path)
+    path = _current_edition(spark, path)
     origin = dict.fromkeys(ORIGIN_HEADINGS, LONG) if with_origin else {}
     return _read(spark, path, origin | LINE_TYPES, null_tokens, multiLine=line_breaks)
 
 
 def has_origin(spark: SparkSession, path: str) -> bool:
     """Whether the header of a clean CSV starts with the file and line numbers."""
-    _require(spark, path)
+    path = _current_edition(spark, path)
     headings = spark.read.options(header=True, **_DIALECT).csv(path).columns
     return headings[: len(ORIGIN_HEADINGS)] == list(ORIGIN_HEADINGS.values())
 

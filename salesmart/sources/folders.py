@@ -14,7 +14,8 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._make_path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._location.getFileSystem(hadoop_settings)
 
     def exists(self) -> bool:
         return self._files.exists(self._location)

@@ -14,7 +14,8 @@ from salesmart.sources.scratch import scratch_folder
 
 SETTINGS_PREFIX = "spark.salesmart.jdbc."
 PASSWORD_VARIABLE = "SALESMART_JDBC_PASSWORD"
-_DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000"}
+_DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
+_ATTEMPTS = 3
 
 
 class MissingSettings(ValueError):
@@ -94,22 +95,35 @@ def write_jdbc(rows: DataFrame, database: Database, table: str, mode: str = "app
     rows.write.format("jdbc").options(**options).mode(mode).save()
 
 
+def _empty(rows: DataFrame, database: Database, table: str) -> None:
+    write_jdbc(rows.limit(0), database, table, mode="overwrite")
+
+
+def _fill(rows: DataFrame, database: Database, table: str) -> None:
+    """Fill an empty table, and start over if the database then holds another number of rows.
+
+    A task that is lost between its commit and its report runs again and writes its rows twice.
+    """
+    sent, counted = rows.count(), f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
+    for _ in range(_ATTEMPTS):
+        write_jdbc(rows, database, table)
+        (arrived,) = jdbc_table(rows.sparkSession, database, counted).first()
+        if arrived == sent:
+            return
+        _empty(rows, database, table)
+    raise OSError(f"{arrived} rows of {table} arrived in the database, but {sent} were sent")
+
+
 def write_star(star: Star, database: Database) -> None:
     """Replace the five tables of a database: facts are emptied first and filled last.
 
-    Each task commits its own rows, so database readers can see a copy in progress, and a task
-    that is lost between its commit and its report would write twice. Row counts are therefore
-    compared afterwards. After any failure, run the copy again.
+    Each task commits its own rows, so readers of the database can see a copy in progress.
     """
     tables = {spec.name: star.table(spec.name).to(spec.schema) for spec in STAR_TABLES}
     for name, rows in reversed(tables.items()):
-        write_jdbc(rows.limit(0), database, name, mode="overwrite")
+        _empty(rows, database, name)
     for name, rows in tables.items():
-        write_jdbc(rows, database, name)
-        counted = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
-        (arrived,), sent = jdbc_table(rows.sparkSession, database, counted).first(), rows.count()
-        if arrived != sent:
-            raise OSError(f"{name} has {arrived} rows in the database, but {sent} were sent")
+        _fill(rows, database, name)
 
 
 def database_star(spark: SparkSession, database: Database) -> Star:

@@ -77,6 +77,18 @@ class Release:
     def star(self) -> Star:
         return Star(self.read)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier releases and abandoned drafts that this release does not need.
+
+        They can be removed once no older reader and no writer is at work.
+        """
+        unused = []
+        for table, stored in self.tables.items():
+            used = {folder.split("/")[1] for folder in stored.folders.values()}
+            writes = Folder(self.spark, f"{self.root}/{table}").names()
+            unused += [f"{self.root}/{table}/{name}" for name in writes if name not in used]
+        return sorted(unused)
+
     def draft(self) -> Draft:
         """Start the next release from this one."""
         return Draft(self.spark, self.root, self.number + 1, dict(self.tables), self.batch_id)
@@ -107,16 +119,24 @@ class Draft(Release):
         self.tables[table] = StoredTable(stored.schema, stored.folders | {write_id: folder})
 
     def replace_parts(
-        self, table: str, rows: DataFrame, partition: Column, parts: Collection[str] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column,
+        parts: Collection[str] | None = None,
+        clustered: bool = False,
     ) -> None:
         """Make ``rows`` the content of the partitions ``parts`` (default: of the whole table).
 
         ``partition`` gives each row's label, a date or an integer. A listed partition without
-        rows disappears. The files of unlisted partitions are neither read nor written.
+        rows disappears. The files of unlisted partitions are neither read nor written. Unless the
+        rows come ``clustered`` by partition, they are shuffled to get files of even size.
         """
         self.create(table, rows.schema)
         stored, folder = self.tables[table], f"{table}/{uuid4().hex}"
-        labelled = _as_stored(rows, stored).withColumn(_PART, partition).hint("rebalance", _PART)
+        labelled = _as_stored(rows, stored).withColumn(_PART, partition)
+        if not clustered:
+            labelled = labelled.hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
         written = {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"

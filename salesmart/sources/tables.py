@@ -20,6 +20,15 @@ def read_table(
     return table.select(*columns) if columns else table
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of very few splits before costly work on each row, such as parsing CSV.
+
+    A table large enough to keep the cores busy is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The warehouse whose five tables lie in a data folder."""
     return Star(partial(read_table, spark, data_dir))

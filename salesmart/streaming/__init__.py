@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep published tables current from arriving files and changes.
 
 Each job takes a stream and a root folder and returns its running query. No job sets a watermark:
-uploads can be weeks late and every change must still count, exactly once.
+uploads can be weeks late and every change must still count, exactly once. Where a limit on
+lateness is acceptable, ``feeds.with_horizon`` bounds the state that recognises redeliveries.
 """

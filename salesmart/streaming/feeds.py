@@ -16,6 +16,7 @@ from salesmart.sources.scratch import scratch_folder
 StreamJob = Callable[[DataFrame, str], StreamingQuery]
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_FIRST_SENT = "first_sent"
 
 
 def read_inbox(
@@ -31,6 +32,15 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
+def with_horizon(changes: DataFrame, horizon: str) -> DataFrame:
+    """Let ``once_each`` forget changes first sent more than ``horizon`` (say "30 days") ago.
+
+    This bounds its state. In exchange, a change that arrives later than that is ignored.
+    """
+    timed = changes.withColumn(_FIRST_SENT, F.col("sent_at").cast("timestamp"))
+    return timed.withWatermark(_FIRST_SENT, horizon)
+
+
 def read_export_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The CSV files that arrive in a folder, one row each. ``file_id`` is a hash of the path."""
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(inbox)
@@ -38,14 +48,24 @@ def read_export_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     return files.select(F.xxhash64("path").alias("file_id"), name.alias("file_name"), "content")
 
 
-def once_each(changes: DataFrame) -> DataFrame:
-    """Drop redeliveries, however late they come. The state holds one id per change."""
-    return changes.dropDuplicates(["change_id"])
+def once_each(changes: DataFrame, *columns: Column | str) -> DataFrame:
+    """``change_id`` and the given columns of each change, without its redeliveries.
+
+    A streaming ``dropDuplicates`` does not combine before its shuffle, so a till that resends one
+    change endlessly would swamp a task. A first pass, salted by input split, thins that out.
+    """
+    key = [name for name in ("change_id", _FIRST_SENT) if name in changes.columns]
+    return (
+        changes.select(*key, *columns, F.spark_partition_id().alias("salt"))
+        .dropDuplicates([*key, "salt"])
+        .dropDuplicates(key)
+        .drop(_FIRST_SENT, "salt")
+    )
 
 
 def new_lines(changes: DataFrame, *columns: str) -> DataFrame:
-    """The inserts, each once. Naming the needed columns keeps the others out of the shuffle."""
-    return once_each(changes.where(F.col("change_type") == "insert").select("change_id", *columns))
+    """The inserts, each once."""
+    return once_each(changes.where(F.col("change_type") == "insert"), *columns)
 
 
 def upload_time() -> Column:

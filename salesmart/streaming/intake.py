@@ -13,7 +13,7 @@ from salesmart.functions.text import matches
 from salesmart.operators.checks import breaks_any, measure_rules, required_rules
 from salesmart.operators.modelling import lookup_region_key, lowest_keys
 from salesmart.operators.quality import REQUIRED_IN_LINES
-from salesmart.schema import ADDRESS, LINE_COLUMNS, SOURCE_AMOUNT, Star
+from salesmart.schema import ADDRESS, LINE_CHANGES, LINE_COLUMNS, SOURCE_AMOUNT, Star
 from salesmart.sources.csv import split_fields, stored_file_lines
 from salesmart.sources.releases import Draft
 from salesmart.streaming.feeds import new_lines, once_each
@@ -87,8 +87,8 @@ def gate_changes(changes: DataFrame, root: str, every: str | None = None) -> Str
             }
         )
 
-    judged = once_each(changes).withColumn("outcome", change_outcome(changes))
-    return maintain(judged, root, route, every)
+    distinct = once_each(changes, *LINE_CHANGES.names[1:])
+    return maintain(distinct.withColumn("outcome", change_outcome(changes)), root, route, every)
 
 
 def enrich_lines(
@@ -129,10 +129,8 @@ def pair_quick_corrections(
         sales.alias("inserted_sales"),
     )
     corrections = once_each(
-        changes.where(kind.isin("update", "delete")).select(
-            "row_id", day.alias("day"), "change_id", kind, "changed_at", "sales"
-        )
-    )
+        changes.where(kind.isin("update", "delete")), "row_id", kind, "changed_at", "sales"
+    ).withColumn("day", day)
     inserted_at = F.col("inserted_at")
     sales_change = F.when(kind == "delete", 0).otherwise(sales) - F.col("inserted_sales")
     pairs = (

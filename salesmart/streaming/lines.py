@@ -44,9 +44,12 @@ def track_net_revenue(changes: DataFrame, root: str, every: str | None = None) -
     def update(draft: Draft, batch: DataFrame) -> None:
         before = open_release(draft.spark, root, draft.number - 1)
         buckets = merge_changes(draft, batch)
-        entries = [_contributions(current_lines(draft, buckets), +1)]
         if NET_REVENUE in before.tables:
-            entries += [before.read(NET_REVENUE), _contributions(current_lines(before, buckets), -1)]
+            entries = [
+                before.read(NET_REVENUE),
+                _contributions(current_lines(before, buckets), -1),
+                _contributions(current_lines(draft, buckets), +1),
+            ]
         else:
             entries = [_contributions(current_lines(draft), +1)]
         totals = (

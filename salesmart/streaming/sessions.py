@@ -32,7 +32,7 @@ def _combine(pieces: GroupedData) -> DataFrame:
 
 
 def slot_sessions(purchases: DataFrame, gap: timedelta) -> DataFrame:
-    """Each customer's purchases per fixed slot of length ``gap``, as sessions still to be merged."""
+    """Each customer's purchases per fixed slot of length ``gap``, as sessions yet to merge."""
     single = purchases.select(
         "customer_id",
         F.col("changed_at").alias("session_start"),

@@ -9,7 +9,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.sources.releases import Draft, open_release
+from salesmart.session import is_local
+from salesmart.sources.releases import Draft, Release, open_release
 from salesmart.sources.scratch import staged
 
 ApplyBatch = Callable[[Draft, DataFrame], object]
@@ -20,17 +21,25 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _SETTINGS_LOCK = Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query copies them.
+
+    Every shuffle partition opens its own store, so one machine gets no more than it has cores.
+    """
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SETTINGS_LOCK:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:
@@ -39,23 +48,23 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def publish_batch(
-    spark: SparkSession, root: str, apply_batch: ApplyBatch, batch: DataFrame, batch_id: int
-) -> None:
-    """Apply one micro-batch to the tables under ``root``, unless they already include it.
+    release: Release, apply_batch: ApplyBatch, batch: DataFrame, batch_id: int
+) -> Release:
+    """Apply one micro-batch to a release, unless that already includes it.
 
     Spark repeats the last batch after a crash. The release records its batch, so the repeat is
     skipped; it is still computed, because that is what saves the stream's state. Storing the
     batch also lets ``apply_batch`` read it repeatedly, with adaptive execution.
     """
-    release = open_release(spark, root)
     if release.batch_id is not None and batch_id < release.batch_id:
-        raise RuntimeError(f"the saved progress of {root} is older than its tables")
-    with staged(batch, spark) as rows:
-        if batch_id != release.batch_id:
-            draft = release.draft()
-            apply_batch(draft, rows)
-            draft.batch_id = batch_id
-            draft.publish()
+        raise RuntimeError(f"the saved progress of {release.root} is older than its tables")
+    with staged(batch, release.spark) as rows:
+        if batch_id == release.batch_id:
+            return release
+        draft = release.draft()
+        apply_batch(draft, rows)
+        draft.batch_id = batch_id
+        return draft.publish()
 
 
 def maintain(
@@ -70,13 +79,18 @@ def maintain(
     With an interval such as ``every="1 minute"`` the query keeps running. Otherwise it processes
     what has arrived and stops.
     """
-    spark = stream.sparkSession
+    release = open_release(stream.sparkSession, root)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        nonlocal release
+        release = publish_batch(release, apply_batch, batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{root}/progress")
         .trigger(**trigger)
-        .foreachBatch(lambda rows, number: publish_batch(spark, root, apply_batch, rows, number))
+        .foreachBatch(publish)
     )
-    with _state_on_disk(spark):
+    with _state_defaults(stream.sparkSession):
         return writer.start()

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.money import total
-from salesmart.operators.joins import splittable
-from salesmart.operators.ordering import first_per_key
+from salesmart.operators.ordering import first_n_per_key
 from salesmart.operators.reports import with_top_ranks
 from salesmart.sources.releases import Draft
 from salesmart.streaming.feeds import new_lines, once_each
@@ -89,19 +88,15 @@ def track_top_products(
 
 
 def _conflicts(names: DataFrame) -> DataFrame:
-    first_names = first_per_key(names, ["product_id"], "first_change_id").select(
-        "product_id", F.col("product_name").alias("first_name")
-    )
-    return (
-        names.join(splittable(first_names), "product_id")
-        .where(F.col("product_name") != F.col("first_name"))
-        .groupBy("product_id", "first_name")
-        .agg(
-            (F.count("*") + 1).alias("name_count"),
-            F.sum("changes").alias("conflicting_changes"),
-            F.min("first_change_id").alias("first_conflict_id"),
-        )
+    since = F.col("first_change_id")
+    second_names = first_n_per_key(names, ["product_id"], [since], 2).where(F.col("position") == 2)
+    products = names.groupBy("product_id").agg(
+        F.min_by("product_name", since).alias("first_name"),
+        F.count("*").alias("name_count"),
+        (F.sum("changes") - F.min_by("changes", since)).alias("conflicting_changes"),
     )
+    conflicts = second_names.select("product_id", since.alias("first_conflict_id"))
+    return products.join(conflicts, "product_id")
 
 
 def watch_product_names(
@@ -110,7 +105,7 @@ def watch_product_names(
     """Keep an alert for every product id that the feed has shown under more than one name."""
     key = ["product_id", "product_name"]
     names = (
-        once_each(changes.select("change_id", *key).dropna())
+        once_each(changes.dropna(subset=key), *key)
         .groupBy(*key)
         .agg(F.count("*").alias("changes"), F.min("change_id").alias("first_change_id"))
     )

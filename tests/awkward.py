@@ -10,7 +10,7 @@ from salesmart.schema import LINE_COLUMNS
 from tests.shop import RECORDS, export_of
 from tests.support import change, line
 
-NAMES = ["Desk", "desk", "Desk ", 'Lamp, 12"', "A\\B", "Zoé", "Zoé", "～", "😀", "x\ny"]
+NAMES = ["Desk", "desk", "Desk ", 'Lamp, 12"', "A\\B", "Zoé", "Zoe\u0301", "～", "😀", "x\ny"]
 AMOUNTS = ["0", "0.005", "1.005", "2.5", "10", "10", "99.9949", "1200", "-0.001", "-35.125"]
 DISCOUNTS = ["0", "0", "0.1", "0.125", "0.8", "1", "-0.1", "1.005"]
 PLACES = [
@@ -29,7 +29,7 @@ EXTREMES = {
     "order_id": ["", "😀" * 20, "O" * 21],
     "customer_name": ["", "Someone Else"],
     "product_name": ["", "N/A", "é" * 201],
-    "segment": ["", " consumer ", "HOME OFFICE", "Consumer "],
+    "segment": ["", " consumer ", "HOME OFFICE", "Consumer\u00a0"],
     "ship_mode": ["", "same day", "Firſt Class"],
 }
 RAW_VALUES = {
@@ -87,7 +87,8 @@ def _raw_line(pick, row_id):
     typed = _line(pick, row_id)
     values = {name: None if value is None else str(value) for name, value in typed.items()}
     written = {name: pick.choice(forms.split("|")) for name, forms in RAW_VALUES.items()}
-    return values | {name: text for name, text in written.items() if values[name]} | {"row_id": row_id}
+    values |= {name: text for name, text in written.items() if values[name]}
+    return values | {"row_id": row_id}
 
 
 def _raw_files():
@@ -119,7 +120,8 @@ def _changes(pick, row_ids):
         at = datetime(2025, 7, 1) + timedelta(minutes=minutes, microseconds=pick.choice([0, 0, 1]))
         sent = at + timedelta(hours=pick.choice([-3, 0, 24, 48, 480]))
         kind = pick.choice(["insert", "insert", "insert", "update", "delete", "Delete"])
-        changes.append(change(change_id, kind, at=at, sent=sent, **_line(pick, pick.choice(row_ids))))
+        values = _line(pick, pick.choice(row_ids))
+        changes.append(change(change_id, kind, at=at, sent=sent, **values))
     return _with_copies(pick, changes)
 
 

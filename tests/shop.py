@@ -38,9 +38,7 @@ def export_of(*records, line_end="\n"):
 def planted(rows, number, **values):
     """The rows with a defect: other values in the row whose first column is ``number``."""
     chosen = F.col(rows.columns[0]) == number
-    return rows.withColumns(
-        {
-            name: F.when(chosen, F.lit(value).cast(rows.schema[name].dataType)).otherwise(rows[name])
-            for name, value in values.items()
-        }
-    )
+    for name, value in values.items():
+        defect = F.lit(value).cast(rows.schema[name].dataType)
+        rows = rows.withColumn(name, F.when(chosen, defect).otherwise(F.col(name)))
+    return rows

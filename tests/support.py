@@ -57,9 +57,9 @@ def line(row_id, **overrides):
 
 def change(change_id, change_type, row_id, at="2025-07-01 10:00", sent=None, **overrides):
     """A made-up change to an order line. A delete carries only the line's number."""
-    values = {"row_id": row_id} | overrides if change_type == "delete" else line(row_id, **overrides)
+    values = {"row_id": row_id} if change_type == "delete" else line(row_id)
     header = {"change_id": change_id, "change_type": change_type}
-    return header | {"changed_at": at, "sent_at": sent or at} | values
+    return header | {"changed_at": at, "sent_at": sent or at} | values | overrides
 
 
 _FROM_TEXT = {
@@ -74,8 +74,8 @@ def _arrow_table(rows, schema):
         convert = _FROM_TEXT.get(column.dataType.typeName())
         return convert(str(value)) if convert and value is not None else value
 
-    records = [{column.name: typed(row.get(column.name), column) for column in schema} for row in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+    columns = [[typed(row.get(column.name), column) for row in rows] for column in schema]
+    return pa.table(columns, schema=to_arrow_schema(schema))
 
 
 def frame(spark, rows, schema=LINES):

@@ -8,7 +8,12 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.analytics.baskets import Baskets, frequent_baskets, frequent_pairs, product_centrality
+from salesmart.analytics.baskets import (
+    Baskets,
+    frequent_baskets,
+    frequent_pairs,
+    product_centrality,
+)
 from salesmart.analytics.catalogue import product_identity_groups
 from tests.support import assert_same_rows, table
 
@@ -53,7 +58,9 @@ def test_frequent_sets_of_every_size_are_found(spark, orders):
 
 
 @pytest.mark.parametrize("bulk_baskets", [0, 2, 63])
-def test_centrality_equals_power_iteration_on_all_pairs(spark, orders, bulk_baskets):
+def test_centrality_equals_power_iteration_on_all_pairs(spark, orders, bulk_baskets, monkeypatch):
+    if bulk_baskets == 2:
+        monkeypatch.setattr("salesmart.analytics.baskets.MAX_BROADCAST_SCORES", 0)
     weights = defaultdict(Counter)
     for a, b in (pair for basket in orders for pair in permutations(basket, 2)):
         weights[a][b] += 1

@@ -91,7 +91,9 @@ def test_revenue_may_differ_by_rounding_only(shop_lines, shop_star):
     assert checks.check_row_count(shop_lines, inflated.limit(5)).first().violations == 3
 
 
-@pytest.mark.parametrize(("orders", "lines", "passed"), [(2, 3, True), (2, 5, True), (1, 8, False), (1, 0, False)])
+@pytest.mark.parametrize(
+    ("orders", "lines", "passed"), [(2, 3, True), (2, 5, True), (1, 8, False), (1, 0, False)]
+)
 def test_lines_per_order_bounds_are_inclusive(spark, orders, lines, passed):
     facts = spark.range(lines).select((F.col("id") % orders).alias("order_id"))
     assert checks.check_lines_per_order(facts).first().passed is passed

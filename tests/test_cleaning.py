@@ -20,16 +20,18 @@ def test_cleaning_types_every_column_and_keeps_every_line(shop_lines):
 
 
 def test_bad_values_are_named_in_table_order(spark, shop_export):
-    raw = planted(read_raw_csv(spark, shop_export), 2, profit="$5", order_date="2/30/2014", sales="")
-    cleaned = cleaning.clean_sales(raw).dropna(subset=["bad_columns"])
-    assert texts(cleaned.select("row_id", "profit", "bad_columns")) == [(2, None, "order_date,profit")]
+    raw = read_raw_csv(spark, shop_export)
+    cleaned = cleaning.clean_sales(planted(raw, 2, profit="$5", order_date="2/30/2014", sales=""))
+    bad = cleaned.dropna(subset=["bad_columns"]).select("row_id", "profit", "bad_columns")
+    assert texts(bad) == [(2, None, "order_date,profit")]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_strict_cleaning_stops_at_a_bad_value(spark, shop_export, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         raw = planted(read_raw_csv(spark, shop_export), 2, order_date="2/30/2014")
-        for job in (cleaning.clean_sales(raw, strict=True), cleaning.parse_dates(raw, ["order_date"])):
+        jobs = [cleaning.clean_sales(raw, strict=True), cleaning.parse_dates(raw, ["order_date"])]
+        for job in jobs:
             with pytest.raises(Exception, match="bad value in order_date: 2/30/2014"):
                 job.collect()
 
@@ -55,7 +57,8 @@ def test_a_default_fills_an_absent_column_but_not_a_null(shop_star):
     fact = shop_star.facts.where("sales_id = 2")
     absent = cleaning.conform_types(fact.drop("discount", "ship_mode"), FACT_SALES)
     assert texts(absent.select("discount", "ship_mode")) == [("0.00", None)]
-    assert cleaning.conform_types(planted(fact, 2, discount=None), FACT_SALES).first().discount is None
+    unknown = cleaning.conform_types(planted(fact, 2, discount=None), FACT_SALES)
+    assert unknown.first().discount is None
     with pytest.raises(ValueError, match="profit"):
         cleaning.conform_types(fact.drop("profit"), FACT_SALES)
 
@@ -83,7 +86,8 @@ def test_faulty_files_are_refused_whole_with_a_reason(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "salesmart"):
         cleaned = clean_files(lines, str(tmp_path / "out"))
 
-    assert sorted(texts(cleaned.lines.select("file_id", "line_no", "row_id"))) == [(1, 2, 1), (1, 3, 2)]
+    origins = cleaned.lines.select("file_id", "line_no", "row_id")
+    assert sorted(texts(origins)) == [(1, 2, 1), (1, 3, 2)]
     assert sorted(texts(cleaned.refused.drop("file_id"))) == [
         ("b.csv", 3, "not 21 well-formed fields", 1),
         ("c.csv", 3, "bad value in sales", 2),

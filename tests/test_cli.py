@@ -4,7 +4,7 @@ import pytest
 
 from salesmart.cli import main
 from salesmart.schema import LINE_CHANGES
-from salesmart.sources.csv import write_clean_csv
+from salesmart.sources.csv import read_clean_csv, write_clean_csv
 from salesmart.sources.releases import open_release
 from tests.shop import RECORDS, export_of, planted
 from tests.support import change, data_dir, frame, line
@@ -35,14 +35,16 @@ def test_from_delivered_files_to_reports(spark, command, tmp_path, capsys):
     assert "|9|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_profile_and_clean_take_a_single_file(command, shop_export, tmp_path, capsys):
+def test_profile_and_clean_take_a_single_file(spark, command, shop_export, tmp_path, capsys):
     assert command("profile", shop_export) == 0
     assert "|postal_code|integer|8|0|5|" in capsys.readouterr().out.replace(" ", "")
     assert command("clean", shop_export, tmp_path) == 0
-    assert list((tmp_path / "lines").glob("*.csv"))
+    assert read_clean_csv(spark, str(tmp_path / "lines"), with_origin=True).count() == 8
 
 
-def test_failures_end_with_status_one_and_the_reason(command, shop_lines, shop_warehouse, tmp_path, caplog):
+def test_failures_end_with_status_one_and_the_reason(
+    command, shop_lines, shop_warehouse, tmp_path, caplog
+):
     write_clean_csv(planted(shop_lines, 1, quantity=0), str(tmp_path / "bad"))
     failures = {
         "no input at": ["load", tmp_path / "absent", tmp_path / "warehouse"],

@@ -3,10 +3,12 @@
 import csv
 import io
 import random
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings as examples
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from salesmart.schema import LINE_COLUMNS, RAW_FILES
 from salesmart.sources.csv import (
@@ -70,7 +72,7 @@ def test_strict_read_refuses_a_file_of_another_shape(spark, tmp_path, content):
 
 def test_clean_csv_returns_every_character(spark, tmp_path):
     pick, path = random.Random(2), str(tmp_path / "lines")
-    alphabet = [*SPECIAL, "\n", "\r\n", "😀", " ", "﻿"]
+    alphabet = [*SPECIAL, "\n", "\r\n", "😀", "\u2028", "\ufeff"]
     rows = [
         line(row_id, city="".join(pick.choices(alphabet, k=pick.randrange(1, 5))))
         for row_id in range(3000)
@@ -83,8 +85,8 @@ def test_clean_csv_returns_every_character(spark, tmp_path):
 
 def test_clean_csv_replaces_earlier_output_with_standard_csv(spark, shop_lines, tmp_path):
     write_clean_csv(shop_lines, str(tmp_path))
-    write_clean_csv(shop_lines.where("row_id = 1"), str(tmp_path))
-    (part,) = tmp_path.glob("*.csv")
+    (part,) = Path(write_clean_csv(shop_lines.where("row_id = 1"), str(tmp_path))).glob("*.csv")
+    assert read_clean_csv(spark, str(tmp_path)).count() == 1
     header, record = part.read_text("utf-8").splitlines()
     assert header == HEADER
     assert record.startswith("1,O-1,2014-01-04,2014-01-07,Standard Class,C-1,Zoé Marsh,")
@@ -92,6 +94,18 @@ def test_clean_csv_replaces_earlier_output_with_standard_csv(spark, shop_lines,
     assert read_clean_csv(spark, str(part), line_breaks=False).count() == 1
 
 
+def test_a_failed_write_leaves_the_previous_extract_current(spark, shop_lines, tmp_path):
+    failing = shop_lines.withColumn("city", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        write_clean_csv(failing, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no complete extract"):
+        read_clean_csv(spark, str(tmp_path))
+    write_clean_csv(shop_lines, str(tmp_path))
+    with pytest.raises(Exception, match="disk full"):
+        write_clean_csv(failing, str(tmp_path))
+    assert read_clean_csv(spark, str(tmp_path)).count() == 8
+
+
 @examples(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(
     records=st.lists(
@@ -124,4 +138,5 @@ def test_large_files_are_split_without_losing_their_line_numbers(spark, tmp_path
     expected = stored_file_lines(stored(spark, *contents)).collect()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         assert_same_rows(folder_lines(spark, str(tmp_path)).collect(), expected)
-    assert_same_rows(stored_file_lines(stored(spark, *contents), large_bytes=3000).collect(), expected)
+    shuffled = stored_file_lines(stored(spark, *contents), large_bytes=3000)
+    assert_same_rows(shuffled.collect(), expected)

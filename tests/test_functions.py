@@ -30,7 +30,8 @@ def test_ratio_equals_the_exactly_rounded_fraction(spark):
     pick = random.Random(1)
 
     def amount():
-        return Decimal(pick.choice([-1, 1]) * pick.randrange(1, 10 ** pick.randrange(1, 22))) / 10000
+        digits = pick.randrange(1, 22)
+        return Decimal(pick.choice([-1, 1]) * pick.randrange(1, 10**digits)) / 10000
 
     pairs = [(amount(), amount()) for _ in range(2000)]
     pairs += [(Decimal(top), Decimal(200)) for top in range(-9, 10)]
@@ -87,4 +88,5 @@ def test_calendar_holds_even_for_a_day_that_a_time_zone_skipped(spark):
         rows = days.select("day", *calendar_attributes(days.day).values()).collect()
     for day, *attributes in rows:
         quarter, weekend = (day.month + 2) // 3, day.weekday() >= 5
-        assert attributes == [day.year, quarter, day.month, f"{day:%B}", day.day, f"{day:%A}", weekend]
+        expected = [day.year, quarter, day.month, f"{day:%B}", day.day, f"{day:%A}", weekend]
+        assert attributes == expected

@@ -68,7 +68,8 @@ def test_an_increment_continues_the_keys_and_skips_known_orders(spark, filled):
     def added(table, *columns):
         return sorted(texts(after.added_since(filled, table).select(*columns)))
 
-    assert added("fact_sales", "sales_id", "date_id", "region_id") == [(9, 2, 1), (10, 5, 4), (11, 5, 5)]
+    keys = added("fact_sales", "sales_id", "date_id", "region_id")
+    assert keys == [(9, 2, 1), (10, 5, 4), (11, 5, 5)]
     assert added("dim_date", "date_id", "full_date") == [(5, "2024-01-06")]
     assert added("dim_region", "region_id", "postal_code") == [(4, None), (5, "01970")]
     assert added("dim_customer", "customer_id", "customer_name") == [("C-9", "First")]

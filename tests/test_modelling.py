@@ -33,7 +33,8 @@ def test_first_means_lowest_row_id_not_earliest_date(spark):
     )
     assert texts(modelling.product_dimension(lines)) == [("P-1", None, "Garden", "Tables")]
     assert modelling.date_dimension(lines).where("date_id = 1").first().year == 2024
-    assert modelling.region_dimension(lines, after=10).where("region_id = 11").first().city == "Reno"
+    regions = modelling.region_dimension(lines, after=10)
+    assert regions.where("region_id = 11").first().city == "Reno"
 
 
 def test_a_null_postal_code_finds_its_own_location(shop_lines):

@@ -76,7 +76,8 @@ def test_forecast_beats_repeating_last_year(lines, known):
     for region, sub_category, month, forecast, actual in forecasts:
         assert actual == revenue.get((region, sub_category, month), 0) and forecast >= 0
         error += abs(forecast - float(actual))
-        rival_error += abs(revenue.get((region, sub_category, month.replace(year=2024)), 0) - actual)
+        last_year = revenue.get((region, sub_category, month.replace(year=2024)), 0)
+        rival_error += abs(last_year - actual)
     assert error < 0.9 * float(rival_error)
 
 

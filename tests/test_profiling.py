@@ -36,7 +36,8 @@ def test_three_equal_rows_are_one_group_with_two_surplus(spark):
 
 
 def test_reused_product_id_is_counted_and_shown(shop_lines):
-    counted = profiling.dependency_violations(shop_lines, {"product_id": ["product_name", "category"]})
+    determines = {"product_id": ["product_name", "category"]}
+    counted = profiling.dependency_violations(shop_lines, determines)
     assert texts(counted.drop("key_column")) == [("product_name", 5, 1), ("category", 5, 0)]
     shown = profiling.dependency_examples(shop_lines, "product_id", "product_name", n=1)
     assert texts(shown) == [("P-1", "Bench", 2)]

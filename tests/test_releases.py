@@ -31,6 +31,7 @@ def test_a_draft_is_invisible_until_published(spark, tmp_path):
     assert sorted(texts(second.read("right"))) == [(1, "old"), (2, "more")]
     assert texts(second.added_since(first, "right")) == [(2, "more")]
     assert texts(first.read("left")) == [(1, "old")]
+    assert second.unused_folders() == [f"{root}/left/{write}" for write in first.parts("left")]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
@@ -56,7 +57,8 @@ def test_only_listed_partitions_are_replaced(spark, tmp_path):
 def test_upsert_matches_null_keys(spark, tmp_path):
     draft, schema = open_release(spark, str(tmp_path)).draft(), "bucket int, name string, n int"
     for rows in ([(1, None, 1), (1, "a", 1), (2, "b", 1)], [(1, None, 5)]):
-        parts = draft.upsert("counts", table(spark, schema, rows), ["bucket", "name"], F.col("bucket"))
+        counts = table(spark, schema, rows)
+        parts = draft.upsert("counts", counts, ["bucket", "name"], F.col("bucket"))
     assert parts == {"1"}
     assert set(texts(draft.read("counts"))) == {(1, None, 5), (1, "a", 1), (2, "b", 1)}
 

@@ -29,7 +29,8 @@ def test_distinct_values_per_column(spark, folder):
     estimates = profiles.approx_column_cardinality(spark, folder).collect()
     assert len(estimates) == 21
     for name, non_null, estimate in estimates:
-        [(values, distinct)] = exact(folder, f"SELECT count({name}), count(DISTINCT {name}) FROM order_lines")
+        counts = f"SELECT count({name}), count(DISTINCT {name}) FROM order_lines"
+        [(values, distinct)] = exact(folder, counts)
         assert non_null == values and close(estimate, distinct)
 
 

@@ -7,7 +7,7 @@ from salesmart.plans.corrections import current_lines, publish_lines
 from salesmart.schema import LINE_CHANGES
 from salesmart.sources.releases import Draft, open_release
 from salesmart.streaming import intake, lines, sessions, totals
-from salesmart.streaming.feeds import read_export_inbox, read_inbox
+from salesmart.streaming.feeds import read_export_inbox, read_inbox, with_horizon
 from salesmart.streaming.sink import publish_batch
 from tests.shop import RECORDS, export_of
 from tests.support import change, frame, line, texts
@@ -52,9 +52,21 @@ def test_a_crash_loses_nothing_and_repeats_nothing(deliver, monkeypatch, publish
 
 
 def test_lost_progress_is_an_error_rather_than_a_silent_skip(spark, root):
-    publish_batch(spark, root, lambda draft, rows: None, spark.range(1), batch_id=4)
+    release = publish_batch(open_release(spark, root), lambda draft, rows: None, spark.range(1), 4)
     with pytest.raises(RuntimeError, match="saved progress"):
-        publish_batch(spark, root, lambda draft, rows: None, spark.range(1), batch_id=0)
+        publish_batch(release, lambda draft, rows: None, spark.range(1), 0)
+
+
+def test_a_horizon_still_drops_repeats_and_ignores_what_lies_beyond_it(deliver):
+    def job(changes, root):
+        return intake.gate_changes(with_horizon(changes, "30 days"), root)
+
+    old, recent = change(1, "insert", 1), change(2, "insert", 2, at="2025-09-01 10:00")
+    deliver(job, old, recent)
+    late, too_late = change(3, "insert", 3, at="2025-08-15 10:00"), change(4, "insert", 4)
+    accepted = deliver(job, old, recent, late, too_late).read(intake.ACCEPTED_CHANGES)
+    assert accepted.columns == LINE_CHANGES.names
+    assert sorted(row.change_id for row in accepted.collect()) == [1, 2, 3]
 
 
 def test_net_revenue_follows_corrections_from_a_stored_extract(spark, deliver, root):
@@ -104,7 +116,8 @@ def test_a_running_job_lands_real_files_as_they_arrive(spark, tmp_path, root):
     inbox.mkdir()
     # The last record is damaged on purpose.
     (inbox / "a.csv").write_bytes(export_of(*RECORDS, "cut,short"))
-    query = intake.ingest_files(read_export_inbox(spark, str(inbox)), root, every="100 milliseconds")
+    files = read_export_inbox(spark, str(inbox))
+    query = intake.ingest_files(files, root, every="100 milliseconds")
     try:
         query.processAllAvailable()
         (tmp_path / "b.csv").write_bytes(export_of())

@@ -43,6 +43,20 @@ def test_database_returns_every_value(spark, shop_star):
     assert returned.facts.rdd.getNumPartitions() > 1
 
 
+def test_rows_written_twice_by_a_repeated_task_are_repaired(spark, shop_star, monkeypatch):
+    write, repeats = jdbc.write_jdbc, ["fact_sales"]
+
+    def write_with_one_repeat(rows, database, table, mode="append"):
+        write(rows, database, table, mode)
+        if mode == "append" and table in repeats:
+            write(rows.limit(3), database, repeats.pop())
+
+    monkeypatch.setattr(jdbc, "write_jdbc", write_with_one_repeat)
+    database = jdbc.Database.from_settings(jdbc.embedded_settings(spark))
+    jdbc.write_star(shop_star, database)
+    assert not repeats and jdbc.jdbc_table(spark, database, "fact_sales").count() == 8
+
+
 def test_database_settings_are_required_and_keep_the_password_hidden(monkeypatch):
     with pytest.raises(jdbc.MissingSettings):
         jdbc.Database.from_settings({"spark.salesmart.jdbc.user": "clerk"})
