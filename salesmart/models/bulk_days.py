@@ -1,0 +1,26 @@
+"""Days on which far more was booked than trade explains, such as a backlog entered at once."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# A bulk day has over this many times the volume of a busy day, which is the 95th percentile.
+_BULK_FACTOR = 5
+_BUSY = 0.95
+
+
+def bulk_days(history: DataFrame, volume: Column) -> DataFrame:
+    """The ``order_date`` of each bulk day, and the ``damping`` that would make it a median day.
+
+    ``volume`` is an aggregate. The calendar bounds the result, so it is marked for broadcast.
+    """
+    median, busy = (
+        F.percentile("volume", share).over(Window.partitionBy()) for share in (0.5, _BUSY)
+    )
+    is_bulk = F.col("volume") > _BULK_FACTOR * busy
+    return F.broadcast(
+        history.groupBy("order_date")
+        .agg(volume.cast("double").alias("volume"))
+        .where(F.col("volume") > 0)
+        .select("order_date", F.when(is_bulk, median / F.col("volume")).alias("damping"))
+        .dropna()
+    )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.models.bulk_days import bulk_days
 from salesmart.models.classifier import with_probability
 from salesmart.sources.scratch import materialize
 
@@ -16,12 +17,14 @@ def churn_scores(lines: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
 
     Customers are described as they stood ``months`` earlier and a year earlier, where the outcome
     is part of the history; the year-old view calibrates for the season. ``churned`` shows what
-    the data says of the period itself, and takes no part in learning.
+    the data says of the period itself, and takes no part in learning. Bulk days in the history
+    say nothing about when customers came, so the model leaves them aside.
     """
     if not 0 < months <= _YEAR:
         raise ValueError("the period must be 1 to 12 months")
     day, as_of, months_back = F.col("order_date"), F.col("as_of"), F.col("months_back")
-    days_ago = F.when(day < as_of, F.datediff(as_of, day))
+    ordinary = F.isnull("damping")
+    days_ago = F.when(ordinary & (day < as_of), F.datediff(as_of, day))
 
     def buying_days(within: int) -> Column:
         return F.log1p(F.count_if(days_ago <= within))
@@ -33,19 +36,19 @@ def churn_scores(lines: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
         "days_ever": F.log1p(F.count(days_ago)),
         "days_in_year": buying_days(365),
         "days_in_half_year": buying_days(182),
+        "bulk_days_only": (F.count(days_ago) == 0).cast("double"),
         "same_season": (months_back % _YEAR == 0).cast("double"),
     }
     returned = (day >= as_of) & (day < F.add_months(as_of, months))
+    visits = materialize(lines.select("customer_id", day).dropna().distinct())
     views = materialize(
-        lines.select("customer_id", day)
-        .dropna()
-        .distinct()
+        visits.join(bulk_days(visits.where(day < cutoff), F.count("*")), "order_date", "left")
         .withColumn("months_back", F.explode(F.lit(sorted({0, months, _YEAR}))))
         .withColumn("as_of", F.add_months(F.lit(cutoff), -months_back))
         .groupBy("customer_id", months_back)
         .agg(
-            F.min(days_ago).alias("recency_days"),
-            (~F.bool_or(returned)).alias("churned"),
+            F.min(F.when(day < as_of, F.datediff(as_of, day))).alias("recency_days"),
+            (~F.bool_or(returned & ordinary)).alias("churned"),
             *(feature.alias(name) for name, feature in features.items()),
         )
         .dropna(subset=["recency_days"])

@@ -2,6 +2,7 @@
 
 Most series are too thin to show a season of their own. So the business as a whole is forecast and
 shared out, and a series departs from its share only as far as its own lines give evidence.
+Bulk days will not recur, so they count as ordinary days.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_number
 from salesmart.functions.money import total
+from salesmart.models.bulk_days import bulk_days
 from salesmart.sources.scratch import materialize
 
 _YEAR = 12
@@ -45,7 +47,7 @@ def _projection(history: DataFrame, months: int) -> DataFrame:
     shrunk = F.col("weight") * F.pow("growth", -distance / _YEAR)
     return (
         history.groupBy(month)
-        .agg(F.sum(revenue).cast("double").alias("revenue"))
+        .agg(F.sum(revenue).alias("revenue"))
         .withColumn("year_before", year_before)
         .withColumn("growth", limited)
         .withColumn("ahead", _months_ahead(months))
@@ -69,10 +71,20 @@ def revenue_forecast(
     if cutoff.day != 1:
         raise ValueError("the cutoff must be the first day of a month")
     month, revenue = F.col("month"), F.col("revenue")
-    monthly = materialize(
+    daily = materialize(
         lines.dropna(subset=["order_date", *series, "sales"])
+        .groupBy(*series, "order_date")
+        .agg(F.sum("sales").alias("sales"), F.count("*").alias("lines"))
+    )
+    one_offs = bulk_days(daily.where(F.col("order_date") < cutoff), F.sum(F.abs("sales")))
+    monthly = materialize(
+        daily.join(one_offs, "order_date", "left")
         .groupBy(*series, (month_number("order_date") - month_number(F.lit(cutoff))).alias("month"))
-        .agg(F.sum("sales").alias("revenue"), F.count("*").alias("lines"))
+        .agg(
+            F.sum(F.col("sales") * F.coalesce("damping", F.lit(1.0))).alias("revenue"),
+            F.sum("sales").alias("actual"),
+            F.sum("lines").alias("lines"),
+        )
     )
     history = monthly.where(month < 0)
     own = history.join(_projection(history, months), "month").select(
@@ -84,7 +96,7 @@ def revenue_forecast(
         .withColumn("ahead", _months_ahead(months))
     )
     actuals = monthly.where(month.between(0, months - 1)).select(
-        *series, month.alias("ahead"), revenue.alias("actual")
+        *series, month.alias("ahead"), "actual"
     )
     outlook = (
         levels.unionByName(own, allowMissingColumns=True)

@@ -144,6 +144,19 @@ def test_later_outcomes_do_not_reach_the_model(spark, model, key, prediction):
     assert one == pytest.approx(other, abs=1e-6)
 
 
+def test_a_backlog_booked_on_one_day_barely_moves_the_predictions(spark):
+    lines = read_table(spark, data_dir("sf0.01"), "order_lines")
+    backlog = lines.where(lines.order_date < date(2024, 3, 3)).withColumns(
+        {"row_id": -lines.row_id, "order_date": F.lit(date(2024, 3, 3))}
+    )
+    for model, prediction in [(revenue_forecast, "forecast"), (churn_scores, "churn_probability")]:
+        usual, flooded = (
+            model(rows, CUTOFF).agg(F.avg(prediction)).first()[0]
+            for rows in (lines, lines.union(backlog))
+        )
+        assert flooded == pytest.approx(usual, rel=0.02)
+
+
 def test_forecast_continues_an_exact_trend_and_season(spark):
     rows = [
         line(year * 12 + month, order_date=date(year, month, 9), sales=month * 1.5 ** (year - 2022))
