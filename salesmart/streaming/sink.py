@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.session import is_local
 from salesmart.sources.releases import Draft, Release, open_release
@@ -24,27 +23,37 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = Lock()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them.
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open.
 
-    Every shuffle partition opens its own store, so one machine gets no more than it has cores.
+    Every shuffle partition opens its own stores, so one machine gets no more than it has cores.
     """
-    defaults = dict(_STATE_SETTINGS)
+    chosen = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        chosen[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
+    return chosen
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query, which copies the session's settings, and leave the session as it was."""
     with _SETTINGS_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        chosen = _query_settings(spark)
+        before = {name: spark.conf.get(name, None) for name in chosen}
         try:
-            yield
+            for name, value in chosen.items():
+                spark.conf.set(name, value)
+            return writer.start()
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def publish_batch(
@@ -92,5 +101,4 @@ def maintain(
         .trigger(**trigger)
         .foreachBatch(publish)
     )
-    with _state_defaults(stream.sparkSession):
-        return writer.start()
+    return _start(stream.sparkSession, writer)
