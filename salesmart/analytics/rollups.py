@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import percent
@@ -16,7 +16,7 @@ GEOGRAPHY = ("country", "region", "state", "city", "postal_code")
 PRODUCT_HIERARCHY = ("category", "sub_category", "product_name")
 DASHBOARD_FILTERS = ("year", "region", "category", "segment")
 
-# Up to this many cells, the list of one order's or customer's cells stays below a megabyte.
+# This many cells can be broadcast, and one value's list of them stays below a megabyte.
 MAX_LISTED_CELLS = 100_000
 
 
@@ -27,10 +27,20 @@ def _merge_alike(visits: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
         .groupBy("counted", "cells")
         .agg(F.min("value").alias("value"), F.count("*").alias("weight"))
+        .repartition("value")
         .select("counted", "value", "weight", F.explode("cells").alias("cell"))
     )
 
 
+def _per_grouping(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
+    """Each row once per ``grouping``, with null in the columns that this grouping leaves out."""
+    rows = rows.withColumn("grouping", F.explode(F.lit(list(range(len(groupings))))))
+    for column in sorted(set().union(*groupings)):
+        users = [position for position, grouping in enumerate(groupings) if column in grouping]
+        rows = rows.withColumn(column, F.when(F.col("grouping").isin(users), F.col(column)))
+    return rows
+
+
 def totals_per_grouping(
     facts: DataFrame,
     cell_key: Sequence[str],
@@ -58,21 +68,17 @@ def totals_per_grouping(
         .withColumn("weight", F.lit(1))
     )
     if cells.count() <= MAX_LISTED_CELLS:
-        visits = _merge_alike(visits)
-
-    def where_grouped(column: str) -> Column:
-        users = [position for position, grouping in enumerate(groupings) if column in grouping]
-        return F.when(F.col("grouping").isin(users), F.col(column))
+        visits = _merge_alike(visits).join(F.broadcast(cells), "cell")
+    else:
+        visits = visits.join(cells, "cell")
 
     node = ["grouping", *columns]
-    nodes = cells.withColumn("grouping", F.explode(F.lit(list(range(len(groupings))))))
-    nodes = nodes.withColumns({column: where_grouped(column) for column in columns})
-    seen = visits.join(nodes, "cell").select(*node, "counted", "value", "weight").distinct()
+    seen = _per_grouping(visits, groupings).select(*node, "counted", "value", "weight").distinct()
     counts = (
         F.sum(F.when(F.col("counted") == column, F.col("weight"))).alias(name)
         for name, column in distinct.items()
     )
-    both = nodes.unionByName(seen, allowMissingColumns=True)
+    both = _per_grouping(cells, groupings).unionByName(seen, allowMissingColumns=True)
     return both.groupBy(*node).agg(*money_totals(), *counts)
 
 

@@ -28,7 +28,7 @@ from salesmart.sources import jdbc
 from salesmart.sources.csv import folder_lines, read_raw_csv
 from salesmart.sources.folders import Folder
 from salesmart.sources.releases import open_release
-from salesmart.sources.scratch import staged
+from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import create_star_schema, read_star, refresh_tables
 from salesmart.streaming import feeds, intake, lines, sessions, totals
 
@@ -69,8 +69,7 @@ def _show(rows: DataFrame, args: Namespace) -> None:
 
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Profile a raw export."""
-    with staged(read_raw_csv(spark, args.exports)) as raw:
-        _show(explore(raw), args)
+    _show(explore(materialize(read_raw_csv(spark, args.exports))), args)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -81,13 +80,13 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse with a clean extract, completely or not at all."""
-    loading.load_warehouse(spark, args.extract, args.warehouse)
+    loading.load_warehouse(spark, args.extract, args.warehouse, line_breaks=args.line_breaks)
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
     """Add the orders of a clean extract that the warehouse does not hold yet."""
-    with staged(loading.read_extract(spark, args.extract)) as extract:
-        add_extract(extract, args.warehouse)
+    extract = loading.read_extract(spark, args.extract, args.line_breaks)
+    add_extract(materialize(extract), args.warehouse)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -181,26 +180,32 @@ def _parser() -> ArgumentParser:
 
     add(profile, "exports")
     add(clean, "exports", "output")
-    add(load, "extract", "warehouse")
-    add(append, "extract", "warehouse")
+    for loader in (load, append):
+        add(loader, "extract", "warehouse").add_argument(
+            "--no-line-breaks",
+            dest="line_breaks",
+            action="store_false",
+            help="no value holds a line break, so large files can be split",
+        )
     add(audit, "warehouse").add_argument("--source", help="the extract to compare the rows with")
-    reports = add(report, "warehouse")
-    reports.add_argument("names", nargs="*", help=f"default: {', '.join(REPORTS)}")
     add(dashboard, "warehouse", "output")
     add(run, "exports", "output", "warehouse")
     add(sql, "warehouse", "file")
     add(export, "warehouse").add_argument("--catalog", metavar="DATABASE")
     add(unused, "warehouse")
+
+    reports, queries = add(report, "warehouse"), add(query, "data_dir")
+    reports.add_argument("names", nargs="*", help=f"default: {', '.join(REPORTS)}")
+    queries.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    for showing in (reports, queries):
+        showing.add_argument("--output", help=_PATHS["output"])
+
     files, changes = add(ingest, "inbox", "output"), add(follow, "inbox", "output")
     changes.add_argument("job", choices=CHANGE_JOBS)
     changes.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     changes.add_argument("--horizon", help='ignore changes later than, say, "30 days"')
-    queries = add(query, "data_dir")
-    queries.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     for streaming in (files, changes):
         streaming.add_argument("--every", help='keep running at an interval such as "1 minute"')
-    for showing in (reports, queries):
-        showing.add_argument("--output", help=_PATHS["output"])
     return parser
 
 

@@ -8,11 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.sources.scratch import staged
+from salesmart.sources.scratch import materialize, temporary_tables
 
 _HASHED_FEATURES = 4096
 
 
+@temporary_tables()
 def with_probability(
     examples: DataFrame, rows: DataFrame, features: Sequence[str], label: str, name: str
 ) -> DataFrame:
@@ -24,10 +25,10 @@ def with_probability(
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    with staged(examples.select(*features, F.col(label).cast("double").alias("label"))) as known:
-        count, positives = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positives in (0, count):
-            return rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
-        model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4).fit(hasher.transform(known))
+    known = materialize(examples.select(*features, F.col(label).cast("double").alias("label")))
+    count, positives = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if positives in (0, count):
+        return rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
+    model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4).fit(hasher.transform(known))
     scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

@@ -35,11 +35,6 @@ def living(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("deleted")).drop("deleted")
 
 
-def changed_ids(changes: DataFrame) -> DataFrame:
-    """The lines that a feed touches."""
-    return splittable(changes.select("row_id").distinct())
-
-
 def line_block() -> Column:
     """The run of neighbouring row ids that a line belongs to."""
     return F.shiftright("row_id", _ID_BITS_PER_BLOCK)
@@ -59,12 +54,14 @@ def merge_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def lines_after(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """An extract as it stands after the changes. Untouched lines keep their copies."""
     changed = living(latest_versions(change_versions(changes))).drop("change_id")
-    return lines.join(changed_ids(changes), "row_id", "left_anti").unionByName(changed)
+    touched = splittable(changes.select("row_id").distinct())
+    return lines.join(touched, "row_id", "left_anti").unionByName(changed)
 
 
 def touched_days(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The order dates that changes move lines to or from."""
-    before = lines.join(changed_ids(changes), "row_id", "left_semi")
+    stored = lines.groupBy("row_id").agg(F.min("order_date").alias("order_date"))
+    before = stored.join(changes.select("row_id").distinct(), "row_id", "left_semi")
     return before.select("order_date").unionByName(changes.select("order_date"))
 
 

@@ -16,6 +16,7 @@ from salesmart.plans.reporting import summed_by
 from salesmart.schema import Star
 from salesmart.session import run_together
 from salesmart.sources.releases import publish_tables
+from salesmart.sources.scratch import temporary_tables
 
 VISUALS = "dashboard_visuals"
 CUBE = "dashboard_cube"
@@ -82,11 +83,13 @@ def dashboard_visuals(star: Star) -> DataFrame:
     )
 
 
+@temporary_tables()
 def refresh_dashboard(star: Star, root: str) -> DataFrame:
     """Replace the data of all visuals in one step, and return it as published."""
     return publish_tables({VISUALS: dashboard_visuals(star).hint("rebalance")}, root).read(VISUALS)
 
 
+@temporary_tables()
 def refresh_cube(star: Star, root: str) -> DataFrame:
     """Replace the cube that answers the dashboard's filters, and return it as published."""
     return publish_tables({CUBE: dashboard_cube(star)}, root).read(CUBE)

@@ -20,12 +20,13 @@ def short_postal_examples(raw: DataFrame) -> DataFrame:
 def explore(raw: DataFrame) -> DataFrame:
     """Log what usually goes wrong in an export, and return the profile of its columns."""
     names_per_customer = {"customer_id": ["customer_name"]}
+    numbered = raw.withColumn("row_id", raw["row_id"].try_cast("long"))
     log_findings(
         log,
         {
-            "first lines": profiling.preview(raw, raw["row_id"].try_cast("long").asc_nulls_last()),
+            "first lines": profiling.preview(numbered),
             "postal code lengths": profiling.length_histogram(raw, "postal_code"),
-            "short postal codes": short_postal_examples(raw),
+            "short postal codes": short_postal_examples(numbered),
             "copies of whole rows": profiling.duplicate_row_count(raw),
             "customers with several names": profiling.dependency_violations(
                 raw, names_per_customer

@@ -15,7 +15,7 @@ from salesmart.schema import LINE_COLUMNS
 from salesmart.session import run_together
 from salesmart.sources.csv import ORIGIN_HEADINGS, read_clean_csv, split_fields, write_clean_csv
 from salesmart.sources.releases import publish_tables
-from salesmart.sources.scratch import staged
+from salesmart.sources.scratch import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ class CleanedFiles:
     refused: DataFrame
 
 
+@temporary_tables()
 def clean_files(file_lines: DataFrame, output_dir: str) -> CleanedFiles:
     """Clean numbered file lines into ``<output_dir>/lines``, replacing earlier output.
 
@@ -39,15 +40,12 @@ def clean_files(file_lines: DataFrame, output_dir: str) -> CleanedFiles:
     dates and measures are only reported; the gates of the load decide about them.
     """
     spark, lines_path = file_lines.sparkSession, f"{output_dir}/lines"
-    with staged(with_fault(clean_sales(split_fields(file_lines)))) as judged:
-        refused = publish_tables({REFUSED: refused_files(judged)}, output_dir).read(REFUSED)
-        accepted = judged.join(refused, "file_id", "left_anti").select(
-            *ORIGIN_HEADINGS, *LINE_COLUMNS
-        )
-        run_together(
-            spark,
-            [lambda: write_clean_csv(accepted, lines_path), lambda: _report(accepted, refused)],
-        )
+    judged = materialize(with_fault(clean_sales(split_fields(file_lines))))
+    refused = publish_tables({REFUSED: refused_files(judged)}, output_dir).read(REFUSED)
+    accepted = judged.join(refused, "file_id", "left_anti").select(*ORIGIN_HEADINGS, *LINE_COLUMNS)
+    run_together(
+        spark, [lambda: write_clean_csv(accepted, lines_path), lambda: _report(accepted, refused)]
+    )
     return CleanedFiles(lines_path, read_clean_csv(spark, lines_path, with_origin=True), refused)
 
 

@@ -23,11 +23,12 @@ from salesmart.schema import (
     Star,
 )
 from salesmart.sources.releases import Release
-from salesmart.sources.scratch import materialize, staged
+from salesmart.sources.scratch import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
 
+@temporary_tables()
 def add_extract(lines: DataFrame, root: str) -> Release:
     """Append the orders that the warehouse does not hold yet; running it again adds nothing.
 
@@ -41,16 +42,17 @@ def add_extract(lines: DataFrame, root: str) -> Release:
     if loaded.count() == offered.count():
         log.info("no new orders")
         return release
-    with staged(lines.join(loaded, "order_id", "left_anti")) as new_lines:
-        figures = table_figures(release.star).select("table_name", "max_key").collect()
-        highest = {table: key or 0 for table, key in figures}
-        draft = release.draft()
-        draft.append(_new_members(new_lines, release.star, highest))
-        draft.append({FACT_SALES.name: _new_facts(new_lines, draft.star, highest)})
-        added = draft.added_since(release, FACT_SALES.name)
-        audit = checks.check_row_count(new_lines, added).unionByName(checks.check_lookups(added))
-        checks.enforce(audit, "audit")
-        return draft.publish()
+
+    new_lines = materialize(lines.join(loaded, "order_id", "left_anti"))
+    figures = table_figures(release.star).select("table_name", "max_key").collect()
+    highest = {table: key or 0 for table, key in figures}
+    draft = release.draft()
+    draft.append(_new_members(new_lines, release.star, highest))
+    draft.append({FACT_SALES.name: _new_facts(new_lines, draft.star, highest)})
+    added = draft.added_since(release, FACT_SALES.name)
+    audit = checks.check_row_count(new_lines, added).unionByName(checks.check_lookups(added))
+    checks.enforce(audit, "audit")
+    return draft.publish()
 
 
 def _loaded_orders(offered: DataFrame, star: Star) -> DataFrame:

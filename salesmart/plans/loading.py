@@ -16,7 +16,7 @@ from salesmart.schema import FACT_SALES, LINE_COLUMNS, STAR_TABLES, Star
 from salesmart.session import run_together
 from salesmart.sources.csv import has_origin, read_clean_csv
 from salesmart.sources.releases import Draft, Release, open_release
-from salesmart.sources.scratch import staged
+from salesmart.sources.scratch import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ def publish_star(
     return draft.publish()
 
 
+@temporary_tables()
 def stage_star(lines: DataFrame, root: str, progress: Progress = log_progress) -> Draft:
     """Write the five tables of ``lines`` as the next release, without showing them to readers."""
     draft = open_release(lines.sparkSession, root).draft()
@@ -85,22 +86,30 @@ def load_lines(lines: DataFrame, root: str, progress: Progress = log_progress) -
     return audit_and_publish(stage_star(lines, root, progress), lines)
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """A clean CSV extract whose ``row_id`` gives the source order.
 
     Files number their lines independently, so for an extract made of several the order is that
     of the files, then of the lines in each. One wide decimal holds both without a sort.
     """
     if not has_origin(spark, path):
-        return read_clean_csv(spark, path)
+        return read_clean_csv(spark, path, line_breaks=line_breaks)
     place = F.col("file_id").cast("decimal(19,0)") * 10**15 + F.col("line_no")
-    lines = read_clean_csv(spark, path, with_origin=True)
+    lines = read_clean_csv(spark, path, with_origin=True, line_breaks=line_breaks)
     return lines.withColumn("row_id", place).select(*LINE_COLUMNS)
 
 
+@temporary_tables()
 def load_warehouse(
-    spark: SparkSession, source: str, root: str, progress: Progress = log_progress
+    spark: SparkSession,
+    source: str,
+    root: str,
+    progress: Progress = log_progress,
+    line_breaks: bool = True,
 ) -> Release:
-    """Load the clean CSV extract at ``source``. It is parsed once; all steps then read Parquet."""
-    with staged(read_extract(spark, source)) as lines:
-        return load_lines(lines, root, progress)
+    """Load the clean CSV extract at ``source``. It is parsed once; all steps then read Parquet.
+
+    Without ``line_breaks`` in its values, even a single large file is parsed by many tasks.
+    """
+    lines = materialize(read_extract(spark, source, line_breaks))
+    return load_lines(lines, root, progress)

@@ -14,7 +14,7 @@ from salesmart.operators.reports import REPORTS
 from salesmart.schema import Star
 from salesmart.session import run_together
 from salesmart.sources.releases import Release, publish_tables
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize, temporary_tables
 
 # Reports that need nothing of the facts but their sums per foreign key, by that key.
 _SUMS_SUFFICE = {
@@ -39,6 +39,7 @@ def build_reports(star: Star, names: Sequence[str] = tuple(REPORTS)) -> dict[str
     return {name: REPORTS[name](sources.get(name, star)) for name in names}
 
 
+@temporary_tables()
 def publish_reports(star: Star, root: str, names: Sequence[str] = tuple(REPORTS)) -> Release:
     """Replace the named reports under ``root`` together, each in a table of its own."""
     return publish_tables(build_reports(star, names), root)

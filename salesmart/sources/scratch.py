@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,37 +36,43 @@ class _OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, f"{shared_folder(spark)}/salesmart-{purpose}-{uuid4().hex}")
-        self._spark = spark
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        rows.write.mode("append").parquet(self.path)
-        return self._spark.read.schema(rows.schema).parquet(self.path)
-
     def discard(self) -> None:
         self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)
 
 
+_temporary: ContextVar[list[_OwnFolder]] = ContextVar("temporary_tables")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty, shared folder that lasts as long as the application."""
     return _OwnFolder(spark, purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and continue from the stored result."""
-    return _OwnFolder(rows.sparkSession, "table").store(rows)
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now, once, and continue from the stored result, in ``spark`` if given."""
+    spark = spark or rows.sparkSession
+    folder = _OwnFolder(spark, "table")
+    _temporary.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the space is given back when the block ends.
+def temporary_tables() -> Iterator[None]:
+    """Give back the space of everything that a block, or a decorated job, materializes.
 
-    ``spark`` is the session to continue in, if it is not that of ``rows``.
+    Use it around work that writes its results, since no DataFrame built on those tables outlives
+    the block.
     """
-    folder = _OwnFolder(spark or rows.sparkSession, "stage")
+    folders: list[_OwnFolder] = []
+    token = _temporary.set(folders)
     try:
-        yield folder.store(rows)
+        yield
     finally:
-        folder.discard()
+        _temporary.reset(token)
+        for folder in folders:
+            folder.discard()

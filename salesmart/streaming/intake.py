@@ -94,7 +94,7 @@ def gate_changes(changes: DataFrame, root: str, every: str | None = None) -> Str
 def enrich_lines(
     changes: DataFrame, root: str, star: Star, every: str | None = None
 ) -> StreamingQuery:
-    """Describe new lines by the stored dimensions, and flag those with an unknown member."""
+    """Describe new lines by the dimensions of ``star``, and flag those with an unknown member."""
 
     def enrich(draft: Draft, batch: DataFrame) -> None:
         found = ["segment", "product_name", "category", "region_id"]

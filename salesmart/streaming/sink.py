@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.session import is_local
 from salesmart.sources.releases import Draft, Release, open_release
-from salesmart.sources.scratch import staged
+from salesmart.sources.scratch import materialize, temporary_tables
 
 ApplyBatch = Callable[[Draft, DataFrame], object]
 
@@ -56,6 +56,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
                     spark.conf.set(name, value)
 
 
+@temporary_tables()
 def publish_batch(
     release: Release, apply_batch: ApplyBatch, batch: DataFrame, batch_id: int
 ) -> Release:
@@ -67,13 +68,13 @@ def publish_batch(
     """
     if release.batch_id is not None and batch_id < release.batch_id:
         raise RuntimeError(f"the saved progress of {release.root} is older than its tables")
-    with staged(batch, release.spark) as rows:
-        if batch_id == release.batch_id:
-            return release
-        draft = release.draft()
-        apply_batch(draft, rows)
-        draft.batch_id = batch_id
-        return draft.publish()
+    rows = materialize(batch, release.spark)
+    if batch_id == release.batch_id:
+        return release
+    draft = release.draft()
+    apply_batch(draft, rows)
+    draft.batch_id = batch_id
+    return draft.publish()
 
 
 def maintain(

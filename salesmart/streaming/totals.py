@@ -26,6 +26,8 @@ TOP_PRODUCTS = "top_products"
 PRODUCT_NAMES = "product_names"
 PRODUCT_CONFLICTS = "product_conflicts"
 
+_PRODUCT_BUCKETS = 8
+
 
 def _upsert_into(
     table: str,
@@ -99,9 +101,7 @@ def _conflicts(names: DataFrame) -> DataFrame:
     return products.join(conflicts, "product_id")
 
 
-def watch_product_names(
-    changes: DataFrame, root: str, buckets: int = 8, every: str | None = None
-) -> StreamingQuery:
+def watch_product_names(changes: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep an alert for every product id that the feed has shown under more than one name."""
     key = ["product_id", "product_name"]
     names = (
@@ -109,6 +109,6 @@ def watch_product_names(
         .groupBy(*key)
         .agg(F.count("*").alias("changes"), F.min("change_id").alias("first_change_id"))
     )
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(_PRODUCT_BUCKETS))
     update = _upsert_into(PRODUCT_NAMES, key, bucket, {PRODUCT_CONFLICTS: _conflicts})
     return maintain(names, root, update, every, output_mode="update")

@@ -10,7 +10,7 @@ from salesmart.plans import corrections, incremental, loading, recovery
 from salesmart.schema import LINE_CHANGES
 from salesmart.sources.csv import write_clean_csv
 from salesmart.sources.releases import open_release
-from tests.shop import planted
+from tests.shop import HEADER, planted
 from tests.support import change, frame, line, texts
 
 
@@ -34,6 +34,17 @@ def test_a_stopped_load_changes_nothing_and_a_restart_replaces_all(spark, filled
     assert texts(star.products.select("product_name")) == [("two\nlines",)]
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_an_extract_from_another_tool_can_be_read(spark, tmp_path, line_breaks):
+    values = line(1, order_date="2024-01-06 00:00:00", sales="957.5775000000001", profit="1e-04")
+    path = tmp_path / "extract.csv"
+    path.write_bytes(f"{HEADER}\r\n{','.join(map(str, values.values()))}\r\n".encode())
+    lines = loading.read_extract(spark, str(path), line_breaks)
+    assert texts(lines.select("order_date", "customer_name", "postal_code", "sales", "profit")) == [
+        ("2024-01-06", "Zoé Marsh", "01970", "957.5775", "0.0001")
+    ]
+
+
 @pytest.mark.parametrize(
     ("defect", "message"),
     [

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.session import run_together
 from salesmart.sources import scratch
 from salesmart.sources.releases import open_release, publish_tables
 from tests.support import table, texts
@@ -63,13 +64,17 @@ def test_upsert_matches_null_keys(spark, tmp_path):
     assert set(texts(draft.read("counts"))) == {(1, None, 5), (1, "a", 1), (2, "b", 1)}
 
 
-def test_staged_tables_lie_in_the_shared_folder_and_are_given_back(spark):
-    shared = Path(urlparse(scratch.shared_folder(spark)).path)
-    with pytest.raises(KeyError), scratch.staged(pairs(spark, (1, "a"))) as rows:
-        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
-        assert folder.exists() and shared in folder.parents
+def test_temporary_tables_lie_in_the_shared_folder_and_are_given_back(spark):
+    def stored_folder():
+        rows = scratch.materialize(spark.range(1))
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    shared, lasting = Path(urlparse(scratch.shared_folder(spark)).path), stored_folder()
+    with pytest.raises(KeyError), scratch.temporary_tables():
+        folders = [stored_folder(), *run_together(spark, [stored_folder])]
+        assert all(folder.exists() and shared in folder.parents for folder in folders)
         raise KeyError
-    assert shared.exists() and not folder.exists()
+    assert lasting.exists() and not any(folder.exists() for folder in folders)
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
