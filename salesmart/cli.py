@@ -18,14 +18,14 @@ from salesmart.operators.reports import REPORTS
 from salesmart.plans import loading, reporting
 from salesmart.plans.dashboard import refresh_cube, refresh_dashboard
 from salesmart.plans.end_to_end import files_to_report
-from salesmart.plans.exploration import explore
+from salesmart.plans.exploration import explore_files
 from salesmart.plans.file_cleaning import clean_files
 from salesmart.plans.incremental import add_extract
 from salesmart.queries import named_queries
 from salesmart.schema import FACT_SALES, Star
 from salesmart.session import build_session
 from salesmart.sources import jdbc
-from salesmart.sources.csv import folder_lines, read_raw_csv
+from salesmart.sources.csv import folder_lines
 from salesmart.sources.folders import Folder
 from salesmart.sources.releases import open_release
 from salesmart.sources.scratch import materialize
@@ -45,6 +45,8 @@ CHANGE_JOBS = {
     "sessions": sessions.track_sessions,
 }
 
+_FAILURES = (QualityError, OSError, RuntimeError, ValueError, PySparkException, Py4JJavaError)
+
 _PATHS = {
     "exports": "a Latin-1 CSV export, or a folder of them",
     "extract": "a clean UTF-8 CSV file or folder",
@@ -68,8 +70,8 @@ def _show(rows: DataFrame, args: Namespace) -> None:
 
 
 def profile(spark: SparkSession, args: Namespace) -> None:
-    """Profile a raw export."""
-    _show(explore(materialize(read_raw_csv(spark, args.exports))), args)
+    """Profile export files."""
+    _show(explore_files(folder_lines(spark, args.exports)), args)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -209,6 +211,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _reason(failure: Exception) -> str:
+    """The message of a failure and of its causes, without the JVM's stack frames."""
+    return "\n".join(line for line in str(failure).splitlines() if not line.startswith("\t"))
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
@@ -216,7 +223,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("salesmart").setLevel(logging.INFO)
     try:
         args.command(spark or build_session(), args)
-    except (QualityError, OSError, ValueError, PySparkException, Py4JJavaError) as failure:
-        log.error("%s", failure)
+    except _FAILURES as failure:
+        log.error("%s", _reason(failure))
         return 1
     return 0

@@ -87,7 +87,7 @@ def revenue_forecast(
         )
     )
     history = monthly.where(month < 0)
-    own = history.join(_projection(history, months), "month").select(
+    own = history.join(F.broadcast(_projection(history, months)), "month").select(
         *series, "ahead", (revenue * F.col("factor")).alias("own"), "lines"
     )
     levels = (
@@ -109,12 +109,12 @@ def revenue_forecast(
         )
         .dropna(subset=["level"])
     )
-    per_level = outlook.groupBy("ahead").agg(
+    per_month_ahead = outlook.groupBy("ahead").agg(
         F.zeroifnull(F.try_divide(F.sum("own"), F.sum("level"))).alias("per_level")
     )
     trust = F.col("lines") / (F.col("lines") + _CREDIBLE_LINES)
     blended = trust * F.col("own") + (1 - trust) * F.col("level") * F.col("per_level")
-    return outlook.join(per_level, "ahead").select(
+    return outlook.join(F.broadcast(per_month_ahead), "ahead").select(
         *series,
         F.add_months(F.lit(cutoff), "ahead").alias("month_start"),
         F.greatest(blended, F.lit(0.0)).alias("forecast"),

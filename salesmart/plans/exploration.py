@@ -3,10 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.operators import profiling
 from salesmart.plans.findings import log_findings
-from salesmart.schema import POSTAL_WIDTH
+from salesmart.schema import LINE_COLUMNS, POSTAL_WIDTH
+from salesmart.sources.csv import split_fields
+from salesmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,3 +37,10 @@ def explore(raw: DataFrame) -> DataFrame:
         },
     )
     return profiling.column_profile(raw)
+
+
+def explore_files(file_lines: DataFrame) -> DataFrame:
+    """``explore`` the well-formed lines of export files, and log how many others there are."""
+    fields = materialize(split_fields(file_lines))
+    log_findings(log, {"malformed": fields.agg(F.count("malformed_line").alias("lines"))})
+    return explore(fields.where(F.isnull("malformed_line")).select(*LINE_COLUMNS))

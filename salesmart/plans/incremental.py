@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.operators import checks, modelling
 from salesmart.operators.changes import merge_customers
@@ -36,14 +37,17 @@ def add_extract(lines: DataFrame, root: str) -> Release:
     keys continue from the highest, and the additions to all five tables appear together.
     """
     release = create_warehouse(lines.sparkSession, root)
-    lines = lines.where(storable())
-    offered = materialize(lines.select("order_id").distinct())
+    orders = materialize(lines.groupBy("order_id", storable().alias("storable")).count())
+    (left_out,) = orders.where(~F.col("storable")).agg(F.sum("count")).first()
+    if left_out:
+        log.warning("%d lines break a declared constraint and are left out", left_out)
+    offered = orders.where("storable").select("order_id")
     loaded = materialize(_loaded_orders(offered, release.star))
     if loaded.count() == offered.count():
         log.info("no new orders")
         return release
 
-    new_lines = materialize(lines.join(loaded, "order_id", "left_anti"))
+    new_lines = materialize(lines.where(storable()).join(loaded, "order_id", "left_anti"))
     figures = table_figures(release.star).select("table_name", "max_key").collect()
     highest = {table: key or 0 for table, key in figures}
     draft = release.draft()

@@ -57,4 +57,4 @@ def report_totals(release: Release) -> DataFrame:
             revenue.alias("revenue_total"),
         )
 
-    return union_all(totals(name) for name in release.tables)
+    return union_all(totals(name) for name in REPORTS if name in release.tables)

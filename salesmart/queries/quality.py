@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import quality
+from salesmart.operators.checks import check_against_source
 from salesmart.operators.cleaning import select_renamed
+from salesmart.operators.modelling import build_star
 from salesmart.plans.quarantine import QUARANTINED, quarantine
 from salesmart.schema import Star
 from salesmart.sources.scratch import scratch_folder
@@ -54,6 +56,12 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_load(read_table(spark, data_dir, "branch_lines"))
 
 
+def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the facts built from the main extract have its row count and its revenue."""
+    lines = read_table(spark, data_dir, "order_lines")
+    return check_against_source(lines, build_star(lines).facts).select(*_OUTCOME, "observed")
+
+
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that appear more than once on an order."""
     return quality.grain_violations(read_table(spark, data_dir, "order_lines"))

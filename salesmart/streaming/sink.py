@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.session import is_local
+from salesmart.sources.folders import Folder
 from salesmart.sources.releases import Draft, Release, open_release
 from salesmart.sources.scratch import materialize, temporary_tables
 
@@ -89,7 +90,9 @@ def maintain(
     With an interval such as ``every="1 minute"`` the query keeps running. Otherwise it processes
     what has arrived and stops.
     """
-    release = open_release(stream.sparkSession, root)
+    release, progress = open_release(stream.sparkSession, root), f"{root}/progress"
+    if release.batch_id is not None and not Folder(release.spark, progress).exists():
+        raise RuntimeError(f"the saved progress of {root} is missing")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         nonlocal release
@@ -98,7 +101,7 @@ def maintain(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{root}/progress")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .foreachBatch(publish)
     )

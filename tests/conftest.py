@@ -8,10 +8,9 @@ from salesmart.plans.loading import publish_star
 from salesmart.session import build_session
 from salesmart.sources.csv import read_raw_csv
 from salesmart.sources.scratch import materialize
+from tests.awkward import awkward_tables
 from tests.shop import EXPORT
-
-# Thousands of tiny stages never repay the optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +19,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -39,6 +37,11 @@ def spread_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture(scope="session")
 def shop_export(tmp_path_factory):
     path = tmp_path_factory.mktemp("exports") / "shop.csv"

@@ -28,6 +28,12 @@ def duck(folder):
     return connection
 
 
+def exact(folder, statement):
+    """DuckDB's answer to a statement over a data folder."""
+    with duck(folder) as connection:
+        return connection.execute(statement).fetchall()
+
+
 def line(row_id, **overrides):
     """A made-up order line that passes every gate, with some values exchanged."""
     return {

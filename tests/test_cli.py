@@ -42,13 +42,21 @@ def test_profile_and_clean_take_a_single_file(spark, command, shop_export, tmp_p
     assert read_clean_csv(spark, str(tmp_path / "lines"), with_origin=True).count() == 8
 
 
+def test_profile_counts_malformed_lines_instead_of_stopping(command, tmp_path, caplog):
+    # The last record is damaged on purpose.
+    (tmp_path / "export.csv").write_bytes(export_of(*RECORDS, "cut,short"))
+    assert command("profile", tmp_path) == 0
+    assert "malformed: lines=1" in caplog.text
+
+
 def test_failures_end_with_status_one_and_the_reason(
-    command, shop_lines, shop_warehouse, tmp_path, caplog
+    command, shop_export, shop_lines, shop_warehouse, tmp_path, caplog
 ):
     write_clean_csv(planted(shop_lines, 1, quantity=0), str(tmp_path / "bad"))
     failures = {
         "no input at": ["load", tmp_path / "absent", tmp_path / "warehouse"],
         "gates failed: measure on quantity": ["load", tmp_path / "bad", tmp_path / "warehouse"],
+        "MALFORMED_RECORD": ["load", shop_export, tmp_path / "warehouse"],
         "has not been published": ["audit", tmp_path / "absent"],
         "audit failed: lines_per_order": ["audit", tmp_path / "warehouse"],
         "no such report": ["report", shop_warehouse.root, "weather"],

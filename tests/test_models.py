@@ -15,7 +15,7 @@ from salesmart.models.forecast import revenue_forecast
 from salesmart.models.losses import loss_classifier
 from salesmart.models.recommendations import product_recommendations
 from salesmart.sources.tables import read_table
-from tests.support import data_dir, frame, line, texts
+from tests.support import assert_same_rows, data_dir, exact, frame, line, texts
 
 CUTOFF = date(2025, 1, 1)
 
@@ -182,3 +182,39 @@ def test_models_cope_with_next_to_no_history(spark):
     assert [row.cluster for row in customer_clusters(lines).collect()] == [0, 0]
     offers = sorted(texts(product_recommendations(lines, CUTOFF)))
     assert offers == [("C-1", 1, "P-2"), ("C-2", 1, "P-1")]
+
+
+def test_scores_cover_exactly_the_right_awkward_rows(spark, awkward_dir):
+    lines = read_table(spark, awkward_dir, "order_lines")
+    later_lines = f"""SELECT DISTINCT row_id, profit < 0 FROM order_lines
+        WHERE order_date >= '{CUTOFF}'"""
+    customers = f"""SELECT customer_id,
+            DATE '{CUTOFF}' - max(order_date) FILTER (order_date < '{CUTOFF}') AS recency,
+            NOT bool_or(order_date BETWEEN '{CUTOFF}' AND '2025-06-30')
+        FROM order_lines WHERE customer_id IS NOT NULL GROUP BY 1 HAVING recency > 0"""
+    months = f"""SELECT region, sub_category, make_date(2025, month, 1) AS start,
+            coalesce(sum(sales) FILTER (date_trunc('month', order_date) = start), 0)
+        FROM (SELECT *, unnest(range(1, 7)) AS month FROM order_lines)
+        WHERE region || sub_category || sales IS NOT NULL
+        GROUP BY 1, 2, 3 HAVING min(order_date) < '{CUTOFF}'"""
+    for model, prediction, limit, statement in [
+        (loss_classifier, "loss_probability", 1, later_lines),
+        (churn_scores, "churn_probability", 1, customers),
+        (revenue_forecast, "forecast", 1e18, months),
+    ]:
+        result = model(lines, CUTOFF)
+        assert_same_rows(result.drop(prediction).collect(), exact(awkward_dir, statement))
+        assert all(0 <= row[prediction] <= limit for row in result.collect())
+
+
+def test_every_awkward_customer_gets_as_many_new_products_as_exist(spark, awkward_dir):
+    purchases = f"""SELECT customer_id, list(DISTINCT product_id) FROM order_lines
+        WHERE customer_id || product_id IS NOT NULL AND order_date < '{CUTOFF}' GROUP BY 1"""
+    owned = dict(exact(awkward_dir, purchases))
+    catalogue = set().union(*owned.values())
+    offers = product_recommendations(read_table(spark, awkward_dir, "order_lines"), CUTOFF, n=18)
+    offered = dict(offers.groupBy("customer_id").agg(F.collect_list("product_id")).collect())
+    assert offered.keys() <= owned.keys()
+    for customer, products in owned.items():
+        new, given = catalogue - set(products), offered.get(customer, [])
+        assert len(given) == len(set(given) & new) == min(18, len(new))

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import pytest
 
 from salesmart.queries import expected_sql, named_queries
-from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, data_dir, executed_plan, write_tables
 
 QUERIES, SQL = named_queries(), expected_sql()
@@ -29,7 +28,7 @@ def run(name, session, folder):
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, tmp_path_factory):
+def inputs(spark, awkward_dir, tmp_path_factory):
     """Each data set with its session. The awkward rows also get unhelpful settings."""
     unhelpful, small = spark.newSession(), spark.newSession()
     unhelpful.conf.set("spark.sql.ansi.enabled", "false")
@@ -40,7 +39,7 @@ def inputs(spark, tmp_path_factory):
     small.conf.set("spark.sql.shuffle.partitions", "1")
     return {
         "sample": (spark, data_dir("sf0.001")),
-        "awkward": (unhelpful, write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())),
+        "awkward": (unhelpful, awkward_dir),
         "empty": (small, write_tables(tmp_path_factory.mktemp("empty"), {})),
     }
 

@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 
 from salesmart.analytics import sketches
 from salesmart.queries import analytics, profiles
-from tests.support import data_dir, duck, frame, line, texts
+from tests.support import data_dir, exact, frame, line, texts
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.1")
-
-
-def exact(folder, statement):
-    with duck(folder) as connection:
-        return connection.execute(statement).fetchall()
+@pytest.fixture(params=["sf0.1", "awkward"])
+def folder(request, awkward_dir):
+    return awkward_dir if request.param == "awkward" else data_dir(request.param)
 
 
 def close(estimate, truth):
@@ -76,6 +71,18 @@ def test_a_quantile_keeps_all_eighteen_digits(spark):
     assert texts(median) == [(None, 50, 1, "99999999999999.9997")]
 
 
+def test_heavy_hitters_miss_no_frequent_value_and_list_no_rare_one(spark, folder):
+    reported = profiles.heavy_hitters(spark, folder).collect()
+    for name in ("customer_id", "product_id", "postal_code"):
+        counts = dict(exact(folder, f"SELECT {name}, count({name}) FROM order_lines GROUP BY 1"))
+        lines = sum(counts.values())
+        found = {row.key_value: row for row in reported if row.column_name == name}
+        assert {value for value, count in counts.items() if count >= 0.005 * lines} <= found.keys()
+        for value, row in found.items():
+            assert row.column_lines == lines and counts[value] >= 0.004 * lines
+            assert abs(row.approx_lines - counts[value]) <= 0.001 * lines
+
+
 def test_heavy_hitters_stand_out_from_more_values_than_are_tracked(spark):
     per_mille = F.col("id") % 1000
     value = (

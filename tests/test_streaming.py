@@ -51,10 +51,12 @@ def test_a_crash_loses_nothing_and_repeats_nothing(deliver, monkeypatch, publish
     assert texts(held) == [(2, "bad_measure")]
 
 
-def test_lost_progress_is_an_error_rather_than_a_silent_skip(spark, root):
+def test_lost_progress_is_an_error_rather_than_a_silent_skip(spark, root, deliver):
     release = publish_batch(open_release(spark, root), lambda draft, rows: None, spark.range(1), 4)
     with pytest.raises(RuntimeError, match="saved progress"):
         publish_batch(release, lambda draft, rows: None, spark.range(1), 0)
+    with pytest.raises(RuntimeError, match="saved progress .* is missing"):
+        deliver(intake.gate_changes, change(1, "insert", 1))
 
 
 def test_a_horizon_still_drops_repeats_and_ignores_what_lies_beyond_it(deliver):
