@@ -50,7 +50,7 @@ def product_name_history(lines: DataFrame) -> DataFrame:
 
 def renamed_product_impact(lines: DataFrame) -> DataFrame:
     """The revenue that each name gains or loses because a product keeps only its first name."""
-    sold = (
+    sold = materialize(
         lines.dropna(subset=["product_id", "product_name", "sales"])
         .groupBy("product_id", "product_name")
         .agg(F.sum("sales").alias("sold_revenue"), F.min("row_id").alias("row_id"))

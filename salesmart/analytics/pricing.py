@@ -48,7 +48,7 @@ def price_outliers(lines: DataFrame, factor: int = 3, min_lines: int = 5) -> Dat
     """Lines whose list price per unit is over ``factor`` times above or below the product's median.
 
     Products with fewer than ``min_lines`` priced lines have no usual price and are not judged.
-    Spark divides these narrow decimals to twenty places, too many to disturb the cents.
+    Spark divides these narrow decimals to nineteen places, too many to disturb the cents.
     """
     sales, quantity, discount = F.col("sales"), F.col("quantity"), F.col("discount")
     price, median = F.col("unit_price"), F.col("median_price")

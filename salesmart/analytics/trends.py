@@ -100,26 +100,22 @@ def rolling_active_customers(lines: DataFrame, days: int = 30) -> DataFrame:
     it expires or the next one takes over, so the count is a running sum of +1 and -1 events.
     """
     day = F.col("day")
-    dated = lines.dropna(subset=["region", "order_date"]).withColumn(
-        "day", F.unix_date("order_date")
-    )
     next_purchase = F.lead(day).over(Window.partitionBy("region", "customer_id").orderBy(day))
-    start = F.struct(day, F.lit(1).alias("change"))
-    end = F.struct(F.col("until").alias("day"), F.lit(-1).alias("change"))
-    activity = (
-        dated.select("region", "customer_id", day)
-        .dropna()
-        .distinct()
-        .withColumn("until", F.least(day + days, next_purchase))
-        .select("region", F.inline(F.array(start, end)))
+    known = F.isnotnull("customer_id").cast("int")
+    start = F.struct(day, known.alias("change"), "revenue")
+    end = F.struct(
+        F.col("until").alias("day"), (-known).alias("change"), F.lit(None).alias("revenue")
     )
-    takings = dated.select("region", day, F.coalesce("sales", F.lit(0)).alias("revenue"))
     so_far = Window.partitionBy("region").orderBy(day)
     trailing = so_far.rangeBetween(1 - days, Window.currentRow)
     return (
-        takings.unionByName(activity, allowMissingColumns=True)
+        lines.dropna(subset=["region", "order_date"])
+        .groupBy("region", "customer_id", F.unix_date("order_date").alias("day"))
+        .agg(total("sales").alias("revenue"))
+        .withColumn("until", F.least(day + days, next_purchase))
+        .select("region", F.inline(F.array(start, end)))
         .groupBy("region", day)
-        .agg(F.sum("revenue").alias("revenue"), F.sum(F.zeroifnull("change")).alias("change"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("change").alias("change"))
         .select(
             "region",
             F.date_from_unix_date(day).alias("order_date"),

@@ -164,7 +164,7 @@ def dependency_violations(rows: DataFrame, determines: Mapping[str, Sequence[str
 
 def dependency_examples(rows: DataFrame, key: str, value: str, n: int = 20) -> DataFrame:
     """The first ``n`` pairs of a key that has several values, with its ``value_count``."""
-    pairs = rows.select(key, value).dropna().distinct()
+    pairs = rows.where(F.isnotnull(key) & F.isnotnull(value)).select(key, value).distinct()
     first_n_keys = (
         pairs.groupBy(key)
         .agg(F.count("*").alias("value_count"))

@@ -72,7 +72,30 @@ def test_named_query_can_be_written(spark, command, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["year", "revenue", "growth_pct"]
 
 
-def test_following_a_feed(spark, command, tmp_path):
-    frame(spark, [change(1, "insert", 1)], LINE_CHANGES).write.parquet(str(tmp_path / "inbox"))
-    assert command("follow", tmp_path / "inbox", tmp_path / "live", "net-revenue") == 0
-    assert open_release(spark, str(tmp_path / "live")).read("net_revenue").first().revenue == 100
+def test_reports_and_dashboard_share_one_folder(spark, command, shop_warehouse, tmp_path, capsys):
+    assert command("dashboard", shop_warehouse.root, tmp_path) == 0
+    for _ in range(2):
+        assert command("report", shop_warehouse.root, "global_kpis", "--output", tmp_path) == 0
+    published = open_release(spark, str(tmp_path)).tables
+    assert published.keys() == {"dashboard_cube", "dashboard_visuals", "global_kpis"}
+
+    capsys.readouterr()
+    assert command("unused", tmp_path) == 0
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert superseded.startswith(f"{tmp_path}/global_kpis/")
+
+
+def test_plain_tables_can_be_exported_to_the_catalog(spark, command):
+    assert command("export", data_dir("sf0.001"), "--catalog", "exported") == 0
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/fact_sales.parquet")
+    assert spark.table("exported.fact_sales").count() == stored.count()
+
+
+@pytest.mark.parametrize("job", ["net-revenue", "daily-revenue"])
+def test_following_a_feed(spark, command, tmp_path, job):
+    inbox, live = str(tmp_path / "inbox"), str(tmp_path / "live")
+    for change_id in (1, 1, 2):
+        insert = frame(spark, [change(change_id, "insert", change_id)], LINE_CHANGES)
+        insert.write.mode("append").parquet(inbox)
+    assert command("follow", inbox, live, job, "--files-per-batch", 2, "--horizon", "1 day") == 0
+    assert open_release(spark, live).read(job.replace("-", "_")).first().lines == 2
