@@ -24,10 +24,9 @@ from salesmart.plans.incremental import add_extract
 from salesmart.queries import named_queries
 from salesmart.schema import FACT_SALES, Star
 from salesmart.session import build_session
-from salesmart.sources import jdbc
+from salesmart.sources import jdbc, releases
 from salesmart.sources.csv import folder_lines
 from salesmart.sources.folders import Folder
-from salesmart.sources.releases import open_release
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import create_star_schema, read_star, refresh_tables
 from salesmart.streaming import feeds, intake, lines, sessions, totals
@@ -51,6 +50,7 @@ _PATHS = {
     "exports": "a Latin-1 CSV export, or a folder of them",
     "extract": "a clean UTF-8 CSV file or folder",
     "warehouse": "the warehouse's folder",
+    "root": "a warehouse, or the output folder of a job",
     "output": "the folder to write to",
     "inbox": "the folder that files arrive in",
     "data_dir": "a folder of <table>.parquet",
@@ -62,7 +62,7 @@ def _open_star(spark: SparkSession, path: str) -> Star:
     """A published warehouse, or five plain Parquet tables."""
     if Folder(spark, f"{path}/{FACT_SALES.name}.parquet").exists():
         return read_star(spark, path)
-    return open_release(spark, path).star
+    return releases.open_release(spark, path).star
 
 
 def _show(rows: DataFrame, args: Namespace) -> None:
@@ -138,9 +138,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
         jdbc.write_star(star, jdbc.Database.from_settings(spark.conf.getAll))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small folders that appends and streams leave behind."""
+    releases.compact(spark, args.root)
+
+
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that the current release no longer needs. Nothing is removed."""
-    for folder in open_release(spark, args.warehouse).unused_folders():
+    for folder in releases.open_release(spark, args.root).unused_folders():
         print(folder)
 
 
@@ -194,7 +199,8 @@ def _parser() -> ArgumentParser:
     add(run, "exports", "output", "warehouse")
     add(sql, "warehouse", "file")
     add(export, "warehouse").add_argument("--catalog", metavar="DATABASE")
-    add(unused, "warehouse")
+    add(compact, "root")
+    add(unused, "root")
 
     reports, queries = add(report, "warehouse"), add(query, "data_dir")
     reports.add_argument("names", nargs="*", help=f"default: {', '.join(REPORTS)}")

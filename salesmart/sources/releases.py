@@ -35,6 +35,10 @@ class StoredTable:
     schema: dict
     folders: dict[str, str]
 
+    @property
+    def is_partitioned(self) -> bool:
+        return any(f"/{_PART}=" in folder for folder in self.folders.values())
+
 
 @dataclass
 class Release:
@@ -66,7 +70,7 @@ class Release:
         return self.spark.range(0).select(*nulls).limit(0)
 
     def added_since(self, earlier: Release, table: str) -> DataFrame:
-        """The rows that were appended to a table after an earlier release."""
+        """The rows that were appended to a table after an earlier release, if none rewrote it."""
         return self.read(table, self.parts(table) - earlier.parts(table))
 
     def parts(self, table: str) -> set[str]:
@@ -190,6 +194,24 @@ def publish_tables(tables: Mapping[str, DataFrame], root: str) -> Release:
     return draft.publish()
 
 
+def compact(spark: SparkSession, root: str, max_folders: int = 100) -> Release:
+    """Rewrite the tables that appends have scattered over more than ``max_folders`` folders.
+
+    Run it between two runs of the job that appends; that job then carries on as before.
+    """
+    release = open_release(spark, root)
+    scattered = {
+        table: release.read(table).hint("rebalance")
+        for table, stored in release.tables.items()
+        if len(stored.folders) > max_folders and not stored.is_partitioned
+    }
+    if not scattered:
+        return release
+    draft = release.draft()
+    draft.replace(scattered)
+    return draft.publish()
+
+
 def partition_labels(rows: DataFrame, partition: Column) -> set[str]:
     """The partitions that rows fall into. ``partition`` is a calendar period or a bucket number."""
     labels = rows.select(partition.cast("string").alias(_PART)).dropna().distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.session import run_together
 from salesmart.sources import scratch
-from salesmart.sources.releases import open_release, publish_tables
+from salesmart.sources.releases import compact, open_release, publish_tables
 from tests.support import table, texts
 
 
@@ -53,6 +53,7 @@ def test_only_listed_partitions_are_replaced(spark, tmp_path):
     assert draft.read("names", {"1"}).inputFiles() == untouched
     with pytest.raises(ValueError, match="outside"):
         draft.replace_parts("names", pairs(spark, (1, "stray")), bucket, {"2"})
+    assert draft.publish() == compact(spark, str(tmp_path), max_folders=1)
 
 
 def test_upsert_matches_null_keys(spark, tmp_path):

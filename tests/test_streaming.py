@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from salesmart.plans.corrections import current_lines, publish_lines
 from salesmart.schema import LINE_CHANGES
-from salesmart.sources.releases import Draft, open_release
+from salesmart.sources.releases import Draft, compact, open_release
 from salesmart.streaming import intake, lines, sessions, totals
 from salesmart.streaming.feeds import read_export_inbox, read_inbox, with_horizon
 from salesmart.streaming.sink import publish_batch
@@ -71,6 +71,16 @@ def test_a_horizon_still_drops_repeats_and_ignores_what_lies_beyond_it(deliver):
     assert sorted(row.change_id for row in accepted.collect()) == [1, 2, 3]
 
 
+def test_a_stream_carries_on_after_its_tables_were_compacted(spark, deliver, root):
+    deliver(intake.gate_changes, change(1, "insert", 1))
+    scattered = deliver(intake.gate_changes, change(2, "insert", 2))
+    assert compact(spark, root).number == scattered.number
+    assert len(compact(spark, root, max_folders=1).parts(intake.ACCEPTED_CHANGES)) == 1
+    release = deliver(intake.gate_changes, change(2, "insert", 2), change(3, "insert", 3))
+    accepted = release.read(intake.ACCEPTED_CHANGES).collect()
+    assert sorted(row.change_id for row in accepted) == [1, 2, 3]
+
+
 def test_net_revenue_follows_corrections_from_a_stored_extract(spark, deliver, root):
     def report(*changes):
         totals = deliver(lines.track_net_revenue, *changes).read(lines.NET_REVENUE)
