@@ -26,6 +26,7 @@ from salesmart.schema import (
     Star,
     TableSpec,
 )
+from salesmart.session import fixed_partitions
 from salesmart.sources.scratch import materialize
 
 
@@ -120,7 +121,8 @@ def number_facts(keyed: DataFrame, after: int = 0) -> DataFrame:
     stored = FACT_SALES.names[1:]
     narrow = keyed.withColumnRenamed("sales", "sales_amount").select("row_id", *stored)
     order = list(dict.fromkeys(["row_id", "region_id", *stored]))
-    return conform_types(surrogate_keys(narrow, "sales_id", order, after), FACT_SALES, strict=False)
+    facts = surrogate_keys(narrow, "sales_id", order, after, fixed_partitions(keyed.sparkSession))
+    return conform_types(facts, FACT_SALES, strict=False)
 
 
 def sales_fact(lines: DataFrame, dates: DataFrame, regions: DataFrame) -> DataFrame:

@@ -21,31 +21,40 @@ from salesmart.sources.scratch import materialize
 _SLICE, _ORDINAL = "_slice", "_ordinal"
 
 
-def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def _sorted_slices(
+    rows: DataFrame, order_by: Sequence[Column | str], slices: int | None = None
+) -> DataFrame:
     """Sort into slices and tag each row with its slice and a consecutive ordinal within it.
 
     The input partition breaks ties, so even a flood of identical rows is spread. The result is
     stored because slice boundaries are sampled and must not move between two reads.
     """
     keys = [*order_by, "_input"]
+    tagged = rows.withColumn("_input", F.spark_partition_id())
+    cut = tagged.repartitionByRange(slices, *keys) if slices else tagged.repartitionByRange(*keys)
     return materialize(
-        rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+        cut.sortWithinPartitions(*keys)
         .withColumns({_SLICE: F.spark_partition_id(), _ORDINAL: F.monotonically_increasing_id()})
         .drop("_input")
     )
 
 
 def surrogate_keys(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str], after: int = 0
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str],
+    after: int = 0,
+    slices: int | None = None,
 ) -> DataFrame:
     """Number rows ``after + 1, after + 2, ...`` without gaps, in a new first column.
 
     Rows that tie in ``order_by`` take consecutive numbers, so a rerun gives the same table as
     long as only exact copies tie. The rows are shuffled once.
+
+    Fix the number of ``slices`` where rows can repeat. Spark would otherwise merge slices by their
+    compressed size, and copies compress to almost nothing.
     """
-    sliced = _sorted_slices(rows, order_by)
+    sliced = _sorted_slices(rows, order_by, slices)
     rows_so_far = F.sum("rows").over(Window.orderBy(_SLICE))
     shift_per_slice = (
         sliced.groupBy(_SLICE)

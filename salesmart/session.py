@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these. They keep hot join keys off a single task, and let the many similar
 # stages of a job share their compiled code.
 SETTINGS = {
@@ -40,6 +42,12 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle that Spark will not narrow; on one machine, at most its cores."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions at once, so that one's last tasks do not idle the cluster.
 

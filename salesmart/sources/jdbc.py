@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,10 +65,14 @@ def embedded_settings(spark: SparkSession) -> dict[str, str]:
     """
     if not is_local(spark):
         raise MissingSettings(f"set {SETTINGS_PREFIX}url to a database that executors can reach")
-    folder = scratch_folder(spark, "database").removeprefix("file:")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+    scratch = urlparse(scratch_folder(spark, "database"))
+    if scratch.scheme in ("", "file"):
+        location, log_file = f"{scratch.path}/star", f"{scratch.path}/derby.log"
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)
+    else:
+        location = f"memory:{scratch.path}"
     return {
-        f"{SETTINGS_PREFIX}url": f"jdbc:derby:{folder}/star;create=true",
+        f"{SETTINGS_PREFIX}url": f"jdbc:derby:{location};create=true",
         f"{SETTINGS_PREFIX}numPartitions": "4",
     }
 

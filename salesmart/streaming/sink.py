@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from salesmart.session import is_local
+from salesmart.session import SHUFFLE_PARTITIONS, fixed_partitions
 from salesmart.sources.folders import Folder
 from salesmart.sources.releases import Draft, Release, open_release
 from salesmart.sources.scratch import materialize, temporary_tables
@@ -24,26 +24,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = Lock()
 
 
-def _query_settings(spark: SparkSession) -> dict[str, str]:
-    """The state settings that the session leaves open.
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with the state settings that the session leaves open.
 
-    Every shuffle partition opens its own stores, so one machine gets no more than it has cores.
+    A query copies the session's settings when it starts, so the session is then left as it was.
     """
-    chosen = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
-    if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        chosen[_PARTITIONS] = str(min(cores, int(spark.conf.get(_PARTITIONS))))
-    return chosen
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query, which copies the session's settings, and leave the session as it was."""
     with _SETTINGS_LOCK:
-        chosen = _query_settings(spark)
+        chosen = {name: spark.conf.get(name, None) or own for name, own in _STATE_SETTINGS.items()}
+        chosen[SHUFFLE_PARTITIONS] = str(fixed_partitions(spark))
         before = {name: spark.conf.get(name, None) for name in chosen}
         try:
             for name, value in chosen.items():

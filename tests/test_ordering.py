@@ -37,11 +37,11 @@ def test_keys_are_dense_and_follow_the_order(rows):
     assert [row.key for row in by_place] == list(range(101, 1001))
 
 
-def test_a_flood_of_copies_is_numbered_by_several_tasks(spread_spark):
-    copies = spread_spark.range(0, 8000, 1, 16).select(F.lit(7).alias("place"))
-    numbered = surrogate_keys(copies, "key", ["place"])
+def test_a_flood_of_copies_is_numbered_by_several_tasks(spark):
+    copies = spark.range(0, 8000, 1, 16).select(F.lit(7).alias("place"))
+    numbered = surrogate_keys(copies, "key", ["place"], slices=8)
     assert sorted(row.key for row in numbered.collect()) == list(range(1, 8001))
-    slices = spread_spark.read.parquet(*numbered.inputFiles()).select("_metadata.file_name")
+    slices = spark.read.parquet(*numbered.inputFiles()).select("_metadata.file_name")
     assert max(Counter(slices.collect()).values()) <= 2000
 
 
