@@ -24,6 +24,8 @@ MAX_BULK_BASKETS = 63
 _BLOCK_SIZE = 256
 # The scores of this many products take some tens of megabytes.
 MAX_BROADCAST_SCORES = 1_000_000
+# A bulk basket hands scores back to its products from this many tasks.
+_RELAY_SALTS = 32
 _ITERATIONS_PER_TABLE = 5
 
 
@@ -234,7 +236,12 @@ def product_centrality(baskets: Baskets, damping: float = 0.85, iterations: int
     for_lookup = F.broadcast if linked <= MAX_BROADCAST_SCORES else splittable
     members = materialize(baskets.items.where(F.col("bit") != 0).join(products, "product_id"))
     links = materialize(_links(baskets, members))
-    relays = members.select((-F.col("bit")).alias("target"), F.col("node").alias("member"))
+    relays = members.select(
+        (-F.col("bit")).alias("target"),
+        F.pmod(F.hash("node"), F.lit(_RELAY_SALTS)).alias("salt"),
+        F.col("node").alias("member"),
+    )
+    salts = F.when(F.col("target") < 0, F.lit(list(range(_RELAY_SALTS)))).otherwise(F.lit([0]))
 
     scores = products.select("node", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
@@ -242,7 +249,8 @@ def product_centrality(baskets: Baskets, damping: float = 0.85, iterations: int
             links.join(for_lookup(scores), "node")
             .groupBy("target")
             .agg(F.sum(F.col("score") * F.col("share")).alias("sent"))
-            .join(relays, "target", "left")
+            .withColumn("salt", F.explode(salts))
+            .join(relays, ["target", "salt"], "left")
             .groupBy(F.coalesce("member", "target").alias("node"))
             .agg(((1 - damping) * even_share + damping * F.sum("sent")).alias("score"))
         )

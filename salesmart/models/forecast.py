@@ -19,6 +19,8 @@ from salesmart.sources.scratch import materialize
 _YEAR = 12
 # A month counts this much less for every year of its age.
 _YEARLY_DECAY = 0.7
+# Older months would weigh next to nothing, and growing them could overflow.
+_MEMORY_YEARS = 30
 # With this many lines in a calendar month, a series trusts its own history by half.
 _CREDIBLE_LINES = 5000
 # Growth beyond doubling or halving in a year is taken for a gap in the data.
@@ -46,7 +48,8 @@ def _projection(history: DataFrame, months: int) -> DataFrame:
     weight = F.when(used, F.pow(F.lit(_YEARLY_DECAY), distance / _YEAR))
     shrunk = F.col("weight") * F.pow("growth", -distance / _YEAR)
     return (
-        history.groupBy(month)
+        history.where(month >= -_MEMORY_YEARS * _YEAR)
+        .groupBy(month)
         .agg(F.sum(revenue).alias("revenue"))
         .withColumn("year_before", year_before)
         .withColumn("growth", limited)

@@ -9,7 +9,10 @@ from salesmart.operators.joins import splittable
 from salesmart.operators.ordering import first_per_key
 from salesmart.schema import DIM_CUSTOMER, LINE_COLUMNS, LONG
 
-_ID_BITS_PER_BLOCK = 13
+# Row ids are stored in runs, which are hashed into buckets. Each bucket is cut into lanes.
+_ID_BITS_PER_RUN = 18
+_BUCKETS = 4096
+_LANE_BITS = 5
 
 
 def change_versions(changes: DataFrame) -> DataFrame:
@@ -35,20 +38,26 @@ def living(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("deleted")).drop("deleted")
 
 
-def line_block() -> Column:
-    """The run of neighbouring row ids that a line belongs to."""
-    return F.shiftright("row_id", _ID_BITS_PER_BLOCK)
+def line_bucket() -> Column:
+    """A line's partition. Neighbouring ids share one, as changes mostly concern recent lines."""
+    return F.pmod(F.xxhash64(F.shiftright("row_id", _ID_BITS_PER_RUN)), F.lit(_BUCKETS))
+
+
+def by_lane(versions: DataFrame) -> DataFrame:
+    """Partition by a new column ``lane``, so that a bucket has several writers but few files."""
+    lanes = 2**_LANE_BITS
+    within_run = F.pmod(F.shiftright("row_id", _ID_BITS_PER_RUN - _LANE_BITS), F.lit(lanes))
+    return versions.withColumn("lane", line_bucket() * lanes + within_run).repartition("lane")
 
 
 def merge_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply changes to deciding versions. The result is partitioned by ``line_block``.
+    """Apply changes to deciding versions. The result is partitioned as ``by_lane`` leaves it.
 
-    The stored lines are shuffled once. The changes are reduced first, so a block holds at most
-    two versions of each of its ids, however often a line changes.
+    The stored lines are shuffled once. The changes are reduced first, so a lane holds at most two
+    versions of each of its ids, however often a line changes.
     """
-    rivals = stored.unionByName(latest_versions(change_versions(changes)))
-    blocks = rivals.withColumn("block", line_block()).repartition("block")
-    return first_per_key(blocks, ["block", "row_id"], F.desc_nulls_last("change_id")).drop("block")
+    rivals = by_lane(stored.unionByName(latest_versions(change_versions(changes))))
+    return first_per_key(rivals, ["lane", "row_id"], F.desc_nulls_last("change_id")).drop("lane")
 
 
 def lines_after(lines: DataFrame, changes: DataFrame) -> DataFrame:

@@ -12,29 +12,21 @@ from salesmart.sources.releases import Draft, Release, open_release, partition_l
 LINE_VERSIONS = "line_versions"
 MONTHLY_SUMMARY = "monthly_product_summary"
 
-_BLOCKS_PER_RUN = 32
-_LINE_BUCKETS = 4096
-
-
-def _line_bucket() -> Column:
-    """Neighbouring ids share a bucket, because changes mostly concern recent lines."""
-    return F.pmod(F.floor(feed.line_block() / _BLOCKS_PER_RUN), F.lit(_LINE_BUCKETS))
-
 
 def publish_lines(lines: DataFrame, root: str) -> Release:
     """Store an extract as the table that changes are merged into."""
     draft = open_release(lines.sparkSession, root).draft()
-    versions = feed.original_versions(lines).repartition(feed.line_block())
-    draft.replace_parts(LINE_VERSIONS, versions, _line_bucket(), clustered=True)
+    versions = feed.by_lane(feed.original_versions(lines)).drop("lane")
+    draft.replace_parts(LINE_VERSIONS, versions, feed.line_bucket(), clustered=True)
     return draft.publish()
 
 
 def merge_changes(draft: Draft, changes: DataFrame) -> set[str]:
     """Merge changes into a draft's lines, and return the buckets that were rewritten."""
     draft.create(LINE_VERSIONS, feed.change_versions(changes).schema)
-    buckets = partition_labels(changes, _line_bucket())
+    buckets = partition_labels(changes, feed.line_bucket())
     merged = feed.merge_versions(draft.read(LINE_VERSIONS, buckets), changes)
-    draft.replace_parts(LINE_VERSIONS, merged, _line_bucket(), buckets, clustered=True)
+    draft.replace_parts(LINE_VERSIONS, merged, feed.line_bucket(), buckets, clustered=True)
     return buckets
 
 

@@ -157,12 +157,13 @@ def test_a_backlog_booked_on_one_day_barely_moves_the_predictions(spark):
         assert flooded == pytest.approx(usual, rel=0.02)
 
 
-def test_forecast_continues_an_exact_trend_and_season(spark):
+def test_forecast_continues_an_exact_trend_and_season_despite_a_mistyped_year(spark):
     rows = [
         line(year * 12 + month, order_date=date(year, month, 9), sales=month * 1.5 ** (year - 2022))
         for year in (2022, 2023, 2024)
         for month in range(1, 13)
     ]
+    rows.append(line(1, order_date="0025-01-09", sales=1))
     forecasts = revenue_forecast(frame(spark, rows), CUTOFF).orderBy("month_start").collect()
     assert [row.forecast for row in forecasts] == pytest.approx([m * 1.5**3 for m in range(1, 7)])
 

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.analytics import rollups
-from salesmart.operators.changes import change_versions, latest_versions, merge_versions
+from salesmart.operators.changes import (
+    by_lane,
+    change_versions,
+    latest_versions,
+    line_bucket,
+    merge_versions,
+)
 from salesmart.operators.modelling import lookup_region_key, with_version_count
 from salesmart.queries import expected_sql, named_queries
 from salesmart.schema import ADDRESS
@@ -74,7 +80,15 @@ def test_rankings_are_cut_in_every_task_before_the_shuffle(spark, folder):
 def test_a_merge_shuffles_the_stored_lines_once(spread_spark, folder):
     changes = read_table(spread_spark, folder, "line_changes")
     plan = executed_plan(merge_versions(change_versions(changes), changes))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["block", "row_id"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["lane", "row_id"]
+
+
+def test_a_bucket_of_lines_has_few_files_however_wide_the_shuffle(spread_spark):
+    ids = spread_spark.range(0, 2**36, 2**13 * 31).toDF("row_id")
+    with settings(spread_spark, {"spark.sql.shuffle.partitions": "100"}):
+        writers = by_lane(ids).select(line_bucket().alias("bucket"), F.spark_partition_id())
+        (most,) = writers.distinct().groupBy("bucket").count().agg(F.max("count")).first()
+    assert 1 < most <= 32
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(skewed):
