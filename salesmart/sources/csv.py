@@ -113,7 +113,7 @@ def write_clean_csv(lines: DataFrame, path: str) -> str:
         maxRecordsPerFile=_LINES_PER_FILE,
         **_DIALECT,
     ).csv(folder)
-    Folder(spark, folder).create_text(_COMPLETE, "")
+    Folder(spark, folder).create_file(_COMPLETE, b"")
     return folder
 
 

@@ -17,6 +17,11 @@ class Folder:
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._location.getFileSystem(hadoop_settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme spelled out, for readers that know no default file system."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -34,13 +39,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is an error."""
         target = self._make_path(self._location, name)
         pending = self._make_path(self._location, f"{uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(pending, target):

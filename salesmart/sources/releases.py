@@ -170,7 +170,7 @@ class Draft(Release):
         """Show all changes at once. Raises ``FileExistsError`` if another job published first."""
         tables = {name: asdict(stored) for name, stored in self.tables.items()}
         listing = json.dumps({"batch_id": self.batch_id, "tables": tables})
-        _listings(self.spark, self.root).create_text(_listing_name(self.number), listing)
+        _listings(self.spark, self.root).create_file(_listing_name(self.number), listing.encode())
         return Release(self.spark, self.root, self.number, dict(self.tables), self.batch_id)
 
 

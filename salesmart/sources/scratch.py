@@ -7,10 +7,11 @@ columns they need, and gives the planner a true size to choose joins by.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,7 @@ class _OwnFolder(Folder):
 
 
 _temporary: ContextVar[list[_OwnFolder]] = ContextVar("temporary_tables")
+_folder_of: WeakKeyDictionary[DataFrame, _OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,7 +60,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = _OwnFolder(spark, "table")
     _temporary.get([]).append(folder)
     rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[table] = folder
+    return table
+
+
+def free(*tables: DataFrame) -> None:
+    """Give back the space of results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        _folder_of.pop(table).discard()
 
 
 @contextmanager
@@ -76,3 +86,12 @@ def temporary_tables() -> Iterator[None]:
         _temporary.reset(token)
         for folder in folders:
             folder.discard()
+
+
+def keep_only_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free every table that it made on the way."""
+    with temporary_tables():
+        result = materialize(build())
+        _temporary.get().remove(_folder_of[result])
+    _temporary.get([]).append(_folder_of[result])
+    return result

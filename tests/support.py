@@ -2,7 +2,6 @@
 
 import math
 import os
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -140,22 +139,6 @@ def assert_matches_sql(result, statement, folder):
     assert_same_rows(result.collect(), expected, ordered="\nORDER BY" in statement)
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def executed_plan(result):
     """The physical plan as text; after an action, with what adaptive execution made of it."""
     return result._jdf.queryExecution().executedPlan().toString()

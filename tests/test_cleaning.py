@@ -7,9 +7,10 @@ import pytest
 from salesmart.operators import cleaning
 from salesmart.plans.file_cleaning import clean_files
 from salesmart.schema import FACT_SALES, LINES
+from salesmart.session import settings
 from salesmart.sources.csv import folder_lines, read_raw_csv
 from tests.shop import RECORDS, export_of, planted
-from tests.support import settings, table, texts
+from tests.support import table, texts
 
 
 def test_cleaning_types_every_column_and_keeps_every_line(shop_lines):

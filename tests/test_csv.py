@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salesmart.schema import LINE_COLUMNS, RAW_FILES
+from salesmart.session import settings
 from salesmart.sources.csv import (
     folder_lines,
     read_clean_csv,
@@ -20,7 +21,7 @@ from salesmart.sources.csv import (
     write_clean_csv,
 )
 from tests.shop import HEADER, RECORDS, export_of
-from tests.support import assert_same_rows, frame, line, settings
+from tests.support import assert_same_rows, frame, line
 
 SPECIAL = ['"', ",", " ", "\\", "a", "\r", "\0", "#", "\t", "\x85", "é", "'"]
 

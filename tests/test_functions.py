@@ -13,7 +13,8 @@ from salesmart.functions.dates import calendar_attributes, iso_day, slash_date
 from salesmart.functions.money import cents, growth_pct, percent, ratio
 from salesmart.functions.text import parse_number, zero_padded
 from salesmart.schema import INT, SOURCE_AMOUNT
-from tests.support import settings, table, texts
+from salesmart.session import settings
+from tests.support import table, texts
 
 
 def applied(spark, expression, values):

@@ -16,8 +16,9 @@ from salesmart.operators.changes import (
 from salesmart.operators.modelling import lookup_region_key, with_version_count
 from salesmart.queries import expected_sql, named_queries
 from salesmart.schema import ADDRESS
+from salesmart.session import settings
 from salesmart.sources.tables import read_table
-from tests.support import assert_matches_sql, data_dir, executed_plan, settings
+from tests.support import assert_matches_sql, data_dir, executed_plan
 
 QUERIES = named_queries()
 
