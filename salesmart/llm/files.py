@@ -35,6 +35,6 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
     return system.open_input_file(f"{path}/{name}")
 
 
-def read_range(folder: str, name: str, offset: int, length: int) -> bytes:
-    with open_file(folder, name) as file:
-        return file.read_at(length, offset)
+def read_range(folder: str, file: str, offset: int, length: int) -> bytes:
+    with open_file(folder, file) as source:
+        return source.read_at(length, offset)

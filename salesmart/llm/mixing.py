@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.documents import WHITE_SPACE, text_key, texts_of
-from salesmart.llm.tasks import Batches, map_batches
+from salesmart.llm.tasks import Batches, map_rows
 from salesmart.operators.joins import join_null_safe
 from salesmart.operators.ordering import OrderedGroups
 from salesmart.sources.scratch import free, materialize
@@ -86,18 +86,18 @@ def _shard_quotas(
 ) -> DataFrame:
     """Each shard's quotas are the difference of two apportionments, so shards are independent."""
 
-    def apportion(batches: Batches) -> Iterator[list[dict]]:
+    def apportion(batches: Batches) -> Iterator[dict]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             before = sainte_lague(votes, caps, shard * per_shard)
             after = sainte_lague(votes, caps, min((shard + 1) * per_shard, seats))
-            yield [
+            yield from (
                 {"shard": shard, "party": party, "first_block": first, "blocks": end - first}
                 for party, (first, end) in enumerate(zip(before, after))
                 if end > first
-            ]
+            )
 
     shards = spark.range(-(-seats // per_shard))
-    return map_batches(shards, apportion, "shard long, party int, first_block long, blocks long")
+    return map_rows(shards, apportion, "shard long, party int, first_block long, blocks long")
 
 
 def _select(on_ring: DataFrame, block_words: int, max_repeats: int, seed: int) -> DataFrame:
@@ -191,7 +191,8 @@ def mix_sources(
     ring_order = [F.xxhash64("doc_id", "text_key", F.lit(seed)), "doc_id", "text_key"]
     rings = OrderedGroups.of(sized, ["source"], ring_order).running_sums(words=F.col("size")).rows
     free(sized)
-    on_ring = join_null_safe(rings, plan, ["source"], "inner").join(F.broadcast(won), "party", "left")
+    planned = join_null_safe(rings, plan, ["source"], "inner")
+    on_ring = planned.join(F.broadcast(won), "party", "left")
     selected = _select(on_ring, block_words, max_repeats, seed)
 
     taken = F.reduce("laps", F.lit(0).cast("long"), lambda words, lap: words + lap.high - lap.low)

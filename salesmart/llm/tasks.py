@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import wraps
+from operator import length_hint
 from pathlib import Path
 from typing import Any, ParamSpec
 from weakref import WeakSet
@@ -65,23 +66,42 @@ def stored_result(operator: Callable[Arguments, DataFrame]) -> Callable[Argument
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Iterable[Columns | list[dict]]], schema: str
+    rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields columns by name, or lists of rows."""
+    """``mapInArrow`` for a function that gets no empty batch and yields columns by name."""
     ship_library(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
-    def as_batch(part: Columns | list[dict]) -> pa.RecordBatch:
-        build = pa.RecordBatch.from_pylist if isinstance(part, list) else pa.RecordBatch.from_pydict
-        return build(part, schema=arrow_schema)
-
     def run(batches: Batches) -> Batches:
-        return _merge_small(map(as_batch, function(batch for batch in batches if len(batch))))
+        parts = function(batch for batch in batches if len(batch))
+        return _merge_small(pa.RecordBatch.from_pydict(part, arrow_schema) for part in parts)
 
     return rows.mapInArrow(run, result_type)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Batches], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Like ``map_batches``, for a function that yields one row at a time."""
+
+    def as_columns(waiting: list[dict]) -> Columns:
+        return {name: [row[name] for row in waiting] for name in waiting[0]}
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        waiting, size = [], 0
+        for row in function(batches):
+            waiting.append(row)
+            size += _ROW_OVERHEAD_BYTES + sum(map(length_hint, row.values()))
+            if size >= _OUTPUT_BYTES:
+                yield as_columns(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield as_columns(waiting)
+
+    return map_batches(rows, run, schema)
+
+
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns | None], schema: str
 ) -> DataFrame:
@@ -100,8 +120,12 @@ def map_groups(
 def bounded(batches: Batches, column: str, max_bytes: int = 1 << 20) -> Batches:
     """Cut batches so that each holds about ``max_bytes`` of a text column, or one longer text."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-        yield from _runs(batch, np.cumsum(sizes) // max_bytes)
+        yield from sliced(batch, pc.binary_length(batch[column]).fill_null(0).to_numpy(), max_bytes)
+
+
+def sliced(batch: pa.RecordBatch, sizes: np.ndarray, max_bytes: int) -> list[pa.RecordBatch]:
+    """Cut a batch whose rows have these sizes into slices of about ``max_bytes``."""
+    return _runs(batch, np.cumsum(sizes + _ROW_OVERHEAD_BYTES) // max_bytes)
 
 
 def _runs(batch: pa.RecordBatch, labels: np.ndarray) -> list[pa.RecordBatch]:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.arrays import binary_column, list_column, row_numbers, unpack
 from salesmart.llm.documents import text_key, texts_of
 from salesmart.llm.files import create_file, open_file
-from salesmart.llm.tasks import Batches, Columns, bounded, map_batches
+from salesmart.llm.tasks import Batches, Columns, bounded, map_batches, map_rows
 from salesmart.llm.tokens import BATCH_BYTES, broadcast_vocabulary, encoder_for
 from salesmart.session import fixed_partitions
 from salesmart.sources.folders import Folder
@@ -101,7 +101,7 @@ def write_token_files(
     folder = Folder(docs.sparkSession, path).uri
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
 
-    def write_shard(batches: Batches) -> Iterator[list[dict]]:
+    def write_shard(batches: Batches) -> Iterator[dict]:
         if (first := next(batches, None)) is None:
             return
         encoder = encoder_for(vocabulary.value)
@@ -112,7 +112,7 @@ def write_token_files(
             for batch in bounded(chain([first], batches), "text", BATCH_BYTES):
                 writer.add(batch["doc_id"], *encoder.encode(batch["text"], end_id))
             writer.close()
-        yield [{"shard": first["shard"][0].as_py(), "file": name, **writer.summary}]
+        yield {"shard": first["shard"][0].as_py(), "file": name, **writer.summary}
 
     order = ["doc_id", "text_key", "origin"]
     ordered = (
@@ -123,7 +123,7 @@ def write_token_files(
         .select("doc_id", "text", F.spark_partition_id().alias("shard"))
     )
     so_far = Window.orderBy("shard")
-    manifest = map_batches(ordered, write_shard, _SHARD).withColumns(
+    manifest = map_rows(ordered, write_shard, _SHARD).withColumns(
         {
             "first_token": F.sum("tokens").over(so_far) - F.col("tokens"),
             "first_sequence": F.sum("sequences").over(so_far) - F.col("sequences"),
