@@ -39,13 +39,6 @@ def with_group_values(
     return salted.join(per_salt, [*keys, "_salt"], "left").select(*rows.columns, *aggregates)
 
 
-def in_blocks(rows: DataFrame, key: str, member: str, load: Column) -> DataFrame:
-    """Deal each group into ``blocks`` parts, and give each row its ``block``, from 0.
-
-    ``load`` is the share of a block that a row fills. Members are dealt by hash, so blocks are
-    even on average and a repeated task deals them the same way.
-    """
-    sized = with_group_values(
-        rows, [key], member, having=F.col("blocks") > 1, blocks=F.ceil(F.sum(load))
-    ).withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    return sized.withColumn("block", F.pmod(F.xxhash64(member, F.lit("block")), F.col("blocks")))
+def block_of(member: str, blocks: Column | str, deal: int = 0) -> Column:
+    """One of so many blocks, from 0. A hash chooses, so a repeated task chooses the same."""
+    return F.pmod(F.xxhash64(member, F.lit(deal)), blocks)
