@@ -10,15 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.documents import texts_of
+from salesmart.llm.embedding_dedup import find_similar_vectors
 from salesmart.llm.exact_dedup import find_exact_duplicates
 from salesmart.llm.mixing import mix_sources
+from salesmart.llm.near_dedup import find_near_duplicates
 from salesmart.llm.packing import pack_pieces, split_pieces
+from salesmart.llm.quality import fit_quality
 from salesmart.llm.token_files import read_token_documents, write_token_files
+from salesmart.llm.toxicity import fit_from_labels
+from salesmart.llm.warc import fetch_pages, write_archives
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
 END_ID = 2
+SCORE_THRESHOLD = 0.5
 
 
 def rotating_weights(sources: list[str | None]) -> list[int]:
@@ -48,3 +55,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those whose text is the same."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts that are connected by a similarity of 0.8 or more."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the component that they form."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it is found again by its URL, after all pages were archived and indexed."""
+    pages, folder = read_table(spark, data_dir, "pages"), scratch_folder(spark, "archives")
+    write_archives(pages, folder)
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    fetched = fetch_pages(pages, folder)
+    return fetched.select("page_id", size, "payload_digest", "record_type", "refers_to", "url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic spans. A fifth of the labels is held out of training."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    tagged = fit_from_labels(docs, labels.where(~held_out)).tag(docs)
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int").alias("predicted")
+    return tagged.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt without any label, and whether that lets it be kept."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = texts_of(docs).select("doc_id", fit_quality(docs).score(spark).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= SCORE_THRESHOLD)
