@@ -3,7 +3,7 @@
 Texts are cut into blocks of equal size. Sorting the blocks gives equal ones the same integer name.
 Adjacent names are then paired and the pairs named in turn, until one name is left per document.
 Names come from comparing contents, so two documents share a name only if their texts are equal:
-there is no hash that could collide. The texts are shuffled once; later levels move two integers
+no collision of hashes can merge them. The texts are shuffled once; later levels move two integers
 per pair and halve each time.
 """
 
@@ -24,54 +24,58 @@ from salesmart.operators.joins import union_all
 from salesmart.sources.scratch import materialize
 
 _DOCUMENT = ["doc_id", "text_key"]
-
-
-def name_by_sorting(rows: DataFrame) -> DataFrame:
-    """Replace the binary column ``value`` by ``name``, its rank among the distinct values.
-
-    The sort is cut into even slices, even within a run of equal values. Each slice ranks its own
-    values and keeps only its first and last, which tell how its ranks continue the slice before.
-    Every row also gets a unique ``row`` number.
+_RANK_BITS = 32
+
+
+def _rank_slice(batches: Batches) -> Iterator[Columns]:
+    """Number a sorted slice's distinct values from 1, and keep those of its outermost routes."""
+    last, rank, first_route = pa.nulls(1, pa.binary()), 0, None
+    edges: list[dict] = []
+    for batch in batches:
+        values, routes = batch["value"].cast(pa.binary()), batch["route"].to_numpy()
+        is_new = pc.not_equal(values, pa.concat_arrays([last, values[:-1]])).fill_null(True)
+        is_new = is_new.to_numpy(zero_copy_only=False)
+        ranks = rank + np.cumsum(is_new)
+        names = batch["slice"].to_numpy().astype(np.int64) << _RANK_BITS | ranks
+        yield dict(zip(batch.schema.names, batch)) | {"name": names, "edge": pa.nulls(len(batch))}
+
+        first_route = routes[0] if first_route is None else first_route
+        outermost = [first_route, routes[-1]]
+        edges = [edge for edge in edges if edge["route"] in outermost] + [
+            {"route": routes[row], "name": [names[row]], "edge": [values[row].as_py()]}
+            for row in np.flatnonzero(is_new & np.isin(routes, outermost))
+        ]
+        last, rank = values[-1:], ranks[-1]
+    yield from (dict.fromkeys(batch.schema.names, [None]) | edge for edge in edges)
+
+
+def name_by_sorting(rows: DataFrame, route: Column) -> DataFrame:
+    """Replace the binary column ``value`` by an integer ``name`` that only equal values share.
+
+    Rows are sorted by ``route``, any integer that depends on the value alone, and then by value.
+    The route only keeps the slice boundaries small; it decides nothing about equality. The sort is
+    cut into even slices, even within a run of equal values, and each slice names its own values.
+    Those that another slice may hold as well then take their lowest name. Every row also gets a
+    unique ``row`` number.
     """
     carried = rows.drop("value")
-    names = carried.columns
-
-    def rank_slice(batches: Batches) -> Iterator[Columns]:
-        last, rank = pa.nulls(1, pa.binary()), 0
-        batch = next(batches, None)
-        while batch is not None:
-            values, following = batch["value"].cast(pa.binary()), next(batches, None)
-            is_new = pc.not_equal(values, pa.concat_arrays([last, values[:-1]])).fill_null(True)
-            ranks = rank + np.cumsum(is_new.to_numpy(zero_copy_only=False))
-            inner = np.ones(len(batch), bool)
-            inner[0] &= rank > 0
-            inner[-1] &= following is not None
-            edge = values.take(pa.array(np.arange(len(batch)), mask=inner))
-            yield {name: batch[name] for name in [*names, "slice"]} | {"rank": ranks, "edge": edge}
-            last, rank, batch = values[-1:], ranks[-1], following
-
     ordered = (
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange("value", F.xxhash64(*names, "origin"))
-        .sortWithinPartitions("value")
-        .select(*names, "value", F.spark_partition_id().alias("slice"))
+        rows.withColumns({"route": route, "origin": F.spark_partition_id()})
+        .repartitionByRange("route", F.xxhash64(*carried.columns, "origin"))
+        .sortWithinPartitions("route", "value")
+        .withColumn("slice", F.spark_partition_id())
     )
-    schema = f"{carried.schema.toNullable().toDDL()}, slice int, rank long, edge binary"
+    schema = f"{carried.schema.toNullable().toDDL()}, name long, edge binary"
     ranked = materialize(
-        map_batches(ordered, rank_slice, schema).withColumn("row", F.monotonically_increasing_id())
+        map_batches(ordered, _rank_slice, schema).withColumn("row", F.monotonically_increasing_id())
     )
-
-    in_order = Window.orderBy("slice")
-    continues = F.col("first").eqNullSafe(F.lag("last").over(in_order)).cast("long")
-    shifts = (
-        ranked.where(F.col("edge").isNotNull())
-        .groupBy("slice")
-        .agg(F.min("edge").alias("first"), F.max("edge").alias("last"), F.max("rank").alias("top"))
-        .withColumn("new_values", F.col("top") - continues)
-        .select("slice", (F.sum("new_values").over(in_order) - F.col("top")).alias("shift"))
+    lowest = F.min("name").over(Window.partitionBy("edge")).alias("lowest")
+    renamed = ranked.where(F.col("edge").isNotNull()).select("name", lowest)
+    return (
+        ranked.where(F.col("edge").isNull())
+        .join(F.broadcast(renamed), "name", "left")
+        .select(*carried.columns, "row", F.coalesce("lowest", "name").alias("name"))
     )
-    name = F.col("rank") + F.col("shift")
-    return ranked.join(F.broadcast(shifts), "slice").select(*names, "row", name.alias("name"))
 
 
 def _normalised(text: str) -> Column:
@@ -117,12 +121,13 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame
     A null text equals the empty one. Exactly one row of each group is kept, even among repeated
     rows; it has a null id only if they all have.
     """
-    blocks = named = name_by_sorting(_blocks(docs, block_bytes))
+    route = F.xxhash64("value")
+    blocks = named = name_by_sorting(_blocks(docs, block_bytes), route)
     levels = (blocks.agg(F.max("last")).first()[0] or 0).bit_length()
     identities = []
     for level in range(levels + 1):
         if level:
-            named = name_by_sorting(_pairs(named.where("last > 0")))
+            named = name_by_sorting(_pairs(named.where("last > 0")), route)
         final_name = (F.col("name") * (levels + 1) + level).alias("final_name")
         identities.append(named.where("last = 0").select(*_DOCUMENT, final_name))
 
