@@ -178,8 +178,8 @@ def mix_sources(
     targets = capped_targets(weights, caps, Fraction(share) * sum(sizes))
     votes = [round(target) for target in targets]
     block_words = max(1, min([block_words, *(vote // _LEAST_BLOCKS for vote in votes if vote)]))
-    seats, per_shard = round(sum(targets) / block_words), max(1, shard_words // block_words)
-    block_caps = [cap // block_words for cap in caps]
+    block_caps, per_shard = [cap // block_words for cap in caps], max(1, shard_words // block_words)
+    seats = sum(min(cap, round(vote / block_words)) for vote, cap in zip(votes, block_caps))
     quotas = materialize(_shard_quotas(spark, votes, block_caps, seats, per_shard))
 
     bin_words = [max(block_words, vote * per_shard // max(seats, 1)) for vote in votes]
