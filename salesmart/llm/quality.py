@@ -123,7 +123,10 @@ LABELLERS: Mapping[str, Labeller] = {
     "no_sentences": (BAD, lambda text: (text.sentence_rate < 0.01) & (text.word_count >= 50)),
     "tidy": (
         GOOD,
-        lambda text: (text.clutter < 0.1) & (text.stutter_share < 0.15) & (text.letter_share > 0.6),
+        lambda text: (text.clutter < 0.1)
+        & (text.letter_share > 0.6)
+        & (text.stutter_share < 0.15)
+        & (text.echo_share < 0.6),
     ),
     "sentences": (
         GOOD,
