@@ -22,6 +22,9 @@ from salesmart.llm.tokens import BATCH_BYTES, broadcast_vocabulary, encoder_for
 from salesmart.operators.ordering import surrogate_keys
 from salesmart.sources.scratch import materialize
 
+# A combination of lengths, and the number of bins that hold it.
+Bins = tuple[Counter[int], int]
+
 _SLOTS = "length long, first long, last long, uses long, first_sequence long, first_offset long"
 
 
@@ -64,49 +67,51 @@ def split_pieces(
     return map_batches(texts_of(docs), split, schema)
 
 
-def fullest_bin(available: Mapping[int, int], capacity: int) -> Counter[int]:
+def fullest_bin(available: Mapping[int, int], capacity: int, spare_short: bool) -> Counter[int]:
     """The longest available piece, and the lengths that leave the least slack beside it.
 
-    Bit ``s`` of ``sums`` says that the pieces tried so far can add up to ``s``. Long pieces are
-    tried first and a perfect fit ends the search, which saves the short ones for later bins.
+    Bit ``s`` of ``sums`` says that the pieces tried so far can add up to ``s``. Of equally full
+    combinations, this takes the one with the longest pieces or, to ``spare_short`` ones for later
+    bins, the one whose shortest piece is longest.
     """
     longest = max(available)
     room = capacity - longest
-    fitting = (
-        length
-        for length in sorted(available, reverse=True)
-        for _ in range(min(available[length] - (length == longest), room // length))
-    )
     sums, tried = 1, []
-    for length in fitting:
-        tried.append((length, sums))
-        sums |= (sums << length) & ((2 << room) - 1)
-        if sums >> room:
-            break
+    for length in sorted(available, reverse=spare_short):
+        for _ in range(min(available[length] - (length == longest), room // length)):
+            tried.append((length, sums))
+            sums |= (sums << length) & ((2 << room) - 1)
 
     chosen, missing = Counter([longest]), sums.bit_length() - 1
     for length, sums_without in reversed(tried):
-        if not sums_without >> missing & 1:
+        is_needed = not (sums_without >> missing) & 1
+        is_possible = (sums_without << length >> missing) & 1
+        if is_needed or (is_possible and not spare_short):
             chosen[length] += 1
             missing -= length
     return chosen
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
-    """Combinations of lengths that use up the histogram, each with its number of bins."""
-    if not all(length and 0 < length <= capacity for length in histogram):
-        raise ValueError(f"every length must lie between 1 and {capacity}")
+def _fill_bins(histogram: Mapping[int, int], capacity: int, spare_short: bool) -> Iterator[Bins]:
     available = Counter(histogram)
     while available:
-        combination = fullest_bin(available, capacity)
+        combination = fullest_bin(available, capacity, spare_short)
         bins = min(available[length] // uses for length, uses in combination.items())
         available -= {length: uses * bins for length, uses in combination.items()}
         yield combination, bins
 
 
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Bins]:
+    """Fullest bins that use up the histogram, by the rule for ties that needs fewer of them."""
+    if not all(length and 0 < length <= capacity for length in histogram):
+        raise ValueError(f"every length must lie between 1 and {capacity}")
+    plans = (list(_fill_bins(histogram, capacity, spare_short)) for spare_short in (False, True))
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+
+
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """The plan as ranges of piece numbers, for pieces numbered from 0 by ascending length."""
-    plan = list(plan_bins(histogram, capacity))
+    plan = plan_bins(histogram, capacity)
     lengths = sorted(histogram)
     unplaced = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0)))
     sequence = 0
