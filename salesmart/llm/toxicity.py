@@ -2,8 +2,8 @@
 
 The field tags each word of each sentence as toxic or not. It learns from labelled words: either
 annotated spans, or the *cues* that set toxic documents apart when only documents are labelled.
-Forward-backward marginals then give the offending offsets, and their sum over a document's worst
-passage gives its score, so that insults in a long text are not diluted.
+Forward-backward marginals then give the offending offsets. Their sums over the whole document and
+over its worst passage give the score, so that a tirade in a long text is not diluted.
 
 Fitting uses a bounded sample of the labelled documents. Tagging reads every word of every
 document, and shuffles nothing.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import list_column, sigmoid
+from salesmart.llm.arrays import bounds_of, list_column, row_numbers, sigmoid
 from salesmart.llm.crf import Chains, Crf, fit_crf
 from salesmart.llm.documents import texts_of
 from salesmart.llm.fitting import collect_texts, deal, draw_ids
@@ -27,12 +27,12 @@ from salesmart.llm.tasks import Batches, Columns, bounded, map_batches
 from salesmart.llm.words import Kind, Words, feature_slots
 
 _FEATURE_BITS = 20
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 _LONGEST_SENTENCE = 128
 _PASSAGE_WORDS = 200
 _TEXTS_PER_BATCH = 32
-# A cue is at least this many times as frequent among toxic documents as among the others.
-_CUE_LIFT = 8
+# A cue is in at least so many toxic texts, and so many times as frequent there as in the others.
+_CUE_TEXTS, _CUE_LIFT = 3, 16
 
 
 def _stems(words: Words) -> list[np.ndarray]:
@@ -51,21 +51,17 @@ def _chains(words: Words) -> Chains:
     return Chains(feature_slots([*_stems(words), *pairs], _FEATURE_BITS), is_first)
 
 
-def _worst_passages(words: Words, odds: np.ndarray) -> np.ndarray:
-    """Per text: 1, and the logs of the most evidence and most toxic words that a passage has.
-
-    A word's evidence is minus the log of its probability of being harmless.
-    """
+def _severity(words: Words, odds: np.ndarray) -> np.ndarray:
+    """Per text, from its expected toxic words in the worst passage and in an average one."""
+    marginals, counts = odds / (1 + odds), np.diff(words.bounds)
+    average = words.sum_by_text(marginals) / (counts / _PASSAGE_WORDS + 0.5)
+    # Sums of integers are exact, so a text's score does not depend on its neighbours in the batch.
+    sums = np.append(0, np.cumsum((marginals * 2**30).astype(np.int64)))
     ends = np.arange(1, len(words) + 1)
     starts = np.maximum(ends - _PASSAGE_WORDS, words.bounds[words.text_numbers])
-    has_words = np.diff(words.bounds) > 0
-    worst = np.zeros((len(has_words), 2))
-    for column, amounts in enumerate([np.log1p(odds), odds / (1 + odds)]):
-        # Sums of integers are exact, so a text's score does not depend on its neighbours.
-        sums = np.append(0, np.cumsum((amounts * 2**30).astype(np.int64)))
-        passages = (sums[ends] - sums[starts]) / 2**30
-        worst[has_words, column] = np.maximum.reduceat(passages, words.bounds[:-1][has_words])
-    return np.column_stack([np.ones(len(worst)), np.log1p(worst)])
+    passages, worst = sums[ends] - sums[starts], np.zeros(len(counts))
+    worst[counts > 0] = np.maximum.reduceat(passages, words.bounds[:-1][counts > 0]) / 2**30
+    return np.log1p(worst) + np.log1p(average)
 
 
 def _spans(words: Words, odds: np.ndarray) -> pa.Array:
@@ -99,51 +95,70 @@ class ToxicityModel:
             for batch in bounded(batches, "text"):
                 words = Words(batch["text"].to_pylist())
                 odds = shared.value.crf.odds(_chains(words))
-                log_odds = (_worst_passages(words, odds) * shared.value.calibration).sum(axis=1)
-                spans = _spans(words, odds)
-                yield {"doc_id": batch["doc_id"], "score": sigmoid(log_odds), "spans": spans}
+                intercept, slope = shared.value.calibration
+                scores = sigmoid(intercept + slope * _severity(words, odds))
+                yield {"doc_id": batch["doc_id"], "score": scores, "spans": _spans(words, odds)}
 
         spans = "array<struct<start: long, end: long, probability: double>>"
         return map_batches(texts_of(docs), tag_batches, f"doc_id long, score double, spans {spans}")
 
 
-def _document_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct stems of some texts, and how many of the texts contain each."""
-    found = [np.empty(0, np.uint64)]
+def _distinct_stems(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct stems of each distinct text, and the bounds between the texts."""
+    texts, found = sorted(set(texts)), []
     for batch in deal(len(texts), _TEXTS_PER_BATCH):
         words = Words(texts[batch])
         found += map(np.unique, np.split(np.column_stack(_stems(words)), words.bounds[1:-1]))
-    return np.unique(np.concatenate(found), return_counts=True)
+    return np.concatenate([np.empty(0, np.uint64), *found]), bounds_of([*map(len, found)])
+
+
+def _evidence(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
+    """By how much each stem's log-likelihood ratio beats the log of the number of stems tried.
+
+    So many toxic and clean texts contain the stem; by chance, the toxic ones would be a ``share``.
+    """
+    precision = np.clip(hits / np.maximum(hits + misses, 1), 1e-12, 1 - 1e-12)
+    ratio = hits * np.log(precision / share) + misses * np.log((1 - precision) / (1 - share))
+    is_specific = (hits >= _CUE_TEXTS) & (hits * (1 - share) >= _CUE_LIFT * misses * share)
+    return ratio * is_specific - np.log(np.count_nonzero(hits > 1) + 1)
 
 
 def _cues(texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """The stems that are far more frequent in toxic texts, by more than chance would allow.
 
-    The likelihood-ratio test must beat the number of stems tried. Copies of a text count once.
+    Insults of a rarer language stand out only among the toxic texts that no cue explains yet, so
+    those are searched again, one cue at a time.
     """
-    stems, hits = _document_counts(sorted(set(texts[toxic])))
-    clean_stems, clean_hits = _document_counts(sorted(set(texts[~toxic])))
-    share = (hits.sum() + 1) / (hits.sum() + clean_hits.sum() + 2)
-    stems, hits = stems[hits > 1], hits[hits > 1]
-    misses = np.zeros(len(stems))
-    _, here, there = np.intersect1d(stems, clean_stems, assume_unique=True, return_indices=True)
-    misses[here] = clean_hits[there]
-
-    precision = hits / (hits + misses)
-    ratio = hits * np.log(precision / share)
-    ratio += misses * np.log(np.maximum(1 - precision, 1e-12) / (1 - share))
-    is_specific = hits * (1 - share) >= _CUE_LIFT * misses * share
-    return stems[is_specific & (ratio >= np.log(len(stems) + 1))]
-
-
-def _calibrate(inputs: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    found, bounds = _distinct_stems(texts[toxic])
+    stems, found = np.unique(found, return_inverse=True)
+    holders = row_numbers(bounds)
+    clean, clean_bounds = _distinct_stems(texts[~toxic])
+    clean.sort()
+    misses = np.searchsorted(clean, stems, "right") - np.searchsorted(clean, stems)
+
+    def evidence_beyond(known: np.ndarray) -> np.ndarray:
+        unexplained = ~np.isin(holders, holders[known[found]])
+        hits = np.bincount(found[unexplained], minlength=len(stems))
+        # A common stem follows the share of the texts, and a rare one that of all their stems.
+        by_texts = len(np.unique(holders[unexplained])), len(clean_bounds) - 1
+        by_stems = hits.sum(), len(clean)
+        shares = ((own + 1) / (own + others + 2) for own, others in (by_texts, by_stems))
+        return _evidence(hits, misses, max(shares))
+
+    is_cue = evidence_beyond(np.zeros(len(stems), bool)) > 0
+    while (evidence := evidence_beyond(is_cue)).max(initial=0) > 0:
+        is_cue[evidence.argmax()] = True
+    return stems[is_cue]
+
+
+def _calibrate(severity: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Logistic regression by damped Newton steps. Without data, a few sure words make it toxic."""
-    prior, pull = np.array([-7.0, 3.0, 3.0]), 0.25
-    coefficients = prior
+    prior, pull = np.array([-7.0, 4.0]), 0.25
+    inputs, coefficients = np.column_stack([np.ones(len(severity)), severity]), prior
     for _ in range(100):
         scores = sigmoid(inputs @ coefficients)
         gradient = inputs.T @ (weights * (scores - toxic)) + pull * (coefficients - prior)
-        curvature = (inputs.T * weights * scores * (1 - scores)) @ inputs + pull * np.eye(3)
+        curvature = (inputs.T * weights * scores * (1 - scores)) @ inputs + pull * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         coefficients = coefficients - step / max(1, 2 * np.abs(step).max())
     return coefficients
@@ -157,10 +172,10 @@ def _fit(sample: pa.Table, tags_of: Callable[[Words, slice], np.ndarray]) -> Tox
 
     examples = ((_chains(words), tags_of(words, rows)) for words, rows in batches())
     crf = fit_crf(examples, 1 << _FEATURE_BITS)
-    inputs = np.zeros((len(texts), 3))
+    severity = np.zeros(len(texts))
     for words, rows in batches():
-        inputs[rows] = _worst_passages(words, crf.odds(_chains(words)))
-    return ToxicityModel(crf, _calibrate(inputs, toxic, weights))
+        severity[rows] = _severity(words, crf.odds(_chains(words)))
+    return ToxicityModel(crf, _calibrate(severity, toxic, weights))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
