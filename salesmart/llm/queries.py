@@ -7,6 +7,8 @@ of what it reads back from there.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ END_ID = 2
 SCORE_THRESHOLD = 0.5
 
 
+def expected_sql(name: str) -> str:
+    """The DuckDB statement of a query's result, for those that have one in ``sql/``."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def rotating_weights(sources: list[str | None]) -> list[int]:
     """Weigh the sources 1, 2, 3, 1, 2, 3 and so on."""
     return [place % 3 + 1 for place in range(len(sources))]
