@@ -8,7 +8,6 @@ from itertools import cycle, islice
 from typing import TypeVar
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,18 +22,19 @@ def draw_ids(rows: DataFrame, count: int) -> DataFrame:
     return rows.withColumn("lot", F.xxhash64("doc_id", F.lit("lot"))).orderBy("lot").limit(count)
 
 
-def collect_texts(texts: DataFrame, drawn: DataFrame, max_bytes: int) -> pa.Table:
+def sample_texts(texts: DataFrame, drawn: DataFrame, max_bytes: int) -> DataFrame:
     """The rows of ``draw_ids`` with their whole ``text``, by lot, as long as ``max_bytes`` last.
 
-    Only the drawn ids are broadcast and only their texts shuffled. Of rows that share an id, one is
-    used. A text that would take over a sixteenth of the bytes is passed over.
+    ``bytes`` counts the text so far. Only the drawn ids are broadcast and only their texts
+    shuffled. Of rows that share an id, one is used. A text of over a sixteenth of the bytes is
+    passed over.
     """
     size = F.octet_length("text")
     candidates = texts.where(size <= max_bytes // 16).withColumnRenamed("doc_id", "id")
     matches = candidates.join(F.broadcast(drawn), F.col("id").eqNullSafe(F.col("doc_id")))
     so_far = F.sum(size).over(Window.orderBy("lot"))
     sample = first_per_key(matches, ["lot"], text_key()).withColumn("bytes", so_far)
-    return sample.where(F.col("bytes") <= max_bytes).toArrow().sort_by("lot")
+    return sample.where(F.col("bytes") <= max_bytes)
 
 
 def deal(count: int, per_batch: int) -> list[slice]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import binary_column, scramble, sigmoid, unpack
 from salesmart.llm.documents import texts_of
-from salesmart.llm.fitting import AdaGrad, collect_texts, deal, draw_ids, passes
-from salesmart.llm.tasks import Batches, Columns, bounded, map_batches, ship_library
+from salesmart.llm.fitting import AdaGrad, deal, draw_ids, passes, sample_texts
+from salesmart.llm.tasks import Batches, Columns, bounded, map_batches, map_groups, ship_library
 from salesmart.llm.words import Kind, Words, feature_slots
 
 GOOD, BAD = 1, -1
@@ -29,6 +29,7 @@ MAX_LABELLERS = 20
 
 _FEATURE_BITS = 18
 _TEXTS_PER_BATCH = 128
+_SHARD_BYTES = 8 << 20
 _PHRASE_WORDS = 4
 # Each labeller is believed as if it had been right in so many of so many earlier votes.
 _PRIOR_RIGHT, _PRIOR_VOTES = 9, 10
@@ -233,10 +234,10 @@ def _count_patterns(texts: DataFrame, labellers: Mapping[str, Labeller]) -> tupl
 
 
 def _fit_scorer(
-    texts: np.ndarray, labellers: Mapping[str, Labeller], accuracies: np.ndarray, bias: float
-) -> np.ndarray:
+    shard: pa.RecordBatch, labellers: Mapping[str, Labeller], accuracies: np.ndarray, bias: float
+) -> Columns:
     """Logistic regression on posterior labels. Texts without any vote teach nothing."""
-    batches = []
+    texts, batches = shard.sort_by("lot")["text"].to_pylist(), []
     for rows in deal(len(texts), _TEXTS_PER_BATCH):
         profile = Profile(texts[rows])
         votes, (numbers, slots, values) = _votes(profile, labellers), _features(profile)
@@ -250,7 +251,7 @@ def _fit_scorer(
         log_odds = np.bincount(numbers, scorer.weights[used][slots] * values, len(labels)) + bias
         errors = sigmoid(log_odds) - labels
         scorer.step(used, np.bincount(slots, errors[numbers] * values, len(used)))
-    return scorer.weights
+    return {"texts": [len(texts)], "weights": [scorer.weights.tobytes()]}
 
 
 def fit_quality(
@@ -262,8 +263,9 @@ def fit_quality(
     """Learn to tell good from bad among the rows of ``doc_id`` and ``text``.
 
     The accuracies come from the votes on all rows, repeats included. The scorer is fitted to at
-    most ``max_documents`` of the documents so labelled, and ``max_bytes`` of text. A model fitted
-    to an empty table accepts every text that has a word.
+    most ``max_documents`` of the documents so labelled, and ``max_bytes`` of text: tasks fit a
+    shard each, and their weights are averaged. A model fitted to an empty table accepts every text
+    that has a word.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"give 1 to {MAX_LABELLERS} labellers")
@@ -274,6 +276,11 @@ def fit_quality(
     bias = float(np.log((good + 1) / (counts.sum() - good + 1)))
 
     drawn = draw_ids(docs.select(F.col("doc_id").cast("long")).distinct(), max_documents)
-    sample = collect_texts(texts, drawn, max_bytes)["text"].to_numpy()
-    weights = _fit_scorer(sample, labellers, accuracies, bias)
+    sample = sample_texts(texts, drawn, max_bytes)
+    shards = sample.withColumn("shard", F.floor(F.col("bytes") / _SHARD_BYTES))
+    fit = partial(_fit_scorer, labellers=labellers, accuracies=accuracies, bias=bias)
+    fitted = sorted(map_groups(shards, "shard", fit, "texts long, weights binary").collect())
+    weights, sampled = np.zeros(1 << _FEATURE_BITS, np.float32), sum(row.texts for row in fitted)
+    for row in fitted:
+        weights += np.frombuffer(row.weights, np.float32) * (row.texts / sampled)
     return QualityModel(weights, bias, dict(zip(labellers, accuracies.tolist())))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.arrays import bounds_of, list_column, row_numbers, sigmoid
 from salesmart.llm.crf import Chains, Crf, fit_crf
 from salesmart.llm.documents import texts_of
-from salesmart.llm.fitting import collect_texts, deal, draw_ids
+from salesmart.llm.fitting import deal, draw_ids, sample_texts
 from salesmart.llm.tasks import Batches, Columns, bounded, map_batches
 from salesmart.llm.words import Kind, Words, feature_slots
 
@@ -186,7 +186,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
         .withColumn("weight", F.lit(max(1.0, sizes.get(label, 0) / half)))
         for label in (True, False)
     )
-    return collect_texts(texts_of(docs), toxic.union(clean), max_bytes)
+    return sample_texts(texts_of(docs), toxic.union(clean), max_bytes).toArrow().sort_by("lot")
 
 
 def fit_from_labels(
