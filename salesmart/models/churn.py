@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.models.bulk_days import bulk_days
 from salesmart.models.classifier import with_probability
 from salesmart.sources.scratch import materialize
 
@@ -15,16 +14,15 @@ _YEAR = 12
 def churn_scores(lines: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """The probability that a customer known at ``cutoff`` does not order in the next ``months``.
 
-    Customers are described as they stood ``months`` earlier and a year earlier, where the outcome
-    is part of the history; the year-old view calibrates for the season. ``churned`` shows what
-    the data says of the period itself, and takes no part in learning. Bulk days in the history
-    say nothing about when customers came, so the model leaves them aside.
+    Customers are described as they stood ``months``, one year and two years earlier, where the
+    outcome is part of the history. Each of those periods has its own level of churn, and the median
+    one is expected, so that the season counts but a one-off event does not. ``churned`` shows what
+    the data says of the period itself, and takes no part in learning.
     """
     if not 0 < months <= _YEAR:
         raise ValueError("the period must be 1 to 12 months")
     day, as_of, months_back = F.col("order_date"), F.col("as_of"), F.col("months_back")
-    ordinary = F.isnull("damping")
-    days_ago = F.when(ordinary & (day < as_of), F.datediff(as_of, day))
+    days_ago = F.when(day < as_of, F.datediff(as_of, day))
 
     def buying_days(within: int) -> Column:
         return F.log1p(F.count_if(days_ago <= within))
@@ -36,23 +34,27 @@ def churn_scores(lines: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
         "days_ever": F.log1p(F.count(days_ago)),
         "days_in_year": buying_days(365),
         "days_in_half_year": buying_days(182),
-        "bulk_days_only": (F.count(days_ago) == 0).cast("double"),
-        "same_season": (months_back % _YEAR == 0).cast("double"),
+        "period": months_back.cast("string"),
     }
     returned = (day >= as_of) & (day < F.add_months(as_of, months))
-    visits = materialize(lines.select("customer_id", day).dropna().distinct())
+    periods = sorted({months, _YEAR, 2 * _YEAR})
+    visits = lines.select("customer_id", day).dropna().distinct()
     views = materialize(
-        visits.join(bulk_days(visits.where(day < cutoff), F.count("*")), "order_date", "left")
-        .withColumn("months_back", F.explode(F.lit(sorted({0, months, _YEAR}))))
+        visits.withColumn("months_back", F.explode(F.lit([0, *periods])))
         .withColumn("as_of", F.add_months(F.lit(cutoff), -months_back))
         .groupBy("customer_id", months_back)
         .agg(
-            F.min(F.when(day < as_of, F.datediff(as_of, day))).alias("recency_days"),
-            (~F.bool_or(returned & ordinary)).alias("churned"),
+            F.min(days_ago).alias("recency_days"),
+            (~F.bool_or(returned)).alias("churned"),
             *(feature.alias(name) for name, feature in features.items()),
         )
         .dropna(subset=["recency_days"])
     )
     past, present = views.where(months_back > 0), views.where(months_back == 0)
-    scored = with_probability(past, present, list(features), "churned", "churn_probability")
-    return scored.select("customer_id", "recency_days", "churn_probability", "churned")
+    in_each_period = present.withColumn("period", F.explode(F.lit([*map(str, periods)])))
+    scored = with_probability(past, in_each_period, list(features), "churned", "churn_probability")
+    return (
+        scored.groupBy("customer_id", "recency_days", "churned")
+        .agg(F.median("churn_probability").alias("churn_probability"))
+        .select("customer_id", "recency_days", "churn_probability", "churned")
+    )

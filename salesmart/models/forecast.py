@@ -2,9 +2,10 @@
 
 Most series are too thin to show a season of their own. So the business as a whole is forecast and
 shared out, and a series departs from its share only as far as its own lines give evidence.
-Bulk days will not recur, so they count as ordinary days.
+Every line of the history counts with its true amount, however old or unusual.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,50 +14,41 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_number
 from salesmart.functions.money import total
-from salesmart.models.bulk_days import bulk_days
 from salesmart.sources.scratch import materialize
 
 _YEAR = 12
 # A month counts this much less for every year of its age.
 _YEARLY_DECAY = 0.7
-# Older months would weigh next to nothing, and growing them could overflow.
-_MEMORY_YEARS = 30
 # With this many lines in a calendar month, a series trusts its own history by half.
 _CREDIBLE_LINES = 5000
-# Growth beyond doubling or halving in a year is taken for a gap in the data.
-_GROWTH_LIMIT = 2.0
+# The log of a weight so small that other calendar months only stand in for one never seen.
+_OUT_OF_SEASON = -50.0
 
 
 def _projection(history: DataFrame, months: int) -> DataFrame:
     """The ``factor`` by which each past ``month`` enters the forecast for each month ``ahead``.
 
     A forecast is the decaying mean of the same calendar month in earlier years, each grown at the
-    common yearly rate. A calendar month that was never seen uses all months. The table has a row
-    per pair of months, whatever the number of lines or series.
+    common yearly rate. That rate is the median of each month's growth on the year before, which a
+    one-off month cannot move. Weights and growth are logarithms, so centuries do not overflow.
+    The table has a row per pair of months, whatever the number of lines or series.
     """
-    month, revenue = F.col("month"), F.col("revenue")
+    month, revenue, growth = F.col("month"), F.col("revenue"), F.col("growth")
     everything, target = Window.partitionBy(), Window.partitionBy("ahead")
     year_before = F.max(revenue).over(Window.orderBy(month).rangeBetween(-_YEAR, -_YEAR))
-    comparable = F.when(F.isnotnull("year_before"), revenue)
-    growth = F.try_divide(F.sum(comparable).over(everything), F.sum("year_before").over(everything))
-    limited = F.least(
-        F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(1 / _GROWTH_LIMIT)), F.lit(_GROWTH_LIMIT)
-    )
-    distance = F.col("ahead") - month
-    in_season = distance % _YEAR == 0
-    used = in_season | ~F.bool_or(in_season).over(target)
-    weight = F.when(used, F.pow(F.lit(_YEARLY_DECAY), distance / _YEAR))
-    shrunk = F.col("weight") * F.pow("growth", -distance / _YEAR)
+    years = (F.col("ahead") - month) / _YEAR
+    season = F.when(years == F.floor(years), 0.0).otherwise(_OUT_OF_SEASON)
+    weight = season + years * (math.log(_YEARLY_DECAY) + F.least(growth, F.lit(0.0)))
+    shrunk = weight - years * growth
+    factor = F.exp(weight - F.col("largest")) / F.sum(F.exp(shrunk - F.col("largest"))).over(target)
     return (
-        history.where(month >= -_MEMORY_YEARS * _YEAR)
-        .groupBy(month)
+        history.groupBy(month)
         .agg(F.sum(revenue).alias("revenue"))
-        .withColumn("year_before", year_before)
-        .withColumn("growth", limited)
+        .withColumn("change", F.ln(revenue) - F.ln(year_before))
+        .withColumn("growth", F.zeroifnull(F.percentile("change", 0.5).over(everything)))
         .withColumn("ahead", _months_ahead(months))
-        .withColumn("weight", weight)
-        .dropna(subset=["weight"])
-        .select(month, "ahead", F.try_divide("weight", F.sum(shrunk).over(target)).alias("factor"))
+        .withColumn("largest", F.max(shrunk).over(target))
+        .select(month, "ahead", factor.alias("factor"))
     )
 
 
@@ -74,21 +66,11 @@ def revenue_forecast(
     if cutoff.day != 1:
         raise ValueError("the cutoff must be the first day of a month")
     month, revenue = F.col("month"), F.col("revenue")
-    daily = materialize(
-        lines.dropna(subset=["order_date", *series, "sales"])
-        .groupBy(*series, "order_date")
-        .agg(F.sum("sales").alias("sales"), F.count("*").alias("lines"))
-    )
-    one_offs = bulk_days(daily.where(F.col("order_date") < cutoff), F.sum(F.abs("sales")))
     monthly = materialize(
-        daily.join(one_offs, "order_date", "left")
+        lines.dropna(subset=["order_date", *series, "sales"])
         .groupBy(*series, (month_number("order_date") - month_number(F.lit(cutoff))).alias("month"))
-        .agg(
-            F.sum(F.col("sales") * F.coalesce("damping", F.lit(1.0))).alias("revenue"),
-            F.sum("sales").alias("actual"),
-            F.sum("lines").alias("lines"),
-        )
-    )
+        .agg(F.sum("sales").alias("actual"), F.count("*").alias("lines"))
+    ).withColumn("revenue", F.col("actual").cast("double"))
     history = monthly.where(month < 0)
     own = history.join(F.broadcast(_projection(history, months)), "month").select(
         *series, "ahead", (revenue * F.col("factor")).alias("own"), "lines"

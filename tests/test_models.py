@@ -55,7 +55,7 @@ def test_loss_scores_beat_the_discount_alone(lines, known):
     assert scored.loss_probability.mean() == pytest.approx(scored.is_loss.mean(), abs=0.02)
 
 
-def test_churn_scores_rank_like_recency_and_beat_the_base_rate(lines, known):
+def assert_churn_ranks_like_recency_and_beats_the_base_rate(lines, known):
     scored = as_pandas(churn_scores(lines, CUTOFF)).set_index("customer_id")
     last_seen = known[known.order_date < CUTOFF].groupby("customer_id").order_date.max()
     returned = known[known.order_date.between(CUTOFF, date(2025, 6, 30))].customer_id
@@ -67,7 +67,7 @@ def test_churn_scores_rank_like_recency_and_beat_the_base_rate(lines, known):
     assert error < scored.churned.var(ddof=0)
 
 
-def test_forecast_beats_repeating_last_year(lines, known):
+def assert_forecast_beats_repeating_last_year(lines, known):
     months = known.order_date.map(lambda day: day.replace(day=1))
     revenue = known.groupby(["region", "sub_category", months]).sales.sum().to_dict()
     forecasts = revenue_forecast(lines, CUTOFF).collect()
@@ -81,6 +81,34 @@ def test_forecast_beats_repeating_last_year(lines, known):
     assert error < 0.9 * float(rival_error)
 
 
+def with_backlog(lines):
+    """All early lines are booked once more, on a single day."""
+    backlog = lines.where(lines.order_date < date(2024, 3, 3)).withColumns(
+        {"row_id": -lines.row_id, "order_date": F.lit(date(2024, 3, 3))}
+    )
+    return lines.union(backlog)
+
+
+def with_sale_days(lines):
+    """Every year, the trade of March, November and December falls on one day each."""
+    day = lines.order_date
+    sale_day = F.when(F.month(day).isin(3, 11, 12), F.date_add(F.trunc(day, "month"), 14))
+    return lines.withColumn("order_date", sale_day.otherwise(day))
+
+
+@pytest.mark.parametrize("alter", [None, with_backlog, with_sale_days])
+@pytest.mark.parametrize(
+    "assert_good",
+    [
+        assert_churn_ranks_like_recency_and_beats_the_base_rate,
+        assert_forecast_beats_repeating_last_year,
+    ],
+)
+def test_churn_and_forecast_beat_their_rivals(lines, assert_good, alter):
+    altered = alter(lines) if alter else lines
+    assert_good(altered, altered.dropna(subset=["order_date"]).toArrow().to_pandas())
+
+
 def test_clusters_are_compact_and_settled(lines):
     clustered = customer_clusters(lines)
     customers = as_pandas(clustered)
@@ -144,28 +172,18 @@ def test_later_outcomes_do_not_reach_the_model(spark, model, key, prediction):
     assert one == pytest.approx(other, abs=1e-6)
 
 
-def test_a_backlog_booked_on_one_day_barely_moves_the_predictions(spark):
-    lines = read_table(spark, data_dir("sf0.01"), "order_lines")
-    backlog = lines.where(lines.order_date < date(2024, 3, 3)).withColumns(
-        {"row_id": -lines.row_id, "order_date": F.lit(date(2024, 3, 3))}
-    )
-    for model, prediction in [(revenue_forecast, "forecast"), (churn_scores, "churn_probability")]:
-        usual, flooded = (
-            model(rows, CUTOFF).agg(F.avg(prediction)).first()[0]
-            for rows in (lines, lines.union(backlog))
-        )
-        assert flooded == pytest.approx(usual, rel=0.02)
-
-
-def test_forecast_continues_an_exact_trend_and_season_despite_a_mistyped_year(spark):
+@pytest.mark.parametrize("growth", [0.25, 1.5, 3])
+def test_forecast_continues_any_trend_and_a_yearly_peak_despite_a_mistyped_year(spark, growth):
+    season = {month: 16 * month for month in range(1, 13)} | {3: 16_000}
     rows = [
-        line(year * 12 + month, order_date=date(year, month, 9), sales=month * 1.5 ** (year - 2022))
-        for year in (2022, 2023, 2024)
-        for month in range(1, 13)
+        line(year * 12 + month, order_date=date(2022 + year, month, 9), sales=sales * growth**year)
+        for year in range(3)
+        for month, sales in season.items()
     ]
-    rows.append(line(1, order_date="0025-01-09", sales=1))
+    rows.append(line(0, order_date="0025-01-09", sales=1))
     forecasts = revenue_forecast(frame(spark, rows), CUTOFF).orderBy("month_start").collect()
-    assert [row.forecast for row in forecasts] == pytest.approx([m * 1.5**3 for m in range(1, 7)])
+    expected = [season[month] * growth**3 for month in range(1, 7)]
+    assert [row.forecast for row in forecasts] == pytest.approx(expected)
 
 
 def test_models_cope_with_next_to_no_history(spark):
