@@ -15,13 +15,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import splittable, union_all
-from salesmart.sources.scratch import materialize
+from salesmart.operators.joins import salted_join, splittable, union_all
+from salesmart.session import fixed_partitions
+from salesmart.sources.scratch import free, materialize
 
 # As many baskets as a long has positive bits.
 MAX_BULK_BASKETS = 63
 # The pairs of any other basket beyond this size are counted by several tasks.
 _BLOCK_SIZE = 256
+# The bit patterns of a bulk basket meet in tiles of about this many a side.
+_TILE_SIDE = 1024
 # The scores of this many products take some tens of megabytes.
 MAX_BROADCAST_SCORES = 1_000_000
 # A bulk basket hands scores back to its products from this many tasks.
@@ -161,20 +164,24 @@ def frequent_baskets(
     items = baskets.items.where(F.col("size") > 2).select("order_id", "product_id")
 
     def grow(occurrences: DataFrame) -> DataFrame:
+        ends = occurrences.withColumn("last", F.element_at("members", -1))
         return (
-            occurrences.withColumn("last", F.element_at("members", -1))
-            .join(successors, "last")
+            salted_join(ends, successors, "last")
             .join(items, ["order_id", "product_id"], "left_semi")
             .select("order_id", F.array_append("members", F.col("product_id")).alias("members"))
         )
 
     found = [pairs.select(F.array(a, b).alias("members"), F.col("orders_both").alias("count"))]
     occurrences = grow(items.select("order_id", F.array("product_id").alias("members")))
+    previous: list[DataFrame] = []
     while not found[-1].isEmpty():
         grown = materialize(grow(occurrences))
+        free(*previous)
+        previous = [grown]
         frequent = grown.groupBy("members").count().where(F.col("count") >= min_orders)
         found.append(materialize(frequent))
         occurrences = grown.join(found[-1], "members", "left_semi")
+    free(*previous)
     return union_all(found).select(
         F.array_join(F.sort_array("members"), "|").alias("products"),
         F.size("members").alias("set_size"),
@@ -182,17 +189,35 @@ def frequent_baskets(
     )
 
 
+def pattern_meetings(patterns: DataFrame) -> DataFrame:
+    """Pair each of a bulk basket's distinct ``bits`` with each, and the second one's ``count``.
+
+    The input is small and the output quadratic, so adaptive execution would leave it in one task.
+    Here each basket's square of pairs is cut into tiles, and those are dealt out explicitly.
+    """
+    sides = patterns.groupBy("bit").agg(F.ceil(F.count("*") / _TILE_SIDE).alias("blocks"))
+    spread = patterns.join(F.broadcast(sides), "bit").select(
+        "bit",
+        F.pmod(F.xxhash64("bits"), F.col("blocks")).alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+        "bits",
+        "count",
+    )
+    tile, tasks = ["bit", "row", "column"], fixed_partitions(patterns.sparkSession)
+    rows = spread.drop("count").toDF(*tile, "bits_a").repartition(tasks, *tile)
+    columns = spread.toDF("bit", "column", "row", "bits_b", "count").repartition(tasks, *tile)
+    return rows.join(columns.hint("merge"), tile)
+
+
 def _bulk_neighbours(members: DataFrame) -> DataFrame:
     """Per product, the others that share a bulk basket with it.
 
     Products with the same bits have the same neighbours, so only distinct bit patterns meet. Two
     patterns are counted in the first basket that they share.
     """
-    patterns = members.groupBy("bit", "bits").count()
     first_shared = _shared_bits().bitwiseAND(F.col("bit") - 1) == 0
     reach = (
-        patterns.select("bit", F.col("bits").alias("bits_a"))
-        .join(patterns.withColumnRenamed("bits", "bits_b"), "bit")
+        pattern_meetings(members.groupBy("bit", "bits").count())
         .where(first_shared)
         .groupBy(F.col("bits_a").alias("bits"))
         .agg((F.sum("count") - 1).alias("neighbours"))
@@ -244,6 +269,7 @@ def product_centrality(baskets: Baskets, damping: float = 0.85, iterations: int
     salts = F.when(F.col("target") < 0, F.lit(list(range(_RELAY_SALTS)))).otherwise(F.lit([0]))
 
     scores = products.select("node", F.lit(even_share).alias("score"))
+    previous: list[DataFrame] = []
     for iteration in range(1, iterations + 1):
         scores = (
             links.join(for_lookup(scores), "node")
@@ -256,6 +282,8 @@ def product_centrality(baskets: Baskets, damping: float = 0.85, iterations: int
         )
         if iteration % _ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
+            free(*previous)
+            previous = [scores]
 
     neighbours = (
         links.select("node", F.col("counts").cast("long").alias("neighbours"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import money_sum, total
 from salesmart.operators.joins import splittable
 from salesmart.operators.ordering import OrderedGroups
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import keep_only_result, materialize
 
 
 def product_abc(facts: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
@@ -101,17 +101,18 @@ def linked_components(memberships: DataFrame) -> DataFrame:
     return labels
 
 
-def product_identity_groups(lines: DataFrame) -> DataFrame:
-    """Group the product ids that are connected through any chain of common names."""
+def _names_with_component(lines: DataFrame) -> DataFrame:
     names = materialize(
         lines.select("product_id", "product_name").dropna(subset=["product_id"]).distinct()
     )
     labels = linked_components(names.dropna().toDF("node", "link")).toDF("product_id", "component")
-    labelled = materialize(
-        names.join(splittable(labels), "product_id", "left").withColumn(
-            "component", F.coalesce("component", "product_id")
-        )
-    )
+    component = F.coalesce("component", "product_id")
+    return names.join(splittable(labels), "product_id", "left").withColumn("component", component)
+
+
+def product_identity_groups(lines: DataFrame) -> DataFrame:
+    """Group the product ids that are connected through any chain of common names."""
+    labelled = keep_only_result(lambda: _names_with_component(lines))
     groups = labelled.groupBy("component").agg(
         F.min("product_id").alias("group_id"),
         F.count_distinct("product_id").alias("group_size"),

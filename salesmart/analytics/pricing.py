@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import MONEY, cents, percent, total
+from salesmart.operators.joins import salted_join
 from salesmart.operators.ordering import exact_quantiles
 from salesmart.sources.scratch import materialize
 
@@ -62,7 +63,7 @@ def price_outliers(lines: DataFrame, factor: int = 3, min_lines: int = 5) -> Dat
     medians = exact_quantiles(priced, ["product_id"], "unit_price", median_price=Fraction(1, 2))
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        priced.join(materialize(medians.where(F.col("values") >= min_lines)), "product_id")
+        salted_join(priced, materialize(medians.where(F.col("values") >= min_lines)), "product_id")
         .select("row_id", "product_id", price, median, direction.alias("direction"))
         .dropna(subset=["direction"])
     )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import percent
-from salesmart.operators.joins import join_null_safe
+from salesmart.operators.joins import join_null_safe, salted_join
 from salesmart.operators.reports import measured_facts, money_totals
-from salesmart.schema import Star
+from salesmart.schema import FOREIGN_KEYS, Star
 from salesmart.sources.scratch import materialize
 
 GEOGRAPHY = ("country", "region", "state", "city", "postal_code")
@@ -92,12 +92,12 @@ def geography_rollup(star: Star) -> DataFrame:
 
 def dashboard_cube(star: Star) -> DataFrame:
     """Headline figures for every combination of the dashboard's filters; null means all."""
+    measured = measured_facts(star).select("order_id", *FOREIGN_KEYS, "revenue", "profit")
     facts = (
-        measured_facts(star)
+        salted_join(measured, star.customers, "customer_id")
         .join(star.dates, "date_id")
         .join(star.regions, "region_id")
         .join(star.products, "product_id")
-        .join(star.customers, "customer_id")
     )
     subsets = [
         subset

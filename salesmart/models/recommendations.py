@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.analytics.baskets import Baskets, frequent_pairs
-from salesmart.operators.joins import splittable
+from salesmart.operators.joins import salted_join, splittable
 from salesmart.operators.ordering import first_n_per_key, surrogate_keys
 from salesmart.sources.scratch import materialize
 
@@ -44,13 +44,12 @@ def _popular_candidates(customers: DataFrame, products: DataFrame, n: int) -> Da
     """
     first, depth = F.col("first"), F.col("owned") + n
     ranks = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))
-    return (
+    wanted = (
         customers.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .repartition("customer_id", first)
         .select("customer_id", F.explode(ranks).alias("rank"))
-        .join(products, "rank")
-        .select("customer_id", "product_id")
     )
+    return salted_join(wanted, products, "rank").select("customer_id", "product_id")
 
 
 def product_recommendations(

@@ -1,7 +1,8 @@
 """Joins and unions that the other operators share.
 
 Lookups carry no broadcast hint, because dimensions grow with the data. Spark broadcasts a table
-whose measured size allows it; otherwise it shuffles, and adaptive execution splits hot keys.
+whose measured size allows it; otherwise it shuffles. Keys that are known to run hot, such as the
+walk-in account, are then salted, and adaptive execution splits any others.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,6 +11,34 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import fixed_partitions
+
+# Each of the other keys has at most a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
+
+
+def _will_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size <= limit
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join in which no key of ``rows`` fills more than its share of a task.
+
+    Unless Spark finds ``table`` small enough to broadcast, the keys are counted first. The rows of
+    a hot key are dealt over all tasks, and each task gets that key's rows of the table.
+    """
+    if _will_broadcast(table):
+        return rows.join(table, key)
+    tasks, counts = fixed_partitions(rows.sparkSession), rows.groupBy(key).count()
+    crowded = counts.where(F.col("count") * tasks > counts.agg(F.sum("count")).scalar())
+    hottest = crowded.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    salts = F.when(F.col(key).isin([value for value, _ in hottest]), tasks).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+
 
 def splittable(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its key, its first column, with rows that may be skewed.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import growth_pct, money_sum, percent, ratio
+from salesmart.operators.joins import salted_join
 from salesmart.schema import Star
 from salesmart.sources.scratch import materialize
 
@@ -93,8 +94,9 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
 def basket_by_segment(star: Star) -> DataFrame:
     """Average revenue per line and per order in each segment, highest line average first."""
     revenue = F.sum("sales_amount")
+    orders = star.facts.select("customer_id", "order_id", "sales_amount")
     return (
-        star.facts.join(star.customers, "customer_id")
+        salted_join(orders, star.customers, "customer_id")
         .groupBy("segment")
         .agg(
             ratio(revenue, F.count("*")).alias("avg_line_amount"),

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +13,11 @@ from salesmart.analytics.baskets import (
     Baskets,
     frequent_baskets,
     frequent_pairs,
+    pattern_meetings,
     product_centrality,
 )
 from salesmart.analytics.catalogue import product_identity_groups
+from salesmart.session import fixed_partitions
 from tests.support import assert_same_rows, table
 
 
@@ -87,6 +90,19 @@ def test_an_order_of_the_whole_catalogue_is_never_paired(spark):
     assert (fewest, scores) == (99_999, pytest.approx(1))
 
 
+def test_overlapping_large_orders_are_shared_between_tasks(spark, monkeypatch):
+    monkeypatch.setattr("salesmart.analytics.baskets._TILE_SIDE", 100)
+    holds = np.random.default_rng(6).random((24, 800)) < np.linspace(0.05, 0.6, 800)
+    baskets = Baskets.of(as_lines(spark, [map(str, np.flatnonzero(order)) for order in holds]))
+    reach = (holds.T @ holds).sum(axis=1)
+    found = product_centrality(baskets, iterations=1).select("product_id", "neighbours")
+    assert dict(found.collect()) == {str(product): n - 1 for product, n in enumerate(reach) if n}
+
+    patterns = baskets.items.join(baskets.products, "product_id").groupBy("bit", "bits").count()
+    work = dict(pattern_meetings(patterns).groupBy(F.spark_partition_id()).count().collect())
+    assert max(work.values()) < 2 * sum(work.values()) / fixed_partitions(spark)
+
+
 def test_identity_groups_follow_long_chains_and_hot_names(spark):
     ids = [f"P-{number:03d}" for number in random.Random(5).sample(range(200), 200)]
     chain = [(product, f"name {n + step}") for n, product in enumerate(ids) for step in (0, 1)]
