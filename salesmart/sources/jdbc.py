@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.schema import LONG, STAR_TABLES, Star
+from salesmart.schema import STAR_TABLES, TEXT, ColumnSpec, Star, TableSpec
 from salesmart.session import is_local
 from salesmart.sources.scratch import scratch_folder
 
@@ -17,6 +19,7 @@ SETTINGS_PREFIX = "spark.salesmart.jdbc."
 PASSWORD_VARIABLE = "SALESMART_JDBC_PASSWORD"
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _ATTEMPTS = 3
+_DERBY_LONGEST_VARCHAR = 32672
 
 
 class MissingSettings(ValueError):
@@ -52,6 +55,10 @@ class Database:
     def spark_options(self) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options, "url": self.url}
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
 
 def is_configured(settings: Mapping[str, str]) -> bool:
     """Whether any database setting is given."""
@@ -77,21 +84,35 @@ def embedded_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def _key_ranges(spark: SparkSession, database: Database, table: str, key: str) -> list[str]:
+    """Conditions that cut a table into even ranges of a key, in the database's own ordering."""
+
+    def literal(value: object) -> str:
+        return str(value) if isinstance(value, int) else "'" + str(value).replace("'", "''") + "'"
+
+    step = _count(spark, database, table) // int(database.spark_options["numPartitions"]) + 1
+    ordered = f"SELECT {key} FROM {table} WHERE {key} IS NOT NULL ORDER BY {key}"
+    # Derby cannot order a window, but keeps the order of a subquery.
+    window = "" if database.is_derby else f"ORDER BY {key}"
+    numbered = f"SELECT {key}, ROW_NUMBER() OVER ({window}) AS place FROM ({ordered}) ordered"
+    chosen = f"(SELECT place, {key} FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0) chosen"
+    cuts = [literal(value) for _, value in sorted(jdbc_table(spark, database, chosen).collect())]
+    starts = ["1 = 1", *(f"{key} > {cut}" for cut in cuts)]
+    ends = [*(f"({key} <= {cut} OR {key} IS NULL)" for cut in cuts), "1 = 1"]
+    return [f"{start} AND {end}" for start, end in zip(starts, ends)]
+
+
 def jdbc_table(
     spark: SparkSession, database: Database, table: str, split_by: str | None = None
 ) -> DataFrame:
-    """Read a database table, in parallel ranges of the integer column ``split_by`` if given."""
+    """Read a database table, in parallel ranges of the integer or text column ``split_by``."""
+    ranges = split_by and _key_ranges(spark, database, table, f'"{split_by}"')
+    options = database.spark_options
+    return spark.read.jdbc(database.url, table, predicates=ranges, properties=options)
 
-    def load(**options) -> DataFrame:
-        return spark.read.format("jdbc").options(**database.spark_options | options).load()
 
-    if split_by is None:
-        return load(dbtable=table)
-    bounds = f'SELECT MIN("{split_by}") AS lowest, MAX("{split_by}") AS highest FROM {table}'
-    lowest, highest = load(query=bounds).first()
-    if lowest is None:
-        return load(dbtable=table)
-    return load(dbtable=table, partitionColumn=split_by, lowerBound=lowest, upperBound=highest)
+def _count(spark: SparkSession, database: Database, table: str) -> int:
+    return jdbc_table(spark, database, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
 
 
 def write_jdbc(rows: DataFrame, database: Database, table: str, mode: str = "append") -> None:
@@ -109,29 +130,108 @@ def _fill(rows: DataFrame, database: Database, table: str) -> None:
 
     A task that is lost between its commit and its report runs again and writes its rows twice.
     """
-    sent, counted = rows.count(), f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
+    sent = rows.count()
     for _ in range(_ATTEMPTS):
         write_jdbc(rows, database, table)
-        (arrived,) = jdbc_table(rows.sparkSession, database, counted).first()
+        arrived = _count(rows.sparkSession, database, table)
         if arrived == sent:
             return
         _empty(rows, database, table)
     raise OSError(f"{arrived} rows of {table} arrived in the database, but {sent} were sent")
 
 
+class _Connection:
+    """The application's own connection, for statements that move no row through Spark."""
+
+    def __init__(self, spark: SparkSession, database: Database):
+        properties = spark._jvm.java.util.Properties()
+        for name, value in database.options.items():
+            properties.setProperty(name, value)
+        self._link = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+        self._link.setAutoCommit(False)
+
+    def has_table(self, table: str) -> bool:
+        catalogue = self._link.getMetaData()
+        name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
+        return catalogue.getTables(None, self._link.getSchema(), name, None).next()
+
+    def transact(self, statements: Iterable[str]) -> None:
+        """Run all statements, or none."""
+        try:
+            for statement in statements:
+                self._link.createStatement().execute(statement)
+            self._link.commit()
+        finally:
+            self._link.rollback()
+
+    def close(self) -> None:
+        self._link.rollback()
+        self._link.close()
+
+
+def _column_ddl(column: ColumnSpec, database: Database) -> str:
+    kind = column.type.simpleString()
+    if column.type == TEXT:
+        # Derby counts UTF-16 units, of which a character can take two.
+        kind = f"VARCHAR({column.max_length * (2 if database.is_derby else 1)})"
+    default = "" if column.default is None else f" DEFAULT {column.default}"
+    return f'"{column.name}" {kind}{default}{"" if column.nullable else " NOT NULL"}'
+
+
+def table_ddl(spec: TableSpec, database: Database) -> str:
+    """A table with its types, defaults and primary key. The audit checks the foreign keys."""
+    columns = ", ".join(_column_ddl(column, database) for column in spec.columns)
+    return f'CREATE TABLE {spec.name} ({columns}, PRIMARY KEY ("{spec.key}"))'
+
+
+def _copy_statement(spec: TableSpec, staged: str, database: Database) -> str:
+    def value(column: ColumnSpec) -> str:
+        # Spark stages text in Derby as CLOB, which needs a cast that is too wide to cut it.
+        if database.is_derby and column.type == TEXT:
+            return f'CAST("{column.name}" AS VARCHAR({_DERBY_LONGEST_VARCHAR}))'
+        return f'"{column.name}"'
+
+    names = ", ".join(f'"{name}"' for name in spec.names)
+    values = ", ".join(map(value, spec.columns))
+    return f"INSERT INTO {spec.name} ({names}) SELECT {values} FROM {staged}"
+
+
 def write_star(star: Star, database: Database) -> None:
-    """Replace the five tables of a database: facts are emptied first and filled last.
+    """Replace the five tables of a database, all or none, and create those that are absent.
 
-    Each task commits its own rows, so readers of the database can see a copy in progress.
+    Spark's tasks fill staging tables in parallel. One transaction inside the database then empties
+    the real tables, facts first, and refills them, facts last. If anything fails, such as a
+    constraint, readers keep the old rows.
     """
-    tables = {spec.name: star.table(spec.name).to(spec.schema) for spec in STAR_TABLES}
-    for name, rows in reversed(tables.items()):
-        _empty(rows, database, name)
-    for name, rows in tables.items():
-        _fill(rows, database, name)
+    spark, suffix = star.facts.sparkSession, uuid4().hex[:12]
+    staged = {spec: f"{spec.name}_{suffix}" for spec in STAR_TABLES}
+    created: list[str] = []
+    with ExitStack() as cleanup:
+        cleanup.callback(_drop_tables, spark, database, created)
+        for spec, table in staged.items():
+            rows = star.table(spec.name).to(spec.schema)
+            write_jdbc(rows.limit(0), database, table, mode="errorifexists")
+            created.append(table)
+            _fill(rows, database, table)
+
+        connection = cleanup.enter_context(closing(_Connection(spark, database)))
+        absent = [spec for spec in STAR_TABLES if not connection.has_table(spec.name)]
+        connection.transact(
+            [
+                *(table_ddl(spec, database) for spec in absent),
+                *(f"DELETE FROM {spec.name}" for spec in reversed(STAR_TABLES)),
+                *(_copy_statement(spec, table, database) for spec, table in staged.items()),
+            ]
+        )
+
+
+def _drop_tables(spark: SparkSession, database: Database, tables: list[str]) -> None:
+    if tables:
+        with closing(_Connection(spark, database)) as connection:
+            connection.transact(f"DROP TABLE {table}" for table in tables)
 
 
 def database_star(spark: SparkSession, database: Database) -> Star:
-    """The warehouse as a database holds it."""
-    integer_keys = {spec.name: spec.key for spec in STAR_TABLES if spec.columns[0].type == LONG}
-    return Star(lambda name: jdbc_table(spark, database, name, integer_keys.get(name)))
+    """The warehouse as a database holds it. Every table is read in ranges of its primary key."""
+    keys = {spec.name: spec.key for spec in STAR_TABLES}
+    return Star(lambda name: jdbc_table(spark, database, name, keys[name]))

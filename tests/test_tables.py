@@ -1,6 +1,8 @@
 """Catalog tables and a database inside the test's own process."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from salesmart.plans.recovery import differing_tables
 from salesmart.schema import STAR_TABLES
@@ -34,13 +36,36 @@ def test_catalog_tables_are_typed_and_refreshed_without_duplicates(spark, shop_s
 def test_database_returns_every_value(spark, shop_star):
     facts = planted(planted(shop_star.facts, 1, ship_mode=""), 2, ship_mode=None)
     star = shop_star.with_tables(fact_sales=planted(facts, 3, ship_mode=" 😀 é ", discount=None))
+    products = star.products.withColumn("product_name", F.lit("😀" * 200))
+    star = star.with_tables(dim_product=products.replace("P-2", "P-2'日", "product_id"))
     database = jdbc.Database.from_settings(jdbc.embedded_settings(spark))
     jdbc.write_star(shop_star, database)
     jdbc.write_star(star, database)
     returned = jdbc.database_star(spark, database)
     assert differing_tables(returned, star) == []
-    assert differing_tables(returned, shop_star) == ["fact_sales"]
-    assert returned.facts.rdd.getNumPartitions() > 1
+    assert differing_tables(returned, shop_star) == ["dim_product", "fact_sales"]
+    for rows in returned.tables().values():
+        assert len({task for task, *_ in rows.select(F.spark_partition_id(), "*").collect()}) > 1
+
+
+def test_database_enforces_the_declared_schema_and_a_failed_copy_changes_nothing(spark, shop_star):
+    database, facts = jdbc.Database.from_settings(jdbc.embedded_settings(spark)), shop_star.facts
+    jdbc.write_star(shop_star, database)
+    defects = {
+        "duplicate key": facts.union(facts),
+        "cannot accept a NULL": planted(facts, 1, profit=None),
+        "truncation error": planted(facts, 1, order_id="O" * 41),
+    }
+    for message, broken in defects.items():
+        star = shop_star.with_tables(dim_date=shop_star.dates.limit(1), fact_sales=broken)
+        with pytest.raises(Py4JJavaError, match=message):
+            jdbc.write_star(star, database)
+    assert differing_tables(jdbc.database_star(spark, database), shop_star) == []
+    assert jdbc.jdbc_table(spark, database, "sys.systables").where("tabletype = 'T'").count() == 5
+
+    undiscounted = facts.limit(1).withColumn("sales_id", F.lit(99)).drop("discount")
+    jdbc.write_jdbc(undiscounted, database, "fact_sales")
+    assert jdbc.database_star(spark, database).facts.where("sales_id = 99").first().discount == 0
 
 
 def test_rows_written_twice_by_a_repeated_task_are_repaired(spark, shop_star, monkeypatch):
@@ -48,8 +73,9 @@ def test_rows_written_twice_by_a_repeated_task_are_repaired(spark, shop_star, mo
 
     def write_with_one_repeat(rows, database, table, mode="append"):
         write(rows, database, table, mode)
-        if mode == "append" and table in repeats:
-            write(rows.limit(3), database, repeats.pop())
+        if mode == "append" and table.startswith(tuple(repeats)):
+            write(rows.limit(3), database, table)
+            repeats.clear()
 
     monkeypatch.setattr(jdbc, "write_jdbc", write_with_one_repeat)
     database = jdbc.Database.from_settings(jdbc.embedded_settings(spark))
