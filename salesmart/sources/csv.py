@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +10,8 @@ from pyspark.sql.types import StructField, StructType
 
 from salesmart.functions.text import matches, or_fail
 from salesmart.schema import LINE_COLUMNS, LINE_HEADINGS, LINE_TYPES, LONG, TEXT, TEXT_FIELDS
-from salesmart.sources.folders import Folder
+from salesmart.session import fixed_partitions
+from salesmart.sources.folders import Folder, literal_path
 from salesmart.sources.scratch import materialize
 
 RAW_ENCODING = "ISO-8859-1"
@@ -23,18 +23,27 @@ _HEADINGS = ORIGIN_HEADINGS | LINE_HEADINGS
 # Quotes are doubled and a backslash is plain text. Without the second option the parser would
 # drop NUL characters inside quotes.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_CHECKED_READ = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", **_DIALECT}
+# Every record is parsed whole, so a broken one fails even a job that only counts.
+_CHECKED_READ = {
+    "header": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "columnPruning": "false",
+    **_DIALECT,
+}
 
 _FIELD_FORM = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD_FORM = rf"{_FIELD_FORM}(?:,{_FIELD_FORM}){{{len(LINE_COLUMNS) - 1}}}"
 
-_EDITION = re.compile(r"edition-([0-9]+)")
-_COMPLETE = "_COMPLETE"
+# The subfolder that holds a written extract.
+CURRENT = "current"
+# With this file, a writer declares that values in its folder may hold line breaks.
+_LINE_BREAKS = "_LINE_BREAKS"
 
 # A file whose values may hold line breaks is read by one task, so none may grow beyond this.
 _LINES_PER_FILE = 1_000_000
-# The lines of a stored file beyond this size are parsed by many tasks.
-LARGE_FILE_BYTES = 8 * 1024 * 1024
+# The lines of stored files are dealt out to tasks in runs of this many.
+_LINES_PER_CHUNK = 4096
 
 
 def _require(spark: SparkSession, path: str) -> None:
@@ -42,20 +51,8 @@ def _require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"no input at {path}")
 
 
-def _read(
-    spark: SparkSession, path: str, types: dict, null_tokens: Sequence[str], **options
-) -> DataFrame:
-    """Read by a declared schema. A wrong header or an unreadable value stops the job."""
-    declared = StructType(
-        [StructField(_HEADINGS[name], TEXT if null_tokens else types[name]) for name in types]
-    )
-    rows = spark.read.schema(declared).options(**_CHECKED_READ, **options).csv(path).toDF(*types)
-    if not null_tokens:
-        return rows
-    values = {name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in types}
-    return rows.withColumns(
-        {name: or_fail(text.try_cast(types[name]), text, name) for name, text in values.items()}
-    )
+def _unless_token(name: str, null_tokens: Sequence[str]) -> Column:
+    return F.when(~F.col(name).isin(*null_tokens), F.col(name)) if null_tokens else F.col(name)
 
 
 def read_raw_csv(
@@ -65,7 +62,7 @@ def read_raw_csv(
     infer: bool = False,
     null_tokens: Sequence[str] = (),
 ) -> DataFrame:
-    """Read an export file or folder as 21 text columns.
+    """The fields of ``split_fields`` for an export file or folder. A malformed line stops the job.
 
     Only an empty field is null, unless ``null_tokens`` names more. ``infer`` shows the types that
     a naive read would guess, which is how postal codes lose their zeros; use it only to profile.
@@ -74,109 +71,123 @@ def read_raw_csv(
     if infer:
         reader = spark.read.options(**_CHECKED_READ, encoding=encoding, inferSchema=True)
         return reader.csv(path).toDF(*LINE_COLUMNS)
-    return _read(spark, path, dict.fromkeys(LINE_COLUMNS, TEXT), null_tokens, encoding=encoding)
-
+    lines, text = folder_lines(spark, path, encoding), F.col("text")
+    is_header = F.replace(text, F.lit('"')) == ",".join(LINE_HEADINGS.values())
+    sound = F.when(F.col("line_no") == 1, is_header).otherwise(matches(text, f"|{_RECORD_FORM}"))
+    if bad := lines.where(~sound).first():
+        raise ValueError(f"line {bad.line_no} of {bad.file_name} is malformed")
+    values = (_unless_token(name, null_tokens).alias(name) for name in LINE_COLUMNS)
+    return split_fields(lines).select(*values)
 
-def _editions(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of the editions below ``path``, newest first."""
-    found = (_EDITION.fullmatch(name) for name in Folder(spark, path).names())
-    return sorted((int(edition[1]) for edition in found if edition), reverse=True)
 
-
-def _current_edition(spark: SparkSession, path: str) -> str:
-    """The newest complete edition below ``path``; ``path`` itself for a plain file or folder."""
+def _extract_files(spark: SparkSession, path: str) -> str:
+    """Where ``write_clean_csv`` put the files; ``path`` itself for a plain file or folder."""
     _require(spark, path)
-    folders = [f"{path}/edition-{number}" for number in _editions(spark, path)]
-    if not folders:
-        return path
-    for folder in folders:
-        if Folder(spark, f"{folder}/{_COMPLETE}").exists():
-            return folder
-    raise FileNotFoundError(f"no complete extract at {path}")
+    names = Folder(spark, path).names()
+    if all(name.startswith("_") for name in names):
+        raise FileNotFoundError(f"no complete extract at {path}")
+    return f"{path}/{CURRENT}" if CURRENT in names else path
 
 
 def write_clean_csv(lines: DataFrame, path: str) -> str:
-    """Replace the extract at ``path`` with UTF-8 files with headers, and return their folder.
+    """Replace the UTF-8 files with headers in ``<path>/current``, and return that folder.
 
-    Each write is a new numbered *edition*, which ``read_clean_csv`` takes once it is complete.
-    So a failed write neither destroys the previous extract nor gets loaded in part.
+    The files are staged first, so a failed write neither destroys the previous extract nor gets
+    loaded in part. See ``Folder.replacing`` for what becomes of the previous files.
     """
-    spark = lines.sparkSession
-    folder = f"{path}/edition-{max(_editions(spark, path), default=0) + 1}"
-    lines.toDF(*(_HEADINGS[name] for name in lines.columns)).write.options(
-        header=True,
-        encoding="UTF-8",
-        lineSep="\n",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_LINES_PER_FILE,
-        **_DIALECT,
-    ).csv(folder)
-    Folder(spark, folder).create_file(_COMPLETE, b"")
-    return folder
+    with Folder(lines.sparkSession, path).replacing(CURRENT) as staged:
+        lines.toDF(*(_HEADINGS[name] for name in lines.columns)).write.options(
+            header=True,
+            encoding="UTF-8",
+            lineSep="\n",
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            maxRecordsPerFile=_LINES_PER_FILE,
+            **_DIALECT,
+        ).csv(staged.path)
+        staged.create_file(_LINE_BREAKS, b"")
+    return f"{path}/{CURRENT}"
 
 
 def read_clean_csv(
     spark: SparkSession,
     path: str,
     with_origin: bool = False,
-    line_breaks: bool = True,
+    line_breaks: bool = False,
     null_tokens: Sequence[str] = (),
 ) -> DataFrame:
-    """Read cleaned lines with their declared types; the postal code stays text.
+    """Read cleaned lines by their declared types. A wrong header or a bad value stops the job.
 
-    ``with_origin`` expects the file and line numbers that the cleaning job adds. Turn
-    ``line_breaks`` off for a large single file without any in its values: Spark can then split it.
+    ``with_origin`` expects the file and line numbers that the cleaning job adds. Even a single
+    large file is parsed by many tasks, unless ``line_breaks`` or the writer declares that values
+    hold some. An undeclared break leaves a record short of fields, and so is an error.
     """
-    path = _current_edition(spark, path)
-    origin = dict.fromkeys(ORIGIN_HEADINGS, LONG) if with_origin else {}
-    return _read(spark, path, origin | LINE_TYPES, null_tokens, multiLine=line_breaks)
+    path = _extract_files(spark, path)
+    types = (dict.fromkeys(ORIGIN_HEADINGS, LONG) if with_origin else {}) | LINE_TYPES
+    declared = StructType(
+        [StructField(_HEADINGS[name], TEXT if null_tokens else types[name]) for name in types]
+    )
+    line_breaks = line_breaks or _LINE_BREAKS in Folder(spark, path).names()
+    reader = spark.read.schema(declared).options(**_CHECKED_READ, multiLine=line_breaks)
+    rows = reader.csv(path).toDF(*types)
+    if not null_tokens:
+        return rows
+    values = {name: _unless_token(name, null_tokens) for name in types}
+    return rows.withColumns(
+        {name: or_fail(text.try_cast(types[name]), text, name) for name, text in values.items()}
+    )
 
 
 def has_origin(spark: SparkSession, path: str) -> bool:
     """Whether the header of a clean CSV starts with the file and line numbers."""
-    path = _current_edition(spark, path)
+    path = _extract_files(spark, path)
     headings = spark.read.options(header=True, **_DIALECT).csv(path).columns
     return headings[: len(ORIGIN_HEADINGS)] == list(ORIGIN_HEADINGS.values())
 
 
-def stored_file_lines(
-    files: DataFrame, encoding: str = RAW_ENCODING, large_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def stored_file_lines(files: DataFrame, encoding: str = RAW_ENCODING) -> DataFrame:
     """Cut files held in a table (``file_id``, ``file_name``, ``content``) into numbered lines.
 
-    Ordinary files stay with the task that read them. Only large ones pay for a shuffle.
+    The table is scanned once. Its lines are dealt out in bounded chunks, so that parsing them is
+    shared evenly however skewed the sizes of the files are.
     """
+    texts = F.split(F.decode("content", encoding), r"\r?\n")
+    chunk = F.floor(F.col("index") / _LINES_PER_CHUNK)
+    return (
+        files.select("file_id", "file_name", F.posexplode(texts).alias("index", "text"))
+        .repartition(fixed_partitions(files.sparkSession), "file_id", chunk)
+        .select("file_id", "file_name", (F.col("index").cast("long") + 1).alias("line_no"), "text")
+    )
 
-    def lines_of(chosen: Column) -> DataFrame:
-        texts = F.split(F.decode("content", encoding), r"\r?\n")
-        return (
-            files.where(chosen)
-            .select("file_id", "file_name", F.posexplode(texts).alias("index", "text"))
-            .withColumn("line_no", F.col("index").cast("long") + 1)
-            .select("file_id", "file_name", "line_no", "text")
-        )
 
-    large = F.octet_length("content") > large_bytes
-    return lines_of(~large).unionByName(lines_of(large).repartition("file_id", "line_no"))
+def folder_lines(spark: SparkSession, path: str, encoding: str = RAW_ENCODING) -> DataFrame:
+    """The lines of the files in a folder, which are numbered by name."""
+    _require(spark, path)
+    return file_lines(spark, [path], F.dense_rank().over(Window.orderBy("file_path")), encoding)
 
 
-def folder_lines(spark: SparkSession, path: str, encoding: str = RAW_ENCODING) -> DataFrame:
-    """The lines of the files in a folder, as ``stored_file_lines`` gives them.
+def scanned_file_name() -> Column:
+    """The name of the file that a row comes from, which Spark gives percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
 
-    Files are numbered by name. They can be of any size: Spark reads them in blocks, and a line's
-    number is its place in its block plus the lines of the file's earlier blocks. The windows see
-    one row per block, and Spark lists all blocks to plan the scan anyway.
+def file_lines(
+    spark: SparkSession, paths: Sequence[str], file_id: Column, encoding: str = RAW_ENCODING
+) -> DataFrame:
+    """The lines of files, as ``stored_file_lines`` gives them. ``file_id`` sees the ``file_path``.
+
+    Files can be of any size: Spark reads them in blocks, and a line's number is its place in its
+    block plus the lines of the file's earlier blocks. The windows see one row per block, and Spark
+    lists all blocks to plan the scan anyway.
     """
-    _require(spark, path)
     block = ["file_path", "block_start"]
     text = F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"\r\z", "")
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text([literal_path(str(path)) for path in paths], lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("_metadata.file_name").alias("file_name"),
+            scanned_file_name().alias("file_name"),
             F.monotonically_increasing_id().alias("ordinal"),
             text.alias("text"),
         )
@@ -188,7 +199,7 @@ def folder_lines(spark: SparkSession, path: str, encoding: str = RAW_ENCODING) -
         .select(
             *block,
             (lines_so_far - F.col("last_ordinal")).alias("shift"),
-            F.dense_rank().over(Window.orderBy("file_path")).cast("long").alias("file_id"),
+            file_id.cast("long").alias("file_id"),
         )
     )
     line_no = F.col("ordinal") + F.col("shift")
@@ -205,9 +216,11 @@ def split_fields(lines: DataFrame) -> DataFrame:
     """
     text, well_formed = F.col("text"), F.col("well_formed")
     origin = [name for name in lines.columns if name != "text"]
+    is_record = (F.col("line_no") > 1) & (text != "")
+    # Repeating the condition keeps a caller's filters from being pushed down onto the headers.
     return (
-        lines.where((F.col("line_no") > 1) & (text != ""))
-        .withColumn("well_formed", matches(text, _RECORD_FORM))
+        lines.where(is_record)
+        .withColumn("well_formed", is_record & matches(text, _RECORD_FORM))
         .select(
             *origin,
             F.from_csv(F.when(well_formed, text), TEXT_FIELDS.toDDL(), _DIALECT).alias("fields"),

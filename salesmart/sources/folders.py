@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The entries that this application last put into each folder that it replaced.
+_written: dict[str, list[str]] = {}
+
+
+def literal_path(path: str) -> str:
+    """A path as a pattern for Spark's readers that matches nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Folder:
     """A folder addressed as Spark addresses it: a plain path or a URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self._spark, self.path = spark, str(path).rstrip("/")
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._make_path(self.path)
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -50,3 +61,33 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(pending, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[Folder]:
+        """Give a new folder to fill, which then takes the place of the subfolder ``name``.
+
+        If the block fails, the old content stays. Otherwise the old content is removed if this
+        application wrote it. Anything else is kept as ``_superseded-<id>``, which Spark and Hadoop
+        readers skip, because the library never deletes what an earlier run or another tool made.
+        """
+        write_id = uuid4().hex
+        current, staged, aside = (
+            Folder(self._spark, f"{self.path}/{entry}")
+            for entry in (name, f"_staged-{write_id}", f"_superseded-{write_id}")
+        )
+        try:
+            yield staged
+        except BaseException:
+            self._files.delete(staged._location, True)
+            raise
+        is_own = _written.get(current.uri) == sorted(current.names())
+        if current.exists():
+            current._move_to(aside)
+        staged._move_to(current)
+        _written[current.uri] = sorted(current.names())
+        if is_own:
+            self._files.delete(aside._location, True)
+
+    def _move_to(self, target: Folder) -> None:
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")

@@ -21,7 +21,7 @@ from salesmart.sources.csv import (
     write_clean_csv,
 )
 from tests.shop import HEADER, RECORDS, export_of
-from tests.support import assert_same_rows, frame, line
+from tests.support import assert_same_rows, executed_plan, frame, line
 
 SPECIAL = ['"', ",", " ", "\\", "a", "\r", "\0", "#", "\t", "\x85", "é", "'"]
 
@@ -67,7 +67,7 @@ def test_missing_input_is_an_error(spark, tmp_path, read):
 )
 def test_strict_read_refuses_a_file_of_another_shape(spark, tmp_path, content):
     (tmp_path / "export.csv").write_bytes(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="line [12] of export.csv is malformed"):
         read_raw_csv(spark, str(tmp_path)).collect()
 
 
@@ -88,11 +88,33 @@ def test_clean_csv_replaces_earlier_output_with_standard_csv(spark, shop_lines,
     write_clean_csv(shop_lines, str(tmp_path))
     (part,) = Path(write_clean_csv(shop_lines.where("row_id = 1"), str(tmp_path))).glob("*.csv")
     assert read_clean_csv(spark, str(tmp_path)).count() == 1
+    assert spark.read.csv(str(tmp_path / "current"), header=True).count() == 1
+    assert list(tmp_path.rglob("*.csv")) == [part]
     header, record = part.read_text("utf-8").splitlines()
     assert header == HEADER
     assert record.startswith("1,O-1,2014-01-04,2014-01-07,Standard Class,C-1,Zoé Marsh,")
     assert ',01970,East,P-1,Furniture,Tables,"Table 48"", oak",100.0050,' in record
-    assert read_clean_csv(spark, str(part), line_breaks=False).count() == 1
+    assert read_clean_csv(spark, str(part)).count() == 1
+
+
+def test_files_of_another_run_are_set_aside_rather_than_deleted(spark, shop_lines, tmp_path):
+    (tmp_path / "current").mkdir()
+    (tmp_path / "current" / "earlier.csv").write_text("earlier")
+    (tmp_path / "notes.txt").write_text("not ours")
+    assert spark.read.csv(write_clean_csv(shop_lines, str(tmp_path)), header=True).count() == 8
+    assert [file.read_text() for file in tmp_path.glob("_superseded-*/*")] == ["earlier"]
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
+
+
+def test_a_single_file_is_split_and_an_undeclared_line_break_is_an_error(spark, tmp_path):
+    rows = frame(spark, [*map(line, range(99)), line(99, product_name="two\nlines")]).coalesce(1)
+    (file,) = Path(write_clean_csv(rows, str(tmp_path))).glob("*.csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        undeclared = read_clean_csv(spark, str(file))
+        assert undeclared.rdd.getNumPartitions() > 3
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            undeclared.count()
+    assert_same_rows(read_clean_csv(spark, str(file), line_breaks=True).collect(), rows.collect())
 
 
 def test_a_failed_write_leaves_the_previous_extract_current(spark, shop_lines, tmp_path):
@@ -139,5 +161,11 @@ def test_large_files_are_split_without_losing_their_line_numbers(spark, tmp_path
     expected = stored_file_lines(stored(spark, *contents)).collect()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         assert_same_rows(folder_lines(spark, str(tmp_path)).collect(), expected)
-    shuffled = stored_file_lines(stored(spark, *contents), large_bytes=3000)
-    assert_same_rows(shuffled.collect(), expected)
+
+
+def test_a_large_stored_file_is_scanned_once_and_parsed_by_several_tasks(spark, tmp_path):
+    stored(spark, b"line\n" * 50_000).write.parquet(str(tmp_path / "files"))
+    lines = stored_file_lines(spark.read.parquet(str(tmp_path / "files")))
+    assert executed_plan(lines).count("FileScan") == 1
+    numbers, tasks = zip(*lines.select("line_no", F.spark_partition_id()).collect())
+    assert sorted(numbers) == list(range(1, 50_002)) and len(set(tasks)) > 1
