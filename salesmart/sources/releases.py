@@ -14,6 +14,7 @@ import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from salesmart.operators.joins import join_null_safe
 from salesmart.schema import Star
 from salesmart.session import run_together
-from salesmart.sources.folders import Folder
+from salesmart.sources.folders import Folder, literal_path
 
 _PART = "part"
 
@@ -44,7 +45,8 @@ class StoredTable:
 class Release:
     """One consistent state of the tables under ``root``. Number 0 is the state before any.
 
-    ``batch_id`` is the last micro-batch included, if a stream maintains the tables.
+    ``batch_id`` is the last micro-batch included, if a stream maintains the tables. ``layout``
+    holds the numbers that must not change once a job has written, such as a count of buckets.
     """
 
     spark: SparkSession
@@ -52,6 +54,7 @@ class Release:
     number: int = 0
     tables: dict[str, StoredTable] = field(default_factory=dict)
     batch_id: int | None = None
+    layout: dict[str, int] = field(default_factory=dict)
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the partitions with the given labels."""
@@ -67,7 +70,7 @@ class Release:
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.range(0).select(*nulls).where(F.lit(False))
 
     def added_since(self, earlier: Release, table: str) -> DataFrame:
         """The rows that were appended to a table after an earlier release, if none rewrote it."""
@@ -88,14 +91,36 @@ class Release:
         """
         unused = []
         for table, stored in self.tables.items():
-            used = {folder.split("/")[1] for folder in stored.folders.values()}
-            writes = Folder(self.spark, f"{self.root}/{table}").names()
-            unused += [f"{self.root}/{table}/{name}" for name in writes if name not in used]
+            used = set(stored.folders.values())
+            partly_used = {folder.rpartition("/")[0] for folder in used}
+            for write in self._entries(table):
+                parts = self._entries(write, f"{_PART}=") if write in partly_used else [write]
+                unused += [f"{self.root}/{part}" for part in parts if part not in used]
         return sorted(unused)
 
+    def _entries(self, folder: str, prefix: str = "") -> list[str]:
+        names = Folder(self.spark, f"{self.root}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
+
+    def create_views(self, database: str) -> None:
+        """Point the catalog views ``<database>.<table>`` at this release, for BI tools.
+
+        No row is copied. Views follow a later release when this is called on that one.
+        """
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+        root = literal_path(unquote(Folder(self.spark, self.root).uri)).replace("`", "``")
+        for table, stored in self.tables.items():
+            nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in self.read(table, ()).dtypes)
+            no_rows = f"SELECT {', '.join(nulls)} LIMIT 0"
+            rows = f"SELECT * FROM parquet.`{root}/{{{','.join(stored.folders.values())}}}`"
+            view = ".".join(f"`{name.replace('`', '``')}`" for name in (database, table))
+            content = rows if stored.folders else no_rows
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {content}")
+
     def draft(self) -> Draft:
         """Start the next release from this one."""
-        return Draft(self.spark, self.root, self.number + 1, dict(self.tables), self.batch_id)
+        tables, layout = dict(self.tables), dict(self.layout)
+        return Draft(self.spark, self.root, self.number + 1, tables, self.batch_id, layout)
 
 
 class Draft(Release):
@@ -132,9 +157,9 @@ class Draft(Release):
     ) -> None:
         """Make ``rows`` the content of the partitions ``parts`` (default: of the whole table).
 
-        ``partition`` gives each row's label, a date or an integer. A listed partition without
-        rows disappears. The files of unlisted partitions are neither read nor written. Unless the
-        rows come ``clustered`` by partition, they are shuffled to get files of even size.
+        ``partition`` gives each row's label, made of dates and integers. A listed partition
+        without rows disappears. The files of unlisted partitions are neither read nor written.
+        Unless the rows come ``clustered`` by partition, they are shuffled to get even files.
         """
         self.create(table, rows.schema)
         stored, folder = self.tables[table], f"{table}/{uuid4().hex}"
@@ -169,9 +194,9 @@ class Draft(Release):
     def publish(self) -> Release:
         """Show all changes at once. Raises ``FileExistsError`` if another job published first."""
         tables = {name: asdict(stored) for name, stored in self.tables.items()}
-        listing = json.dumps({"batch_id": self.batch_id, "tables": tables})
+        listing = json.dumps({"batch_id": self.batch_id, "layout": self.layout, "tables": tables})
         _listings(self.spark, self.root).create_file(_listing_name(self.number), listing.encode())
-        return Release(self.spark, self.root, self.number, dict(self.tables), self.batch_id)
+        return _from_listing(self.spark, self.root, self.number, listing)
 
 
 def open_release(spark: SparkSession, root: str, number: int | None = None) -> Release:
@@ -182,9 +207,13 @@ def open_release(spark: SparkSession, root: str, number: int | None = None) -> R
         number = max((int(name.removesuffix(".json")) for name in names), default=0)
     if number == 0:
         return Release(spark, root)
-    listing = json.loads(listings.read_text(_listing_name(number)))
+    return _from_listing(spark, root, number, listings.read_text(_listing_name(number)))
+
+
+def _from_listing(spark: SparkSession, root: str, number: int, text: str) -> Release:
+    listing = json.loads(text)
     tables = {name: StoredTable(**stored) for name, stored in listing["tables"].items()}
-    return Release(spark, root, number, tables, listing["batch_id"])
+    return Release(spark, root, number, tables, listing["batch_id"], listing.get("layout", {}))
 
 
 def publish_tables(tables: Mapping[str, DataFrame], root: str) -> Release:
@@ -218,6 +247,11 @@ def partition_labels(rows: DataFrame, partition: Column) -> set[str]:
     return {label for (label,) in labels.collect()}
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    """A partition number that a key determines."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 def _as_stored(rows: DataFrame, stored: StoredTable) -> DataFrame:
     schema = StructType.fromJson(stored.schema)
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))

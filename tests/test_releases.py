@@ -56,6 +56,28 @@ def test_only_listed_partitions_are_replaced(spark, tmp_path):
     assert draft.publish() == compact(spark, str(tmp_path), max_folders=1)
 
 
+def test_replaced_partitions_are_unused_while_their_write_is_partly_used(spark, tmp_path):
+    rows, bucket = pairs(spark, *((number, "name") for number in range(10))), F.col("bucket")
+    draft = open_release(spark, str(tmp_path)).draft()
+    draft.replace_parts("names", rows, bucket)
+    first, replaced = draft.tables["names"].folders, set("123456789")
+    draft.replace_parts("names", rows.where(bucket > 0), bucket, replaced)
+    assert draft.publish().unused_folders() == sorted(f"{tmp_path}/{first[n]}" for n in replaced)
+
+
+def test_views_show_appended_partitioned_and_empty_tables(spark, tmp_path):
+    draft, rows = open_release(spark, f"{tmp_path}/a b").draft(), pairs(spark, (1, "a"), (2, "b"))
+    draft.create("nothing", rows.schema)
+    draft.replace_parts("parted", rows, F.col("bucket"))
+    draft.replace_parts("parted", rows.where("bucket = 2"), F.col("bucket"), {"2"})
+    for bucket in (1, 2):
+        draft.append({"appended": rows.where(F.col("bucket") == bucket)})
+    draft.publish().create_views("viewed")
+    for name, expected in {"nothing": [], "parted": texts(rows), "appended": texts(rows)}.items():
+        assert spark.table(f"viewed.{name}").dtypes == rows.dtypes
+        assert sorted(texts(spark.table(f"viewed.{name}"))) == expected
+
+
 def test_upsert_matches_null_keys(spark, tmp_path):
     draft, schema = open_release(spark, str(tmp_path)).draft(), "bucket int, name string, n int"
     for rows in ([(1, None, 1), (1, "a", 1), (2, "b", 1)], [(1, None, 5)]):
@@ -78,6 +100,22 @@ def test_temporary_tables_lie_in_the_shared_folder_and_are_given_back(spark):
     assert lasting.exists() and not any(folder.exists() for folder in folders)
 
 
+def test_a_result_outlives_its_steps_until_it_is_freed(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0]
+
+    def exists(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    result = scratch.keep_only_result(build)
+    assert result.count() == 3 and not exists(steps[0])
+    scratch.free(result)
+    assert not exists(result)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
