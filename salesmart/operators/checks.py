@@ -20,13 +20,15 @@ from pyspark.sql.types import DecimalType
 from salesmart.functions.money import MONEY, cents, ratio, total
 from salesmart.functions.text import any_of
 from salesmart.operators.profiling import present
-from salesmart.operators.summaries import sum_or_zero, summarize
+from salesmart.operators.summaries import as_struct, sum_or_zero, summarize
 from salesmart.schema import ColumnSpec
 
 log = logging.getLogger(__name__)
 
 # The most that rounding one amount to cents can change a total.
 ROUNDING_PER_ROW = Decimal("0.005")
+# The lowest and the highest plausible average of lines per order.
+USUAL_ORDER_SIZE = Decimal("1.5"), Decimal("2.5")
 
 
 class QualityError(Exception):
@@ -85,6 +87,10 @@ def _result(
     }
 
 
+def _rule_result(rule: Rule) -> dict:
+    return _result(rule.check_name, rule.subject, F.count_if(rule.broken), rule.blocking)
+
+
 def evaluate(rows: DataFrame, rules: Sequence[Rule], locate_by: str | None = None) -> DataFrame:
     """Count the rows that break each rule, in one scan.
 
@@ -92,7 +98,7 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], locate_by: str | None = Non
     """
     results = []
     for rule in rules:
-        result = _result(rule.check_name, rule.subject, F.count_if(rule.broken), rule.blocking)
+        result = _rule_result(rule)
         if locate_by:
             result[f"first_{locate_by}"] = F.min(F.when(rule.broken, F.col(locate_by)))
         results.append(result)
@@ -119,6 +125,11 @@ def date_order_rule(first: str, second: str, check_name: str = "date_order") ->
     return Rule(check_name, second, F.col(second) < F.col(first), blocking=False)
 
 
+def range_rule(column: str, inside: Column, check_name: str = "range") -> Rule:
+    """Values meet the condition ``inside``. This only informs."""
+    return Rule(check_name, column, ~inside, blocking=False)
+
+
 def measure_rules(check_name: str, amount: str) -> list[Rule]:
     """Quantities are positive and amounts not negative. Free items and losses are legal."""
     return [
@@ -173,8 +184,7 @@ def check_date_order(rows: DataFrame, first: str, second: str) -> DataFrame:
 
 def check_ranges(rows: DataFrame, allowed: Mapping[str, Column]) -> DataFrame:
     """Rows outside the range that ``allowed`` states for each column. This only informs."""
-    rules = [Rule("range", name, ~inside, blocking=False) for name, inside in allowed.items()]
-    return evaluate(rows, rules)
+    return evaluate(rows, [range_rule(name, inside) for name, inside in allowed.items()])
 
 
 def check_measures(facts: DataFrame, amount: str = "sales_amount") -> DataFrame:
@@ -182,8 +192,8 @@ def check_measures(facts: DataFrame, amount: str = "sales_amount") -> DataFrame:
     return evaluate(facts, measure_rules("range", amount))
 
 
-def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).count().where(F.col("count") > 1)
+def _repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).count().where(F.col("count") > 1)
 
 
 def check_unique(rows: DataFrame, key: str, subject: str | None = None) -> DataFrame:
@@ -191,10 +201,10 @@ def check_unique(rows: DataFrame, key: str, subject: str | None = None) -> DataF
     return summarize(_repeated_keys(rows, key), [_result("unique", subject or key, F.count("*"))])
 
 
-def check_business_key(versions: DataFrame, key: str) -> DataFrame:
+def check_business_key(versions: DataFrame, *key: str) -> DataFrame:
     """All rows that share their key with another: three versions count 3."""
-    result = _result("business_key", key, sum_or_zero("count"))
-    return summarize(_repeated_keys(versions, key), [result])
+    result = _result("business_key", ",".join(key), sum_or_zero("count"))
+    return summarize(_repeated_keys(versions, *key), [result])
 
 
 def orphans(facts: DataFrame, parent: DataFrame, key: str, *measures: Column) -> DataFrame:
@@ -214,22 +224,18 @@ def check_foreign_key(
     return summarize(orphans(facts, parent, key), [result])
 
 
-def check_lines_per_order(
-    facts: DataFrame, low: Decimal = Decimal("1.5"), high: Decimal = Decimal("2.5")
-) -> DataFrame:
-    """Whether there are orders and their average size is plausible. This only informs."""
+def _lines_per_order(low: Decimal, high: Decimal) -> dict:
     lines, orders = F.count("*"), F.count_distinct("order_id")
     plausible = (orders > 0) & lines.between(orders * low, orders * high)
     observed = F.concat(ratio(lines, orders).cast("string"), F.lit(" lines per order"))
-    result = _result("lines_per_order", "fact_sales", (~plausible).cast("long"), False, observed)
-    return summarize(facts, [result])
+    return _result("lines_per_order", "fact_sales", (~plausible).cast("long"), False, observed)
 
 
-def _side_by_side(source: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row of totals for the source and one for its facts."""
-    given = source.agg(F.count("*").alias("source_rows"), F.sum("sales").alias("source_revenue"))
-    stored = facts.agg(F.count("*").alias("fact_rows"), F.sum("sales_amount").alias("revenue"))
-    return given.unionByName(stored, allowMissingColumns=True)
+def check_lines_per_order(
+    facts: DataFrame, low: Decimal = USUAL_ORDER_SIZE[0], high: Decimal = USUAL_ORDER_SIZE[1]
+) -> DataFrame:
+    """Whether there are orders and their average size is plausible. This only informs."""
+    return summarize(facts, [_lines_per_order(low, high)])
 
 
 def _comparison(check_name: str, violations: Column, given: Column, stored: Column) -> dict:
@@ -248,18 +254,44 @@ def _same_revenue(tolerance: Decimal | None = None) -> dict:
     return _comparison("revenue", F.abs(stored - given) > allowed, given, stored)
 
 
+def _compare(
+    source: DataFrame, facts: DataFrame, comparisons: Sequence[dict], own: Sequence[dict] = ()
+) -> DataFrame:
+    """Compare the totals of both sides. The facts' ``own`` results share the scan of the facts."""
+    given = source.agg(F.count("*").alias("source_rows"), F.sum("sales").alias("source_revenue"))
+    carried = {f"own_{number}": result for number, result in enumerate(own)}
+    stored = facts.agg(
+        F.count("*").alias("fact_rows"),
+        F.sum("sales_amount").alias("revenue"),
+        *(as_struct(result).alias(name) for name, result in carried.items()),
+    )
+    passed_on = [{field: F.max(name)[field] for field in carried[name]} for name in carried]
+    both = given.unionByName(stored, allowMissingColumns=True)
+    return summarize(both, [*passed_on, *comparisons])
+
+
 def check_row_count(source: DataFrame, facts: DataFrame) -> DataFrame:
     """By how many rows the facts differ from their source."""
-    return summarize(_side_by_side(source, facts), [_same_rows()])
+    return _compare(source, facts, [_same_rows()])
 
 
 def reconcile_totals(
     source: DataFrame, facts: DataFrame, tolerance: Decimal | None = None
 ) -> DataFrame:
     """Whether stored revenue agrees with the source; by default, as far as rounding explains."""
-    return summarize(_side_by_side(source, facts), [_same_revenue(tolerance)])
+    return _compare(source, facts, [_same_revenue(tolerance)])
 
 
-def check_against_source(source: DataFrame, facts: DataFrame) -> DataFrame:
-    """``check_row_count`` and ``reconcile_totals`` from one scan of each side."""
-    return summarize(_side_by_side(source, facts), [_same_rows(), _same_revenue()])
+def check_against_source(
+    source: DataFrame, facts: DataFrame, rules: Sequence[Rule] = ()
+) -> DataFrame:
+    """``check_row_count``, ``reconcile_totals`` and the facts' rules, from one scan a side."""
+    return _compare(source, facts, [_same_rows(), _same_revenue()], [*map(_rule_result, rules)])
+
+
+def check_stored_facts(
+    facts: DataFrame, rules: Sequence[Rule], source: DataFrame | None = None
+) -> DataFrame:
+    """The rules, ``check_lines_per_order`` and any ``check_row_count``, from one scan."""
+    own = [*map(_rule_result, rules), _lines_per_order(*USUAL_ORDER_SIZE)]
+    return summarize(facts, own) if source is None else _compare(source, facts, [_same_rows()], own)

@@ -101,7 +101,7 @@ def lookup_region_key(
     """Add ``region_id``. Null matches null, and a line without a match stays, with a null key.
 
     The country is not part of an address. One address in two countries therefore doubles its
-    lines, which the row count of the audit exposes.
+    lines, which is why the gates of a load refuse it.
     """
     return join_null_safe(lines, regions.select(*on, "region_id"), on, "left")
 

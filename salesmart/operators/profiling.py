@@ -213,16 +213,24 @@ def extract_summary(lines: DataFrame) -> DataFrame:
 
 
 def column_domains(rows: DataFrame, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Distinct and null values per column, and the lowest and highest value of each measure."""
+    """Distinct and null values per column, and the lowest and highest value of each measure.
+
+    Several distinct counts copy each row once per column. Labels have few combinations, so their
+    rows are counted first; each measure is counted from a scan of that column alone.
+    """
 
     def domain(name: str) -> dict:
         number = (F.col(name) if name in measures else F.lit(None)).cast(SOURCE_AMOUNT)
         return {
             "column_name": name,
             "distinct_values": F.count_distinct(name),
-            "null_values": F.count_if(F.isnull(name)),
+            "null_values": sum_or_zero(F.when(F.isnull(name), F.col("_rows"))),
             "min_value": F.min(number),
             "max_value": F.max(number),
         }
 
-    return summarize(rows, [domain(name) for name in (*labels, *measures)])
+    return union_all(
+        summarize(rows.groupBy(*names).agg(F.count("*").alias("_rows")), [*map(domain, names)])
+        for names in (labels, *([name] for name in measures))
+        if names
+    )

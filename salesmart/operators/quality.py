@@ -20,6 +20,7 @@ from salesmart.schema import (
     ADDRESS,
     FOREIGN_KEYS,
     LINE_CONSTRAINTS,
+    PLACE,
     POSTAL_WIDTH,
     STAR_TABLES,
     Star,
@@ -32,13 +33,12 @@ REQUIRED_IN_FACTS = ["order_id", *FOREIGN_KEYS, "sales_amount", "quantity"]
 
 def source_rule_checks(lines: DataFrame) -> DataFrame:
     """The rules of the cleaning step. Only the postal code width blocks; the others inform."""
-    discount_outside = ~F.col("discount").between(0, 1)
     rules = [
         checks.length_rule("postal_code", POSTAL_WIDTH, "postal_width"),
         checks.date_order_rule("order_date", "ship_date", "ship_before_order"),
-        Rule("negative_sales", "sales", F.col("sales") < 0, blocking=False),
-        Rule("quantity_not_positive", "quantity", F.col("quantity") <= 0, blocking=False),
-        Rule("discount_out_of_range", "discount", discount_outside, blocking=False),
+        checks.range_rule("sales", F.col("sales") >= 0, "negative_sales"),
+        checks.range_rule("quantity", F.col("quantity") > 0, "quantity_not_positive"),
+        checks.range_rule("discount", F.col("discount").between(0, 1), "discount_out_of_range"),
     ]
     return checks.evaluate(lines, rules)
 
@@ -47,18 +47,32 @@ def _declared_rules() -> list[Rule]:
     return checks.not_null_rules(LINE_CONSTRAINTS) + checks.limit_rules(LINE_CONSTRAINTS)
 
 
-def preload_gates(lines: DataFrame, more_rules: Sequence[Rule] = ()) -> DataFrame:
+def _gate_rules(lines: DataFrame) -> list[Rule]:
+    required = checks.required_rules(lines, REQUIRED_IN_LINES)
+    return required + checks.measure_rules("measure", "sales")
+
+
+def preload_gates(lines: DataFrame) -> DataFrame:
     """Required values, measures before rounding, and one version per customer."""
-    rules = checks.required_rules(lines, REQUIRED_IN_LINES) + checks.measure_rules(
-        "measure", "sales"
-    )
     conflicts = checks.check_business_key(customer_dimension(lines), "customer_id")
-    return checks.evaluate(lines, [*rules, *more_rules]).unionByName(conflicts)
+    return checks.evaluate(lines, _gate_rules(lines)).unionByName(conflicts)
 
 
-def load_gates(lines: DataFrame) -> DataFrame:
-    """Everything that stops a load before it writes: the gates and the declared constraints."""
-    return preload_gates(lines, _declared_rules())
+def load_gates(lines: DataFrame, dimensions: Star | None = None) -> DataFrame:
+    """Everything that stops a load before it writes a fact.
+
+    These are the gates, the declared constraints, and one country per address. Give the
+    ``dimensions`` of the lines if they are built already.
+    """
+    customers = dimensions.customers if dimensions else customer_dimension(lines)
+    places = dimensions.regions if dimensions else lines.select(*PLACE).distinct()
+    return union_all(
+        [
+            checks.evaluate(lines, _gate_rules(lines) + _declared_rules()),
+            checks.check_business_key(customers, "customer_id"),
+            checks.check_business_key(places, *ADDRESS),
+        ]
+    )
 
 
 def extract_constraints(lines: DataFrame) -> DataFrame:
@@ -132,25 +146,26 @@ def grain_violations(lines: DataFrame) -> DataFrame:
     )
 
 
-def _integrity_checks(star: Star) -> list[DataFrame]:
-    row_rules = checks.measure_rules("range", "sales_amount")
-    row_rules.append(checks.complete_rule("fact_sales", REQUIRED_IN_FACTS))
+def _fact_rules() -> list[Rule]:
+    complete = checks.complete_rule("fact_sales", REQUIRED_IN_FACTS)
+    return [*checks.measure_rules("range", "sales_amount"), complete]
+
+
+def _key_checks(star: Star) -> list[DataFrame]:
+    """Each of these reads a single column of the facts, if any."""
     return [
         *(checks.check_unique(star.table(spec.name), spec.key, spec.name) for spec in STAR_TABLES),
         *(
             checks.check_foreign_key(star.facts, star.table(parent), key)
             for key, parent in FOREIGN_KEYS.items()
         ),
-        checks.evaluate(star.facts, row_rules),
     ]
 
 
 def audit_warehouse(star: Star, source: DataFrame | None = None) -> DataFrame:
     """The whole suite for a stored warehouse; with ``source``, its row count is compared too."""
-    reports = [*_integrity_checks(star), checks.check_lines_per_order(star.facts)]
-    if source is not None:
-        reports.append(checks.check_row_count(source, star.facts))
-    return union_all(reports)
+    of_rows = checks.check_stored_facts(star.facts, _fact_rules(), source)
+    return union_all([*_key_checks(star), of_rows])
 
 
 def load_audit(star: Star, source: DataFrame) -> DataFrame:
@@ -158,7 +173,8 @@ def load_audit(star: Star, source: DataFrame) -> DataFrame:
 
     A line that found no date or location has a null key, and so fails as an orphan.
     """
-    return union_all([*_integrity_checks(star), checks.check_against_source(source, star.facts)])
+    of_rows = checks.check_against_source(source, star.facts, _fact_rules())
+    return union_all([*_key_checks(star), of_rows])
 
 
 def check_constraints(star: Star) -> DataFrame:

@@ -11,11 +11,12 @@ def summarize(rows: DataFrame, summaries: Sequence[Mapping[str, Column | str | i
 
     All aggregates share one scan, and the rows are there even if the table is empty.
     """
-    structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in summary.items()))
-        for summary in summaries
-    ]
-    return rows.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
+    structs = F.array(*map(as_struct, summaries))
+    return rows.agg(structs.alias("summaries")).select(F.inline("summaries"))
+
+
+def as_struct(summary: Mapping[str, Column | str | int]) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in summary.items()))
 
 
 def sum_or_zero(value: Column | str) -> Column:

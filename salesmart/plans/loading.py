@@ -54,18 +54,24 @@ def publish_star(
 
 
 @temporary_tables()
-def stage_star(lines: DataFrame, root: str, progress: Progress = log_progress) -> Draft:
-    """Write the five tables of ``lines`` as the next release, without showing them to readers."""
-    draft = open_release(lines.sparkSession, root).draft()
-
+def _stage_dimensions(draft: Draft, lines: DataFrame) -> None:
     def write_dimension(table: str) -> None:
         draft.replace({table: DIMENSION_BUILDERS[table](lines)})
 
     run_together(draft.spark, [partial(write_dimension, table) for table in DIMENSION_BUILDERS])
-    progress(DIMENSIONS_WRITTEN, draft)
+
+
+@temporary_tables()
+def _stage_facts(draft: Draft, lines: DataFrame) -> None:
     dimensions = draft.star
     draft.replace({FACT_SALES.name: sales_fact(lines, dimensions.dates, dimensions.regions)})
-    progress(FACTS_WRITTEN, draft)
+
+
+def stage_star(lines: DataFrame, root: str) -> Draft:
+    """Write the five tables of ``lines`` as the next release, ungated and unseen by readers."""
+    draft = open_release(lines.sparkSession, root).draft()
+    _stage_dimensions(draft, lines)
+    _stage_facts(draft, lines)
     return draft
 
 
@@ -79,14 +85,19 @@ def load_lines(lines: DataFrame, root: str, progress: Progress = log_progress) -
     """Replace the warehouse with the star of ``lines``, which should be a stored table.
 
     Raises ``QualityError`` if a gate or the audit fails. Readers then keep the previous
-    warehouse, as they do if the load stops for any other reason.
+    warehouse, as they do if the load stops for any other reason. The gates look at the staged
+    dimensions, so that none is built twice and a conflict is refused before any fact is written.
     """
-    create_warehouse(lines.sparkSession, root)
-    enforce(load_gates(lines), "gates")
-    return audit_and_publish(stage_star(lines, root, progress), lines)
+    draft = create_warehouse(lines.sparkSession, root).draft()
+    _stage_dimensions(draft, lines)
+    enforce(load_gates(lines, draft.star), "gates")
+    progress(DIMENSIONS_WRITTEN, draft)
+    _stage_facts(draft, lines)
+    progress(FACTS_WRITTEN, draft)
+    return audit_and_publish(draft, lines)
 
 
-def read_extract(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """A clean CSV extract whose ``row_id`` gives the source order.
 
     Files number their lines independently, so for an extract made of several the order is that
@@ -105,7 +116,7 @@ def load_warehouse(
     source: str,
     root: str,
     progress: Progress = log_progress,
-    line_breaks: bool = True,
+    line_breaks: bool = False,
 ) -> Release:
     """Load the clean CSV extract at ``source``. It is parsed once; all steps then read Parquet.
 

@@ -49,13 +49,21 @@ def test_an_extract_from_another_tool_can_be_read(spark, tmp_path, line_breaks):
     ("defect", "message"),
     [
         ({"quantity": 0, "city": None}, "gates failed: measure on quantity.*not_null on city"),
-        ({"country": "Otherland"}, r"audit failed: row_count .*\(source 8, stored 10\)"),
+        ({"country": "Otherland"}, "gates failed: business_key on region,state,city,postal_code"),
     ],
 )
 def test_a_refused_load_leaves_the_warehouse_as_it_was(spark, shop_lines, filled, defect, message):
     with pytest.raises(QualityError, match=message):
         loading.load_lines(planted(shop_lines, 8, **defect), filled.root)
     assert open_release(spark, filled.root) == filled
+    assert len(list(Path(filled.root, "fact_sales").iterdir())) == 1
+
+
+def test_the_audit_finds_multiplied_facts_that_no_gate_stopped(spark, shop_lines, filled):
+    lines = planted(shop_lines, 8, country="Otherland")
+    with pytest.raises(QualityError, match=r"audit failed: row_count .*\(source 8, stored 10\)"):
+        loading.audit_and_publish(loading.stage_star(lines, filled.root), lines)
+    assert open_release(spark, filled.root) == filled
 
 
 def test_ready_made_tables_can_be_audited_before_publishing(spark, shop_star, filled):

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter once the tables are large."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from salesmart.operators.changes import (
     line_bucket,
     merge_versions,
 )
+from salesmart.operators.joins import salted_join
 from salesmart.operators.modelling import lookup_region_key, with_version_count
 from salesmart.queries import expected_sql, named_queries
 from salesmart.schema import ADDRESS
@@ -98,6 +100,21 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(skewed):
     assert "skew=true" in executed_plan(counted)
 
 
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spread_spark, skewed):
+    table = spread_spark.range(1000).selectExpr("string(id) AS key", "id AS value")
+    with settings(spread_spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(skewed, table, "key").select("key", "value", F.spark_partition_id())
+        rows = joined.collect()
+    assert len(rows) == 60_000 and all(key == str(value) for key, value, _ in rows)
+    assert max(Counter(task for *_, task in rows).values()) < 15_000
+
+
+def test_the_audit_scans_the_facts_once_besides_their_single_keys(spark, folder):
+    plan = executed_plan(QUERIES["audit_warehouse"](spark, folder))
+    scans, stored_and_staged = re.findall(r"FileScan parquet \[(.*?)\]", plan), 2
+    assert sum("," in columns for columns in scans) == stored_and_staged
+
+
 def test_a_hot_address_is_split_in_the_location_lookup(spread_spark, skewed):
     lines = skewed.withColumns(dict.fromkeys(ADDRESS, F.col("key")))
     regions = spread_spark.range(1000).toDF("region_id")
