@@ -1,18 +1,14 @@
 """The first look at a raw export, before deciding how to clean it."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import profiling
-from salesmart.plans.findings import log_findings
+from salesmart.plans.findings import report_findings
 from salesmart.schema import LINE_COLUMNS, POSTAL_WIDTH
 from salesmart.sources.csv import split_fields
 from salesmart.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 def short_postal_examples(raw: DataFrame) -> DataFrame:
     """The first places whose postal code is one character short."""
@@ -20,27 +16,23 @@ def short_postal_examples(raw: DataFrame) -> DataFrame:
     return profiling.length_examples(raw, "postal_code", POSTAL_WIDTH - 1, show=place)
 
 
-def explore(raw: DataFrame) -> DataFrame:
-    """Log what usually goes wrong in an export, and return the profile of its columns."""
+def explore(raw: DataFrame, **more_findings: DataFrame) -> DataFrame:
+    """The profile of an export's columns. What usually goes wrong is in ``export_findings``."""
     names_per_customer = {"customer_id": ["customer_name"]}
     numbered = raw.withColumn("row_id", raw["row_id"].try_cast("long"))
-    log_findings(
-        log,
-        {
-            "first lines": profiling.preview(numbered),
-            "postal code lengths": profiling.length_histogram(raw, "postal_code"),
-            "short postal codes": short_postal_examples(numbered),
-            "copies of whole rows": profiling.duplicate_row_count(raw),
-            "customers with several names": profiling.dependency_violations(
-                raw, names_per_customer
-            ),
-        },
-    )
+    findings = {
+        "first lines": profiling.preview(numbered),
+        "postal code lengths": profiling.length_histogram(raw, "postal_code"),
+        "short postal codes": short_postal_examples(numbered),
+        "copies of whole rows": profiling.duplicate_row_count(raw),
+        "customers with several names": profiling.dependency_violations(raw, names_per_customer),
+    }
+    report_findings("export", more_findings | findings)
     return profiling.column_profile(raw)
 
 
 def explore_files(file_lines: DataFrame) -> DataFrame:
-    """``explore`` the well-formed lines of export files, and log how many others there are."""
+    """``explore`` the well-formed lines of export files, and report how many others there are."""
     fields = materialize(split_fields(file_lines))
-    log_findings(log, {"malformed": fields.agg(F.count("malformed_line").alias("lines"))})
-    return explore(fields.where(F.isnull("malformed_line")).select(*LINE_COLUMNS))
+    well_formed = fields.where(F.isnull("malformed_line")).select(*LINE_COLUMNS)
+    return explore(well_formed, malformed=fields.agg(F.count("malformed_line").alias("lines")))

@@ -1,6 +1,5 @@
 """The cleaning job: delivered export files become one typed UTF-8 extract."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,25 +9,25 @@ from salesmart.analytics.pricing import loss_exposure
 from salesmart.operators import profiling
 from salesmart.operators.cleaning import clean_sales, refused_files, with_fault
 from salesmart.operators.quality import source_rule_checks
-from salesmart.plans.findings import log_findings
+from salesmart.plans.findings import report_findings
 from salesmart.schema import LINE_COLUMNS
 from salesmart.session import run_together
 from salesmart.sources.csv import ORIGIN_HEADINGS, read_clean_csv, split_fields, write_clean_csv
-from salesmart.sources.releases import publish_tables
+from salesmart.sources.releases import open_release
 from salesmart.sources.scratch import materialize, temporary_tables
 
-log = logging.getLogger(__name__)
-
 REFUSED = "refused_files"
+FINDINGS = "cleaning_findings"
 
 
 @dataclass(frozen=True)
 class CleanedFiles:
-    """The folder of the clean extract, its lines as read back, and the refused files."""
+    """The folder of the clean extract, its lines as read back, the refused files and findings."""
 
     path: str
     lines: DataFrame
     refused: DataFrame
+    findings: DataFrame
 
 
 @temporary_tables()
@@ -37,29 +36,33 @@ def clean_files(file_lines: DataFrame, output_dir: str) -> CleanedFiles:
 
     A file with any faulty line is refused whole, since half a file would pass unnoticed.
     The table ``refused_files`` under ``output_dir`` lists those files with their reasons. Odd
-    dates and measures are only reported; the gates of the load decide about them.
+    dates and measures are only reported, in the table ``cleaning_findings`` beside it; the gates
+    of the load decide about them.
     """
     spark, lines_path = file_lines.sparkSession, f"{output_dir}/lines"
     judged = materialize(with_fault(clean_sales(split_fields(file_lines))))
-    refused = publish_tables({REFUSED: refused_files(judged)}, output_dir).read(REFUSED)
+    draft = open_release(spark, output_dir).draft()
+    draft.replace({REFUSED: refused_files(judged)})
+    refused = draft.read(REFUSED)
     accepted = judged.join(refused, "file_id", "left_anti").select(*ORIGIN_HEADINGS, *LINE_COLUMNS)
     run_together(
-        spark, [lambda: write_clean_csv(accepted, lines_path), lambda: _report(accepted, refused)]
+        spark,
+        [
+            lambda: write_clean_csv(accepted, lines_path),
+            lambda: draft.replace({FINDINGS: _findings(accepted, refused).coalesce(1)}),
+        ],
     )
-    return CleanedFiles(lines_path, read_clean_csv(spark, lines_path, with_origin=True), refused)
+    lines = read_clean_csv(spark, lines_path, with_origin=True)
+    return CleanedFiles(lines_path, lines, refused, draft.publish().read(FINDINGS))
 
 
-def _report(lines: DataFrame, refused: DataFrame) -> None:
+def _findings(lines: DataFrame, refused: DataFrame) -> DataFrame:
     names_per_product = {"product_id": ["product_name"]}
-    log_findings(
-        log,
-        {
-            "refused": refused.groupBy("reason").agg(F.count("*").alias("files")),
-            "rules": source_rule_checks(lines).select("check_name", "violations"),
-            "extract": profiling.extract_summary(lines),
-            "losses": loss_exposure(lines),
-            "products with several names": profiling.dependency_violations(
-                lines, names_per_product
-            ),
-        },
-    )
+    findings = {
+        "refused": refused.groupBy("reason").agg(F.count("*").alias("files")),
+        "rules": source_rule_checks(lines).select("check_name", "violations"),
+        "extract": profiling.extract_summary(lines),
+        "losses": loss_exposure(lines),
+        "products with several names": profiling.dependency_violations(lines, names_per_product),
+    }
+    return report_findings("cleaning", findings)

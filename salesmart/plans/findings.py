@@ -1,18 +1,35 @@
-"""Writing small findings to the log."""
+"""The small reports that a job makes beside its result."""
 
 import logging
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from salesmart.session import run_together
 
+log = logging.getLogger(__name__)
 
-def log_findings(log: logging.Logger, findings: Mapping[str, DataFrame]) -> None:
-    """Compute summaries or top-n lists side by side and log their rows under their titles."""
-    spark = next(iter(findings.values())).sparkSession
+_SCHEMA = pa.schema(
+    {"finding": pa.string(), "position": pa.int32(), "field": pa.string(), "value": pa.string()}
+)
+
+
+def report_findings(job: str, findings: Mapping[str, DataFrame]) -> DataFrame:
+    """Compute summaries or top-n lists side by side, and return them as one table.
+
+    It has a ``value`` per ``finding``, row ``position`` and ``field``. The session keeps it as the
+    view ``<job>_findings``, and its rows also go to the log.
+    """
+    spark, cells = next(iter(findings.values())).sparkSession, []
     results = run_together(spark, [finding.collect for finding in findings.values()])
     for title, rows in zip(findings, results):
-        for row in rows:
-            values = ", ".join(f"{name}={value}" for name, value in row.asDict().items())
-            log.info("%s: %s", title, values)
+        for position, row in enumerate(rows, start=1):
+            fields = row.asDict().items()
+            log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in fields))
+            for name, value in fields:
+                text = None if value is None else str(value)
+                cells.append(dict(zip(_SCHEMA.names, (title, position, name, text))))
+    table = spark.createDataFrame(pa.Table.from_pylist(cells, _SCHEMA))
+    table.createOrReplaceTempView(f"{job}_findings")
+    return table

@@ -1,16 +1,12 @@
 """The tables of the star, built one at a time from an extract."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import modelling
 from salesmart.operators.checks import check_lookups
-from salesmart.plans.findings import log_findings
+from salesmart.plans.findings import report_findings
 from salesmart.sources.tables import read_star, read_table
 
-log = logging.getLogger(__name__)
-
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days with orders, with keys and calendar attributes."""
@@ -39,8 +35,8 @@ def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored date and location keys of each new line. The number without goes to the log."""
+    """Each new line's date and location keys. The view ``lookup_findings`` counts the misses."""
     lines, star = read_table(spark, data_dir, "order_lines"), read_star(spark, data_dir)
     keyed = modelling.lookup_keys(lines, star.dates, star.regions)
-    log_findings(log, {"lines without a key": check_lookups(keyed).select("violations")})
+    report_findings("lookup", {"lines without a key": check_lookups(keyed).select("violations")})
     return keyed.select("row_id", "date_id", "region_id", "unmatched")

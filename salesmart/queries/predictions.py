@@ -1,16 +1,13 @@
 """Models of the cleaned extract. Lines from ``cutoff`` on are held out to judge them by."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.models import churn, clusters, forecast, losses, recommendations
-from salesmart.plans.findings import log_findings
+from salesmart.plans.findings import report_findings
 from salesmart.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 CUTOFF = date(2025, 1, 1)
 
 
@@ -30,9 +27,9 @@ def revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's behavioural cluster. The clusters' centres and sizes go to the log."""
+    """Each customer's cluster. Centres and sizes are in the view ``cluster_findings``."""
     assigned = clusters.customer_clusters(read_table(spark, data_dir, "order_lines"))
-    log_findings(log, {"cluster": clusters.cluster_centres(assigned)})
+    report_findings("cluster", {"cluster": clusters.cluster_centres(assigned)})
     return assigned
 
 

@@ -18,7 +18,7 @@ _MEASURES = ("sales", "quantity", "discount", "profit")
 
 
 def explore_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, gaps and width of every raw column. First lines and anomalies go to the log."""
+    """Type, gaps and width of every raw column. Anomalies are in the view ``export_findings``."""
     return exploration.explore(read_table(spark, data_dir, "raw_lines"))
 
 

@@ -43,7 +43,7 @@ def test_reused_product_id_is_counted_and_shown(shop_lines):
     assert texts(shown) == [("P-1", "Bench", 2)]
 
 
-def test_exploration_logs_its_findings(spark, shop_export, caplog):
+def test_exploration_logs_and_keeps_its_findings(spark, shop_export, caplog):
     with caplog.at_level(logging.INFO, "salesmart"):
         profile = explore(read_raw_csv(spark, shop_export))
     inferred = {row.column_name: row.inferred_type for row in profile.collect()}
@@ -57,3 +57,5 @@ def test_exploration_logs_its_findings(spark, shop_export, caplog):
     assert "state=North, city=Salem, postal_code=1970, first_row_id=1" in caplog.text
     assert "surplus_rows=0" in caplog.text
     assert "violating_keys=0" in caplog.text
+    kept = spark.table("export_findings").where("finding = 'short postal codes' AND position = 1")
+    assert dict(texts(kept.select("field", "value")))["postal_code"] == "1970"
