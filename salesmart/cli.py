@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.checks import QualityError, enforce
+from salesmart.operators.profiling import column_types
 from salesmart.operators.quality import audit_warehouse
 from salesmart.operators.reports import REPORTS
 from salesmart.plans import loading, reporting
 from salesmart.plans.dashboard import refresh_cube, refresh_dashboard
 from salesmart.plans.end_to_end import files_to_report
-from salesmart.plans.exploration import explore_files
+from salesmart.plans.exploration import explore, explore_files
 from salesmart.plans.file_cleaning import clean_files
 from salesmart.plans.incremental import add_extract
 from salesmart.queries import named_queries
 from salesmart.schema import FACT_SALES, Star
 from salesmart.session import build_session
 from salesmart.sources import jdbc, releases
-from salesmart.sources.csv import folder_lines
+from salesmart.sources.csv import folder_lines, read_raw_csv
 from salesmart.sources.folders import Folder
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import create_star_schema, read_star, refresh_tables
@@ -69,9 +70,19 @@ def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _name_outputs(spark: SparkSession, args: Namespace) -> None:
+    if args.catalog:
+        releases.open_release(spark, args.output).create_views(args.catalog)
+
+
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Profile export files."""
-    _show(explore_files(folder_lines(spark, args.exports)), args)
+    if args.naive_types:
+        _show(column_types(read_raw_csv(spark, args.exports, infer=True)), args)
+    elif args.strict:
+        _show(explore(read_raw_csv(spark, args.exports)), args)
+    else:
+        _show(explore_files(folder_lines(spark, args.exports)), args)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
@@ -93,7 +104,7 @@ def append(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Run the quality suite on a warehouse; any failed check fails the command."""
-    source = loading.read_extract(spark, args.source) if args.source else None
+    source = loading.read_extract(spark, args.source, args.line_breaks) if args.source else None
     checks = audit_warehouse(_open_star(spark, args.warehouse), source)
     enforce(checks.withColumn("blocking", F.lit(True)), "audit")
 
@@ -103,7 +114,10 @@ def report(spark: SparkSession, args: Namespace) -> None:
     star, names = _open_star(spark, args.warehouse), args.names or list(REPORTS)
     if args.output:
         _show(reporting.report_totals(reporting.publish_reports(star, args.output, names)), args)
+        _name_outputs(spark, args)
         return
+    if args.catalog:
+        raise ValueError("--catalog names published reports, so it needs --output")
     for name, rows in reporting.build_reports(star, names).items():
         print(name)
         _show(rows, args)
@@ -114,6 +128,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     star = _open_star(spark, args.warehouse)
     refresh_cube(star, args.output)
     _show(refresh_dashboard(star, args.output), args)
+    _name_outputs(spark, args)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -151,15 +166,12 @@ def unused(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the export files that arrive in a folder, each exactly once."""
-    files = feeds.read_export_inbox(spark, args.inbox)
-    intake.ingest_files(files, args.output, every=args.every).awaitTermination()
+    intake.ingest_folder(spark, args.inbox, args.output, every=args.every).awaitTermination()
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a job's tables current from the Parquet files of changes that arrive in a folder."""
     changes = feeds.read_inbox(spark, args.inbox, files_per_batch=args.files_per_batch)
-    if args.horizon:
-        changes = feeds.with_horizon(changes, args.horizon)
     CHANGE_JOBS[args.job](changes, args.output, every=args.every).awaitTermination()
 
 
@@ -185,17 +197,16 @@ def _parser() -> ArgumentParser:
             arguments.add_argument(path, help=_PATHS[path])
         return arguments
 
-    add(profile, "exports")
+    def flag(arguments: ArgumentParser, name: str, meaning: str) -> None:
+        arguments.add_argument(name, action="store_true", help=meaning)
+
+    profiler, auditor = add(profile, "exports"), add(audit, "warehouse")
+    flag(profiler, "--strict", "stop at a wrong header or a malformed line")
+    flag(profiler, "--naive-types", "show the types that a reader without a schema would guess")
+    auditor.add_argument("--source", help="the extract to compare the rows with")
     add(clean, "exports", "output")
-    for loader in (load, append):
-        add(loader, "extract", "warehouse").add_argument(
-            "--no-line-breaks",
-            dest="line_breaks",
-            action="store_false",
-            help="no value holds a line break, so large files can be split",
-        )
-    add(audit, "warehouse").add_argument("--source", help="the extract to compare the rows with")
-    add(dashboard, "warehouse", "output")
+    for reader in (add(load, "extract", "warehouse"), add(append, "extract", "warehouse"), auditor):
+        flag(reader, "--line-breaks", "values hold line breaks, so a file cannot be split")
     add(run, "exports", "output", "warehouse")
     add(sql, "warehouse", "file")
     add(export, "warehouse").add_argument("--catalog", metavar="DATABASE")
@@ -208,10 +219,12 @@ def _parser() -> ArgumentParser:
     for showing in (reports, queries):
         showing.add_argument("--output", help=_PATHS["output"])
 
+    for publishing in (reports, add(dashboard, "warehouse", "output")):
+        publishing.add_argument("--catalog", metavar="DATABASE", help="keep views of the output")
+
     files, changes = add(ingest, "inbox", "output"), add(follow, "inbox", "output")
     changes.add_argument("job", choices=CHANGE_JOBS)
     changes.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
-    changes.add_argument("--horizon", help='ignore changes later than, say, "30 days"')
     for streaming in (files, changes):
         streaming.add_argument("--every", help='keep running at an interval such as "1 minute"')
     return parser

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesmart.schema import LINE_CHANGES
+from salesmart.sources.csv import scanned_file_name
 from salesmart.sources.releases import Release, open_release
 from salesmart.sources.scratch import scratch_folder
 
 StreamJob = Callable[[DataFrame, str], StreamingQuery]
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_FIRST_SENT = "first_sent"
+_FILES_PER_BATCH = 10_000
 
 
 def read_inbox(
@@ -32,35 +35,35 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
-def with_horizon(changes: DataFrame, horizon: str) -> DataFrame:
-    """Let ``once_each`` forget changes first sent more than ``horizon`` (say "30 days") ago.
+def read_export_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``path`` of each file that arrives in a folder, with a ``file_id`` and ``file_name``.
 
-    This bounds its state. In exchange, a change that arrives later than that is ignored.
+    No content is read, and a batch names a bounded number of files.
     """
-    timed = changes.withColumn(_FIRST_SENT, F.col("sent_at").cast("timestamp"))
-    return timed.withWatermark(_FIRST_SENT, horizon)
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", _FILES_PER_BATCH)
+    files = reader.schema(_BINARY_FILE).load(inbox)
+    named = files.select("path", "_metadata.file_path", scanned_file_name().alias("file_name"))
+    return named.select(inbox_file_id().alias("file_id"), "file_name", "path")
 
 
-def read_export_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """The CSV files that arrive in a folder, one row each. ``file_id`` is a hash of the path."""
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(inbox)
-    name = F.substring_index("path", "/", -1)
-    return files.select(F.xxhash64("path").alias("file_id"), name.alias("file_name"), "content")
+def inbox_file_id() -> Column:
+    return F.xxhash64("file_path")
 
 
 def once_each(changes: DataFrame, *columns: Column | str) -> DataFrame:
     """``change_id`` and the given columns of each change, without its redeliveries.
 
     A streaming ``dropDuplicates`` does not combine before its shuffle, so a till that resends one
-    change endlessly would swamp a task. A first pass, salted by input split, thins that out.
+    change endlessly would swamp a task. Spark has no stateless operator that could do it instead,
+    so each Arrow batch is thinned out first. Only one store then remembers the changes.
     """
-    key = [name for name in ("change_id", _FIRST_SENT) if name in changes.columns]
-    return (
-        changes.select(*key, *columns, F.spark_partition_id().alias("salt"))
-        .dropDuplicates([*key, "salt"])
-        .dropDuplicates(key)
-        .drop(_FIRST_SENT, "salt")
-    )
+
+    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
+
+    chosen = changes.select("change_id", *columns)
+    return chosen.mapInArrow(first_deliveries, chosen.schema).dropDuplicates(["change_id"])
 
 
 def new_lines(changes: DataFrame, *columns: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,10 @@ from salesmart.operators.checks import breaks_any, measure_rules, required_rules
 from salesmart.operators.modelling import lookup_region_key, lowest_keys
 from salesmart.operators.quality import REQUIRED_IN_LINES
 from salesmart.schema import ADDRESS, LINE_CHANGES, LINE_COLUMNS, SOURCE_AMOUNT, Star
-from salesmart.sources.csv import split_fields, stored_file_lines
-from salesmart.sources.releases import Draft
-from salesmart.streaming.feeds import new_lines, once_each
+from salesmart.sources.csv import file_lines, split_fields, stored_file_lines
+from salesmart.sources.releases import Draft, bucket_of, open_release
+from salesmart.sources.scratch import materialize
+from salesmart.streaming.feeds import inbox_file_id, new_lines, once_each, read_export_inbox
 from salesmart.streaming.sink import maintain
 
 LANDED_LINES = "landed_lines"
@@ -33,34 +34,51 @@ ACCEPTED = "accepted"
 _EXACT_AMOUNT_FORM = r"-?[0-9]{1,14}(?:\.[0-9]{1,4})?"
 
 
-def ingest_files(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Land the good lines of arriving export files, quarantine the others, and keep a ledger.
-
-    The ledger has a row for every file, even one without lines, with a control total of sales.
-    """
-    lines = split_fields(stored_file_lines(files))
+def _with_receipts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The fields of the lines, and a row without a line number for each file."""
     receipts = files.select("file_id", "file_name")
+    return split_fields(lines).unionByName(receipts, allowMissingColumns=True)
+
+
+def _land(draft: Draft, batch: DataFrame) -> None:
     malformed = F.isnotnull("malformed_line")
     good = F.isnotnull("line_no") & ~malformed
     sales = F.col("sales")
     amount = F.when(matches(sales, _EXACT_AMOUNT_FORM), sales.try_cast(SOURCE_AMOUNT))
+    ledger = batch.groupBy("file_id", "file_name").agg(
+        F.count_if(good).alias("good_lines"),
+        F.count_if(malformed).alias("malformed_lines"),
+        total(amount).alias("control_total"),
+    )
+    origin = ["file_id", "line_no"]
+    draft.append(
+        {
+            LANDED_LINES: batch.where(good).select(*origin, *LINE_COLUMNS),
+            MALFORMED_LINES: batch.where(malformed).select(*origin, "malformed_line"),
+            FILE_LEDGER: ledger,
+        }
+    )
 
-    def land(draft: Draft, batch: DataFrame) -> None:
-        ledger = batch.groupBy("file_id", "file_name").agg(
-            F.count_if(good).alias("good_lines"),
-            F.count_if(malformed).alias("malformed_lines"),
-            total(amount).alias("control_total"),
-        )
-        origin = ["file_id", "line_no"]
-        draft.append(
-            {
-                LANDED_LINES: batch.where(good).select(*origin, *LINE_COLUMNS),
-                MALFORMED_LINES: batch.where(malformed).select(*origin, "malformed_line"),
-                FILE_LEDGER: ledger,
-            }
-        )
 
-    return maintain(lines.unionByName(receipts, allowMissingColumns=True), root, land, every)
+def ingest_files(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Land the good lines of files that arrive as rows, quarantine the others, and keep a ledger.
+
+    The ledger has a row for every file, even one without lines, with a control total of sales.
+    """
+    return maintain(_with_receipts(stored_file_lines(files), files), root, _land, every)
+
+
+def ingest_folder(
+    spark: SparkSession, inbox: str, root: str, every: str | None = None
+) -> StreamingQuery:
+    """Like ``ingest_files``, for files of any size that arrive in a folder."""
+
+    def land(draft: Draft, files: DataFrame) -> None:
+        if paths := [file.path for file in files.collect()]:
+            lines = file_lines(spark, paths, inbox_file_id())
+            _land(draft, materialize(_with_receipts(lines, files)))
+
+    return maintain(read_export_inbox(spark, inbox), root, land, every)
 
 
 def change_outcome(changes: DataFrame) -> Column:
@@ -111,13 +129,12 @@ def enrich_lines(
     return maintain(inserts, root, enrich, every)
 
 
-def pair_quick_corrections(
-    changes: DataFrame, root: str, within_days: int = 1, every: str | None = None
-) -> StreamingQuery:
+def quick_corrections(changes: DataFrame, within_days: int, salts: int) -> DataFrame:
     """Pair each insert with the updates and deletes of its line that follow within the period.
 
-    Either side may arrive first. The day is part of the join key, so a line that changes all the
-    time is spread over the state and compared only with inserts that are near enough.
+    Either side may arrive first. The day is part of the join key, so a correction meets only
+    inserts that are near enough. Corrections are also dealt to ``salts``, to each of which the
+    inserts are copied, so a line that changes all day long is spread over that many tasks.
     """
     sales, kind = F.coalesce("sales", F.lit(0)), F.col("change_type")
     day = F.to_date("changed_at")
@@ -128,13 +145,14 @@ def pair_quick_corrections(
         F.col("changed_at").alias("inserted_at"),
         sales.alias("inserted_sales"),
     )
+    inserts = inserts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     corrections = once_each(
         changes.where(kind.isin("update", "delete")), "row_id", kind, "changed_at", "sales"
-    ).withColumn("day", day)
+    ).withColumns({"day": day, "salt": bucket_of("change_id", salts).cast("int")})
     inserted_at = F.col("inserted_at")
     sales_change = F.when(kind == "delete", 0).otherwise(sales) - F.col("inserted_sales")
-    pairs = (
-        inserts.join(corrections, ["row_id", "day"])
+    return (
+        inserts.join(corrections, ["row_id", "day", "salt"])
         .where(F.col("changed_at").between(inserted_at, inserted_at + timedelta(days=within_days)))
         .select(
             "insert_id",
@@ -144,4 +162,16 @@ def pair_quick_corrections(
             sales_change.cast(AMOUNT).alias("sales_change"),
         )
     )
-    return maintain(pairs, root, lambda draft, new: draft.append({QUICK_CORRECTIONS: new}), every)
+
+
+def pair_quick_corrections(
+    changes: DataFrame, root: str, within_days: int = 1, salts: int = 8, every: str | None = None
+) -> StreamingQuery:
+    """Append each of the ``quick_corrections`` once. The first run fixes the number of salts."""
+    salts = open_release(changes.sparkSession, root).layout.get("salts", salts)
+
+    def append(draft: Draft, pairs: DataFrame) -> None:
+        draft.layout["salts"] = salts
+        draft.append({QUICK_CORRECTIONS: pairs})
+
+    return maintain(quick_corrections(changes, within_days, salts), root, append, every)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.money import total
-from salesmart.sources.releases import Draft, partition_labels
+from salesmart.sources.releases import Draft, bucket_of, partition_labels
+from salesmart.sources.scratch import materialize
 from salesmart.streaming.feeds import new_lines
-from salesmart.streaming.sink import maintain
+from salesmart.streaming.sink import maintain, stored_buckets
 
 SESSIONS = "customer_sessions"
 
@@ -54,32 +55,55 @@ def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
     return _combine(labelled.groupBy("customer_id", "opened"))
 
 
-def _week(moment: Column) -> Column:
-    return F.trunc(F.to_date(moment), "week")
+def _partition(moment: Column, buckets: int) -> Column:
+    week = F.trunc(F.to_date(moment), "week")
+    return F.concat_ws("_", bucket_of("customer_id", buckets), week)
+
+
+def _reachable_parts(stored: set[str], touched: set[str]) -> set[str]:
+    """Sessions have no length limit, so any later week of a touched bucket may hold one."""
+    first_week = dict(sorted((label.split("_") for label in touched), reverse=True))
+    return {
+        f"{bucket}_{week}"
+        for bucket, week in (label.split("_") for label in stored)
+        if bucket in first_week and week >= first_week[bucket]
+    }
+
+
+def _add_purchases(draft: Draft, purchases: DataFrame, gap: timedelta, buckets: int) -> None:
+    start, end = F.col("session_start"), F.col("session_end")
+    arrived, partition = slot_sessions(purchases, gap), _partition(end, buckets)
+    draft.create(SESSIONS, arrived.schema)
+    reach = arrived.groupBy(F.col("customer_id").alias("buyer")).agg(
+        (F.min(start) - gap).alias("earliest"), (F.max(end) + gap).alias("latest")
+    )
+    overlaps = (end >= F.col("earliest")) & (start <= F.col("latest"))
+    is_reached = (F.col("customer_id") == F.col("buyer")) & overlaps
+
+    touched = partition_labels(arrived, _partition(start - gap, buckets))
+    candidates = draft.read(SESSIONS, _reachable_parts(draft.parts(SESSIONS), touched))
+    reached = candidates.join(reach, is_reached, "left_semi")
+    merged = materialize(merge_sessions(reached.unionByName(arrived), gap))
+    parts = partition_labels(reached.unionByName(merged), partition)
+    others = draft.read(SESSIONS, parts).join(reach, is_reached, "left_anti")
+    draft.replace_parts(SESSIONS, others.unionByName(merged), partition, parts)
 
 
 def track_sessions(
     changes: DataFrame,
     root: str,
     gap: timedelta = timedelta(minutes=30),
+    buckets: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep all sessions current, the open ones too. A late line can join two stored sessions.
 
-    Sessions are stored by the week they end in. Those that ended more than ``gap`` before a
-    batch's earliest line cannot change, so their weeks are left alone.
+    Sessions are stored by customer bucket and by the week they end in. A batch merges only the
+    sessions within reach of its own customers' lines, and rewrites only their partitions.
     """
-    end_week = _week(F.col("session_end"))
 
     def update(draft: Draft, purchases: DataFrame) -> None:
-        arrived = slot_sessions(purchases, gap)
-        draft.create(SESSIONS, arrived.schema)
-        moment = F.col("changed_at")
-        reached = purchases.select(F.explode(F.array(moment - gap, moment)).alias("changed_at"))
-        if weeks := partition_labels(reached, _week(moment)):
-            weeks |= {week for week in draft.parts(SESSIONS) if week >= min(weeks)}
-            merged = merge_sessions(draft.read(SESSIONS, weeks).unionByName(arrived), gap)
-            draft.replace_parts(SESSIONS, merged, end_week, weeks)
+        _add_purchases(draft, purchases, gap, stored_buckets(draft, buckets))
 
     known = changes.dropna(subset=["customer_id"])
     return maintain(new_lines(known, "customer_id", "changed_at", "sales"), root, update, every)

@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from salesmart.session import SHUFFLE_PARTITIONS, fixed_partitions
+from salesmart.session import SHUFFLE_PARTITIONS, fixed_partitions, settings
 from salesmart.sources.folders import Folder
 from salesmart.sources.releases import Draft, Release, open_release
 from salesmart.sources.scratch import materialize, temporary_tables
@@ -35,17 +35,13 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     with _SETTINGS_LOCK:
         chosen = {name: spark.conf.get(name, None) or own for name, own in _STATE_SETTINGS.items()}
         chosen[SHUFFLE_PARTITIONS] = str(fixed_partitions(spark))
-        before = {name: spark.conf.get(name, None) for name in chosen}
-        try:
-            for name, value in chosen.items():
-                spark.conf.set(name, value)
+        with settings(spark, chosen):
             return writer.start()
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+
+
+def stored_buckets(draft: Draft, wanted: int | None) -> int:
+    """A job's number of buckets, which its first batch fixes: by default, one per shuffle task."""
+    return draft.layout.setdefault("buckets", wanted or fixed_partitions(draft.spark))
 
 
 @temporary_tables()

@@ -6,19 +6,19 @@ merged into a table, and only the partitions that hold them are rewritten.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.money import total
 from salesmart.operators.ordering import first_n_per_key
 from salesmart.operators.reports import with_top_ranks
-from salesmart.sources.releases import Draft
+from salesmart.sources.releases import Draft, bucket_of
+from salesmart.sources.scratch import materialize
 from salesmart.streaming.feeds import new_lines, once_each
-from salesmart.streaming.sink import ApplyBatch, maintain
+from salesmart.streaming.sink import maintain, stored_buckets
 
 DAILY_REVENUE = "daily_revenue"
 WINDOW_REVENUE = "window_revenue"
@@ -26,23 +26,8 @@ TOP_PRODUCTS = "top_products"
 PRODUCT_NAMES = "product_names"
 PRODUCT_CONFLICTS = "product_conflicts"
 
-_PRODUCT_BUCKETS = 8
-
-
-def _upsert_into(
-    table: str,
-    key: Sequence[str],
-    partition: Column,
-    derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-) -> ApplyBatch:
-    """Merge changed groups into ``table``, and rebuild the same partitions of ``derived`` ones."""
-
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        parts = draft.upsert(table, changed, key, partition)
-        for name, derive in (derived or {}).items():
-            draft.replace_parts(name, derive(draft.read(table, parts)), partition, parts)
-
-    return apply
+# Categories are few, so with this many buckets each nearly always has its own.
+_CATEGORY_BUCKETS = 256
 
 
 def track_daily_revenue(
@@ -67,14 +52,20 @@ def track_daily_revenue(
             total(F.when(late, F.col("sales"))).alias("late_revenue"),
         )
     )
-    update = _upsert_into(DAILY_REVENUE, ["sales_day", "region"], F.year("sales_day"))
+
+    def update(draft: Draft, changed: DataFrame) -> None:
+        draft.upsert(DAILY_REVENUE, changed, ["sales_day", "region"], F.year("sales_day"))
+
     return maintain(days, root, update, every, output_mode="update")
 
 
 def track_top_products(
     changes: DataFrame, root: str, days: int = 7, n: int = 3, every: str | None = None
 ) -> StreamingQuery:
-    """Each category's ``n`` best-selling names in windows of ``days`` that start every midnight."""
+    """Each category's ``n`` best-selling names in windows of ``days`` that start every midnight.
+
+    A batch rewrites and ranks only the windows and categories that its lines fall into.
+    """
     day = F.to_date("changed_at")
     key = ["window_start", "category", "product_name"]
     windows = (
@@ -84,8 +75,13 @@ def track_top_products(
         .groupBy(*key)
         .agg(total("sales").alias("revenue"))
     )
-    ranking = {TOP_PRODUCTS: lambda totals: with_top_ranks(totals, ["window_start", "category"], n)}
-    update = _upsert_into(WINDOW_REVENUE, key, F.trunc("window_start", "week"), ranking)
+    partition = F.concat_ws("_", "window_start", bucket_of("category", _CATEGORY_BUCKETS))
+
+    def update(draft: Draft, changed: DataFrame) -> None:
+        parts = draft.upsert(WINDOW_REVENUE, changed, key, partition)
+        ranked = with_top_ranks(draft.read(WINDOW_REVENUE, parts), ["window_start", "category"], n)
+        draft.replace_parts(TOP_PRODUCTS, ranked, partition, parts)
+
     return maintain(windows, root, update, every, output_mode="update")
 
 
@@ -101,14 +97,24 @@ def _conflicts(names: DataFrame) -> DataFrame:
     return products.join(conflicts, "product_id")
 
 
-def watch_product_names(changes: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep an alert for every product id that the feed has shown under more than one name."""
+def watch_product_names(
+    changes: DataFrame, root: str, buckets: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Keep an alert for every product id that the feed has shown under more than one name.
+
+    A batch derives alerts only for its own products, and rewrites only their buckets.
+    """
     key = ["product_id", "product_name"]
     names = (
         once_each(changes.dropna(subset=key), *key)
         .groupBy(*key)
         .agg(F.count("*").alias("changes"), F.min("change_id").alias("first_change_id"))
     )
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(_PRODUCT_BUCKETS))
-    update = _upsert_into(PRODUCT_NAMES, key, bucket, {PRODUCT_CONFLICTS: _conflicts})
+
+    def update(draft: Draft, changed: DataFrame) -> None:
+        bucket = bucket_of("product_id", stored_buckets(draft, buckets))
+        parts = draft.upsert(PRODUCT_NAMES, changed, key, bucket)
+        touched = draft.read(PRODUCT_NAMES, parts).join(changed, "product_id", "left_semi")
+        draft.upsert(PRODUCT_CONFLICTS, materialize(_conflicts(touched)), ["product_id"], bucket)
+
     return maintain(names, root, update, every, output_mode="update")

@@ -38,7 +38,11 @@ def test_from_delivered_files_to_reports(spark, command, tmp_path, capsys):
 def test_profile_and_clean_take_a_single_file(spark, command, shop_export, tmp_path, capsys):
     assert command("profile", shop_export) == 0
     assert "|postal_code|integer|8|0|5|" in capsys.readouterr().out.replace(" ", "")
+    assert command("profile", shop_export, "--naive-types") == 0
+    assert "|postal_code|int|" in capsys.readouterr().out.replace(" ", "")
     assert command("clean", shop_export, tmp_path) == 0
+    findings = open_release(spark, str(tmp_path)).read("cleaning_findings")
+    assert findings.where("field = 'control_total'").first().value == "1500.00"
     assert read_clean_csv(spark, str(tmp_path / "lines"), with_origin=True).count() == 8
 
 
@@ -47,6 +51,8 @@ def test_profile_counts_malformed_lines_instead_of_stopping(command, tmp_path, c
     (tmp_path / "export.csv").write_bytes(export_of(*RECORDS, "cut,short"))
     assert command("profile", tmp_path) == 0
     assert "malformed: lines=1" in caplog.text
+    assert command("profile", tmp_path, "--strict") == 1
+    assert "line 10 of export.csv is malformed" in caplog.text
 
 
 def test_failures_end_with_status_one_and_the_reason(
@@ -85,6 +91,15 @@ def test_reports_and_dashboard_share_one_folder(spark, command, shop_warehouse,
     assert superseded.startswith(f"{tmp_path}/global_kpis/")
 
 
+def test_a_report_keeps_its_name_from_run_to_run(spark, command, shop_warehouse, tmp_path):
+    orders = []
+    for warehouse in (data_dir("sf0.001"), shop_warehouse.root):
+        target = ["--output", tmp_path, "--catalog", "published"]
+        assert command("report", warehouse, "global_kpis", *target) == 0
+        orders.append(spark.newSession().table("published.global_kpis").first().orders)
+    assert orders[0] > orders[1] == 4
+
+
 def test_plain_tables_can_be_exported_to_the_catalog(spark, command):
     assert command("export", data_dir("sf0.001"), "--catalog", "exported") == 0
     stored = spark.read.parquet(f"{data_dir('sf0.001')}/fact_sales.parquet")
@@ -97,5 +112,5 @@ def test_following_a_feed(spark, command, tmp_path, job):
     for change_id in (1, 1, 2):
         insert = frame(spark, [change(change_id, "insert", change_id)], LINE_CHANGES)
         insert.write.mode("append").parquet(inbox)
-    assert command("follow", inbox, live, job, "--files-per-batch", 2, "--horizon", "1 day") == 0
+    assert command("follow", inbox, live, job, "--files-per-batch", 2) == 0
     assert open_release(spark, live).read(job.replace("-", "_")).first().lines == 2

@@ -1,14 +1,17 @@
 """What the streaming jobs publish after each batch, and how they get over a crash."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from salesmart.plans.corrections import current_lines, publish_lines
 from salesmart.schema import LINE_CHANGES
 from salesmart.sources.releases import Draft, compact, open_release
 from salesmart.streaming import intake, lines, sessions, totals
-from salesmart.streaming.feeds import read_export_inbox, read_inbox, with_horizon
-from salesmart.streaming.sink import publish_batch
+from salesmart.streaming.feeds import read_inbox
+from salesmart.streaming.sink import maintain, publish_batch
 from tests.shop import RECORDS, export_of
 from tests.support import change, frame, line, texts
 
@@ -59,16 +62,66 @@ def test_lost_progress_is_an_error_rather_than_a_silent_skip(spark, root, delive
         deliver(intake.gate_changes, change(1, "insert", 1))
 
 
-def test_a_horizon_still_drops_repeats_and_ignores_what_lies_beyond_it(deliver):
+def rewritten(before, after, table):
+    """The labels of the partitions whose files differ between two releases."""
+    folders = before.tables[table].folders.items() ^ after.tables[table].folders.items()
+    return {label for label, _ in folders}
+
+
+def test_a_flood_of_one_change_is_thinned_before_the_only_state_store(spark, tmp_path, root):
+    inbox = str(tmp_path / "inbox")
+    frame(spark, [change(1, "insert", 1)] * 5000, LINE_CHANGES).coalesce(1).write.parquet(inbox)
+    query = intake.gate_changes(read_inbox(spark, inbox), root)
+    query.awaitTermination()
+    (store,) = query.lastProgress.stateOperators
+    assert (store.numRowsUpdated, store.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
+
+
+def test_a_late_line_rewrites_one_partition_of_the_sessions(deliver):
+    purchases = [
+        change(n, "insert", n, at=f"2025-07-{1 + n % 28:02d} 10:00", customer_id=f"C-{n % 9}")
+        for n in range(100)
+    ]
+    before = deliver(sessions.track_sessions, *purchases)
+    late = change(100, "insert", 100, at="2025-07-02 10:10")
+    after = deliver(sessions.track_sessions, late)
+    assert len(rewritten(before, after, sessions.SESSIONS)) == 1
+    assert len(after.parts(sessions.SESSIONS)) == 10
+    assert after.read(sessions.SESSIONS).agg(F.count("*"), F.sum("lines")).first() == (100, 101)
+
+
+def test_a_late_line_rewrites_only_its_own_windows_and_category(deliver):
+    sales = [
+        change(n, "insert", n, at=f"2025-07-{1 + n // 2 * 5:02d} 10:00", category="AB"[n % 2])
+        for n in range(4)
+    ]
+    before = deliver(totals.track_top_products, *sales)
+    after = deliver(totals.track_top_products, change(9, "insert", 9, category="A"))
+    for table in (totals.WINDOW_REVENUE, totals.TOP_PRODUCTS):
+        assert (len(rewritten(before, after, table)), len(after.parts(table))) == (7, 24)
+
+
+def test_a_new_name_rewrites_one_of_the_buckets_that_the_first_run_fixed(deliver):
+    names = [
+        change(n, "insert", n, product_id=f"P-{n // 2}", product_name=f"name {n % 2}")
+        for n in range(80)
+    ]
+    before = deliver(partial(totals.watch_product_names, buckets=6), *names)
+    after = deliver(partial(totals.watch_product_names, buckets=5), change(80, "update", 1))
+    for table in (totals.PRODUCT_NAMES, totals.PRODUCT_CONFLICTS):
+        assert (len(rewritten(before, after, table)), len(after.parts(table))) == (1, 6)
+    alerts = after.read(totals.PRODUCT_CONFLICTS)
+    assert texts(alerts.where("product_id = 'P-1'")) == [("P-1", "name 0", 3, 2, 3)]
+
+
+def test_the_corrections_of_one_line_are_paired_by_several_tasks(deliver):
     def job(changes, root):
-        return intake.gate_changes(with_horizon(changes, "30 days"), root)
+        pairs = intake.quick_corrections(changes, 1, salts=8).select(F.spark_partition_id())
+        return maintain(pairs.toDF("task"), root, lambda draft, new: draft.append({"tasks": new}))
 
-    old, recent = change(1, "insert", 1), change(2, "insert", 2, at="2025-09-01 10:00")
-    deliver(job, old, recent)
-    late, too_late = change(3, "insert", 3, at="2025-08-15 10:00"), change(4, "insert", 4)
-    accepted = deliver(job, old, recent, late, too_late).read(intake.ACCEPTED_CHANGES)
-    assert accepted.columns == LINE_CHANGES.names
-    assert sorted(row.change_id for row in accepted.collect()) == [1, 2, 3]
+    updates = [change(n, "update", 1) for n in range(1, 201)]
+    tasks = deliver(job, change(0, "insert", 1), *updates).read("tasks")
+    assert tasks.agg(F.count("*"), F.count_distinct("task")).first() == (200, 2)
 
 
 def test_a_stream_carries_on_after_its_tables_were_compacted(spark, deliver, root):
@@ -127,9 +180,8 @@ def test_a_running_job_lands_real_files_as_they_arrive(spark, tmp_path, root):
     inbox = tmp_path / "exports"
     inbox.mkdir()
     # The last record is damaged on purpose.
-    (inbox / "a.csv").write_bytes(export_of(*RECORDS, "cut,short"))
-    files = read_export_inbox(spark, str(inbox))
-    query = intake.ingest_files(files, root, every="100 milliseconds")
+    (inbox / "a [1].csv").write_bytes(export_of(*RECORDS, "cut,short"))
+    query = intake.ingest_folder(spark, str(inbox), root, every="100 milliseconds")
     try:
         query.processAllAvailable()
         (tmp_path / "b.csv").write_bytes(export_of())
@@ -139,7 +191,7 @@ def test_a_running_job_lands_real_files_as_they_arrive(spark, tmp_path, root):
         query.stop()
     release = open_release(spark, root)
     ledger = sorted(texts(release.read(intake.FILE_LEDGER).drop("file_id")))
-    assert ledger == [("a.csv", 8, 1, "1500.0000"), ("b.csv", 0, 0, "0.0000")]
+    assert ledger == [("a [1].csv", 8, 1, "1500.0000"), ("b.csv", 0, 0, "0.0000")]
     assert release.read(intake.LANDED_LINES).count() == 8
     assert texts(release.read(intake.MALFORMED_LINES).drop("file_id")) == [(10, "cut,short")]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
