@@ -2,19 +2,27 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from salesmart.queries import expected_sql, named_queries
+from salesmart.sources.scratch import materialize
 from tests.support import assert_matches_sql, data_dir, executed_plan, write_tables
 
 QUERIES, SQL = named_queries(), expected_sql()
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+RESULT_TYPES = dict(
+    line.split(": ")
+    for line in Path(__file__).with_name("result_types.txt").read_text().splitlines()
+)
 
 
 @dataclass
 class Outcome:
     columns: list
+    types: str
     rows: list
     plan: str
 
@@ -24,7 +32,29 @@ class Outcome:
 
 def run(name, session, folder):
     result = QUERIES[name](session, folder)
-    return Outcome(result.columns, result.collect(), executed_plan(result))
+    types = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+    return Outcome(result.columns, types, result.collect(), executed_plan(result))
+
+
+def assert_no_slow_operator(plan):
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan], plan
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Hold every table that a query writes on its way to the same standard as its result."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert_no_slow_operator(executed_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "save", "insertInto"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +75,7 @@ def inputs(spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, inputs):
+def outcomes(request, inputs, checked_writes):
     """The selected cases, run side by side because each is too small to keep Spark busy."""
     cases = [
         (item.callspec.params["name"], item.callspec.params["data"])
@@ -61,12 +91,18 @@ def outcomes(request, inputs):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_gives_the_stated_result_with_built_in_operators(name, data, inputs, outcomes):
     outcome = outcomes[name, data].result()
-    assert not [operator for operator in SLOW_OPERATORS if operator in outcome.plan]
+    assert_no_slow_operator(outcome.plan)
+    assert outcome.types == RESULT_TYPES[name]
     if name in SQL:
         assert_matches_sql(outcome, SQL[name], folder=inputs[data][1])
     elif data != "empty":
         assert outcome.rows
 
 
+def test_a_cartesian_product_cannot_hide_behind_a_stored_table(spark, checked_writes):
+    with pytest.raises(AssertionError, match="Cartesian|NestedLoop"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_every_statement_belongs_to_a_query():
     assert SQL.keys() <= QUERIES.keys()
