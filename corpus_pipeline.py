@@ -6,6 +6,7 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from salesmart.llm.near_dedup import find_near_duplicates
 from salesmart.llm.packing import pack_pieces, split_pieces
 from salesmart.llm.quality import fit_quality
 from salesmart.llm.queries import END_ID, SCORE_THRESHOLD, SEQUENCE_LENGTH, rotating_weights
+from salesmart.session import build_session
 from salesmart.sources.scratch import free, keep_only_result
 from salesmart.sources.tables import read_table
 
@@ -64,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         free(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, de-duplicate, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
