@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.arrays import binary_column, scramble, sigmoid, unpack
 from salesmart.llm.documents import texts_of
 from salesmart.llm.fitting import AdaGrad, deal, draw_ids, passes, sample_texts
-from salesmart.llm.tasks import Batches, Columns, bounded, map_batches, map_groups, ship_library
+from salesmart.llm.tasks import Batches, Columns, bounded, map_batches, map_groups, prepare_session
 from salesmart.llm.words import Kind, Words, feature_slots
 
 GOOD, BAD = 1, -1
@@ -208,7 +208,7 @@ class QualityModel:
 
     def score(self, spark: SparkSession, text: str = "text") -> Column:
         """``scores`` as a column, to select or filter by without a shuffle."""
-        ship_library(spark)
+        prepare_session(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")

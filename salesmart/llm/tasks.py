@@ -28,14 +28,20 @@ Columns = Mapping[str, Any]
 Arguments = ParamSpec("Arguments")
 
 _ROW_OVERHEAD_BYTES = 64
-_OUTPUT_BYTES = 1 << 20
+_INPUT_BYTES, _OUTPUT_BYTES = 4 << 20, 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed there."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let executors import this package, and keep their Arrow batches small unless told otherwise.
+
+    Batches of text at Spark's default size leave hundreds of megabytes of buffers outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _INPUT_BYTES)
     if spark.sparkContext in _supplied:
         return
     package = Path(__file__).parents[1]
@@ -69,7 +75,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that gets no empty batch and yields columns by name."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
