@@ -47,7 +47,11 @@ def describe(check: Row) -> str:
 
 def enforce(report: DataFrame, stage: str) -> list[Row]:
     """Run a report, log and return its rows, one per check; raise if a blocking check fails."""
-    checks = report.collect()
+    return judge(report.collect(), stage)
+
+
+def judge(checks: list[Row], stage: str) -> list[Row]:
+    """``enforce`` for reports that have been run already."""
     for check in checks:
         log.log(logging.INFO if check.passed else logging.WARNING, "%s: %s", stage, describe(check))
     if failures := [check for check in checks if check.blocking and not check.passed]:

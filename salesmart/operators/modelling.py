@@ -22,6 +22,7 @@ from salesmart.schema import (
     DIM_PRODUCT,
     DIM_REGION,
     FACT_SALES,
+    LINE_COLUMNS,
     PLACE,
     Star,
     TableSpec,
@@ -130,6 +131,19 @@ def sales_fact(lines: DataFrame, dates: DataFrame, regions: DataFrame) -> DataFr
     return number_facts(lookup_keys(lines, dates, regions))
 
 
+def loaded_facts(lines: DataFrame, dates: DataFrame, regions: DataFrame) -> DataFrame:
+    """``sales_fact`` for lines that no lookup multiplies, as the gates of a load ensure.
+
+    They can be numbered first, so the sort's sampling pass does not run the lookups a second time.
+    """
+    needed = {"row_id", "order_date", "sales", *ADDRESS, *FACT_SALES.names}
+    order = [name for name in LINE_COLUMNS if name in needed]
+    slices = fixed_partitions(lines.sparkSession)
+    numbered = surrogate_keys(lines.select(*order), "sales_id", order, slices=slices)
+    facts = lookup_keys(numbered, dates, regions).withColumnRenamed("sales", "sales_amount")
+    return conform_types(facts, FACT_SALES, strict=False)
+
+
 def build_star(lines: DataFrame) -> Star:
     """Model an extract without gating or publishing it. A table is built when it is first used."""
 

@@ -18,9 +18,10 @@ from salesmart.operators.modelling import customer_dimension
 from salesmart.schema import (
     ACCEPTED_LABELS,
     ADDRESS,
+    DIM_CUSTOMER,
+    DIM_REGION,
     FOREIGN_KEYS,
     LINE_CONSTRAINTS,
-    PLACE,
     POSTAL_WIDTH,
     STAR_TABLES,
     Star,
@@ -29,6 +30,8 @@ from salesmart.schema import (
 # The columns without which a line, or a fact, means nothing.
 REQUIRED_IN_LINES = "order_id order_date customer_id product_id region sales quantity".split()
 REQUIRED_IN_FACTS = ["order_id", *FOREIGN_KEYS, "sales_amount", "quantity"]
+# The dimensions in which conflicting lines give several rows for one key.
+BUSINESS_KEYS = {DIM_CUSTOMER.name: (DIM_CUSTOMER.key,), DIM_REGION.name: ADDRESS}
 
 
 def source_rule_checks(lines: DataFrame) -> DataFrame:
@@ -58,21 +61,14 @@ def preload_gates(lines: DataFrame) -> DataFrame:
     return checks.evaluate(lines, _gate_rules(lines)).unionByName(conflicts)
 
 
-def load_gates(lines: DataFrame, dimensions: Star | None = None) -> DataFrame:
-    """Everything that stops a load before it writes a fact.
+def line_gates(lines: DataFrame) -> DataFrame:
+    """What a load demands of each line: the gates and the declared constraints."""
+    return checks.evaluate(lines, _gate_rules(lines) + _declared_rules())
 
-    These are the gates, the declared constraints, and one country per address. Give the
-    ``dimensions`` of the lines if they are built already.
-    """
-    customers = dimensions.customers if dimensions else customer_dimension(lines)
-    places = dimensions.regions if dimensions else lines.select(*PLACE).distinct()
-    return union_all(
-        [
-            checks.evaluate(lines, _gate_rules(lines) + _declared_rules()),
-            checks.check_business_key(customers, "customer_id"),
-            checks.check_business_key(places, *ADDRESS),
-        ]
-    )
+
+def dimension_gate(dimension: DataFrame, table: str) -> DataFrame:
+    """A load demands one version per customer, and one country per address."""
+    return checks.check_business_key(dimension, *BUSINESS_KEYS[table])
 
 
 def extract_constraints(lines: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.checks import enforce
-from salesmart.operators.modelling import DIMENSION_BUILDERS, sales_fact
-from salesmart.operators.quality import load_audit, load_gates
+from salesmart.operators.checks import enforce, judge
+from salesmart.operators.modelling import DIMENSION_BUILDERS, loaded_facts
+from salesmart.operators.quality import BUSINESS_KEYS, dimension_gate, line_gates, load_audit
 from salesmart.schema import FACT_SALES, LINE_COLUMNS, STAR_TABLES, Star
 from salesmart.session import run_together
 from salesmart.sources.csv import has_origin, read_clean_csv
@@ -54,23 +54,30 @@ def publish_star(
 
 
 @temporary_tables()
-def _stage_dimensions(draft: Draft, lines: DataFrame) -> None:
-    def write_dimension(table: str) -> None:
+def stage_dimensions(draft: Draft, lines: DataFrame) -> list[Row]:
+    """Write the four dimensions into a draft, and return the report rows of all gates.
+
+    The gates look at the written dimensions, so that none is built twice.
+    """
+
+    def write_and_check(table: str) -> list[Row]:
         draft.replace({table: DIMENSION_BUILDERS[table](lines)})
+        return dimension_gate(draft.read(table), table).collect() if table in BUSINESS_KEYS else []
 
-    run_together(draft.spark, [partial(write_dimension, table) for table in DIMENSION_BUILDERS])
+    steps = [partial(write_and_check, table) for table in DIMENSION_BUILDERS]
+    return sum(run_together(draft.spark, [lambda: line_gates(lines).collect(), *steps]), [])
 
 
 @temporary_tables()
 def _stage_facts(draft: Draft, lines: DataFrame) -> None:
     dimensions = draft.star
-    draft.replace({FACT_SALES.name: sales_fact(lines, dimensions.dates, dimensions.regions)})
+    draft.replace({FACT_SALES.name: loaded_facts(lines, dimensions.dates, dimensions.regions)})
 
 
 def stage_star(lines: DataFrame, root: str) -> Draft:
-    """Write the five tables of ``lines`` as the next release, ungated and unseen by readers."""
+    """Write the five tables of ``lines`` as the next release, whatever the gates say."""
     draft = open_release(lines.sparkSession, root).draft()
-    _stage_dimensions(draft, lines)
+    stage_dimensions(draft, lines)
     _stage_facts(draft, lines)
     return draft
 
@@ -85,12 +92,11 @@ def load_lines(lines: DataFrame, root: str, progress: Progress = log_progress) -
     """Replace the warehouse with the star of ``lines``, which should be a stored table.
 
     Raises ``QualityError`` if a gate or the audit fails. Readers then keep the previous
-    warehouse, as they do if the load stops for any other reason. The gates look at the staged
-    dimensions, so that none is built twice and a conflict is refused before any fact is written.
+    warehouse, as they do if the load stops for any other reason. A gate fails before any fact is
+    written.
     """
     draft = create_warehouse(lines.sparkSession, root).draft()
-    _stage_dimensions(draft, lines)
-    enforce(load_gates(lines, draft.star), "gates")
+    judge(stage_dimensions(draft, lines), "gates")
     progress(DIMENSIONS_WRITTEN, draft)
     _stage_facts(draft, lines)
     progress(FACTS_WRITTEN, draft)

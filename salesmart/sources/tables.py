@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.schema import STAR_TABLES, TABLE_SCHEMAS, ColumnSpec, Star, TableSpec
 from salesmart.session import run_together
@@ -26,7 +27,8 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     A table large enough to keep the cores busy is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    is_narrow = scan.rdd.getNumPartitions() * 2 < cores
+    return scan.repartition(cores, F.hash(*scan.columns)) if is_narrow else scan
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

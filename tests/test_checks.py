@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import checks, quality
 from salesmart.operators.modelling import lookup_keys
+from salesmart.plans.loading import stage_dimensions
 from salesmart.plans.quarantine import ACCEPTED, QUARANTINED, quarantine
+from salesmart.sources.releases import open_release
 from tests.shop import planted
 from tests.support import assert_same_rows, texts
 
 
 def failures(report):
-    failed = [check for check in report.collect() if not check.passed]
+    return failures_among(report.collect())
+
+
+def failures_among(rows):
+    failed = [check for check in rows if not check.passed]
     return {(check.check_name, check.subject): check.violations for check in failed}
 
 
 def test_the_shop_passes_everything(shop_lines, shop_star):
     assert failures(quality.source_rule_checks(shop_lines)) == {}
-    assert failures(quality.load_gates(shop_lines)) == {}
     assert failures(quality.load_audit(shop_star, shop_lines)) == {}
     assert failures(quality.audit_warehouse(shop_star)) == {}
 
@@ -27,6 +32,8 @@ def test_the_shop_passes_everything(shop_lines, shop_star):
 @pytest.mark.parametrize(
     ("defect", "expected"),
     [
+        ({}, {}),
+        ({"country": "Otherland"}, {("business_key", "region,state,city,postal_code"): 2}),
         ({"region": ""}, {("required", "region"): 1}),
         ({"order_date": None}, {("required", "order_date"): 1, ("not_null", "order_date"): 1}),
         ({"profit": None}, {("not_null", "profit"): 1}),
@@ -38,8 +45,9 @@ def test_the_shop_passes_everything(shop_lines, shop_star):
         ({"discount": "999.9949", "order_id": "😀" * 20, "ship_date": None, "sales": 0}, {}),
     ],
 )
-def test_gates(shop_lines, defect, expected):
-    assert failures(quality.load_gates(planted(shop_lines, 8, **defect))) == expected
+def test_gates(spark, shop_lines, tmp_path, defect, expected):
+    draft = open_release(spark, str(tmp_path)).draft()
+    assert failures_among(stage_dimensions(draft, planted(shop_lines, 8, **defect))) == expected
 
 
 def test_single_checks_on_lines(shop_lines):
