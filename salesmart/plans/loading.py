@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.checks import enforce, judge
-from salesmart.operators.modelling import DIMENSION_BUILDERS, loaded_facts
+from salesmart.operators.modelling import DIMENSION_BUILDERS, loaded_facts, sales_fact
 from salesmart.operators.quality import BUSINESS_KEYS, dimension_gate, line_gates, load_audit
 from salesmart.schema import FACT_SALES, LINE_COLUMNS, STAR_TABLES, Star
 from salesmart.session import run_together
@@ -69,16 +69,16 @@ def stage_dimensions(draft: Draft, lines: DataFrame) -> list[Row]:
 
 
 @temporary_tables()
-def _stage_facts(draft: Draft, lines: DataFrame) -> None:
+def _stage_facts(draft: Draft, lines: DataFrame, build: Callable[..., DataFrame]) -> None:
     dimensions = draft.star
-    draft.replace({FACT_SALES.name: loaded_facts(lines, dimensions.dates, dimensions.regions)})
+    draft.replace({FACT_SALES.name: build(lines, dimensions.dates, dimensions.regions)})
 
 
 def stage_star(lines: DataFrame, root: str) -> Draft:
     """Write the five tables of ``lines`` as the next release, whatever the gates say."""
     draft = open_release(lines.sparkSession, root).draft()
     stage_dimensions(draft, lines)
-    _stage_facts(draft, lines)
+    _stage_facts(draft, lines, sales_fact)
     return draft
 
 
@@ -98,7 +98,7 @@ def load_lines(lines: DataFrame, root: str, progress: Progress = log_progress) -
     draft = create_warehouse(lines.sparkSession, root).draft()
     judge(stage_dimensions(draft, lines), "gates")
     progress(DIMENSIONS_WRITTEN, draft)
-    _stage_facts(draft, lines)
+    _stage_facts(draft, lines, loaded_facts)
     progress(FACTS_WRITTEN, draft)
     return audit_and_publish(draft, lines)
 
