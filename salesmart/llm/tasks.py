@@ -130,8 +130,9 @@ def bounded(batches: Batches, column: str, max_bytes: int = 1 << 20) -> Batches:
 
 
 def sliced(batch: pa.RecordBatch, sizes: np.ndarray, max_bytes: int) -> list[pa.RecordBatch]:
-    """Cut a batch whose rows have these sizes into slices of about ``max_bytes``."""
-    return _runs(batch, np.cumsum(sizes + _ROW_OVERHEAD_BYTES) // max_bytes)
+    """Cut a batch whose rows have these sizes into even slices of about ``max_bytes``."""
+    ends = np.cumsum(sizes + _ROW_OVERHEAD_BYTES)
+    return _runs(batch, (ends - 1) * round(ends[-1] / max_bytes) // ends[-1])
 
 
 def _runs(batch: pa.RecordBatch, labels: np.ndarray) -> list[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,8 +21,8 @@ from salesmart.llm.arrays import binary_column, bounds_of, ranges, unpack
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 2 << 20
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 32
+# A process remembers the ids of words up to this many bytes of them.
+_REMEMBERED_BYTES = 10 << 20
 _WORDS_PER_CALL = 2048
 
 
@@ -45,7 +46,8 @@ class Encoder:
         self.tokenizer.no_padding()
         self.size = max(self.tokenizer.get_vocab().values()) + 1
         self._by_word = _stops_at_word_ends(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._words = pa.array([], pa.binary())
+        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each followed by ``end_id``, and the texts' bounds."""
@@ -54,11 +56,11 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
-        table, table_bounds = self._encode_distinct(words.dictionary)
 
-        entries = words.indices.to_numpy()
-        counts = np.diff(table_bounds)[entries]
-        ids = table[ranges(table_bounds[entries], counts)]
+        entries = self._entries_of(words.dictionary)
+        starts, ends = self._bounds[entries], self._bounds[entries + 1]
+        counts = (ends - starts)[words.indices]
+        ids = self._ids[ranges(starts[words.indices], counts)]
         bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
         if end_id is None:
             return ids, bounds
@@ -67,24 +69,27 @@ class Encoder:
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def _encode_distinct(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words were met first, so the latest ones make room.
-            while len(self._known) > _REMEMBERED_WORDS * 2 // 3:
-                self._known.popitem()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = encoded[place]
-        data, bounds = unpack(pa.array(encoded, pa.large_binary()))
-        return data.view(np.uint32), bounds // 4
+    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place among the remembered ones, after encoding those that are new."""
+        # Frequent words were met first, so the latest ones make room.
+        kept = np.searchsorted(unpack(self._words)[1], _REMEMBERED_BYTES, "right") - 1
+        places = pc.index_in(self._words[:kept], value_set=distinct)
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = kept + np.arange(len(new))
+        ids, ends = array("I"), array("i")
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            texts = new[start : start + _WORDS_PER_CALL].cast(pa.string()).to_pylist()
+            for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                ends.append(len(ids))
+        self._words = pa.concat_arrays([self._words[:kept], new])
+        self._ids = np.append(self._ids[: self._bounds[kept]], ids)
+        self._bounds = np.append(self._bounds[: kept + 1], self._bounds[kept] + np.array(ends))
+        pa.default_memory_pool().release_unused()
+        return entries
 
 
 @lru_cache(maxsize=1)

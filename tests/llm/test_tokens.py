@@ -30,7 +30,7 @@ def test_any_mix_of_spaces_and_punctuation(encoder, texts):
 
 
 def test_forgetting_words_changes_nothing(encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 200)
     for seed in range(3):
         assert_same_ids(encoder, [prose(seed, 5000), *ODD_TEXTS])
 
