@@ -80,7 +80,7 @@ def _local_counts(chunk: pa.Table, width: int, buckets: int) -> pa.Table:
     return pa.table(
         {
             "chunk": pa.repeat(chunk["chunk"][0], len(bucket)),
-            "bucket": bucket.astype(np.int64),
+            "bucket": bucket.astype(np.int32),
             "hashes": binary_column(low_bytes.ravel(), bounds * _SENT_BYTES),
             "counts": binary_column(np.bincount(postings.shingles).astype(np.float32), bounds),
         }
@@ -132,7 +132,7 @@ def weighted_shingles(
     similarity. Texts that share less than ``min_shared`` of their weight cannot be that similar to
     any other, and get no vector. Nor do texts without words.
     """
-    spark = texts.sparkSession
+    spark, tasks = texts.sparkSession, fixed_partitions(texts.sparkSession)
     count, size = sizes.distinct().agg(F.count("*"), F.sum(F.col("bytes") + 8 * width)).first()
     chunks, buckets = (
         max(2 * spark.sparkContext.defaultParallelism, (size or 0) // text_bytes)
@@ -140,18 +140,20 @@ def weighted_shingles(
     )
     by_chunk = (
         map_batches(texts, partial(_hash_words, width=width), "node long, words binary")
-        .withColumn("chunk", F.pmod("node", F.lit(chunks)))
-        .repartition(fixed_partitions(spark), "chunk")
+        .withColumn("chunk", F.pmod("node", F.lit(chunks)).cast("int"))
+        .repartitionById(tasks, "chunk")
         .dropDuplicates(["chunk", "node"])
         .groupBy("chunk")
     )
     totals = (
         by_chunk.applyInArrow(
             lambda chunk: _local_counts(chunk, width, buckets),
-            "chunk long, bucket long, hashes binary, counts binary",
+            "chunk int, bucket int, hashes binary, counts binary",
         )
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_total_counts, "chunk long, bucket long, counts binary")
+        .applyInArrow(_total_counts, "chunk int, bucket int, counts binary")
+        .repartitionById(tasks, "chunk")
     )
     return by_chunk.cogroup(totals.groupBy("chunk")).applyInArrow(
         lambda chunk, answers: _weigh(chunk, answers, width, count, idf_floor, min_shared),
