@@ -11,6 +11,7 @@ document, and shuffles nothing.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,7 @@ _PASSAGE_WORDS = 200
 _TEXTS_PER_BATCH = 32
 # A cue is in at least so many toxic texts, and so many times as frequent there as in the others.
 _CUE_TEXTS, _CUE_LIFT = 3, 16
+_NEAR_COPIES, _SKETCH_PHRASES = 8, 15
 
 
 def _stems(words: Words) -> list[np.ndarray]:
@@ -104,11 +106,20 @@ class ToxicityModel:
 
 
 def _distinct_stems(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct stems of each distinct text, and the bounds between the texts."""
-    texts, found = sorted(set(texts)), []
+    """The distinct stems of each distinct text, and the bounds between the texts.
+
+    Only the first few of a group of near copies count, or all its words would look like cues. They
+    are recognised by sharing most of the lowest hashes of their four-word phrases.
+    """
+    texts, found, seen = sorted(set(texts)), [], Counter()
     for batch in deal(len(texts), _TEXTS_PER_BATCH):
         words = Words(texts[batch])
-        found += map(np.unique, np.split(np.column_stack(_stems(words)), words.bounds[1:-1]))
+        hashes = np.column_stack([words.phrases(4), *_stems(words)])
+        for own in np.split(hashes, words.bounds[1:-1]):
+            sketch = np.unique(own[:, 0])[:_SKETCH_PHRASES].tolist()
+            seen.update(sketch)
+            if 2 * sum(seen[phrase] > _NEAR_COPIES for phrase in sketch) <= len(sketch):
+                found.append(np.unique(own[:, 1:]))
     return np.concatenate([np.empty(0, np.uint64), *found]), bounds_of([*map(len, found)])
 
 

@@ -97,6 +97,13 @@ class Words:
         shifted[np.arange(len(self)) - self.bounds[self.text_numbers] < distance] = 0
         return shifted
 
+    def phrases(self, length: int) -> np.ndarray:
+        """For each word, a hash of the phrase of up to so many words that it ends."""
+        hashes = self.hashes
+        for distance in range(1, length):
+            hashes = scramble(hashes) + self.earlier(self.hashes, distance)
+        return hashes
+
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.text_numbers, values, len(self.bounds) - 1)
 

@@ -9,7 +9,7 @@ import pytest
 
 from salesmart.llm.crf import Chains, Crf
 from salesmart.llm.toxicity import fit_from_labels, fit_from_spans
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import table
 
 # Invented insults, planted in made-up texts.
@@ -69,6 +69,14 @@ def test_document_labels_are_enough_to_locate_spans(spark, model):
     assert_finds_the_planted_spans(spark, model)
 
 
+def test_a_flood_of_near_copies_does_not_make_its_harmless_words_toxic(spark):
+    flood = [(1000 + 5 * seed, edited(text_of(145), 1, seed)) for seed in range(250)]
+    known = labels(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in TRAINING + flood])
+    model = fit_from_labels(documents(spark, TRAINING + flood), known)
+    scores = dict(model.tag(documents(spark, HELD_OUT.items())).drop("spans").collect())
+    assert {doc_id for doc_id, score in scores.items() if score >= 0.5} == set(range(500, 700, 5))
+
+
 def test_annotated_spans_train_the_tagger_within_its_bounds(spark):
     rows = [(n, [match.span() for match in PLANTED.finditer(text)]) for n, text in TRAINING]
     spans = table(spark, "doc_id long, spans array<struct<start: int, end: int>>", rows)
