@@ -25,15 +25,16 @@ def draw_ids(rows: DataFrame, count: int) -> DataFrame:
 def sample_texts(texts: DataFrame, drawn: DataFrame, max_bytes: int) -> DataFrame:
     """The rows of ``draw_ids`` with their whole ``text``, by lot, as long as ``max_bytes`` last.
 
-    ``bytes`` counts the text so far. Only the drawn ids are broadcast and only their texts
-    shuffled. Of rows that share an id, one is used. A text of over a sixteenth of the bytes is
-    passed over.
+    ``place`` numbers them from 0. Only the drawn ids are broadcast and only their texts shuffled.
+    Of rows that share an id, one is used. A text of over a sixteenth of the bytes is passed over.
     """
     size = F.octet_length("text")
     candidates = texts.where(size <= max_bytes // 16).withColumnRenamed("doc_id", "id")
     matches = candidates.join(F.broadcast(drawn), F.col("id").eqNullSafe(F.col("doc_id")))
-    so_far = F.sum(size).over(Window.orderBy("lot"))
-    sample = first_per_key(matches, ["lot"], text_key()).withColumn("bytes", so_far)
+    by_lot = Window.orderBy("lot")
+    sample = first_per_key(matches, ["lot"], text_key()).withColumns(
+        {"place": F.row_number().over(by_lot) - 1, "bytes": F.sum(size).over(by_lot)}
+    )
     return sample.where(F.col("bytes") <= max_bytes)
 
 

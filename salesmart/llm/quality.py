@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import binary_column, scramble, sigmoid, unpack
+from salesmart.llm.arrays import binary_column, sigmoid, unpack
 from salesmart.llm.documents import texts_of
 from salesmart.llm.fitting import AdaGrad, deal, draw_ids, passes, sample_texts
 from salesmart.llm.tasks import Batches, Columns, bounded, map_batches, map_groups, prepare_session
@@ -29,7 +29,7 @@ MAX_LABELLERS = 20
 
 _FEATURE_BITS = 18
 _TEXTS_PER_BATCH = 128
-_SHARD_BYTES = 8 << 20
+_TEXTS_PER_SHARD = 2000
 _PHRASE_WORDS = 4
 # Each labeller is believed as if it had been right in so many of so many earlier votes.
 _PRIOR_RIGHT, _PRIOR_VOTES = 9, 10
@@ -67,9 +67,7 @@ class Profile:
     @cached_property
     def echoes(self) -> np.ndarray:
         """For each word, whether the phrase that it ends occurred earlier in its text."""
-        phrases = self.words.text_numbers.astype(np.uint64)
-        for distance in range(_PHRASE_WORDS):
-            phrases = scramble(phrases) + self.words.earlier(self.words.hashes, distance)
+        phrases = self.words.phrases(_PHRASE_WORDS) + self.words.text_numbers.astype(np.uint64)
         numbers = pa.array(phrases).dictionary_encode().indices.to_numpy()
         return numbers <= np.maximum.accumulate(np.append(-1, numbers))[:-1]
 
@@ -277,7 +275,7 @@ def fit_quality(
 
     drawn = draw_ids(docs.select(F.col("doc_id").cast("long")).distinct(), max_documents)
     sample = sample_texts(texts, drawn, max_bytes)
-    shards = sample.withColumn("shard", F.floor(F.col("bytes") / _SHARD_BYTES))
+    shards = sample.withColumn("shard", F.floor(F.col("place") / _TEXTS_PER_SHARD))
     fit = partial(_fit_scorer, labellers=labellers, accuracies=accuracies, bias=bias)
     fitted = sorted(map_groups(shards, "shard", fit, "texts long, weights binary").collect())
     weights, sampled = np.zeros(1 << _FEATURE_BITS, np.float32), sum(row.texts for row in fitted)
