@@ -195,6 +195,7 @@ def _marked_balls(balls: DataFrame, search: _Search, recall: float) -> DataFrame
 @stored_result
 def find_similar_vectors(
     embeddings: DataFrame,
+    /,
     threshold: float = 0.9,
     recall: float = 0.999,
     confidence: float = 4.5,

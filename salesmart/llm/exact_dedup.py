@@ -112,7 +112,7 @@ def _pairs(named: DataFrame) -> DataFrame:
 
 
 @stored_result
-def find_exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, /, block_bytes: int = 2048) -> DataFrame:
     """Group the rows of ``doc_id`` and ``text`` whose texts are equal but for runs of white space.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the group's smallest id),

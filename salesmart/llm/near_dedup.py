@@ -209,6 +209,7 @@ def _similar_groups(vectors: DataFrame, search: _Search) -> DataFrame:
 @stored_result
 def find_near_duplicates(
     docs: DataFrame,
+    /,
     threshold: float = 0.8,
     shingle_words: int = 5,
     bands: int = 25,
