@@ -34,7 +34,7 @@ _PASSAGE_WORDS = 200
 _TEXTS_PER_BATCH = 32
 # A cue is in at least so many toxic texts, and so many times as frequent there as in the others.
 _CUE_TEXTS, _CUE_LIFT = 3, 16
-_NEAR_COPIES, _SKETCH_PHRASES = 8, 15
+_NEAR_COPIES, _SKETCH_PHRASES = 2, 15
 
 
 def _stems(words: Words) -> list[np.ndarray]:
@@ -108,7 +108,7 @@ class ToxicityModel:
 def _distinct_stems(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct stems of each distinct text, and the bounds between the texts.
 
-    Only the first few of a group of near copies count, or all its words would look like cues. They
+    Only the first two of a group of near copies count, or all its words would look like cues. They
     are recognised by sharing most of the lowest hashes of their four-word phrases.
     """
     texts, found, seen = sorted(set(texts)), [], Counter()
