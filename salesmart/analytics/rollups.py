@@ -46,22 +46,23 @@ def totals_per_grouping(
     cell_key: Sequence[str],
     groupings: Sequence[Sequence[str]],
     distinct: Mapping[str, str],
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue, profit and exact ``distinct`` counts (result name to column) for several groupings.
 
     ``grouping`` is the position in ``groupings``; columns outside a grouping are null. The
     non-null ``cell_key`` determines all grouped columns, and each of its values is a *cell*.
+    Grouped columns outside the key come from ``attributes``, and cells without a row there drop out.
 
     Sums roll up from the cells. Distinct counts do not, and ``cube`` would shuffle every order
     once per grouping. But most orders lie in the same few cells as many others, so they are
     merged first, if the cells are few enough to list. Otherwise all values are expanded.
     """
     columns = list(dict.fromkeys(column for grouping in groupings for column in grouping))
-    cells = materialize(
-        facts.groupBy(*dict.fromkeys([*cell_key, *columns]))
-        .agg(*money_totals())
-        .withColumn("cell", F.monotonically_increasing_id())
-    )
+    cells = facts.groupBy(*cell_key).agg(*money_totals())
+    if attributes is not None:
+        cells = cells.join(attributes, list(cell_key))
+    cells = materialize(cells.withColumn("cell", F.monotonically_increasing_id()))
     visits = (
         facts.join(cells.select(*cell_key, "cell"), list(cell_key))
         .unpivot("cell", list(distinct.values()), "counted", "value")
@@ -84,20 +85,21 @@ def totals_per_grouping(
 
 def geography_rollup(star: Star) -> DataFrame:
     """Revenue, profit and distinct orders at every ``depth`` from the total to the postal code."""
-    located = measured_facts(star).join(star.regions, "region_id")
+    facts, orders = measured_facts(star), {"orders": "order_id"}
     levels = [GEOGRAPHY[:depth] for depth in range(len(GEOGRAPHY) + 1)]
-    nodes = totals_per_grouping(located, ["region_id"], levels, {"orders": "order_id"})
+    nodes = totals_per_grouping(facts, ["region_id"], levels, orders, star.regions)
     return nodes.withColumnRenamed("grouping", "depth")
 
 
 def dashboard_cube(star: Star) -> DataFrame:
     """Headline figures for every combination of the dashboard's filters; null means all."""
     measured = measured_facts(star).select("order_id", *FOREIGN_KEYS, "revenue", "profit")
-    facts = (
+    facts = materialize(
         salted_join(measured, star.customers, "customer_id")
         .join(star.dates, "date_id")
         .join(star.regions, "region_id")
         .join(star.products, "product_id")
+        .select(*DASHBOARD_FILTERS, "order_id", "customer_id", "revenue", "profit")
     )
     subsets = [
         subset
