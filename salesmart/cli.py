@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.checks import QualityError, enforce
+from salesmart.operators.cleaning import conform_types
 from salesmart.operators.profiling import column_types
 from salesmart.operators.quality import audit_warehouse
 from salesmart.operators.reports import REPORTS
-from salesmart.plans import loading, reporting
+from salesmart.plans import loading, reporting, serving
 from salesmart.plans.dashboard import refresh_cube, refresh_dashboard
 from salesmart.plans.end_to_end import files_to_report
 from salesmart.plans.exploration import explore, explore_files
 from salesmart.plans.file_cleaning import clean_files
 from salesmart.plans.incremental import add_extract
+from salesmart.plans.repair import fact_outcomes, repair_warehouse
 from salesmart.queries import named_queries
 from salesmart.schema import FACT_SALES, Star
 from salesmart.session import build_session
@@ -109,6 +111,13 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     enforce(checks.withColumn("blocking", F.lit(True)), "audit")
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine the warehouse's faulty facts, and take in the sound ones of --staged."""
+    staged = conform_types(spark.read.parquet(args.staged), FACT_SALES) if args.staged else None
+    outcomes = fact_outcomes(repair_warehouse(spark, args.warehouse, staged))
+    _show(outcomes.groupBy("outcome").count().orderBy("outcome"), args)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show standard reports, or publish them under --output."""
     star, names = _open_star(spark, args.warehouse), args.names or list(REPORTS)
@@ -131,6 +140,12 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     _name_outputs(spark, args)
 
 
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Bring all reports, the dashboard and its cube up to date under their fixed names."""
+    serving.serve_reports(_open_star(spark, args.warehouse), args.output, args.database)
+    _show(serving.served_totals(spark, args.database), args)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Clean, load and report in one go."""
     revenue = files_to_report(folder_lines(spark, args.exports), args.output, args.warehouse)
@@ -150,7 +165,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
         create_star_schema(spark, args.catalog)
         refresh_tables(star, args.catalog)
     else:
-        jdbc.write_star(star, jdbc.Database.from_settings(spark.conf.getAll))
+        jdbc.write_star(star, jdbc.Database.from_settings(spark.conf.getAll), args.foreign_keys)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -209,7 +224,11 @@ def _parser() -> ArgumentParser:
         flag(reader, "--line-breaks", "values hold line breaks, so a file cannot be split")
     add(run, "exports", "output", "warehouse")
     add(sql, "warehouse", "file")
-    add(export, "warehouse").add_argument("--catalog", metavar="DATABASE")
+    target = add(export, "warehouse").add_mutually_exclusive_group()
+    target.add_argument("--catalog", metavar="DATABASE")
+    flag(target, "--foreign-keys", "let the JDBC database refuse facts without a parent")
+    add(repair, "warehouse").add_argument("--staged", help="Parquet files of further facts")
+    add(serve, "warehouse", "output").add_argument("database", help="where the views are kept")
     add(compact, "root")
     add(unused, "root")
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 from salesmart.functions.money import MONEY, cents, ratio, total
 from salesmart.functions.text import any_of
 from salesmart.operators.profiling import present
-from salesmart.operators.summaries import as_struct, sum_or_zero, summarize
+from salesmart.operators.summaries import as_struct, row_hash, sum_or_zero, summarize
 from salesmart.schema import ColumnSpec
 
 log = logging.getLogger(__name__)
@@ -196,19 +196,20 @@ def check_measures(facts: DataFrame, amount: str = "sales_amount") -> DataFrame:
     return evaluate(facts, measure_rules("range", amount))
 
 
-def _repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
+def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """Each key value that occurs more than once, with its ``count``."""
     return rows.groupBy(*key).count().where(F.col("count") > 1)
 
 
 def check_unique(rows: DataFrame, key: str, subject: str | None = None) -> DataFrame:
     """Key values that occur more than once: three equal keys count 1."""
-    return summarize(_repeated_keys(rows, key), [_result("unique", subject or key, F.count("*"))])
+    return summarize(repeated_keys(rows, key), [_result("unique", subject or key, F.count("*"))])
 
 
 def check_business_key(versions: DataFrame, *key: str) -> DataFrame:
     """All rows that share their key with another: three versions count 3."""
     result = _result("business_key", ",".join(key), sum_or_zero("count"))
-    return summarize(_repeated_keys(versions, *key), [result])
+    return summarize(repeated_keys(versions, *key), [result])
 
 
 def orphans(facts: DataFrame, parent: DataFrame, key: str, *measures: Column) -> DataFrame:
@@ -279,6 +280,14 @@ def check_row_count(source: DataFrame, facts: DataFrame) -> DataFrame:
     return _compare(source, facts, [_same_rows()])
 
 
+def check_same_rows(given: DataFrame, written: DataFrame, subject: str) -> DataFrame:
+    """Whether two tables hold the same rows equally often, by their counts and checksums."""
+    sign = F.col("_sign")
+    both = given.withColumn("_sign", F.lit(1)).unionByName(written.withColumn("_sign", F.lit(-1)))
+    differs = (sum_or_zero(sign) != 0) | (sum_or_zero(sign * row_hash(given.columns)) != 0)
+    return summarize(both, [_result("same_rows", subject, differs.cast("long"))])
+
+
 def reconcile_totals(
     source: DataFrame, facts: DataFrame, tolerance: Decimal | None = None
 ) -> DataFrame:

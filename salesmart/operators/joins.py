@@ -23,21 +23,21 @@ def _will_broadcast(table: DataFrame) -> bool:
     return size <= limit
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """An inner join in which no key of ``rows`` fills more than its share of a task.
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which no key of ``rows`` fills more than its share of a task.
 
     Unless Spark finds ``table`` small enough to broadcast, the keys are counted first. The rows of
     a hot key are dealt over all tasks, and each task gets that key's rows of the table.
     """
     if _will_broadcast(table):
-        return rows.join(table, key)
+        return rows.join(table, key, how)
     tasks, counts = fixed_partitions(rows.sparkSession), rows.groupBy(key).count()
     crowded = counts.where(F.col("count") * tasks > counts.agg(F.sum("count")).scalar())
-    hottest = crowded.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    salts = F.when(F.col(key).isin([value for value, _ in hottest]), tasks).otherwise(1)
+    hottest = [value for value, _ in crowded.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    salts = F.when(F.isnull(key) | F.col(key).isin(hottest), tasks).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def splittable(per_key: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from salesmart.schema import (
     POSTAL_WIDTH,
     STAR_TABLES,
     Star,
+    TableSpec,
 )
 
 # The columns without which a line, or a fact, means nothing.
@@ -173,21 +174,25 @@ def load_audit(star: Star, source: DataFrame) -> DataFrame:
     return union_all([*_key_checks(star), of_rows])
 
 
+def table_constraints(star: Star, spec: TableSpec) -> DataFrame:
+    """Verify the declared constraints of one table, per column."""
+    table = star.table(spec.name)
+    rules = checks.not_null_rules(spec.columns) + checks.limit_rules(spec.columns)
+    reports = [checks.evaluate(table, rules)]
+    for column in spec.columns:
+        if column.unique:
+            reports.append(checks.check_unique(table, column.name))
+        if column.parent:
+            reports.append(checks.check_foreign_key(table, star.table(column.parent), column.name))
+    return union_all(reports)
+
+
 def check_constraints(star: Star) -> DataFrame:
     """Verify every declared constraint, which Parquet does not enforce, per table and column."""
-    reports = []
-    for spec in STAR_TABLES:
-        table = star.table(spec.name)
-        rules = checks.not_null_rules(spec.columns) + checks.limit_rules(spec.columns)
-        of_table = [checks.evaluate(table, rules)]
-        for column in spec.columns:
-            if column.unique:
-                of_table.append(checks.check_unique(table, column.name))
-            if column.parent:
-                parent = star.table(column.parent)
-                of_table.append(checks.check_foreign_key(table, parent, column.name))
-        reports.append(union_all(of_table).select(F.lit(spec.name).alias("table_name"), "*"))
-    return union_all(reports)
+    return union_all(
+        table_constraints(star, spec).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec in STAR_TABLES
+    )
 
 
 def orphan_facts(star: Star) -> DataFrame:

@@ -19,6 +19,12 @@ def as_struct(summary: Mapping[str, Column | str | int]) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in summary.items()))
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash of a row's values and of where its nulls are, wide enough to sum over any table."""
+    nulls = [F.isnull(name).cast("int") for name in columns]
+    return F.xxhash64(*columns, *nulls).cast("decimal(20,0)")
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of counts; 0 without any."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,8 @@ from salesmart.analytics.trends import seasonality_index
 from salesmart.functions.money import AMOUNT, percent, ratio
 from salesmart.operators import reports
 from salesmart.operators.joins import union_all
-from salesmart.plans.reporting import summed_by
+from salesmart.plans.reporting import build_reports, fact_sums
 from salesmart.schema import Star
-from salesmart.session import run_together
 from salesmart.sources.releases import publish_tables
 from salesmart.sources.scratch import temporary_tables
 
@@ -53,31 +52,35 @@ def dashboard_visuals(star: Star) -> DataFrame:
     The visuals answer the standing questions of management: how the business is doing, how fast
     it grows, where and with whom it earns, what loses money, and when the peaks come.
     """
-    by_day, by_product = run_together(
-        star.facts.sparkSession,
-        [partial(summed_by, star, key) for key in ("date_id", "product_id")],
-    )
-    headline = _with_margin(reports.global_kpis(star)).withColumn(
+    sums = fact_sums(star)
+    return visuals_of_reports(build_reports(star, sums=sums), star, sums)
+
+
+def visuals_of_reports(
+    standard: Mapping[str, DataFrame], star: Star, sums: Mapping[str, Star]
+) -> DataFrame:
+    """``dashboard_visuals`` for a caller who has the ``standard`` reports and the ``fact_sums``."""
+    headline = _with_margin(standard["global_kpis"]).withColumn(
         "avg_order_amount", ratio(F.col("revenue"), F.col("orders"))
     )
-    markets = _with_margin(reports.sales_by_region_category(star))
-    ranges = reports.totals_by(by_product, "product_id", star.products, "sub_category")
-    leaders = reports.top_products_per_category(by_product)
+    markets = _with_margin(standard["sales_by_region_category"])
+    ranges = reports.totals_by(sums["product_id"], "product_id", star.products, "sub_category")
+    leaders = standard["top_products_per_category"]
     seasons = seasonality_index(star).select("category", "month", "avg_revenue")
     return union_all(
         [
             _visual("headline", headline),
-            _visual("period_growth", reports.period_growth(by_day)),
-            _visual("yearly_growth", reports.growth_yoy(by_day), "year"),
-            _visual("monthly_growth", _by_month(reports.growth_mom(by_day)), "month"),
-            _visual("monthly_trend", _by_month(reports.moving_average(by_day)), "month"),
+            _visual("period_growth", reports.period_growth(sums["date_id"])),
+            _visual("yearly_growth", standard["growth_yoy"], "year"),
+            _visual("monthly_growth", _by_month(standard["growth_mom"]), "month"),
+            _visual("monthly_trend", _by_month(standard["moving_average"]), "month"),
             _visual("seasonality", seasons, "month", "category"),
             _visual("region_by_category", markets, "region", "category"),
             _visual("sub_category_profit", _with_margin(ranges), "sub_category"),
-            _visual("top_products", reports.top_products(by_product), "product_name"),
+            _visual("top_products", standard["top_products"], "product_name"),
             _visual("category_leaders", leaders, "product_name", "category"),
-            _visual("top_customers", reports.top_customers(star), "customer_name", "segment"),
-            _visual("segment_baskets", reports.basket_by_segment(star), "segment"),
+            _visual("top_customers", standard["top_customers"], "customer_name", "segment"),
+            _visual("segment_baskets", standard["basket_by_segment"], "segment"),
             _visual("segment_customers", reports.customer_share_by_segment(star), "segment"),
         ]
     )

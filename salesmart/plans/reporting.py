@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,13 +29,22 @@ def summed_by(star: Star, key: str) -> Star:
     return star.with_tables(fact_sales=materialize(star.facts.groupBy(key).agg(*sums)))
 
 
-def build_reports(star: Star, names: Sequence[str] = tuple(REPORTS)) -> dict[str, DataFrame]:
-    """The named standard reports, sharing scans of the facts where they can."""
+def fact_sums(star: Star, keys: Sequence[str] = tuple(_SUMS_SUFFICE)) -> dict[str, Star]:
+    """``summed_by`` for each of the keys; by default, per day and per product."""
+    summed = run_together(star.facts.sparkSession, [partial(summed_by, star, key) for key in keys])
+    return dict(zip(keys, summed))
+
+
+def build_reports(
+    star: Star, names: Sequence[str] = tuple(REPORTS), sums: Mapping[str, Star] | None = None
+) -> dict[str, DataFrame]:
+    """The named standard reports. They share the given ``fact_sums``, or make those that pay."""
     if unknown := set(names) - REPORTS.keys():
         raise ValueError(f"no such report: {', '.join(sorted(unknown))}")
-    keys = [key for key, users in _SUMS_SUFFICE.items() if len(set(users) & set(names)) > 1]
-    summed = run_together(star.facts.sparkSession, [partial(summed_by, star, key) for key in keys])
-    sources = {name: sums for key, sums in zip(keys, summed) for name in _SUMS_SUFFICE[key]}
+    if sums is None:
+        shared = [key for key, users in _SUMS_SUFFICE.items() if len(set(users) & set(names)) > 1]
+        sums = fact_sums(star, shared)
+    sources = {name: summed for key, summed in sums.items() for name in _SUMS_SUFFICE[key]}
     return {name: REPORTS[name](sources.get(name, star)) for name in names}
 
 
@@ -45,16 +54,15 @@ def publish_reports(star: Star, root: str, names: Sequence[str] = tuple(REPORTS)
     return publish_tables(build_reports(star, names), root)
 
 
-def report_totals(release: Release) -> DataFrame:
-    """Rows and summed revenue of each published report, to check them against each other."""
+def output_totals(name: str, rows: DataFrame) -> DataFrame:
+    """One row with the size of a report and its summed revenue, if it has such a column."""
+    revenue = money_sum("revenue") if "revenue" in rows.columns else F.lit(None).cast(MONEY)
+    return rows.agg(
+        F.lit(name).alias("report"), F.count("*").alias("row_count"), revenue.alias("revenue_total")
+    )
 
-    def totals(name: str) -> DataFrame:
-        report = release.read(name)
-        revenue = money_sum("revenue") if "revenue" in report.columns else F.lit(None).cast(MONEY)
-        return report.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            revenue.alias("revenue_total"),
-        )
 
-    return union_all(totals(name) for name in REPORTS if name in release.tables)
+def report_totals(release: Release) -> DataFrame:
+    """Rows and summed revenue of each published report, to check them against each other."""
+    names = [name for name in REPORTS if name in release.tables]
+    return union_all(output_totals(name, release.read(name)) for name in names)

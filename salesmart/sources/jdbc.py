@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
+import logging
 import os
-from collections.abc import Iterable, Mapping
-from contextlib import ExitStack, closing
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from decimal import Decimal
 from urllib.parse import urlparse
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.schema import STAR_TABLES, TEXT, ColumnSpec, Star, TableSpec
+from salesmart.schema import FACT_SALES, STAR_TABLES, TEXT, ColumnSpec, Star, TableSpec
 from salesmart.session import is_local
 from salesmart.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.salesmart.jdbc."
 PASSWORD_VARIABLE = "SALESMART_JDBC_PASSWORD"
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _ATTEMPTS = 3
+# The classes of SQLSTATE for a value that does not fit its column, and for a broken constraint.
+_REFUSAL_STATES = ("22", "23")
 _DERBY_LONGEST_VARCHAR = 32672
+# Derby cannot count characters, so it borrows that from ICU, which comes with Spark.
+_DERBY_CODE_POINTS = f"""
+    CREATE FUNCTION code_points(content VARCHAR({_DERBY_LONGEST_VARCHAR}))
+    RETURNS INT LANGUAGE JAVA PARAMETER STYLE JAVA DETERMINISTIC NO SQL RETURNS NULL ON NULL INPUT
+    EXTERNAL NAME 'com.ibm.icu.text.UTF16.countCodePoint'
+"""
 
 
 class MissingSettings(ValueError):
     """The configuration does not say which database to use."""
 
 
+class Refused(ValueError):
+    """The rows break a constraint of the database or did not all arrive, so none was committed."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with Spark's JDBC options. ``numPartitions`` limits parallel connections."""
@@ -60,11 +78,6 @@ class Database:
         return self.url.startswith("jdbc:derby:")
 
 
-def is_configured(settings: Mapping[str, str]) -> bool:
-    """Whether any database setting is given."""
-    return any(name.startswith(SETTINGS_PREFIX) for name in settings)
-
-
 def embedded_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for a new Derby database inside this process, for trials without a server.
 
@@ -84,6 +97,13 @@ def embedded_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def session_database(spark: SparkSession) -> Database:
+    """The database that the session names; without any such setting, a new embedded one."""
+    settings = spark.conf.getAll
+    is_configured = any(name.startswith(SETTINGS_PREFIX) for name in settings)
+    return Database.from_settings(settings if is_configured else embedded_settings(spark))
+
+
 def _key_ranges(spark: SparkSession, database: Database, table: str, key: str) -> list[str]:
     """Conditions that cut a table into even ranges of a key, in the database's own ordering."""
 
@@ -140,48 +160,125 @@ def _fill(rows: DataFrame, database: Database, table: str) -> None:
     raise OSError(f"{arrived} rows of {table} arrived in the database, but {sent} were sent")
 
 
-class _Connection:
-    """The application's own connection, for statements that move no row through Spark."""
+class _Transaction:
+    """Statements that move no row through Spark, on the application's own connection."""
+
+    def __init__(self, link: JavaObject):
+        self._link, self._catalogue = link, link.getMetaData()
 
-    def __init__(self, spark: SparkSession, database: Database):
-        properties = spark._jvm.java.util.Properties()
-        for name, value in database.options.items():
-            properties.setProperty(name, value)
-        self._link = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
-        self._link.setAutoCommit(False)
+    def _address(self, name: str) -> tuple[None, str, str]:
+        is_upper = self._catalogue.storesUpperCaseIdentifiers()
+        return None, self._link.getSchema(), name.upper() if is_upper else name
 
     def has_table(self, table: str) -> bool:
-        catalogue = self._link.getMetaData()
-        name = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
-        return catalogue.getTables(None, self._link.getSchema(), name, None).next()
+        return _has_rows(self._catalogue.getTables(*self._address(table), None))
 
-    def transact(self, statements: Iterable[str]) -> None:
-        """Run all statements, or none."""
-        try:
-            for statement in statements:
+    def has_function(self, function: str) -> bool:
+        return _has_rows(self._catalogue.getFunctions(*self._address(function)))
+
+    def has_foreign_keys(self, table: str) -> bool:
+        return _has_rows(self._catalogue.getImportedKeys(*self._address(table)))
+
+    def run(self, statements: Iterable[str]) -> None:
+        for statement in statements:
+            try:
                 self._link.createStatement().execute(statement)
-            self._link.commit()
+            except Py4JJavaError as failure:
+                cause = failure.java_exception
+                state = cause.getSQLState() if "getSQLState" in dir(cause) else None
+                if state and state.startswith(_REFUSAL_STATES):
+                    raise Refused(cause.getMessage()) from failure
+                raise
+
+    def fact_totals(self) -> tuple[int, Decimal]:
+        """The number of facts and their revenue, with this transaction's changes."""
+        revenue = 'COALESCE(SUM(CAST("sales_amount" AS DECIMAL(31, 2))), 0)'
+        statement = f"SELECT COUNT(*), {revenue} FROM {FACT_SALES.name}"
+        with closing(self._link.createStatement().executeQuery(statement)) as totals:
+            totals.next()
+            return totals.getLong(1), Decimal(totals.getString(2))
+
+
+def _has_rows(results: JavaObject) -> bool:
+    with closing(results):
+        return results.next()
+
+
+@contextmanager
+def _transaction(spark: SparkSession, database: Database) -> Iterator[_Transaction]:
+    """Commit if the block reaches its end. Whatever else happens rolls everything back."""
+    properties = spark._jvm.java.util.Properties()
+    for name, value in database.options.items():
+        properties.setProperty(name, value)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)) as link:
+        link.setAutoCommit(False)
+        try:
+            yield _Transaction(link)
+            link.commit()
         finally:
-            self._link.rollback()
+            link.rollback()
 
-    def close(self) -> None:
-        self._link.rollback()
-        self._link.close()
 
+def _is_padded_key(column: ColumnSpec, database: Database) -> bool:
+    """Derby ignores trailing blanks when it compares text. Its keys also hold the text's length."""
+    return database.is_derby and column.type == TEXT and bool(column.unique or column.parent)
 
-def _column_ddl(column: ColumnSpec, database: Database) -> str:
-    kind = column.type.simpleString()
-    if column.type == TEXT:
-        # Derby counts UTF-16 units, of which a character can take two.
-        kind = f"VARCHAR({column.max_length * (2 if database.is_derby else 1)})"
+
+def _key_ddl(column: ColumnSpec, database: Database) -> str:
+    length = f', "{column.name}_length"' if _is_padded_key(column, database) else ""
+    return f'("{column.name}"{length})'
+
+
+def _column_ddl(table: str, column: ColumnSpec, database: Database) -> Iterator[str]:
+    name, limit = f'"{column.name}"', column.max_length
     default = "" if column.default is None else f" DEFAULT {column.default}"
-    return f'"{column.name}" {kind}{default}{"" if column.nullable else " NOT NULL"}'
+    options = default + ("" if column.nullable else " NOT NULL")
+    if column.type != TEXT:
+        yield f"{name} {column.type.simpleString()}{options}"
+    elif not database.is_derby:
+        yield f"{name} VARCHAR({limit}){options}"
+    else:
+        # Derby counts UTF-16 units, of which a character can take two, and cuts off blanks that do
+        # not fit. The column therefore has room to spare, and a check counts the characters.
+        yield f"{name} VARCHAR({2 * limit + 1}){options}"
+        yield f"CONSTRAINT {table}_{column.name}_max_length CHECK (code_points({name}) <= {limit})"
+    if _is_padded_key(column, database):
+        yield f'"{column.name}_length" INT NOT NULL GENERATED ALWAYS AS (LENGTH({name}))'
 
 
 def table_ddl(spec: TableSpec, database: Database) -> str:
-    """A table with its types, defaults and primary key. The audit checks the foreign keys."""
-    columns = ", ".join(_column_ddl(column, database) for column in spec.columns)
-    return f'CREATE TABLE {spec.name} ({columns}, PRIMARY KEY ("{spec.key}"))'
+    """A table with its types, lengths, defaults, required columns, primary and unique keys."""
+    parts = [part for column in spec.columns for part in _column_ddl(spec.name, column, database)]
+    for column in spec.columns:
+        if column.unique:
+            kind = "PRIMARY KEY" if column.name == spec.key else "UNIQUE"
+            key = _key_ddl(column, database)
+            parts.append(f"CONSTRAINT {spec.name}_{column.name}_key {kind} {key}")
+    return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
+
+
+def _create_tables(transaction: _Transaction, database: Database) -> None:
+    if database.is_derby and not transaction.has_function("code_points"):
+        transaction.run([_DERBY_CODE_POINTS])
+    absent = [spec for spec in STAR_TABLES if not transaction.has_table(spec.name)]
+    transaction.run(table_ddl(spec, database) for spec in absent)
+
+
+def _declare_foreign_keys(transaction: _Transaction, database: Database) -> None:
+    if not transaction.has_foreign_keys(FACT_SALES.name):
+        transaction.run(
+            f"ALTER TABLE {FACT_SALES.name} ADD CONSTRAINT {FACT_SALES.name}_{column.name}_parent"
+            f" FOREIGN KEY {_key_ddl(column, database)} REFERENCES {column.parent}"
+            for column in FACT_SALES.columns
+            if column.parent
+        )
+
+
+def create_star(spark: SparkSession, database: Database) -> None:
+    """Create whatever is absent of the five tables and their constraints, foreign keys included."""
+    with _transaction(spark, database) as transaction:
+        _create_tables(transaction, database)
+        _declare_foreign_keys(transaction, database)
 
 
 def _copy_statement(spec: TableSpec, staged: str, database: Database) -> str:
@@ -196,42 +293,53 @@ def _copy_statement(spec: TableSpec, staged: str, database: Database) -> str:
     return f"INSERT INTO {spec.name} ({names}) SELECT {values} FROM {staged}"
 
 
-def write_star(star: Star, database: Database) -> None:
-    """Replace the five tables of a database, all or none, and create those that are absent.
+@contextmanager
+def _staging_table(rows: DataFrame, spec: TableSpec, database: Database) -> Iterator[str]:
+    """A new table without constraints that holds the rows for the length of a block."""
+    table, typed = f"{spec.name}_{uuid4().hex[:12]}", rows.to(spec.schema)
+    write_jdbc(typed.limit(0), database, table, mode="errorifexists")
+    try:
+        _fill(typed, database, table)
+        yield table
+    finally:
+        with _transaction(rows.sparkSession, database) as transaction:
+            transaction.run([f"DROP TABLE {table}"])
 
-    Spark's tasks fill staging tables in parallel. One transaction inside the database then empties
-    the real tables, facts first, and refills them, facts last. If anything fails, such as a
-    constraint, readers keep the old rows.
-    """
-    spark, suffix = star.facts.sparkSession, uuid4().hex[:12]
-    staged = {spec: f"{spec.name}_{suffix}" for spec in STAR_TABLES}
-    created: list[str] = []
-    with ExitStack() as cleanup:
-        cleanup.callback(_drop_tables, spark, database, created)
-        for spec, table in staged.items():
-            rows = star.table(spec.name).to(spec.schema)
-            write_jdbc(rows.limit(0), database, table, mode="errorifexists")
-            created.append(table)
-            _fill(rows, database, table)
-
-        connection = cleanup.enter_context(closing(_Connection(spark, database)))
-        absent = [spec for spec in STAR_TABLES if not connection.has_table(spec.name)]
-        connection.transact(
-            [
-                *(table_ddl(spec, database) for spec in absent),
-                *(f"DELETE FROM {spec.name}" for spec in reversed(STAR_TABLES)),
-                *(_copy_statement(spec, table, database) for spec, table in staged.items()),
-            ]
-        )
 
+def write_star(
+    star: Star, database: Database, foreign_keys: bool = False, expected_facts: int | None = None
+) -> Decimal:
+    """Replace the five tables of a database, all or none, and return the revenue stored there.
 
-def _drop_tables(spark: SparkSession, database: Database, tables: list[str]) -> None:
-    if tables:
-        with closing(_Connection(spark, database)) as connection:
-            connection.transact(f"DROP TABLE {table}" for table in tables)
+    Spark's tasks fill staging tables in parallel. One transaction inside the database then creates
+    absent tables, empties all five, facts first, and refills them, facts last. With
+    ``foreign_keys`` it declares those too, and from then on facts without a parent are refused.
+
+    Raises ``Refused`` for a broken constraint, or if the database does not end up with the
+    ``expected_facts``, by default as many as the star has. After any failure or interruption,
+    readers keep the old rows.
+    """
+    if expected_facts is None:
+        expected_facts = star.facts.count()
+    with ExitStack() as steps:
+        staged = {
+            spec: steps.enter_context(_staging_table(star.table(spec.name), spec, database))
+            for spec in STAR_TABLES
+        }
+        transaction = steps.enter_context(_transaction(star.facts.sparkSession, database))
+        _create_tables(transaction, database)
+        transaction.run(f"DELETE FROM {spec.name}" for spec in reversed(STAR_TABLES))
+        if foreign_keys:
+            _declare_foreign_keys(transaction, database)
+        transaction.run(_copy_statement(spec, table, database) for spec, table in staged.items())
+        facts, revenue = transaction.fact_totals()
+        if facts != expected_facts:
+            raise Refused(f"the database holds {facts} facts instead of {expected_facts}")
+        log.info("committing %d facts with a revenue of %s", facts, revenue)
+    return revenue
 
 
 def database_star(spark: SparkSession, database: Database) -> Star:
     """The warehouse as a database holds it. Every table is read in ranges of its primary key."""
-    keys = {spec.name: spec.key for spec in STAR_TABLES}
-    return Star(lambda name: jdbc_table(spark, database, name, keys[name]))
+    specs = {spec.name: spec for spec in STAR_TABLES}
+    return Star(lambda name: jdbc_table(spark, database, name, specs[name].key)[specs[name].names])

@@ -1,7 +1,6 @@
 """Catalog tables and a database inside the test's own process."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from salesmart.plans.recovery import differing_tables
@@ -54,11 +53,13 @@ def test_database_enforces_the_declared_schema_and_a_failed_copy_changes_nothing
     defects = {
         "duplicate key": facts.union(facts),
         "cannot accept a NULL": planted(facts, 1, profit=None),
-        "truncation error": planted(facts, 1, order_id="O" * 41),
+        "ORDER_ID_MAX_LENGTH": planted(facts, 1, order_id="O" * 21),
+        "SHIP_MODE_MAX_LENGTH": planted(facts, 1, ship_mode="😀" * 30 + "  "),
+        "truncation error": planted(facts, 1, order_id="O" * 42),
     }
     for message, broken in defects.items():
         star = shop_star.with_tables(dim_date=shop_star.dates.limit(1), fact_sales=broken)
-        with pytest.raises(Py4JJavaError, match=message):
+        with pytest.raises(jdbc.Refused, match=message):
             jdbc.write_star(star, database)
     assert differing_tables(jdbc.database_star(spark, database), shop_star) == []
     assert jdbc.jdbc_table(spark, database, "sys.systables").where("tabletype = 'T'").count() == 5
