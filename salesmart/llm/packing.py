@@ -25,6 +25,7 @@ from salesmart.sources.scratch import materialize
 # A combination of lengths, and the number of bins that hold it.
 Bins = tuple[Counter[int], int]
 
+_PLANS_PER_RULE = 4
 _SLOTS = "length long, first long, last long, uses long, first_sequence long, first_offset long"
 
 
@@ -67,22 +68,24 @@ def split_pieces(
     return map_batches(texts_of(docs), split, schema)
 
 
-def fullest_bin(available: Mapping[int, int], capacity: int, spare_short: bool) -> Counter[int]:
-    """The longest available piece, and the lengths that leave the least slack beside it.
+def fullest_bin(
+    available: Mapping[int, int], capacity: int, spare_short: bool, first: int | None = None
+) -> Counter[int]:
+    """A piece of length ``first``, by default the longest, and those that leave the least slack.
 
     Bit ``s`` of ``sums`` says that the pieces tried so far can add up to ``s``. Of equally full
     combinations, this takes the one with the longest pieces or, to ``spare_short`` ones for later
     bins, the one whose shortest piece is longest.
     """
-    longest = max(available)
-    room = capacity - longest
+    first = first or max(available)
+    room = capacity - first
     sums, tried = 1, []
     for length in sorted(available, reverse=spare_short):
-        for _ in range(min(available[length] - (length == longest), room // length)):
+        for _ in range(min(available[length] - (length == first), room // length)):
             tried.append((length, sums))
             sums |= (sums << length) & ((2 << room) - 1)
 
-    chosen, missing = Counter([longest]), sums.bit_length() - 1
+    chosen, missing = Counter([first]), sums.bit_length() - 1
     for length, sums_without in reversed(tried):
         is_needed = not (sums_without >> missing) & 1
         is_possible = (sums_without << length >> missing) & 1
@@ -92,21 +95,49 @@ def fullest_bin(available: Mapping[int, int], capacity: int, spare_short: bool)
     return chosen
 
 
-def _fill_bins(histogram: Mapping[int, int], capacity: int, spare_short: bool) -> Iterator[Bins]:
+def _fill_bins(
+    histogram: Mapping[int, int], capacity: int, spare_short: bool, urgency: Mapping[int, float]
+) -> Iterator[Bins]:
     available = Counter(histogram)
     while available:
-        combination = fullest_bin(available, capacity, spare_short)
+        first = max(available, key=lambda length: (urgency[length], length))
+        combination = fullest_bin(available, capacity, spare_short, first)
         bins = min(available[length] // uses for length, uses in combination.items())
         available -= {length: uses * bins for length, uses in combination.items()}
         yield combination, bins
 
 
+def _attempts(histogram: Mapping[int, int], capacity: int) -> Iterator[list[Bins]]:
+    """Plans under both rules for ties. The first of each opens every bin with the longest piece.
+
+    Pieces that fit badly together are then left for the last bins, when their partners are gone.
+    So a length gains the slack that it ended up beside, and opens a bin earlier in the next plan.
+    """
+    for spare_short in (False, True):
+        urgency = {length: float(length) for length in histogram}
+        for _ in range(_PLANS_PER_RULE):
+            plan = list(_fill_bins(histogram, capacity, spare_short, urgency))
+            yield plan
+            for combination, bins in plan:
+                slack = capacity - sum(combination.elements())
+                for length, uses in combination.items():
+                    urgency[length] += slack * uses * bins / histogram[length]
+
+
+def _size(plan: list[Bins]) -> int:
+    return sum(bins for _, bins in plan)
+
+
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Bins]:
-    """Fullest bins that use up the histogram, by the rule for ties that needs fewer of them."""
+    """Fullest bins that use up the histogram: the shortest of a few plans, or a perfect one."""
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every length must lie between 1 and {capacity}")
-    plans = (list(_fill_bins(histogram, capacity, spare_short)) for spare_short in (False, True))
-    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+    tokens, plans = sum(length * pieces for length, pieces in histogram.items()), []
+    for plan in _attempts(histogram, capacity):
+        if _size(plan) * capacity - tokens < capacity:
+            return plan
+        plans.append(plan)
+    return min(plans, key=_size)
 
 
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:

@@ -38,6 +38,23 @@ def test_no_combination_with_the_longest_piece_is_fuller(lengths, spare_short):
     assert sum(chosen.elements()) == max(fill for fill in fills if fill <= 20)
 
 
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=9), st.booleans())
+def test_a_bin_is_the_fullest_around_any_first_piece(lengths, spare_short):
+    first, *others = lengths
+    fills = {first + sum(rest) for n in range(len(lengths)) for rest in combinations(others, n)}
+    chosen = fullest_bin(Counter(lengths), 20, spare_short, first)
+    assert first in chosen and chosen <= Counter(lengths)
+    assert sum(chosen.elements()) == max(fill for fill in fills if fill <= 20)
+
+
+def test_pieces_that_fit_badly_together_are_not_left_for_the_end():
+    chance = random.Random(0)
+    lengths = [chance.randint(250, 500) for _ in range(1000)]
+    plan = plan_bins(Counter(lengths), 1024)
+    assert sum(bins for _, bins in plan) * 1024 < 1.05 * sum(lengths)
+    assert plan == plan_bins(Counter(sorted(lengths)), 1024)
+
+
 def test_it_needs_two_bins_where_best_fit_decreasing_needs_three():
     assert sum(bins for _, bins in plan_bins(Counter([5, 4, 4, 3, 2, 2]), 10)) == 2
 
