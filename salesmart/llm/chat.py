@@ -8,6 +8,7 @@ reads exactly like the conversation formatted alone.
 
 Sorting conversations by their turns is the depth-first order. The sort is cut into even slices and
 trees end at a token budget, so an opening that a third of all conversations share is no hot key.
+A conversation whose opening no other has is a tree by itself, and stays out of that sort.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.skew import with_group_values
 from salesmart.llm.tasks import Batches, bounded, map_rows, sliced
 from salesmart.llm.tokens import BATCH_BYTES, Encoder, broadcast_vocabulary, encoder_for
 from salesmart.operators.joins import join_null_safe
@@ -36,6 +38,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _TURN_OVERHEAD = len(TURN_START + TURN_END) + 2
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _MAX_TREE_CONVERSATIONS = 4096
 _TREE = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -125,24 +128,51 @@ def _format_turns(turns: pa.StructArray, encoder: Encoder, trained_role: str) ->
         yield _Turn((role, text), np.concatenate(parts).astype(np.int32), loss)
 
 
-def _conversations(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """One row per conversation with its ordered ``turns``, or per ``part`` of a very long one."""
+def _with_parts(rows: DataFrame, outlines: DataFrame, part_bytes: int) -> DataFrame:
+    """Number the ``part`` of each turn of a very long conversation. It is null in the others."""
+    rows = rows.withColumn("part", F.lit(None).cast("long"))
+    too_long = materialize(outlines.where(F.col("total") > part_bytes).select("conv_id"))
+    if too_long.isEmpty():
+        return rows
+    in_order = OrderedGroups.of(
+        join_null_safe(rows, too_long, ["conv_id"], "left_semi"), ["conv_id"], _TURN_ORDER
+    )
+    summed = in_order.running_sums(end=F.col("bytes")).rows
+    cut = summed.withColumn("part", F.expr(f"(end - bytes) DIV {part_bytes:d}"))
+    return join_null_safe(rows, too_long, ["conv_id"], "left_anti").union(cut[rows.columns])
+
+
+def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """One row per conversation or ``part``, with its ``turns``. Those that open alike are sorted."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     size = F.octet_length("role") + F.octet_length("text") + _TURN_OVERHEAD
-    order = ["unnumbered", "turn", "role", "text"]
     rows = turns.select(
         F.col("conv_id").cast("long"), F.isnull("turn").alias("unnumbered"), "turn", role, text
-    ).withColumns({"bytes": size.cast("long"), "part": F.lit(None).cast("long")})
-
-    totals = rows.groupBy("conv_id").agg(F.sum("bytes").alias("total"))
-    too_long = materialize(totals.where(F.col("total") > part_bytes))
-    if not too_long.isEmpty():
-        their_turns = join_null_safe(rows, too_long, ["conv_id"], "left_semi")
-        summed = OrderedGroups.of(their_turns, ["conv_id"], order).running_sums(end=F.col("bytes"))
-        cut = summed.rows.withColumn("part", F.expr(f"(end - bytes) DIV {part_bytes:d}"))
-        rows = join_null_safe(rows, too_long, ["conv_id"], "left_anti").union(cut[rows.columns])
-    return rows.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list(F.struct(*order))).alias("turns"), F.sum("bytes").alias("bytes")
+    ).withColumns({"bytes": size.cast("long"), "hash": F.xxhash64("role", "text")})
+    opening = F.min(F.struct("unnumbered", "turn", "hash"))["hash"].alias("opening")
+    outlines = materialize(rows.groupBy("conv_id").agg(F.sum("bytes").alias("total"), opening))
+    is_shared = F.col("alike") > 1
+    counted = with_group_values(outlines, ["opening"], "conv_id", is_shared, alike=F.count("*"))
+    sharing = materialize(counted.where(is_shared).select(F.xxhash64("conv_id").alias("key")))
+
+    # The hash skips nulls, so a first part has the key of its conversation. Joining and grouping
+    # by that one key take a single shuffle between them.
+    key = F.xxhash64("conv_id", F.nullif("part", F.lit(0)))
+    keyed = _with_parts(rows.drop("hash"), outlines, part_bytes).withColumn("key", key)
+    own_turns = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+    alone, related = (
+        keyed.join(sharing, "key", how)
+        .groupBy("key", "conv_id", "part")
+        .agg(own_turns, F.sum("bytes").alias("bytes"))
+        for how in ("left_anti", "left_semi")
+    )
+    path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
+    order = ["path", "conv_id", "part"]
+    return alone.union(
+        related.withColumn("path", path)
+        .repartitionByRange(fixed_partitions(turns.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .drop("path")
     )
 
 
@@ -186,14 +216,7 @@ def prefix_trees(
         if tree:
             yield tree.row()
 
-    order = ["path", "conv_id", "part"]
-    depth_first = (
-        _conversations(turns, part_bytes)
-        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text)))
-        .repartitionByRange(fixed_partitions(turns.sparkSession), *order)
-        .sortWithinPartitions(*order)
-    )
-    return map_rows(depth_first, grow, _TREE)
+    return map_rows(_depth_first(turns, part_bytes), grow, _TREE)
 
 
 def _read_path(ids: np.ndarray, loss: np.ndarray, encoder: Encoder) -> dict:

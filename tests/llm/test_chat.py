@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from salesmart.llm.chat import digest_conversations, escape, prefix_trees, read_paths, unescape
 from tests.llm.support import ODD_TEXTS, prose, token_ids, with_clashing_columns
-from tests.support import table
+from tests.support import executed_plan, table
 
 START_ID, END_ID = 50257, 50258
 
@@ -82,6 +82,13 @@ def test_shared_turns_are_stored_once_and_branches_do_not_see_each_other(spark):
     assert not expected and stored < alone / 10
 
 
+def test_trees_are_merged_and_turns_shuffled_once_without_a_broadcast(spread_spark):
+    lone = [(500 + number, 0, "user", f"only once {number}") for number in range(50)]
+    trees = trees_of(spread_spark, BRANCHING + lone)
+    assert 50 < len(trees.collect()) <= 50 + 8
+    assert "ReusedExchange" in executed_plan(trees)
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 5000])
 def test_turns_and_masked_text_are_read_back_exactly(spread_spark, part_bytes):
     paths = read_paths(trees_of(spread_spark, BRANCHING + ODD, part_bytes=part_bytes))
