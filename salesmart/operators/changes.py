@@ -8,11 +8,13 @@ from salesmart.functions.money import total
 from salesmart.operators.joins import splittable
 from salesmart.operators.ordering import first_per_key
 from salesmart.schema import DIM_CUSTOMER, LINE_COLUMNS, LONG
+from salesmart.sources.scratch import materialize
 
 # Row ids are stored in runs, which are hashed into buckets. Each bucket is cut into lanes.
 _ID_BITS_PER_RUN = 18
 _BUCKETS = 4096
 _LANE_BITS = 5
+_COPIES_PER_LANE = 16
 
 
 def change_versions(changes: DataFrame) -> DataFrame:
@@ -22,8 +24,17 @@ def change_versions(changes: DataFrame) -> DataFrame:
 
 
 def original_versions(lines: DataFrame) -> DataFrame:
-    """An extract as versions that any change supersedes, each ``row_id`` once."""
-    return lines.distinct().select(
+    """An extract as versions that any change supersedes, each ``row_id`` once, ``by_lane``.
+
+    The lines are shuffled once, and copies meet in their lane. Only floods of one line, which are
+    found from the ids alone, are thinned out before.
+    """
+    crowded = lines.groupBy("row_id").count().where(F.col("count") > _COPIES_PER_LANE)
+    floods = materialize(crowded.select("row_id"))
+    if not floods.isEmpty():
+        thinned = lines.join(floods, "row_id", "left_semi").distinct()
+        lines = lines.join(floods, "row_id", "left_anti").unionByName(thinned)
+    return first_per_key(by_lane(lines), ["lane", "row_id"], "row_id").select(
         F.lit(None).cast(LONG).alias("change_id"), F.lit(False).alias("deleted"), *LINE_COLUMNS
     )
 

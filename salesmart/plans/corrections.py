@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import month_start
 from salesmart.operators import changes as feed
 from salesmart.sources.releases import Draft, Release, open_release, partition_labels
+from salesmart.sources.scratch import temporary_tables
 
 LINE_VERSIONS = "line_versions"
 MONTHLY_SUMMARY = "monthly_product_summary"
 
 
+@temporary_tables()
 def publish_lines(lines: DataFrame, root: str) -> Release:
     """Store an extract as the table that changes are merged into."""
     draft = open_release(lines.sparkSession, root).draft()
-    versions = feed.by_lane(feed.original_versions(lines)).drop("lane")
+    versions = feed.original_versions(lines)
     draft.replace_parts(LINE_VERSIONS, versions, feed.line_bucket(), clustered=True)
     return draft.publish()
 

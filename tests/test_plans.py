@@ -13,6 +13,7 @@ from salesmart.operators.changes import (
     latest_versions,
     line_bucket,
     merge_versions,
+    original_versions,
 )
 from salesmart.operators.joins import salted_join
 from salesmart.operators.modelling import lookup_region_key, with_version_count
@@ -128,3 +129,15 @@ def test_a_hot_address_is_split_in_the_location_lookup(spread_spark, skewed):
 def test_drill_downs_stay_exact_when_cells_are_too_many_to_list(spark, folder, name, monkeypatch):
     monkeypatch.setattr(rollups, "MAX_LISTED_CELLS", 0)
     assert_matches_sql(QUERIES[name](spark, folder), expected_sql()[name], folder)
+
+
+def test_an_extract_is_shuffled_once_to_store_it_and_floods_are_thinned_first(spark):
+    lines = read_table(spark, data_dir("sf0.001"), "order_lines")
+    stored = original_versions(lines)
+    assert executed_plan(stored).count("Exchange") == 1
+    first = lines.where(F.col("row_id") == lines.first().row_id)
+    flood = first.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(999)))).drop("copy")
+    flooded = original_versions(lines.union(flood))
+    assert "LeftSemi" in executed_plan(flooded)
+    assert Counter(flooded.collect()) == Counter(stored.collect())
+    assert stored.count() == lines.distinct().count()
