@@ -6,7 +6,7 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from salesmart.llm.arrays import binary_column, bounds_of, ranges, unpack
 
@@ -67,7 +67,20 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        """The text of the ids. Those of a byte-level tokenizer are simply looked up and joined."""
+        if self._token_bytes is None:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._token_bytes[ids].tolist()).decode(errors="replace")
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        if not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            return None
+        byte_of, table = _byte_alphabet(), np.full(self.size, b"", object)
+        for token, number in self.tokenizer.get_vocab().items():
+            values = [*map(byte_of.get, token)]
+            table[number] = token.encode() if None in values else bytes(values)
+        return table
 
     def _entries_of(self, distinct: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, after encoding those that are new."""
@@ -99,6 +112,13 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _byte_alphabet() -> dict[str, int]:
+    """Byte-level vocabularies write a visible Latin-1 byte as itself, and others from U+0100 on."""
+    visible = [byte for byte in range(0x21, 256) if chr(byte).isprintable()]
+    others = enumerate(sorted(set(range(256)).difference(visible)), start=256)
+    return {chr(byte): byte for byte in visible} | {chr(code): byte for code, byte in others}
+
+
 def _stops_at_word_ends(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (

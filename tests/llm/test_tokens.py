@@ -1,5 +1,6 @@
 """Encoding word by word gives the ids that the tokenizer gives whole texts."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -35,5 +36,12 @@ def test_forgetting_words_changes_nothing(encoder, monkeypatch):
         assert_same_ids(encoder, [prose(seed, 5000), *ODD_TEXTS])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_id_decodes_as_the_tokenizer_decodes_it(name):
+    encoder = tokens.Encoder(tokenizer(name).to_str())
+    ids = np.random.default_rng(0).permutation(encoder.size)
+    assert encoder.decode(ids) == encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     assert_same_ids(tokens.Encoder(tokenizer("word_bpe_49k.json").to_str()), ODD_TEXTS)
