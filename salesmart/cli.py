@@ -72,8 +72,14 @@ def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _warn_of_forgetful_catalog(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("Spark's catalog is in memory; configure a metastore to keep the views")
+
+
 def _name_outputs(spark: SparkSession, args: Namespace) -> None:
     if args.catalog:
+        _warn_of_forgetful_catalog(spark)
         releases.open_release(spark, args.output).create_views(args.catalog)
 
 
@@ -142,6 +148,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Bring all reports, the dashboard and its cube up to date under their fixed names."""
+    _warn_of_forgetful_catalog(spark)
     serving.serve_reports(_open_star(spark, args.warehouse), args.output, args.database)
     _show(serving.served_totals(spark, args.database), args)
 
