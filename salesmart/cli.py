@@ -172,7 +172,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
         create_star_schema(spark, args.catalog)
         refresh_tables(star, args.catalog)
     else:
-        jdbc.write_star(star, jdbc.Database.from_settings(spark.conf.getAll), args.foreign_keys)
+        jdbc.write_star(star, jdbc.Database.from_settings(spark.conf.getAll), args.strict)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -233,7 +233,7 @@ def _parser() -> ArgumentParser:
     add(sql, "warehouse", "file")
     target = add(export, "warehouse").add_mutually_exclusive_group()
     target.add_argument("--catalog", metavar="DATABASE")
-    flag(target, "--foreign-keys", "let the JDBC database refuse facts without a parent")
+    flag(target, "--strict", "let the JDBC database enforce the foreign and unique keys too")
     add(repair, "warehouse").add_argument("--staged", help="Parquet files of further facts")
     add(serve, "warehouse", "output").add_argument("database", help="where the views are kept")
     add(compact, "root")

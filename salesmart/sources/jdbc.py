@@ -247,14 +247,20 @@ def _column_ddl(table: str, column: ColumnSpec, database: Database) -> Iterator[
 
 
 def table_ddl(spec: TableSpec, database: Database) -> str:
-    """A table with its types, lengths, defaults, required columns, primary and unique keys."""
+    """A table with its types, lengths, defaults, required columns and primary key."""
     parts = [part for column in spec.columns for part in _column_ddl(spec.name, column, database)]
-    for column in spec.columns:
+    key = _key_ddl(spec.columns[0], database)
+    return f"CREATE TABLE {spec.name} ({', '.join(parts)}, PRIMARY KEY {key})"
+
+
+def _further_keys_ddl(spec: TableSpec, database: Database) -> Iterator[str]:
+    for column in spec.columns[1:]:
+        add = f"ALTER TABLE {spec.name} ADD CONSTRAINT {spec.name}_{column.name}"
+        key = _key_ddl(column, database)
         if column.unique:
-            kind = "PRIMARY KEY" if column.name == spec.key else "UNIQUE"
-            key = _key_ddl(column, database)
-            parts.append(f"CONSTRAINT {spec.name}_{column.name}_key {kind} {key}")
-    return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
+            yield f"{add}_key UNIQUE {key}"
+        if column.parent:
+            yield f"{add}_parent FOREIGN KEY {key} REFERENCES {column.parent}"
 
 
 def _create_tables(transaction: _Transaction, database: Database) -> None:
@@ -264,21 +270,18 @@ def _create_tables(transaction: _Transaction, database: Database) -> None:
     transaction.run(table_ddl(spec, database) for spec in absent)
 
 
-def _declare_foreign_keys(transaction: _Transaction, database: Database) -> None:
+def _declare_further_keys(transaction: _Transaction, database: Database) -> None:
+    """Add the unique and the foreign keys, which are only ever declared together."""
     if not transaction.has_foreign_keys(FACT_SALES.name):
-        transaction.run(
-            f"ALTER TABLE {FACT_SALES.name} ADD CONSTRAINT {FACT_SALES.name}_{column.name}_parent"
-            f" FOREIGN KEY {_key_ddl(column, database)} REFERENCES {column.parent}"
-            for column in FACT_SALES.columns
-            if column.parent
-        )
+        for spec in STAR_TABLES:
+            transaction.run(_further_keys_ddl(spec, database))
 
 
 def create_star(spark: SparkSession, database: Database) -> None:
-    """Create whatever is absent of the five tables and their constraints, foreign keys included."""
+    """Create whatever is absent of the five tables and all their declared constraints."""
     with _transaction(spark, database) as transaction:
         _create_tables(transaction, database)
-        _declare_foreign_keys(transaction, database)
+        _declare_further_keys(transaction, database)
 
 
 def _copy_statement(spec: TableSpec, staged: str, database: Database) -> str:
@@ -307,13 +310,13 @@ def _staging_table(rows: DataFrame, spec: TableSpec, database: Database) -> Iter
 
 
 def write_star(
-    star: Star, database: Database, foreign_keys: bool = False, expected_facts: int | None = None
+    star: Star, database: Database, strict: bool = False, expected_facts: int | None = None
 ) -> Decimal:
     """Replace the five tables of a database, all or none, and return the revenue stored there.
 
     Spark's tasks fill staging tables in parallel. One transaction inside the database then creates
-    absent tables, empties all five, facts first, and refills them, facts last. With
-    ``foreign_keys`` it declares those too, and from then on facts without a parent are refused.
+    absent tables, empties all five, facts first, and refills them, facts last. ``strict`` also
+    declares the foreign and unique keys, so orphans and repeated days are refused from then on.
 
     Raises ``Refused`` for a broken constraint, or if the database does not end up with the
     ``expected_facts``, by default as many as the star has. After any failure or interruption,
@@ -329,8 +332,8 @@ def write_star(
         transaction = steps.enter_context(_transaction(star.facts.sparkSession, database))
         _create_tables(transaction, database)
         transaction.run(f"DELETE FROM {spec.name}" for spec in reversed(STAR_TABLES))
-        if foreign_keys:
-            _declare_foreign_keys(transaction, database)
+        if strict:
+            _declare_further_keys(transaction, database)
         transaction.run(_copy_statement(spec, table, database) for spec, table in staged.items())
         facts, revenue = transaction.fact_totals()
         if facts != expected_facts:
