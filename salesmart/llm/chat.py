@@ -143,7 +143,7 @@ def _with_parts(rows: DataFrame, outlines: DataFrame, part_bytes: int) -> DataFr
 
 
 def _depth_first(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """One row per conversation or ``part``, with its ``turns``. Those that open alike are sorted."""
+    """A row of ``turns`` per conversation or ``part``. Those that open alike are sorted."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     size = F.octet_length("role") + F.octet_length("text") + _TURN_OVERHEAD
     rows = turns.select(
