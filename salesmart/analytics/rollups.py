@@ -1,15 +1,17 @@
 """Drill-downs along the hierarchies, and the cube behind dashboard filters."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import percent
-from salesmart.operators.joins import join_null_safe, salted_join
+from salesmart.operators.joins import join_null_safe, salted_join, union_all
 from salesmart.operators.reports import measured_facts, money_totals
 from salesmart.schema import FOREIGN_KEYS, Star
+from salesmart.session import fixed_partitions
 from salesmart.sources.scratch import materialize
 
 GEOGRAPHY = ("country", "region", "state", "city", "postal_code")
@@ -18,6 +20,9 @@ DASHBOARD_FILTERS = ("year", "region", "category", "segment")
 
 # This many cells can be broadcast, and one value's list of them stays below a megabyte.
 MAX_LISTED_CELLS = 100_000
+# With a bit for each of this many result rows, one value's marks take 128 bytes.
+MAX_MARKED_NODES = 1024
+_WORD_BITS = 64
 
 
 def _merge_alike(visits: DataFrame) -> DataFrame:
@@ -27,7 +32,7 @@ def _merge_alike(visits: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
         .groupBy("counted", "cells")
         .agg(F.min("value").alias("value"), F.count("*").alias("weight"))
-        .repartition("value")
+        .repartition(fixed_partitions(visits.sparkSession), "value")
         .select("counted", "value", "weight", F.explode("cells").alias("cell"))
     )
 
@@ -41,6 +46,43 @@ def _per_grouping(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFr
     return rows
 
 
+def _count_marks(marked: DataFrame, column: str, words: Sequence[str]) -> DataFrame:
+    """Per ``bit`` of the ``words``, its ``weight``: the distinct values of a column that set it."""
+    places = F.explode(F.lit(list(range(_WORD_BITS))))
+    return (
+        marked.groupBy(column)
+        .agg(*(F.bit_or(word).alias(word) for word in words))
+        .select(F.posexplode(F.array(*words)).alias("word", "marks"))
+        .where(F.col("marks") != 0)
+        .groupBy("word", "marks")
+        .count()
+        .withColumn("place", places)
+        .where(F.getbit("marks", "place") == 1)
+        .groupBy((F.col("word") * _WORD_BITS + F.col("place")).alias("bit"))
+        .agg(F.lit(column).alias("counted"), F.sum("count").alias("weight"))
+    )
+
+
+def _seen_by_marks(
+    visits: DataFrame, members: DataFrame, node: Sequence[str], counted: Sequence[str], nodes: int
+) -> DataFrame:
+    """Count the values of a few ``nodes``, or result rows, without repeating any per grouping.
+
+    Each node gets a bit, a cell has the bits of its nodes, and a value those of all its cells.
+    """
+    bit = F.col("bit")
+    members = members.withColumn("bit", F.dense_rank().over(Window.orderBy(*node)) - 1)
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit % _WORD_BITS)
+    words = {
+        f"word_{word}": F.bit_or(F.when(F.floor(bit / _WORD_BITS) == word, mark).otherwise(0))
+        for word in range(max(math.ceil(nodes / _WORD_BITS), 1))
+    }
+    marks = members.groupBy("cell").agg(*(bits.alias(name) for name, bits in words.items()))
+    marked = visits.join(F.broadcast(marks), "cell")
+    seen = union_all(_count_marks(marked, column, list(words)) for column in counted)
+    return seen.join(F.broadcast(members.select(*node, bit).distinct()), "bit")
+
+
 def totals_per_grouping(
     facts: DataFrame,
     cell_key: Sequence[str],
@@ -55,31 +97,34 @@ def totals_per_grouping(
     Grouped columns outside the key come from ``attributes``, and cells without a row there drop out.
 
     Sums roll up from the cells. Distinct counts do not, and ``cube`` would shuffle every order
-    once per grouping. But most orders lie in the same few cells as many others, so they are
-    merged first, if the cells are few enough to list. Otherwise all values are expanded.
+    once per grouping. If the result has few rows, each order marks its own with bits instead.
+    Beyond that, orders that lie in the same cells are merged first, if the cells are few enough
+    to list. Otherwise all values are expanded.
     """
     columns = list(dict.fromkeys(column for grouping in groupings for column in grouping))
     cells = facts.groupBy(*cell_key).agg(*money_totals())
     if attributes is not None:
         cells = cells.join(attributes, list(cell_key))
     cells = materialize(cells.withColumn("cell", F.monotonically_increasing_id()))
-    visits = (
-        facts.join(cells.select(*cell_key, "cell"), list(cell_key))
-        .unpivot("cell", list(distinct.values()), "counted", "value")
-        .withColumn("weight", F.lit(1))
-    )
-    if cells.count() <= MAX_LISTED_CELLS:
-        visits = _merge_alike(visits).join(F.broadcast(cells), "cell")
+    visits = facts.join(cells.select(*cell_key, "cell"), list(cell_key))
+    node, counted = ["grouping", *columns], list(distinct.values())
+    members = _per_grouping(cells, groupings)
+    nodes, can_list = members.select(*node).distinct().count(), cells.count() <= MAX_LISTED_CELLS
+    if can_list and nodes <= MAX_MARKED_NODES:
+        seen = _seen_by_marks(visits, members, node, counted, nodes)
     else:
-        visits = visits.join(cells, "cell")
+        visits = visits.unpivot("cell", counted, "counted", "value").withColumn("weight", F.lit(1))
+        if can_list:
+            visits = _merge_alike(visits).join(F.broadcast(cells), "cell")
+        else:
+            visits = visits.join(cells, "cell")
+        seen = _per_grouping(visits, groupings)[[*node, "counted", "value", "weight"]].distinct()
 
-    node = ["grouping", *columns]
-    seen = _per_grouping(visits, groupings).select(*node, "counted", "value", "weight").distinct()
     counts = (
         F.sum(F.when(F.col("counted") == column, F.col("weight"))).alias(name)
         for name, column in distinct.items()
     )
-    both = _per_grouping(cells, groupings).unionByName(seen, allowMissingColumns=True)
+    both = members.unionByName(seen, allowMissingColumns=True)
     return both.groupBy(*node).agg(*money_totals(), *counts)
 
 
@@ -94,13 +139,15 @@ def geography_rollup(star: Star) -> DataFrame:
 def dashboard_cube(star: Star) -> DataFrame:
     """Headline figures for every combination of the dashboard's filters; null means all."""
     measured = measured_facts(star).select("order_id", *FOREIGN_KEYS, "revenue", "profit")
-    facts = materialize(
-        salted_join(measured, star.customers, "customer_id")
-        .join(star.dates, "date_id")
+    described = (
+        measured.join(star.dates, "date_id")
         .join(star.regions, "region_id")
         .join(star.products, "product_id")
-        .select(*DASHBOARD_FILTERS, "order_id", "customer_id", "revenue", "profit")
+        .select("year", "region", "category", "order_id", "customer_id", "revenue", "profit")
     )
+    # Customers come last: if that join shuffles, it brings the lines of most orders together.
+    segments = star.customers.select("customer_id", "segment")
+    facts = materialize(salted_join(described, segments, "customer_id", source=star.facts))
     subsets = [
         subset
         for size in range(len(DASHBOARD_FILTERS) + 1)

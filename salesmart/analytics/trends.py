@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import AMOUNT, MONEY, growth_pct, money_sum, ratio, total
+from salesmart.operators.joins import salted_join
 from salesmart.schema import Star
 
 
@@ -21,11 +22,13 @@ def seasonality_index(star: Star) -> DataFrame:
     category = Window.partitionBy("category")
     revenue, periods = F.col("revenue"), F.col("periods")
     usual_month = F.sum(revenue).over(category).cast("double") / F.sum(periods).over(category)
+    # Most products sell once or twice in a month, so summing them first would save no shuffle.
+    sales = star.facts.select("product_id", "date_id", "sales_amount")
     return (
-        revenue_per_period(star, "product_id", "year", "month")
-        .join(star.products, "product_id")
+        salted_join(sales, star.products.select("product_id", "category"), "product_id")
+        .join(star.dates, "date_id")
         .groupBy("category", "month")
-        .agg(F.count_distinct("year").alias("periods"), F.sum(revenue).alias("revenue"))
+        .agg(F.count_distinct("year").alias("periods"), money_sum("sales_amount").alias("revenue"))
         .select(
             "category",
             "month",

@@ -23,15 +23,18 @@ def _will_broadcast(table: DataFrame) -> bool:
     return size <= limit
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join in which no key of ``rows`` fills more than its share of a task.
 
     Unless Spark finds ``table`` small enough to broadcast, the keys are counted first. The rows of
-    a hot key are dealt over all tasks, and each task gets that key's rows of the table.
+    a hot key are dealt over all tasks, and each task gets that key's rows of the table. If ``rows``
+    are costly to compute twice, give the stored ``source`` of their keys to be counted instead.
     """
     if _will_broadcast(table):
         return rows.join(table, key, how)
-    tasks, counts = fixed_partitions(rows.sparkSession), rows.groupBy(key).count()
+    tasks, counts = fixed_partitions(rows.sparkSession), (source or rows).groupBy(key).count()
     crowded = counts.where(F.col("count") * tasks > counts.agg(F.sum("count")).scalar())
     hottest = [value for value, _ in crowded.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
     salts = F.when(F.isnull(key) | F.col(key).isin(hottest), tasks).otherwise(1)

@@ -38,8 +38,12 @@ def _revenue_over_time(star: Star, *period: str) -> DataFrame:
 
 
 def global_kpis(star: Star) -> DataFrame:
-    """Total revenue, total profit and the number of orders."""
-    return measured_facts(star).agg(*money_totals(), F.count_distinct("order_id").alias("orders"))
+    """Total revenue, total profit and the number of orders.
+
+    The orders are counted apart, so that only their ids are shuffled and no sums with them.
+    """
+    orders = star.facts.agg(F.count_distinct("order_id")).scalar()
+    return measured_facts(star).agg(*money_totals()).withColumn("orders", orders)
 
 
 def region_category_totals(star: Star) -> DataFrame:
@@ -96,7 +100,7 @@ def basket_by_segment(star: Star) -> DataFrame:
     revenue = F.sum("sales_amount")
     orders = star.facts.select("customer_id", "order_id", "sales_amount")
     return (
-        salted_join(orders, star.customers, "customer_id")
+        salted_join(orders, star.customers.select("customer_id", "segment"), "customer_id")
         .groupBy("segment")
         .agg(
             ratio(revenue, F.count("*")).alias("avg_line_amount"),

@@ -37,17 +37,15 @@ def add_extract(lines: DataFrame, root: str) -> Release:
     keys continue from the highest, and the additions to all five tables appear together.
     """
     release = create_warehouse(lines.sparkSession, root)
-    orders = materialize(lines.groupBy("order_id", storable().alias("storable")).count())
-    (left_out,) = orders.where(~F.col("storable")).agg(F.sum("count")).first()
-    if left_out:
+    pending = materialize(_pending_lines(lines, release.star))
+    counts = dict(pending.groupBy("storable").count().collect())
+    if left_out := counts.get(False):
         log.warning("%d lines break a declared constraint and are left out", left_out)
-    offered = orders.where("storable").select("order_id")
-    loaded = materialize(_loaded_orders(offered, release.star))
-    if loaded.count() == offered.count():
+    if not counts.get(True):
         log.info("no new orders")
         return release
 
-    new_lines = materialize(lines.where(storable()).join(loaded, "order_id", "left_anti"))
+    new_lines = pending.where("storable").drop("storable")
     figures = table_figures(release.star).select("table_name", "max_key").collect()
     highest = {table: key or 0 for table, key in figures}
     draft = release.draft()
@@ -59,6 +57,13 @@ def add_extract(lines: DataFrame, root: str) -> Release:
     return draft.publish()
 
 
+def _pending_lines(lines: DataFrame, star: Star) -> DataFrame:
+    """The lines of new orders, and all that are not ``storable``. Each line is judged once."""
+    loaded = materialize(_loaded_orders(lines.select("order_id").distinct(), star))
+    settled = (F.col("order_id") == F.col("loaded_id")) & F.col("storable")
+    return lines.withColumn("storable", storable()).join(loaded.toDF("loaded_id"), settled, "anti")
+
+
 def _loaded_orders(offered: DataFrame, star: Star) -> DataFrame:
     """Spark filters the facts by a small extract's orders first, and shuffles none of the rest."""
     return star.facts.select("order_id").distinct().join(offered, "order_id", "left_semi")

@@ -11,6 +11,7 @@ from salesmart.operators.reports import REPORTS
 from salesmart.plans.dashboard import CUBE, visuals_of_reports
 from salesmart.plans.reporting import build_reports, fact_sums, output_totals
 from salesmart.schema import Star
+from salesmart.session import run_together
 from salesmart.sources.releases import Release, open_release
 from salesmart.sources.scratch import temporary_tables
 
@@ -24,11 +25,20 @@ def serve_reports(star: Star, root: str, database: str) -> Release:
 
     The views move only when every output is written, so a failed run leaves the earlier ones in
     place. The dashboard takes its figures from the written reports instead of computing them again.
+    The cube needs neither, so it is built beside them.
     """
-    draft, sums = open_release(star.facts.sparkSession, root).draft(), fact_sums(star)
-    draft.replace({**build_reports(star, sums=sums), CUBE: dashboard_cube(star)})
-    written = {name: draft.read(name) for name in REPORTS}
-    draft.replace({FIGURES: visuals_of_reports(written, star, sums).hint("rebalance")})
+    draft = open_release(star.facts.sparkSession, root).draft()
+
+    def write_cube() -> None:
+        draft.replace({CUBE: dashboard_cube(star)})
+
+    def write_reports_and_figures() -> None:
+        sums = fact_sums(star)
+        draft.replace(build_reports(star, sums=sums))
+        written = {name: draft.read(name) for name in REPORTS}
+        draft.replace({FIGURES: visuals_of_reports(written, star, sums).hint("rebalance")})
+
+    run_together(draft.spark, [write_cube, write_reports_and_figures])
     release = draft.publish()
     release.create_views(database)
     return release

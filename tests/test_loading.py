@@ -97,6 +97,13 @@ def test_an_increment_continues_the_keys_and_skips_known_orders(spark, filled):
     assert incremental.add_extract(frame(spark, lines), filled.root) == after
 
 
+def test_faulty_lines_are_reported_even_if_their_order_is_loaded(spark, filled, caplog):
+    known = filled.star.facts.first().order_id
+    lines = [line(1, order_id=known), line(2, order_id=known, city=None), line(3, order_id=None)]
+    assert incremental.add_extract(frame(spark, lines), filled.root) == filled
+    assert "2 lines break a declared constraint" in caplog.text
+
+
 def test_merging_customers_twice_changes_nothing_more(spark, filled):
     lines = frame(spark, [line(2, segment="Home Office"), line(1), line(3, customer_id="C-7")])
     first, second = (

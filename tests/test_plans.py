@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.analytics import rollups
+from salesmart.analytics.trends import seasonality_index
 from salesmart.operators.changes import (
     by_lane,
     change_versions,
@@ -17,6 +18,7 @@ from salesmart.operators.changes import (
 )
 from salesmart.operators.joins import salted_join
 from salesmart.operators.modelling import lookup_region_key, with_version_count
+from salesmart.operators.reports import global_kpis
 from salesmart.queries import expected_sql, named_queries
 from salesmart.schema import ADDRESS
 from salesmart.session import settings
@@ -131,6 +133,29 @@ def test_drill_downs_stay_exact_when_cells_are_too_many_to_list(spark, folder, n
     assert_matches_sql(QUERIES[name](spark, folder), expected_sql()[name], folder)
 
 
+@pytest.mark.parametrize("name", ["dashboard_cube", "geography_rollup"])
+def test_drill_downs_stay_exact_when_nodes_are_too_many_to_mark(spark, folder, name, monkeypatch):
+    monkeypatch.setattr(rollups, "MAX_MARKED_NODES", 0)
+    assert_matches_sql(QUERIES[name](spark, folder), expected_sql()[name], folder)
+
+
+def test_a_small_cube_counts_exactly_without_listing_the_cells_of_each_value(spark):
+    facts = spark.range(900).selectExpr(
+        "id % 11 AS a", "id % 13 AS b", "string(id div 4) AS value", "1 AS revenue", "0 AS profit"
+    )
+    groupings = [(), ("a",), ("b",), ("a", "b")]
+    cube = rollups.totals_per_grouping(facts, ["a", "b"], groupings, {"values": "value"})
+    counts = cube.select("a", "b", "values")
+    expected = facts.cube("a", "b").agg(F.count_distinct("value"))
+    assert Counter(counts.collect()) == Counter(expected.collect())
+    assert "collect_set" not in executed_plan(counts)
+
+
+def test_reports_keep_no_sums_per_order_or_per_product_and_month(shop_star):
+    for report, key in ((global_kpis, "order_id"), (seasonality_index, "product_id")):
+        assert not re.search(rf"keys=\[{key}#.*partial_sum", executed_plan(report(shop_star)))
+
+
 def test_an_extract_is_shuffled_once_to_store_it_and_floods_are_thinned_first(spark):
     lines = read_table(spark, data_dir("sf0.001"), "order_lines")
     stored = original_versions(lines)
