@@ -1,13 +1,15 @@
 """Products to offer next: association rules from everyone's baskets, on top of popularity."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.analytics.baskets import Baskets, frequent_pairs
-from salesmart.operators.joins import salted_join, splittable
+from salesmart.operators.joins import salted_join
 from salesmart.operators.ordering import first_n_per_key, surrogate_keys
+from salesmart.session import fixed_partitions
 from salesmart.sources.scratch import materialize
 
 # Added to a rule's base, so that a rule from few orders counts for less.
@@ -15,6 +17,8 @@ _SHRINKAGE_ORDERS = 10
 # How much of a customer's buying is put down to popularity rather than to taste.
 _POPULARITY_WEIGHT = 0.5
 _RANKS_PER_ROW = 1024
+# Summing and ranking this many candidates takes a task about 200 MB.
+CANDIDATES_PER_TASK = 500_000
 
 
 def association_rules(baskets: Baskets, min_orders: int, min_confidence: float) -> DataFrame:
@@ -36,20 +40,29 @@ def association_rules(baskets: Baskets, min_orders: int, min_confidence: float)
     )
 
 
-def _popular_candidates(customers: DataFrame, products: DataFrame, n: int) -> DataFrame:
+def _scoring_tasks(customers: DataFrame, products: DataFrame, rules: DataFrame, n: int) -> int:
+    """Enough tasks for all candidates: by a rule, by popularity, and those already bought."""
+    by_rule = rules.join(products.select(F.col("product_id").alias("bought"), "buyers"), "bought")
+    sizes = by_rule.select("buyers").union(customers.select(2 * F.col("owned") + n)).toDF("rows")
+    (candidates,) = sizes.agg(F.zeroifnull(F.sum("rows"))).first()
+    return max(fixed_partitions(rules.sparkSession), math.ceil(candidates / CANDIDATES_PER_TASK))
+
+
+def _popular_candidates(customers: DataFrame, products: DataFrame, n: int, tasks: int) -> DataFrame:
     """The ``owned + n`` most popular products of each customer, which include ``n`` new ones.
 
     No product further down can score higher without a rule, so the ranking stays exact. A
-    customer who owns much of the catalogue has their ranks listed by many tasks.
+    customer who owns much of the catalogue has their ranks listed by many tasks. Their number is
+    fixed, because Spark would choose it by the few customers rather than by their many ranks.
     """
     first, depth = F.col("first"), F.col("owned") + n
     ranks = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))
     wanted = (
         customers.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition("customer_id", first)
+        .repartition(tasks, "customer_id", first)
         .select("customer_id", F.explode(ranks).alias("rank"))
     )
-    return salted_join(wanted, products, "rank").select("customer_id", "product_id")
+    return salted_join(wanted, products.select("rank", "product_id", "sold"), "rank").drop("rank")
 
 
 def product_recommendations(
@@ -63,28 +76,35 @@ def product_recommendations(
     key = ["customer_id", "product_id"]
     history = lines.dropna(subset=key).where(F.col("order_date") < cutoff)
     purchases = materialize(history.groupBy(*key).agg(F.count_distinct("row_id").alias("lines")))
-    customers = purchases.groupBy("customer_id").agg(
-        F.count("*").alias("owned"), F.sum("lines").alias("activity")
+    habits = [F.count("*").alias("owned"), F.sum("lines").alias("activity")]
+    customers = materialize(purchases.groupBy("customer_id").agg(*habits))
+    sold = purchases.groupBy("product_id").agg(
+        F.count("*").alias("buyers"), F.sum("lines").alias("sold")
     )
-    sold = purchases.groupBy("product_id").agg(F.sum("lines").alias("sold"))
     products = materialize(surrogate_keys(sold, "rank", [F.desc("sold"), "product_id"]))
     rules = materialize(association_rules(Baskets.of(history), min_orders, min_confidence))
+    tasks = _scoring_tasks(customers, products, rules, n)
 
     taste = F.col("lines") / F.col("activity")
     by_rule = (
-        purchases.join(splittable(customers), "customer_id")
+        purchases.join(customers, "customer_id")
         .withColumnRenamed("product_id", "bought")
-        .join(rules, "bought")
-        .select(*key, (taste * F.col("weight")).alias("affinity"))
+        .join(rules.join(products, "product_id"), "bought")
+        .select(*key, "sold", (taste * F.col("weight")).alias("affinity"))
     )
+    popular = _popular_candidates(customers, products, n, tasks)
     popularity = F.col("sold") / products.agg(F.sum("sold")).scalar()
     score = F.zeroifnull("affinity") + _POPULARITY_WEIGHT * popularity
+    # Candidates are dealt out before they are summed, so no task holds all those that it lists.
+    # They bring ``sold`` along, as a later join would gather a best seller's in one task.
     scored = (
-        by_rule.unionByName(_popular_candidates(customers, products, n), allowMissingColumns=True)
+        by_rule.unionByName(popular, allowMissingColumns=True)
+        .unionByName(purchases.select(*key, F.lit(True).alias("has")), allowMissingColumns=True)
+        .repartition(tasks, *key)
         .groupBy(*key)
-        .agg(F.sum("affinity").alias("affinity"))
-        .join(purchases, key, "left_anti")
-        .join(products, "product_id")
+        .agg(F.sum("affinity"), F.max("sold"), F.bool_or("has"))
+        .toDF(*key, "affinity", "sold", "has")
+        .where(F.isnull("has"))
         .select(*key, score.cast("float").alias("score"))
     )
     best = first_n_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], n)

@@ -1,5 +1,6 @@
 """The models against simple rivals on held-out lines, and proof that they do not see those."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import islice
@@ -9,13 +10,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.models import recommendations
 from salesmart.models.churn import churn_scores
 from salesmart.models.clusters import BEHAVIOUR, cluster_centres, customer_clusters
 from salesmart.models.forecast import revenue_forecast
 from salesmart.models.losses import loss_classifier
 from salesmart.models.recommendations import product_recommendations
 from salesmart.sources.tables import read_table
-from tests.support import assert_same_rows, data_dir, exact, frame, line, texts
+from tests.support import assert_same_rows, data_dir, exact, executed_plan, frame, line, texts
 
 CUTOFF = date(2025, 1, 1)
 
@@ -142,6 +144,23 @@ def test_recommendations_are_new_and_beat_the_best_sellers(lines, known):
     assert hits > rival_hits
 
 
+def test_more_candidates_are_listed_and_scored_by_more_tasks(spark, monkeypatch):
+    baskets = [["P-1", "P-2"]] * 3 + [["P-1"]] + [["P-3"]] * 4 + [["P-4"]] * 2
+    items = [(owner, product) for owner, basket in enumerate(baskets) for product in basket]
+    rows = [
+        line(row_id, order_id=f"O-{owner}", customer_id=f"C-{owner}", product_id=product)
+        for row_id, (owner, product) in enumerate(items)
+    ]
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 2, raising=False)
+    offers = product_recommendations(frame(spark, rows), CUTOFF, n=1)
+    # The rule from P-1 to P-2 outweighs the popularity of P-3 for the one who has only P-1.
+    best = ["P-3"] * 3 + ["P-2"] + ["P-1"] * 6
+    assert sorted(texts(offers)) == [(f"C-{owner}", 1, offer) for owner, offer in enumerate(best)]
+    # 7 candidates by a rule, 23 by popularity and 13 purchases make 22 tasks.
+    dealt = re.findall(r"customer_id#\d+, (\w+)#\w+, 22\), REPARTITION", executed_plan(offers))
+    assert set(dealt) == {"first", "product_id"}
+
+
 @pytest.mark.parametrize(
     ("model", "key", "prediction"),
     [
