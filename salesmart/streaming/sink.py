stream_quick_corrections: stop state stores from reserving disk

Symptom: A feed of about 2,500 changes took over 0.3 GB of local disk and was stopped at its disk limit.
Evidence: RocksDB preallocates files for every partition of every store at each start; the run had shuffled only 1 MB.
Fix: Streaming jobs turn preallocation off, unless the session sets it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1738 -> 1618 s, shuffle 1.02 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.66 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6762 -> 2733 s, shuffle 6.00 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.87 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1765 -> 1547 s, shuffle 1.02 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.66 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition of every store reserves megabytes of disk at each start.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _SETTINGS_LOCK = Lock()

@@ -124,6 +124,15 @@ def test_the_corrections_of_one_line_are_paired_by_several_tasks(deliver):
     assert tasks.agg(F.count("*"), F.count_distinct("task")).first() == (200, 2)
 
 
+def test_state_stores_reserve_no_disk_ahead_of_their_rows(spark, tmp_path, root):
+    inbox = str(tmp_path / "inbox")
+    frame(spark, [change(1, "insert", 1)], LINE_CHANGES).write.parquet(inbox)
+    query = intake.gate_changes(read_inbox(spark, inbox), root)
+    query.awaitTermination()
+    used = query._jsq.streamingQuery().lastExecution().sparkSession().conf()
+    assert used.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "true") == "false"
+
+
 def test_a_stream_carries_on_after_its_tables_were_compacted(spark, deliver, root):
     deliver(intake.gate_changes, change(1, "insert", 1))
     scattered = deliver(intake.gate_changes, change(2, "insert", 2))
