stream_quick_corrections: copy inserts only to lanes with a correction

Symptom: Pairing 256,250 changes took 107.6 CPU seconds, 6,879 per GB.
Evidence: The streaming join took 94 of 106 JVM seconds. It stored every insert 16 times, for 2 days and 8 salts: 3.1 million rows for 28,200 pairs.
Fix: Inserts first meet the distinct (line, day, salt) lanes that hold a correction and are copied only there, so busy lines are still spread. Progress saved by the old plan is refused; replay the inbox into a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1738 -> 1618 s, shuffle 1.02 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.66 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6762 -> 2733 s, shuffle 6.00 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.87 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1765 -> 1547 s, shuffle 1.02 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.66 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -50,12 +50,12 @@ def inbox_file_id() -> Column:
     return F.xxhash64("file_path")
 
 
-def once_each(changes: DataFrame, *columns: Column | str) -> DataFrame:
-    """``change_id`` and the given columns of each change, without its redeliveries.
+def thinned(changes: DataFrame, *columns: Column | str) -> DataFrame:
+    """``change_id`` and the given columns of each change, at most once per Arrow batch.
 
     A streaming ``dropDuplicates`` does not combine before its shuffle, so a till that resends one
     change endlessly would swamp a task. Spark has no stateless operator that could do it instead,
-    so each Arrow batch is thinned out first. Only one store then remembers the changes.
+    so each Arrow batch is thinned out first.
     """
 
     def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +63,15 @@ def once_each(changes: DataFrame, *columns: Column | str) -> DataFrame:
             yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
 
     chosen = changes.select("change_id", *columns)
-    return chosen.mapInArrow(first_deliveries, chosen.schema).dropDuplicates(["change_id"])
+    return chosen.mapInArrow(first_deliveries, chosen.schema)
+
+
+def once_each(changes: DataFrame, *columns: Column | str) -> DataFrame:
+    """``change_id`` and the given columns of each change, without its redeliveries.
+
+    Only one store remembers the changes.
+    """
+    return thinned(changes, *columns).dropDuplicates(["change_id"])
 
 
 def new_lines(changes: DataFrame, *columns: str) -> DataFrame:

@@ -17,7 +17,13 @@ from salesmart.schema import ADDRESS, LINE_CHANGES, LINE_COLUMNS, SOURCE_AMOUNT,
 from salesmart.sources.csv import file_lines, split_fields, stored_file_lines
 from salesmart.sources.releases import Draft, bucket_of, open_release
 from salesmart.sources.scratch import materialize
-from salesmart.streaming.feeds import inbox_file_id, new_lines, once_each, read_export_inbox
+from salesmart.streaming.feeds import (
+    inbox_file_id,
+    new_lines,
+    once_each,
+    read_export_inbox,
+    thinned,
+)
 from salesmart.streaming.sink import maintain
 
 LANDED_LINES = "landed_lines"
@@ -132,27 +138,36 @@ def enrich_lines(
 def quick_corrections(changes: DataFrame, within_days: int, salts: int) -> DataFrame:
     """Pair each insert with the updates and deletes of its line that follow within the period.
 
-    Either side may arrive first. The day is part of the join key, so a correction meets only
-    inserts that are near enough. Corrections are also dealt to ``salts``, to each of which the
-    inserts are copied, so a line that changes all day long is spread over that many tasks.
+    Either side may arrive first. Corrections are dealt to *lanes* by line, day and one of
+    ``salts``, so a line that changes all day long is spread over that many tasks. A streaming join
+    stores every row that enters it, so an insert is copied only to the lanes of its period that
+    hold a correction.
     """
     sales, kind = F.coalesce("sales", F.lit(0)), F.col("change_type")
     day = F.to_date("changed_at")
     inserts = new_lines(changes, "row_id", "changed_at", "sales").select(
         "row_id",
-        F.explode(F.sequence(day, F.date_add(day, within_days))).alias("day"),
+        day.alias("insert_day"),
         F.col("change_id").alias("insert_id"),
         F.col("changed_at").alias("inserted_at"),
         sales.alias("inserted_sales"),
     )
-    inserts = inserts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    corrections = once_each(
-        changes.where(kind.isin("update", "delete")), "row_id", kind, "changed_at", "sales"
-    ).withColumns({"day": day, "salt": bucket_of("change_id", salts).cast("int")})
+    delivered = changes.where(kind.isin("update", "delete"))
+    dealt = {"day": day, "salt": bucket_of("change_id", salts).cast("int")}
+    lane = ["row_id", *dealt]
+    corrections = once_each(delivered, "row_id", kind, "changed_at", "sales").withColumns(dealt)
+    used_lanes = (
+        thinned(delivered, "row_id", "changed_at")
+        .withColumns(dealt)
+        .select(*lane)
+        .dropDuplicates()
+        .withColumn("insert_day", F.explode(F.sequence(F.date_sub("day", within_days), "day")))
+    )
     inserted_at = F.col("inserted_at")
     sales_change = F.when(kind == "delete", 0).otherwise(sales) - F.col("inserted_sales")
     return (
-        inserts.join(corrections, ["row_id", "day", "salt"])
+        inserts.join(used_lanes, ["row_id", "insert_day"])
+        .join(corrections, lane)
         .where(F.col("changed_at").between(inserted_at, inserted_at + timedelta(days=within_days)))
         .select(
             "insert_id",

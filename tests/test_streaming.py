@@ -7,13 +7,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from salesmart.plans.corrections import current_lines, publish_lines
+from salesmart.queries import expected_sql
 from salesmart.schema import LINE_CHANGES
 from salesmart.sources.releases import Draft, compact, open_release
 from salesmart.streaming import intake, lines, sessions, totals
 from salesmart.streaming.feeds import read_inbox
 from salesmart.streaming.sink import maintain, publish_batch
 from tests.shop import RECORDS, export_of
-from tests.support import change, frame, line, texts
+from tests.support import assert_matches_sql, change, frame, line, texts, write_tables
 
 
 @pytest.fixture
@@ -124,6 +125,33 @@ def test_the_corrections_of_one_line_are_paired_by_several_tasks(deliver):
     assert tasks.agg(F.count("*"), F.count_distinct("task")).first() == (200, 2)
 
 
+def test_an_insert_is_copied_only_to_the_lanes_that_hold_a_correction(spark, tmp_path, root):
+    inbox = str(tmp_path / "inbox")
+    changes = [*(change(n, "insert", n) for n in range(100)), change(100, "update", 7)]
+    frame(spark, changes, LINE_CHANGES).write.parquet(inbox)
+    query = intake.pair_quick_corrections(read_inbox(spark, inbox), root)
+    query.awaitTermination()
+    joins = [store for store in query.lastProgress.stateOperators if "Join" in store.operatorName]
+    inserts, days_of_the_lane, pair = 100, 2, 2
+    assert sum(store.numRowsUpdated for store in joins) == inserts + days_of_the_lane + pair
+
+
+def test_odd_changes_are_paired_once_whichever_batch_brings_them(deliver, tmp_path):
+    next_day = "2025-07-02 09:00"
+    batches = [
+        [change(1, "update", 1), change(2, "insert", 2, sales=None), change(3, "insert", None)],
+        [change(4, "insert", 1), change(5, "update", None), change(6, "UPDATE", 2)] * 2,
+        [change(n, "update", 1 + n % 2, at=next_day, sales=None) for n in range(10, 50)],
+        [change(1, "update", 1), change(7, "insert", 1, at=next_day), change(8, "delete", 1)],
+    ]
+    for batch in batches:
+        release = deliver(intake.pair_quick_corrections, *batch)
+    folder = write_tables(tmp_path, {"line_changes": sum(batches, [])})
+    pairs = release.read(intake.QUICK_CORRECTIONS)
+    assert_matches_sql(pairs, expected_sql()["stream_quick_corrections"], folder)
+    assert pairs.count() == 62
+
+
 def test_state_stores_reserve_no_disk_ahead_of_their_rows(spark, tmp_path, root):
     inbox = str(tmp_path / "inbox")
     frame(spark, [change(1, "insert", 1)], LINE_CHANGES).write.parquet(inbox)
