reload_after_stop: reuse the parsed extract and the compared figures

Symptom: Rehearsing a restart on 1.5 million lines read 71.6 million rows and took 159.1 CPU seconds.
Evidence: The three costliest stages each parsed the same CSV, 47 of 147 JVM seconds. Both loaded warehouses were scanned for their checksums and again for the result.
Fix: The rehearsal keeps what it has read: it parses once, and returns the table figures that it compared instead of the releases. Every run still gates and builds its own tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2069 -> 1390 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 21.65 -> 14.15 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 8227 -> 6032 s, shuffle 19.70 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 130.32 -> 85.03 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1294 -> 835 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 16.71 -> 9.75 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -116,10 +116,15 @@ def read_extract(spark: SparkSession, path: str, line_breaks: bool = False) -> D
     return lines.withColumn("row_id", place).select(*LINE_COLUMNS)
 
 
+def parse_extract(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """``read_extract`` as a stored table, which any number of steps and loads can read."""
+    return materialize(read_extract(spark, path, line_breaks))
+
+
 @temporary_tables()
 def load_warehouse(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     root: str,
     progress: Progress = log_progress,
     line_breaks: bool = False,
@@ -127,6 +132,7 @@ def load_warehouse(
     """Load the clean CSV extract at ``source``. It is parsed once; all steps then read Parquet.
 
     Without ``line_breaks`` in its values, even a single large file is parsed by many tasks.
+    Several loads of one extract can share the result of ``parse_extract`` as their ``source``.
     """
-    lines = materialize(read_extract(spark, source, line_breaks))
+    lines = source if isinstance(source, DataFrame) else parse_extract(spark, source, line_breaks)
     return load_lines(lines, root, progress)

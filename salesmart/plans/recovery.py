@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.checks import QualityError
 from salesmart.operators.inventory import table_figures
-from salesmart.plans.loading import DIMENSIONS_WRITTEN, load_warehouse, log_progress
+from salesmart.plans.loading import DIMENSIONS_WRITTEN, load_warehouse, log_progress, parse_extract
 from salesmart.schema import Star
-from salesmart.sources.releases import Draft, Release, open_release
+from salesmart.sources.releases import Draft, open_release
+from salesmart.sources.scratch import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
+_FIGURES = ("table_name", "row_count", "max_key", "revenue", "checksum")
+
 
 class LoadStopped(Exception):
     """A load was stopped on purpose."""
@@ -24,27 +27,33 @@ def stop_before_facts(step: str, draft: Draft) -> None:
         raise LoadStopped(f"release {draft.number} stopped with {step}")
 
 
-def differing_tables(one: Star, other: Star) -> list[str]:
-    """The tables whose rows or keys differ between two warehouses, by count and checksum."""
-    first, second = (
-        table_figures(star).select("table_name", "row_count", "checksum") for star in (one, other)
-    )
+def differing_tables(one: Star | DataFrame, other: Star | DataFrame) -> list[str]:
+    """The tables whose rows or keys differ between two warehouses, by count and checksum.
+
+    A warehouse can be given by its stored ``table_figures``, and is then not read again.
+    """
+    sides = (table_figures(side) if isinstance(side, Star) else side for side in (one, other))
+    first, second = (figures.select("table_name", "row_count", "checksum") for figures in sides)
     return sorted(row.table_name for row in first.exceptAll(second).collect())
 
 
-def rehearse_restart(spark: SparkSession, source: str, root: str) -> dict[str, Release]:
+def rehearse_restart(spark: SparkSession, source: str, root: str) -> dict[str, DataFrame]:
     """Load three times: stopped halfway, restarted, and once more.
 
-    Returns what a reader found after each run, and raises if the last run changed anything.
+    The runs share only the parsed extract; each gates and builds its own tables. Returns figures
+    of the tables that a reader found after each run, and raises if the last run changed anything.
     """
     runs = {"stopped": stop_before_facts, "restarted": log_progress, "rerun": log_progress}
     found = {}
-    for name, progress in runs.items():
-        try:
-            load_warehouse(spark, source, root, progress)
-        except (LoadStopped, QualityError) as reason:
-            log.warning("run '%s' published nothing: %s", name, reason)
-        found[name] = open_release(spark, root)
-    if changed := differing_tables(found["restarted"].star, found["rerun"].star):
+    with temporary_tables():
+        lines = parse_extract(spark, source)
+        for name, progress in runs.items():
+            try:
+                load_warehouse(spark, lines, root, progress)
+            except (LoadStopped, QualityError) as reason:
+                log.warning("run '%s' published nothing: %s", name, reason)
+            found[name] = table_figures(open_release(spark, root).star).select(*_FIGURES)
+    compared = {name: materialize(found[name]) for name in ("restarted", "rerun")}
+    if changed := differing_tables(*compared.values()):
         raise RuntimeError(f"loading the same extract again changed {', '.join(changed)}")
-    return found
+    return found | compared

@@ -1,6 +1,7 @@
 """Full and incremental loads: what is published, and what readers keep when one fails."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -34,6 +35,52 @@ def test_a_stopped_load_changes_nothing_and_a_restart_replaces_all(spark, filled
     assert texts(star.products.select("product_name")) == [("two\nlines",)]
 
 
+@pytest.fixture
+def rehearse(spark, filled, tmp_path):
+    """Rehearse a restart on the filled warehouse, with an extract of the given lines."""
+
+    def run(*lines):
+        extract = str(tmp_path / "extract")
+        write_clean_csv(frame(spark, lines), extract)
+        return recovery.rehearse_restart(spark, extract, filled.root)
+
+    return run
+
+
+def fact_figures(found):
+    facts = (figures.where("table_name = 'fact_sales'") for figures in found.values())
+    return [texts(figures.select("row_count", "max_key", "revenue"))[0] for figures in facts]
+
+
+def test_a_rehearsal_parses_once_and_keeps_the_figures_it_compared(rehearse, filled, monkeypatch):
+    steps = ("read_extract", "stage_dimensions", "load_audit")
+    for step in steps:
+        monkeypatch.setattr(loading, step, Mock(wraps=getattr(loading, step)))
+    found = rehearse(line(40), line(40), line(7, postal_code=None))
+    assert [getattr(loading, step).call_count for step in steps] == [1, 3, 2]
+    assert fact_figures(found) == [(8, 8, "1500.01"), (3, 3, "300.00"), (3, 3, "300.00")]
+    for run in ("restarted", "rerun"):
+        assert not any(filled.root in file for file in found[run].inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("lines", "loaded"),
+    [([line(1, customer_id=None), line(2, city="")], (8, 8, "1500.01")), ([], (0, None, None))],
+    ids=["refused", "empty"],
+)
+def test_a_rehearsal_shows_what_an_odd_extract_leaves(rehearse, lines, loaded):
+    assert fact_figures(rehearse(*lines)) == [(8, 8, "1500.01"), loaded, loaded]
+
+
+def test_a_rehearsal_fails_if_the_rerun_gives_other_rows(rehearse, monkeypatch):
+    build, orders = loading.loaded_facts, iter(["O-1", "O-2"])
+    monkeypatch.setattr(
+        loading, "loaded_facts", lambda *tables: planted(build(*tables), 1, order_id=next(orders))
+    )
+    with pytest.raises(RuntimeError, match="changed fact_sales$"):
+        rehearse(line(1))
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_an_extract_from_another_tool_can_be_read(spark, tmp_path, line_breaks):
     values = line(1, order_date="2024-01-06 00:00:00", sales="957.5775000000001", profit="1e-04")
