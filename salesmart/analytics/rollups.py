serve_reports: join the facts to their dimensions once for all outputs

Symptom: Serving 1.2 and then 2.7 million facts read 89.2 million rows and shuffled 828 MB.
Evidence: Each serving made 16 passes over the facts. The basket, region and seasonality figures repeated the cube's joins, and hot keys were counted three times.
Fix: One stored join and its monthly sums feed the cube, the reports and the dashboard, in 10 passes. Orphans and repeated keys still affect only the reports that join their dimension.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1526 -> 1573 s, shuffle 5.00 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 6.29 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 541 -> 407 MB; at 6 GB of input CPU 8251 -> 6634 s, shuffle 51.16 -> 40.53 GB, spill 0.44 -> 0.08 GB, read 50.75 -> 39.23 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 2408 -> 1426 s, shuffle 5.24 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 6.32 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 575 -> 374 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import percent
+from salesmart.operators.described import DescribedFacts
 from salesmart.operators.joins import join_null_safe, salted_join, union_all
 from salesmart.operators.reports import measured_facts, money_totals
 from salesmart.schema import FOREIGN_KEYS, Star
@@ -89,12 +90,14 @@ def totals_per_grouping(
     groupings: Sequence[Sequence[str]],
     distinct: Mapping[str, str],
     attributes: DataFrame | None = None,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue, profit and exact ``distinct`` counts (result name to column) for several groupings.
 
     ``grouping`` is the position in ``groupings``; columns outside a grouping are null. The
     non-null ``cell_key`` determines all grouped columns, and each of its values is a *cell*.
     Grouped columns outside the key come from ``attributes``, and cells without a row there drop out.
+    Ready ``sums`` of the facts, per cell or finer, spare one pass over them.
 
     Sums roll up from the cells. Distinct counts do not, and ``cube`` would shuffle every order
     once per grouping. If the result has few rows, each order marks its own with bits instead.
@@ -102,7 +105,7 @@ def totals_per_grouping(
     to list. Otherwise all values are expanded.
     """
     columns = list(dict.fromkeys(column for grouping in groupings for column in grouping))
-    cells = facts.groupBy(*cell_key).agg(*money_totals())
+    cells = (sums or facts).groupBy(*cell_key).agg(*money_totals())
     if attributes is not None:
         cells = cells.join(attributes, list(cell_key))
     cells = materialize(cells.withColumn("cell", F.monotonically_increasing_id()))
@@ -136,8 +139,7 @@ def geography_rollup(star: Star) -> DataFrame:
     return nodes.withColumnRenamed("grouping", "depth")
 
 
-def dashboard_cube(star: Star) -> DataFrame:
-    """Headline figures for every combination of the dashboard's filters; null means all."""
+def _with_filters(star: Star) -> DataFrame:
     measured = measured_facts(star).select("order_id", *FOREIGN_KEYS, "revenue", "profit")
     described = (
         measured.join(star.dates, "date_id")
@@ -147,14 +149,24 @@ def dashboard_cube(star: Star) -> DataFrame:
     )
     # Customers come last: if that join shuffles, it brings the lines of most orders together.
     segments = star.customers.select("customer_id", "segment")
-    facts = materialize(salted_join(described, segments, "customer_id", source=star.facts))
+    return materialize(salted_join(described, segments, "customer_id", source=star.facts))
+
+
+def dashboard_cube(star: Star, described: DescribedFacts | None = None) -> DataFrame:
+    """Headline figures for every combination of the dashboard's filters; null means all."""
+    if described:
+        facts = described.lines_with(*FOREIGN_KEYS).withColumnRenamed("sales_amount", "revenue")
+        sums = described.sums_with(*FOREIGN_KEYS).withColumnRenamed("sales_amount", "revenue")
+    else:
+        facts, sums = _with_filters(star), None
     subsets = [
         subset
         for size in range(len(DASHBOARD_FILTERS) + 1)
         for subset in combinations(DASHBOARD_FILTERS, size)
     ]
     distinct = {"orders": "order_id", "customers": "customer_id"}
-    return totals_per_grouping(facts, DASHBOARD_FILTERS, subsets, distinct).drop("grouping")
+    cube = totals_per_grouping(facts, DASHBOARD_FILTERS, subsets, distinct, sums=sums)
+    return cube.drop("grouping")
 
 
 def product_rollup(star: Star) -> DataFrame:

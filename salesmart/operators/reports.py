@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import growth_pct, money_sum, percent, ratio
+from salesmart.operators.described import DescribedFacts
 from salesmart.operators.joins import salted_join
 from salesmart.schema import Star
 from salesmart.sources.scratch import materialize
@@ -37,13 +38,14 @@ def _revenue_over_time(star: Star, *period: str) -> DataFrame:
     return totals_by(star, "date_id", star.dates, *period).drop("profit")
 
 
-def global_kpis(star: Star) -> DataFrame:
+def global_kpis(star: Star, described: DescribedFacts | None = None) -> DataFrame:
     """Total revenue, total profit and the number of orders.
 
     The orders are counted apart, so that only their ids are shuffled and no sums with them.
     """
     orders = star.facts.agg(F.count_distinct("order_id")).scalar()
-    return measured_facts(star).agg(*money_totals()).withColumn("orders", orders)
+    amounts = measured_facts(described.summed_star() if described else star)
+    return amounts.agg(*money_totals()).withColumn("orders", orders)
 
 
 def region_category_totals(star: Star) -> DataFrame:
@@ -95,13 +97,17 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
     )
 
 
-def basket_by_segment(star: Star) -> DataFrame:
+def _with_segment(star: Star) -> DataFrame:
+    orders = star.facts.select("customer_id", "order_id", "sales_amount")
+    return salted_join(orders, star.customers.select("customer_id", "segment"), "customer_id")
+
+
+def basket_by_segment(star: Star, described: DescribedFacts | None = None) -> DataFrame:
     """Average revenue per line and per order in each segment, highest line average first."""
     revenue = F.sum("sales_amount")
-    orders = star.facts.select("customer_id", "order_id", "sales_amount")
+    lines = described.lines_with("customer_id") if described else _with_segment(star)
     return (
-        salted_join(orders, star.customers.select("customer_id", "segment"), "customer_id")
-        .groupBy("segment")
+        lines.groupBy("segment")
         .agg(
             ratio(revenue, F.count("*")).alias("avg_line_amount"),
             ratio(revenue, F.count_distinct("order_id")).alias("avg_order_amount"),

@@ -11,6 +11,7 @@ from salesmart.analytics.rollups import dashboard_cube
 from salesmart.analytics.trends import seasonality_index
 from salesmart.functions.money import AMOUNT, percent, ratio
 from salesmart.operators import reports
+from salesmart.operators.described import DescribedFacts
 from salesmart.operators.joins import union_all
 from salesmart.plans.reporting import build_reports, fact_sums
 from salesmart.schema import Star
@@ -57,7 +58,10 @@ def dashboard_visuals(star: Star) -> DataFrame:
 
 
 def visuals_of_reports(
-    standard: Mapping[str, DataFrame], star: Star, sums: Mapping[str, Star]
+    standard: Mapping[str, DataFrame],
+    star: Star,
+    sums: Mapping[str, Star],
+    described: DescribedFacts | None = None,
 ) -> DataFrame:
     """``dashboard_visuals`` for a caller who has the ``standard`` reports and the ``fact_sums``."""
     headline = _with_margin(standard["global_kpis"]).withColumn(
@@ -66,7 +70,8 @@ def visuals_of_reports(
     markets = _with_margin(standard["sales_by_region_category"])
     ranges = reports.totals_by(sums["product_id"], "product_id", star.products, "sub_category")
     leaders = standard["top_products_per_category"]
-    seasons = seasonality_index(star).select("category", "month", "avg_revenue")
+    sales = described.summed_star("date_id", "product_id") if described else star
+    seasons = seasonality_index(sales).select("category", "month", "avg_revenue")
     return union_all(
         [
             _visual("headline", headline),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import MONEY, money_sum
+from salesmart.operators.described import DescribedFacts
 from salesmart.operators.joins import union_all
 from salesmart.operators.reports import REPORTS
 from salesmart.schema import Star
@@ -36,16 +37,27 @@ def fact_sums(star: Star, keys: Sequence[str] = tuple(_SUMS_SUFFICE)) -> dict[st
 
 
 def build_reports(
-    star: Star, names: Sequence[str] = tuple(REPORTS), sums: Mapping[str, Star] | None = None
+    star: Star,
+    names: Sequence[str] = tuple(REPORTS),
+    sums: Mapping[str, Star] | None = None,
+    described: DescribedFacts | None = None,
 ) -> dict[str, DataFrame]:
-    """The named standard reports. They share the given ``fact_sums``, or make those that pay."""
+    """The named standard reports. They share the given ``fact_sums``, or make those that pay.
+
+    With the star's ``described`` facts, they do not repeat the joins and sums stored there.
+    """
     if unknown := set(names) - REPORTS.keys():
         raise ValueError(f"no such report: {', '.join(sorted(unknown))}")
     if sums is None:
         shared = [key for key, users in _SUMS_SUFFICE.items() if len(set(users) & set(names)) > 1]
         sums = fact_sums(star, shared)
     sources = {name: summed for key, summed in sums.items() for name in _SUMS_SUFFICE[key]}
-    return {name: REPORTS[name](sources.get(name, star)) for name in names}
+    builders = dict(REPORTS)
+    if described:
+        sources["sales_by_region_category"] = described.summed_star("region_id", "product_id")
+        for name in ("global_kpis", "basket_by_segment"):
+            builders[name] = partial(REPORTS[name], described=described)
+    return {name: builders[name](sources.get(name, star)) for name in names}
 
 
 @temporary_tables()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.analytics.rollups import dashboard_cube
+from salesmart.operators.described import DescribedFacts
 from salesmart.operators.joins import union_all
 from salesmart.operators.reports import REPORTS
 from salesmart.plans.dashboard import CUBE, visuals_of_reports
@@ -25,18 +28,21 @@ def serve_reports(star: Star, root: str, database: str) -> Release:
 
     The views move only when every output is written, so a failed run leaves the earlier ones in
     place. The dashboard takes its figures from the written reports instead of computing them again.
-    The cube needs neither, so it is built beside them.
+    The cube is built beside them, and all three share one join of the facts to the dimensions.
     """
     draft = open_release(star.facts.sparkSession, root).draft()
+    shared = [partial(DescribedFacts.of, star), partial(fact_sums, star, ["product_id"])]
+    described, sums = run_together(draft.spark, shared)
+    sums["date_id"] = described.summed_star("date_id")
 
     def write_cube() -> None:
-        draft.replace({CUBE: dashboard_cube(star)})
+        draft.replace({CUBE: dashboard_cube(star, described)})
 
     def write_reports_and_figures() -> None:
-        sums = fact_sums(star)
-        draft.replace(build_reports(star, sums=sums))
+        draft.replace(build_reports(star, sums=sums, described=described))
         written = {name: draft.read(name) for name in REPORTS}
-        draft.replace({FIGURES: visuals_of_reports(written, star, sums).hint("rebalance")})
+        figures = visuals_of_reports(written, star, sums, described)
+        draft.replace({FIGURES: figures.hint("rebalance")})
 
     run_together(draft.spark, [write_cube, write_reports_and_figures])
     release = draft.publish()
